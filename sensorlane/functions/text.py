@@ -60,8 +60,8 @@ def average_line() -> Column:
     average = fill(
         AVERAGE, F.format_string("%.2f", "average"), utc_clock(F.col("start_ms")), utc_clock(F.col("end_ms"))
     )
-    missing = F.lit("null")
-    return fill(AVERAGE_LINE, F.coalesce(average, missing), F.coalesce("msg_key", missing), F.lit(AVERAGE_TEMPS))
+    value = F.when(F.col("average").isNull(), "null").otherwise(average)
+    return fill(AVERAGE_LINE, value, F.coalesce("msg_key", F.lit("null")), F.lit(AVERAGE_TEMPS))
 
 
 def lines(text: Column | str) -> Column:

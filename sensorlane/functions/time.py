@@ -31,7 +31,8 @@ def utc_clock(epoch_ms: Column) -> Column:
     """The UTC time of day as ``HH:MM:SS``, for any 64-bit value."""
     of_day = F.pmod(epoch_ms, DAY_MS)
     parts = (F.floor(of_day / unit) % 60 for unit in (HOUR_MS, MINUTE_MS, SECOND_MS))
-    return F.concat_ws(":", *(F.lpad(part.cast("string"), 2, "0") for part in parts))
+    hours, minutes, seconds = (F.lpad(part.cast("string"), 2, "0") for part in parts)
+    return F.concat(hours, F.lit(":"), minutes, F.lit(":"), seconds)
 
 
 def plus_ms(instant: Column | str, duration_ms: int) -> Column:

@@ -34,7 +34,7 @@ def with_recent_average(readings: DataFrame, windows: HoppingWindows = FIVE_MINU
     just_ended = floor_to(F.unix_millis("msg_ts") - windows.size_ms, windows.advance_ms)
     alerts = readings.where(is_low()).select(*LOG_POSITION, "msg_key", "voltage", just_ended.alias("start_ms"))
     averages = window_averages(keyed(readings), ["msg_key"], windows)
-    return alerts.join(averages, ["msg_key", "start_ms"], "left").selectExpr(
+    return lookup(alerts, averages, ["msg_key", "start_ms"], "left").selectExpr(
         *LOG_POSITION, "msg_key", "voltage", "start_ms", "nvl(n_readings, 0) as n_readings", "average"
     )
 

@@ -1,8 +1,6 @@
-"""Stream time, and what a live aggregation accepts and drops because of it.
+"""What late readings do to a live aggregation: its updates, what it drops, and how late readings are.
 
-*Stream time* at a reading is the greatest ``msg_ts`` of its partition up to its offset. A window takes no more
-readings once stream time has reached its end plus the grace. Unlike a watermark, which is global and moves
-between micro-batches, this rule is per partition and per reading, so a replay gives exactly what a live run gave.
+Stream time, and the rule by which it closes windows, are explained in ``closing``.
 """
 
 from __future__ import annotations
@@ -29,22 +27,16 @@ def with_stream_time(readings: DataFrame, measured_on: DataFrame | None = None)
     return log.running(readings, maxima={"stream_ms": F.unix_millis("msg_ts")}).drop(SLICE)
 
 
-def accepted_spans(timed: DataFrame, windows: HoppingWindows = FIVE_MINUTES, grace_ms: int = 0) -> DataFrame:
-    """Give readings with ``stream_ms`` the span of the windows that still accept them, which may be empty."""
-    first_open = windows.first_ending_after(F.col("stream_ms") - grace_ms)
-    return windows.with_span(timed).withColumn("first_start", F.greatest("first_start", first_open))
-
-
 def average_updates(
-    timed: DataFrame, windows: HoppingWindows = FIVE_MINUTES, measured_on: DataFrame | None = None
+    spans: DataFrame, windows: HoppingWindows = FIVE_MINUTES, measured_on: DataFrame | None = None
 ) -> DataFrame:
-    """Every update of the running averages without grace: one row per reading and window that accepts it."""
+    """Every update of the running averages: one row per reading and window of its accepted span."""
     keys = ["partition_no", "msg_key"]
-    senders = OrderedGroups.measure(timed if measured_on is None else measured_on, keys, ["msg_offset"])
+    senders = OrderedGroups.measure(spans if measured_on is None else measured_on, keys, ["msg_offset"])
     # Shuffle each reading once, and only then copy it into its windows.
-    spans = senders.sliced(accepted_spans(timed, windows)).repartition(*senders.slice_keys)
+    placed = senders.sliced(spans).repartition(*senders.slice_keys)
     totals = {"n_readings": F.lit(1), "temperature_sum": F.col("temperature")}
-    return senders.running(windows.expand(spans), sums=totals, within=["start_ms"]).select(
+    return senders.running(windows.expand(placed), sums=totals, within=["start_ms"]).select(
         "partition_no",
         "msg_offset",
         "start_ms",

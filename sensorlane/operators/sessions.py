@@ -35,3 +35,13 @@ def merge_sessions(pieces: DataFrame, gap_ms: int) -> DataFrame:
         )
         .drop("session_no")
     )
+
+
+def session_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The ``new`` sessions that differ from the ``old``, and with a null count the old ones that were absorbed."""
+    before = old.selectExpr("msg_key", "first_ts", "struct(last_ts, n_readings, timed_out) as was")
+    return (
+        new.join(before, ["msg_key", "first_ts"], "full")
+        .where("not (n_readings <=> was.n_readings and timed_out <=> was.timed_out)")
+        .selectExpr("msg_key", "first_ts", "nvl(last_ts, was.last_ts) as last_ts", "n_readings", "timed_out")
+    )

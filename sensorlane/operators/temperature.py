@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlane.functions.time import DAY_MS, HOUR_MS, MICROS_PER_MS, floor_to, period_start, utc_date
-from sensorlane.operators.series import TIME_ORDER, measurements, time_series
+from sensorlane.operators.ordered import OrderedGroups
+from sensorlane.operators.series import TIME_ORDER, measurements, time_series, usable
 
 
 def hourly_tier(submissions: DataFrame) -> DataFrame:
@@ -62,9 +63,10 @@ def time_weighted_means(submissions: DataFrame, max_hold_ms: int = 3 * HOUR_MS)
 
 def resample(submissions: DataFrame, step_ms: int = HOUR_MS, max_gap_ms: int = 6 * HOUR_MS) -> DataFrame:
     """Each sensor's temperature at every multiple of ``step_ms``, interpolated across gaps up to ``max_gap_ms``."""
-    rows, sensors = time_series(submissions, "temperature")
-    last_per_instant = sensors.neighbours(rows, next_at=("sent_at", 1)).where("not next_at <=> sent_at")
-    steps = sensors.neighbours(last_per_instant, next_temperature=("temperature", 1))
+    rows = usable(submissions, "temperature")
+    sensors = OrderedGroups.measure(rows, ["sensor_id"], ["sent_at"])
+    instants = rows.groupBy("sensor_id", "sent_at").agg(F.max_by("temperature", "submission_id").alias("temperature"))
+    steps = sensors.neighbours(instants, next_at=("sent_at", 1), next_temperature=("temperature", 1))
 
     step_us = step_ms * MICROS_PER_MS
     at, next_at, point = F.unix_micros("sent_at"), F.unix_micros("next_at"), F.col("point")

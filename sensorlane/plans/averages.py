@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorlane import schemas
 from sensorlane.functions.values import is_finite
 from sensorlane.operators import changelog, codec, windows
 from sensorlane.sources.replay import cut_log
@@ -11,12 +12,10 @@ from sensorlane.sources.state import KeyedTable, summed
 from sensorlane.sources.tables import read_table
 from sensorlane.sources.workspace import new_workspace
 
-WINDOW_SUMS = "msg_key string, start_ms bigint, end_ms bigint, temperature_sum double, n_readings bigint"
-
 
 def window_sums_table(spark: SparkSession, path: str) -> KeyedTable:
     """A stored table of sums and counts per key and window, to which loads are added."""
-    return KeyedTable(spark, path, WINDOW_SUMS, summed(["msg_key", "start_ms", "end_ms"]))
+    return KeyedTable(spark, path, schemas.WINDOW_SUMS, summed(["msg_key", "start_ms", "end_ms"]))
 
 
 def add_load(table: KeyedTable, messages: DataFrame, load_name: str) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlane.operators import codec, lateness, windows
-from sensorlane.plans.averages import hopping_average_backfill
+from sensorlane.operators.closing import NO_GRACE
 from sensorlane.sources.state import KeyedTable, newest_wins
 from sensorlane.sources.tables import read_table
 from sensorlane.sources.workspace import materialize, new_workspace
@@ -31,16 +31,24 @@ def _timed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.with_stream_time(codec.keyed_readings(messages), measured_on=messages)
 
 
+def _accepted_spans(readings: DataFrame) -> DataFrame:
+    return NO_GRACE.accepted_spans(readings, materialize(NO_GRACE.marks(readings), "closing-marks"))
+
+
+def live_averages(readings: DataFrame) -> DataFrame:
+    """The averages of keyed readings that each count only in the windows that were still open for them."""
+    return windows.to_averages(windows.span_sums(_accepted_spans(readings), ["msg_key"]))
+
+
 def no_grace_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The averages that a live run gives: a reading counts only in the windows that were still open for it."""
-    spans = lateness.accepted_spans(_timed_readings(spark, data_dir))
-    return windows.to_averages(windows.span_sums(spans, ["msg_key"]))
+    return live_averages(codec.keyed_readings(read_table(spark, data_dir, "sensor_messages")))
 
 
 def average_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every update that a live run makes to its running averages, one per reading and accepting window."""
     messages = codec.keyed(read_table(spark, data_dir, "sensor_messages"))
-    return lateness.average_updates(_timed_readings(spark, data_dir), measured_on=messages)
+    return lateness.average_updates(_accepted_spans(codec.readings(messages)), measured_on=messages)
 
 
 def late_drop_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +68,8 @@ def lateness_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_correction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the live averages, repair them with the readings that came too late, and list the corrections."""
+    readings = codec.keyed_readings(read_table(spark, data_dir, "sensor_messages"))
+    temperatures = materialize(readings.drop("id", "voltage"), "temperatures")
     table = averages_table(spark, new_workspace(spark, "live-averages"))
-    table.upsert_load(no_grace_replay(spark, data_dir), "live")
-    return correct(table, hopping_average_backfill(spark, data_dir))
+    table.upsert_load(live_averages(temperatures), "live")
+    return correct(table, windows.window_averages(temperatures, ["msg_key"]))

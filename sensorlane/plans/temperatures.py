@@ -11,7 +11,7 @@ from sensorlane.functions.time import utc_date
 from sensorlane.models import DEFAULT_CUTOFF, forecast
 from sensorlane.operators import clipping, sites, temperature
 from sensorlane.sources.tables import read_table
-from sensorlane.sources.workspace import materialize, new_workspace
+from sensorlane.sources.workspace import new_workspace
 
 ROLLUP = (
     "sensor_id string, grain string, period_start timestamp, n_readings bigint, average double, lowest double, "
@@ -19,22 +19,20 @@ ROLLUP = (
 )
 
 
+def _by_day(tier: DataFrame) -> DataFrame:
+    """Gather each day in as few tasks as its size allows, so that it is written as few files."""
+    return tier.withColumn("day", utc_date("period_start")).hint("rebalance", "day")
+
+
 def write_rollups(submissions: DataFrame, path: str) -> None:
     """Write the tiers ``<path>/grain=hour`` and ``<path>/grain=day``, each divided by day.
 
     The days that ``submissions`` cover are replaced and all others stay, so pass whole days.
     """
-    hours = materialize(temperature.hourly_tier(submissions), "hourly-tier")
-    days = temperature.daily_tier(hours)
-    (
-        hours.withColumn("grain", F.lit("hour"))
-        .unionByName(days.withColumn("grain", F.lit("day")))
-        .withColumn("day", utc_date("period_start"))
-        .hint("rebalance", "grain", "day")
-        .write.partitionBy("grain", "day")
-        .option("partitionOverwriteMode", "dynamic")
-        .parquet(path, mode="overwrite")
-    )
+    hours = _by_day(temperature.hourly_tier(submissions))
+    days = _by_day(temperature.daily_tier(hours))
+    tiers = hours.withColumn("grain", F.lit("hour")).unionByName(days.withColumn("grain", F.lit("day")))
+    tiers.write.partitionBy("grain", "day").option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
 
 
 def read_rollups(spark: SparkSession, path: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -20,10 +22,13 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def names(self, pattern: str) -> list[str]:
-        """The last component of every path below this folder that matches the glob ``pattern``."""
+    def names(self, pattern: str) -> Iterator[str]:
+        """The last component of every path below this folder that matches the glob ``pattern``, greatest path first.
+
+        Names are fetched one by one, so a caller that stops early does not pay for a long history.
+        """
         found = self._files.globStatus((self / pattern)._path) or []
-        return sorted(status.getPath().getName() for status in found)
+        return (found[index].getPath().getName() for index in reversed(range(len(found))))
 
     def create(self) -> None:
         """Make this folder and its parents, if they are missing."""

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sensorlane import schemas
 from sensorlane.sources.filesystem import SharedPath
@@ -24,6 +26,10 @@ STREAM_OF_TABLE = {
 }
 
 
+# Below this many rows, a file of its own costs more than the task that reads it saves.
+_MIN_FILE_ROWS = 20_000
+
+
 class Resumable(Protocol):
     def catch_up(self) -> None:
         """Process the input that has arrived since the last call."""
@@ -54,7 +60,7 @@ class Replay:
         self.n_batches = n_batches
         self._staged: list[tuple[StreamFolder, SharedPath]] = []
 
-    def folder(self, name: str, schema: str) -> StreamFolder:
+    def folder(self, name: str, schema: str | StructType) -> StreamFolder:
         """An empty stream in the replay's workspace, for a job's output."""
         return StreamFolder(self.spark, f"{self.root}/{name}", schema)
 
@@ -62,8 +68,14 @@ class Replay:
         """The stream that will receive ``log`` in the order of its column ``arrival``."""
         parts = cut_log(log, arrival, self.n_batches)
         batch_no = F.coalesce(*(F.when(in_part, number) for number, in_part in enumerate(parts)))
-        stream = StreamFolder(self.spark, f"{self.root}/{name}", log.schema)
-        self._staged.append((stream, stream.stage(log.withColumn("batch_no", batch_no), split_by="batch_no")))
+        # A log that is stored in a few large pieces still arrives in enough files to keep all cores busy.
+        n_files = self.n_batches * self.spark.sparkContext.defaultParallelism
+        file_rows = max(math.ceil(log.count() / n_files), _MIN_FILE_ROWS)
+        staged = SharedPath(self.spark, f"{self.root}/_waiting/{name}")
+        writer = log.withColumn("batch_no", batch_no).write.option("maxRecordsPerFile", file_rows)
+        writer.partitionBy("batch_no").parquet(staged.uri)
+        stream = self.folder(name, log.schema)
+        self._staged.append((stream, staged))
         return stream
 
     def of_table(self, data_dir: str, table: str) -> StreamFolder:

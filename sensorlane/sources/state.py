@@ -1,10 +1,11 @@
-"""What jobs keep between batches: keyed tables that take upserts, and state that is replaced as a whole."""
+"""What jobs keep between batches: state that is replaced as a whole, and keyed tables that take upserts."""
 
 from __future__ import annotations
 
 import hashlib
 from collections import deque
 from collections.abc import Callable, Sequence
+from itertools import islice, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +17,13 @@ Merge = Callable[[DataFrame], DataFrame]
 
 
 def newest_wins(keys: Sequence[str], version: Sequence[str]) -> Merge:
-    """The merge that keeps, per key, the row with the greatest ``version`` columns."""
+    """The merge that keeps, per key, the row with the greatest ``version`` columns. Rows that tie must be equal."""
 
     def merge(rows: DataFrame) -> DataFrame:
-        others = [name for name in rows.columns if name not in (*keys, *version)]
-        newest = rows.groupBy(*keys).agg(F.max(F.struct(*version, *others)).alias("newest"))
-        return newest.select(*keys, "newest.*").select(*rows.columns)
+        # Without a struct or text among its values, Spark aggregates by hashing and need not sort.
+        order = F.struct(*version) if len(version) > 1 else F.col(version[0])
+        newest = (F.max_by(name, order).alias(name) for name in rows.columns if name not in keys)
+        return rows.groupBy(*keys).agg(*newest).select(*rows.columns)
 
     return merge
 
@@ -36,12 +38,34 @@ def summed(keys: Sequence[str]) -> Merge:
     return merge
 
 
+class CarriedState:
+    """State that each micro-batch reads from its predecessor and writes anew, so that what it drops is gone."""
+
+    VERSIONS_KEPT = 3
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.versions = StreamFolder(spark, path, schema)
+        self._written_in_this_run: deque[SharedPath] = deque()
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The newest state, or the state that batch ``before`` starts from; no rows if there is none."""
+        return self.versions.read_batches(islice(self.versions.newest_first(before), 1))
+
+    def save(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return the state after ``batch_id``. Old versions that this object wrote itself are removed."""
+        if self.versions.append(rows, batch_id):
+            self._written_in_this_run.append(self.versions.batch_path(batch_id))
+        if len(self._written_in_this_run) > self.VERSIONS_KEPT:
+            self._written_in_this_run.popleft().remove()
+        return self.versions.read_batches([batch_id])
+
+
 class KeyedTable:
     """A stored table with one row per key that takes a batch of upserts at a time, atomically and only once.
 
     An upsert writes just the changed keys, so its cost follows the batch and not the table. Readers combine the
     newest snapshot with the changes since, using ``merge``: an aggregation to one row per key that can be applied
-    to its own results. Every ``snapshot_every`` batches that combination is stored, which bounds a reader's work.
+    to its own results. Every ``snapshot_every`` upserts that combination is stored, which bounds a reader's work.
     A merged row that meets the SQL condition ``deleted`` is not part of the table.
     """
 
@@ -55,7 +79,7 @@ class KeyedTable:
         snapshot_every: int = 24,
     ):
         self.changes = StreamFolder(spark, f"{path}/changes", schema)
-        self.snapshots = StreamFolder(spark, f"{path}/snapshots", self.changes.schema)
+        self.snapshots = CarriedState(spark, f"{path}/snapshots", schema)
         self.merge = merge
         self.deleted = deleted
         self.snapshot_every = snapshot_every
@@ -63,8 +87,9 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch_id: int, label: str | None = None) -> None:
         """Merge ``rows``, one per key, into the table, unless it has this batch already. Batch numbers must rise."""
         self.changes.append(rows, batch_id, label)
-        if (batch_id + 1) % self.snapshot_every == 0:
-            self.snapshots.append(self.read(through=batch_id), batch_id)
+        _, changes = self._parts(batch_id)
+        if len(changes) >= self.snapshot_every:
+            self.snapshots.save(self.read(through=batch_id), batch_id)
 
     def upsert_load(self, rows: DataFrame, load_name: str) -> None:
         """Merge ``rows`` into the table, unless a load of this name is in it. Loads may come in any order."""
@@ -77,14 +102,10 @@ class KeyedTable:
 
         ``where`` skips stored rows before they are merged, so it must keep all rows that decide a wanted key.
         """
-        if through is None:
-            through = self.changes.next_batch_id() - 1
-        snapshot = [batch_id for batch_id in self.snapshots.batch_ids() if batch_id <= through][-1:]
-        since = range(snapshot[0] + 1 if snapshot else 0, through + 1)
-        changes = [batch_id for batch_id in since if self.changes.batch_path(batch_id).exists()]
+        snapshot, changes = self._parts(self.changes.next_batch_id() - 1 if through is None else through)
         rows = self.changes.read_batches(changes)
         if snapshot:
-            rows = rows.union(self.snapshots.read_batches(snapshot))
+            rows = rows.union(self.snapshots.versions.read_batches(snapshot))
         rows = rows.where(where)
         if len(snapshot) + len(changes) > 1:
             rows = self.merge(rows).select(*rows.columns)
@@ -93,28 +114,12 @@ class KeyedTable:
     def read_pinned(self, pin_path: str) -> DataFrame:
         """The table as it was when it was first read with this ``pin_path``, a folder that remembers the version."""
         pin = SharedPath(self.changes.spark, pin_path)
-        if not pin.names("through_*"):
+        if not any(pin.names("through_*")):
             (pin / f"through_{self.changes.next_batch_id() - 1}").touch()
-        return self.read(through=int(pin.names("through_*")[0].removeprefix("through_")))
+        return self.read(through=int(next(pin.names("through_*")).removeprefix("through_")))
 
-
-class CarriedState:
-    """State that each micro-batch reads from its predecessor and writes anew, so that what it drops is gone."""
-
-    VERSIONS_KEPT = 3
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.versions = StreamFolder(spark, path, schema)
-        self._written_in_this_run = deque()
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The newest state, or the state that batch ``before`` starts from; no rows if there is none."""
-        earlier = [batch_id for batch_id in self.versions.batch_ids() if before is None or batch_id < before]
-        return self.versions.read_batches(earlier[-1:])
-
-    def save(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the state after ``batch_id``, and remove old versions that this object wrote itself."""
-        if self.versions.append(rows, batch_id):
-            self._written_in_this_run.append(self.versions.batch_path(batch_id))
-        if len(self._written_in_this_run) > self.VERSIONS_KEPT:
-            self._written_in_this_run.popleft().remove()
+    def _parts(self, through: int) -> tuple[list[int], list[int]]:
+        """The number of the newest snapshot up to batch ``through``, if any, and those of the changes since."""
+        snapshot = list(islice(self.snapshots.versions.newest_first(through + 1), 1))
+        covered = max(snapshot, default=-1)
+        return snapshot, list(takewhile(lambda batch_id: batch_id > covered, self.changes.newest_first(through + 1)))

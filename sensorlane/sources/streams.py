@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,16 +62,17 @@ class StreamFolder:
     def batch_path(self, batch_id: int) -> SharedPath:
         return self.root / f"batch-{batch_id:012d}"
 
-    def batch_ids(self) -> list[int]:
-        """The numbers of the finished batches, ascending."""
-        return [int(name.removeprefix("batch-")) for name in self.root.names("batch-*")]
+    def newest_first(self, before: int | None = None) -> Iterator[int]:
+        """The numbers of the finished batches, or of those below ``before``, descending."""
+        numbers = (int(name.removeprefix("batch-")) for name in self.root.names("batch-*"))
+        return (number for number in numbers if before is None or number < before)
 
     def next_batch_id(self) -> int:
-        return max(self.batch_ids(), default=-1) + 1
+        return next(self.newest_first(), -1) + 1
 
     def has_label(self, label: str) -> bool:
         """Whether a batch was appended with this label."""
-        return bool(self.root.names(f"batch-*/_{label}"))
+        return any(self.root.names(f"batch-*/_{label}"))
 
     def read(self) -> DataFrame:
         if not self.root.exists():
@@ -79,6 +80,7 @@ class StreamFolder:
         return self.spark.read.schema(self.schema).parquet(self.root.uri, recursiveFileLookup=True)
 
     def read_batches(self, batch_ids: Iterable[int]) -> DataFrame:
+        """The rows of these batches, which must be finished."""
         paths = [self.batch_path(batch_id).uri for batch_id in batch_ids]
         if not paths:
             nulls = (f"cast(null as {field.dataType.simpleString()}) as `{field.name}`" for field in self.schema)
@@ -89,20 +91,14 @@ class StreamFolder:
         self.root.create()
         return self.spark.readStream.schema(self.schema).parquet(self.root.uri, recursiveFileLookup=True)
 
-    def stage(self, rows: DataFrame, split_by: str | None = None) -> SharedPath:
-        """Write ``rows`` where readers do not look, in one subfolder per value of ``split_by`` if that is given."""
-        staged = self.root / f"_staged-{uuid.uuid4().hex}"
-        split = [split_by] if split_by else []
-        rows.select(*self.schema.names, *split).write.partitionBy(*split).parquet(staged.uri)
-        return staged
-
     def append(self, rows: DataFrame, batch_id: int, label: str | None = None) -> bool:
         target = self.batch_path(batch_id)
         if target.exists():
             return False
         if "msg_offset" in self.schema.names and "msg_offset" not in rows.columns:
             rows = _numbered(rows, self._next_offset())
-        staged = self.stage(rows)
+        staged = self.root / f"_staged-{uuid.uuid4().hex}"
+        rows.select(*self.schema.names).write.parquet(staged.uri)
         if label:
             (staged / f"_{label}").touch()
         staged.rename(target)
@@ -117,7 +113,7 @@ class StreamFolder:
         self.append(rows, batch_id)
 
     def _next_offset(self) -> int:
-        for batch_id in reversed(self.batch_ids()):
+        for batch_id in self.newest_first():
             highest = self.read_batches([batch_id]).agg(F.max("msg_offset")).first()[0]
             if highest is not None:
                 return highest + 1

@@ -92,7 +92,8 @@ class LiveAllowedJoin(StreamJob):
     def __init__(self, source: Stream, root: str, raw_ids: Stream):
         super().__init__(source, root)
         self.raw_ids = raw_ids
-        self.listed = KeyedTable(self.spark, f"{root}/listed", "msg_key string, allowed_since timestamp", self._earliest)
+        listing = "msg_key string, allowed_since timestamp"
+        self.listed = KeyedTable(self.spark, f"{root}/listed", listing, self._earliest)
         reading = "partition_no bigint, msg_offset bigint, msg_ts timestamp, msg_key string"
         self.admitted = self.folder("admitted", reading)
         self.held = self.folder("held", reading)
@@ -114,17 +115,21 @@ class LiveAllowedJoin(StreamJob):
             checked = lookup(readings, self.listed.read(through=batch_id), "msg_key", "left")
             in_time = F.coalesce(F.col("msg_ts") >= F.col("allowed_since"), F.lit(False))
             admitted = checked.where(in_time)
-            if batch_id > 0 and not listings.isEmpty():
-                admitted = admitted.unionByName(self._released(listings, batch_id))
+            moved = self._moved_back(listings, batch_id)
+            if batch_id > 0 and not moved.isEmpty():
+                admitted = admitted.unionByName(self._released(moved))
             together(
                 self.spark,
                 lambda: self.admitted.append(admitted, batch_id),
                 lambda: self.held.append(checked.where(~in_time), batch_id),
             )
 
-    def _released(self, listings: DataFrame, batch_id: int) -> DataFrame:
+    def _moved_back(self, listings: DataFrame, batch_id: int) -> DataFrame:
+        """The listings of new keys, and those stamped before their key's earliest so far, ``was_since``."""
         before = self.listed.read(through=batch_id - 1).withColumnRenamed("allowed_since", "was_since")
-        moved = listings.join(before, "msg_key", "left").where("was_since is null or allowed_since < was_since")
+        return listings.join(before, "msg_key", "left").where("was_since is null or allowed_since < was_since")
+
+    def _released(self, moved: DataFrame) -> DataFrame:
         waiting = lookup(self.held.read(), moved, "msg_key")
         return waiting.where("msg_ts >= allowed_since and (was_since is null or msg_ts < was_since)").drop("was_since")
 

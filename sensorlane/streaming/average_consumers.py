@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlane.concurrency import together
 from sensorlane.functions.text import average_line
 from sensorlane.operators import codec
 from sensorlane.schemas import LOG_POSITION
@@ -12,6 +13,7 @@ from sensorlane.sources.replay import Replay
 from sensorlane.sources.state import KeyedTable, newest_wins
 from sensorlane.sources.streams import Stream
 from sensorlane.streaming.job import DecodingJob
+from sensorlane.streaming.progress import ReadPositions
 
 
 class AverageLog(DecodingJob):
@@ -24,18 +26,27 @@ class AverageLog(DecodingJob):
             "partition_no bigint, msg_offset bigint, msg_key string, "
             "start_ms bigint, end_ms bigint, average double, message string",
         )
+        self.positions = ReadPositions(self.spark, f"{root}/positions")
         self._line = average_line()
 
     def decode(self, messages: DataFrame) -> DataFrame:
         return codec.decode_averages(messages.distinct())
 
     def consume(self, records: DataFrame, batch_id: int) -> None:
-        if batch_id > 0:
-            # Offsets rise, so this filter lets the scan skip the whole log unless a repeat reaches back into it.
-            lowest = records.agg(F.min("msg_offset")).first()[0]
-            logged = self.log.read().where(F.col("msg_offset") >= F.lit(lowest))
-            records = records.join(logged, list(LOG_POSITION), "left_anti")
-        self.log.append(records.withColumn("message", self._line), batch_id)
+        together(
+            self.spark,
+            lambda: self.log.append(self._not_logged(records, batch_id).withColumn("message", self._line), batch_id),
+            lambda: self.positions.advance(records, batch_id),
+        )
+
+    def _not_logged(self, records: DataFrame, batch_id: int) -> DataFrame:
+        """The log is only opened if a message lies behind the read position, and only from that offset on."""
+        if batch_id == 0:
+            return records
+        lowest = self.positions.flag_unread(records, batch_id).where("not unread").agg(F.min("msg_offset")).first()[0]
+        if lowest is None:
+            return records
+        return records.join(self.log.read().where(F.col("msg_offset") >= lowest), list(LOG_POSITION), "left_anti")
 
 
 class LatestAverages(DecodingJob):

@@ -10,101 +10,85 @@ from pyspark.sql import functions as F
 from sensorlane import schemas
 from sensorlane.concurrency import together
 from sensorlane.functions.time import HOUR_MS, SECOND_MS
-from sensorlane.operators import codec
-from sensorlane.operators.lateness import accepted_spans, with_stream_time
+from sensorlane.operators import closing, codec
+from sensorlane.operators.closing import NO_GRACE, ClosingRule
 from sensorlane.operators.series import usable
-from sensorlane.operators.windows import FIVE_MINUTES, HoppingWindows, span_sums, to_averages
+from sensorlane.operators.windows import HoppingWindows, span_sums, to_averages
 from sensorlane.sources.replay import Replay
 from sensorlane.sources.state import CarriedState, KeyedTable, newest_wins, summed
 from sensorlane.sources.streams import Stream
 from sensorlane.streaming.average_consumers import AverageLog
 from sensorlane.streaming.job import STATE_ON_DISK, DecodingJob, StreamJob, cached
+from sensorlane.streaming.progress import StreamClock
 
 logger = logging.getLogger(__name__)
 
 SIX_HOURS = HoppingWindows(6 * HOUR_MS, HOUR_MS)
+TWO_MINUTES_OF_GRACE = ClosingRule(grace_ms=120 * SECOND_MS)
 
-
-class StreamClock:
-    """The stream time of each partition, carried from one micro-batch to the next. It has one row per partition."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.state = CarriedState(spark, path, "partition_no bigint, clock_ms bigint")
-
-    def stamp(self, readings: DataFrame, batch_id: int) -> DataFrame:
-        """Add ``stream_ms`` to a batch's keyed readings, counting the batches before."""
-        timed = with_stream_time(readings).join(F.broadcast(self.state.read(before=batch_id)), "partition_no", "left")
-        return timed.withColumn("stream_ms", F.greatest("stream_ms", "clock_ms"))
-
-    def advance(self, readings: DataFrame, batch_id: int) -> DataFrame:
-        """Move the clocks past a batch's keyed readings, and return them."""
-        times = readings.selectExpr("partition_no", "unix_millis(msg_ts) as clock_ms")
-        clocks = times.union(self.state.read(before=batch_id)).groupBy("partition_no")
-        self.state.save(clocks.agg(F.max("clock_ms").alias("clock_ms")), batch_id)
-        return F.broadcast(self.state.read(before=batch_id + 1))
+_WINDOW = ["msg_key", "start_ms", "end_ms"]
 
 
 class RunningAverages(DecodingJob):
-    """Publishes to ``averages`` the new average of every window that a micro-batch changes. There is no grace."""
+    """Publishes to ``averages`` the new average of every window that a micro-batch changes.
 
-    def __init__(self, source: Stream, root: str, averages: Stream, windows: HoppingWindows = FIVE_MINUTES):
+    A key's window adds up over all partitions, and one of them may be any distance behind, so no sum can be thrown
+    away. Only the ``recent`` windows are carried from batch to batch. Older ones move to ``retired``, which is read
+    only by a batch that reaches back there.
+    """
+
+    def __init__(self, source: Stream, root: str, averages: Stream, rule: ClosingRule = NO_GRACE):
         super().__init__(source, root)
         self.averages = averages
-        self.windows = windows
-        self.clock = StreamClock(self.spark, f"{root}/clock")
-        schema = (
-            "msg_key string, start_ms bigint, end_ms bigint, temperature_sum double, n_readings bigint, "
-            "changed_in bigint"
-        )
-        self.sums = KeyedTable(self.spark, f"{root}/sums", schema, self._merge)
-
-    @staticmethod
-    def _merge(sums: DataFrame) -> DataFrame:
-        return sums.groupBy("msg_key", "start_ms", "end_ms").agg(
-            F.sum("temperature_sum").alias("temperature_sum"),
-            F.sum("n_readings").alias("n_readings"),
-            F.max("changed_in").alias("changed_in"),
-        )
+        self.rule = rule
+        self.clock = StreamClock(self.spark, f"{root}/clock", rule)
+        self.recent = CarriedState(self.spark, f"{root}/recent-windows", f"{schemas.WINDOW_SUMS}, n_added bigint")
+        self.retired = self.folder("retired-windows", schemas.WINDOW_SUMS)
 
     def consume(self, records: DataFrame, batch_id: int) -> None:
         readings = codec.keyed(records)
-        together(self.spark, lambda: self._publish(readings, batch_id), lambda: self.clock.advance(readings, batch_id))
-
-    def _publish(self, readings: DataFrame, batch_id: int) -> None:
-        spans = accepted_spans(self.clock.stamp(readings, batch_id), self.windows)
-        added = span_sums(spans, ["msg_key"], self.windows)
-        self.sums.upsert(added.withColumn("changed_in", F.lit(batch_id).cast("bigint")), batch_id)
-        earliest = self.sums.changes.read_batches([batch_id]).agg(F.min("start_ms")).first()[0]
+        marks = self.clock.advance(readings, batch_id)
+        carried = self.recent.read(before=batch_id).drop("n_added")
+        earliest, carried_from = closing.reach(marks).select("*", carried.agg(F.min("start_ms")).scalar()).first()
         if earliest is None:
             return
-        # Only open windows change, so the filter lets the scan skip nearly all stored sums.
-        recent = self.sums.read(through=batch_id, where=f"start_ms >= {earliest}")
-        changed = to_averages(recent.where(F.col("changed_in") == batch_id))
-        self.averages.append(codec.encode_averages(changed.withColumn("msg_ts", F.current_timestamp())), batch_id)
+        # The margin keeps partitions that are only a little behind from reaching into the retired windows.
+        is_recent = F.col("start_ms") >= earliest - self.rule.windows.size_ms
+        before = carried.where(is_recent)
+        if carried_from is None or earliest < carried_from:
+            before = newest_wins(_WINDOW, ["n_readings"])(before.union(self.retired.read().where(is_recent)))
+        added = span_sums(self.rule.accepted_spans(readings, marks), ["msg_key"], self.rule.windows)
+        sums = summed(_WINDOW)(added.withColumn("n_added", F.col("n_readings")).union(before.selectExpr("*", "0L")))
+        together(
+            self.spark,
+            lambda: self._publish(self.recent.save(sums, batch_id).where("n_added > 0"), batch_id),
+            lambda: self.retired.append(carried.where(~is_recent), batch_id),
+        )
+
+    def _publish(self, sums: DataFrame, batch_id: int) -> None:
+        updates = to_averages(sums).withColumn("msg_ts", F.current_timestamp())
+        self.averages.append(codec.encode_averages(updates), batch_id)
 
 
 class ClosedWindowAverages(DecodingJob):
     """Appends each window's average to ``closed`` once, when its partition's stream time passes end plus grace."""
 
-    def __init__(
-        self, source: Stream, root: str, windows: HoppingWindows = FIVE_MINUTES, grace_ms: int = 120 * SECOND_MS
-    ):
+    def __init__(self, source: Stream, root: str, rule: ClosingRule = TWO_MINUTES_OF_GRACE):
         super().__init__(source, root)
-        self.windows = windows
-        self.grace_ms = grace_ms
-        self.clock = StreamClock(self.spark, f"{root}/clock")
+        self.rule = rule
+        self.clock = StreamClock(self.spark, f"{root}/clock", rule)
         window = "partition_no bigint, msg_key string, start_ms bigint, end_ms bigint, n_readings bigint"
         self.open = CarriedState(self.spark, f"{root}/open-windows", f"{window}, temperature_sum double")
         self.closed = self.folder("closed-windows", f"{window}, average double")
 
     def consume(self, records: DataFrame, batch_id: int) -> None:
         readings = codec.keyed(records)
-        spans = accepted_spans(self.clock.stamp(readings, batch_id), self.windows, self.grace_ms)
-        added = span_sums(spans, ["partition_no", "msg_key"], self.windows)
-        merge = summed(["partition_no", "msg_key", "start_ms", "end_ms"])
-        sums = merge(added.unionByName(self.open.read(before=batch_id)))
-        is_closed = F.col("end_ms") + self.grace_ms <= F.col("clock_ms")
-        with cached(sums.join(self.clock.advance(readings, batch_id), "partition_no")) as timed:
+        marks = self.clock.advance(readings, batch_id)
+        added = span_sums(self.rule.accepted_spans(readings, marks), ["partition_no", "msg_key"], self.rule.windows)
+        sums = summed(["partition_no", *_WINDOW])(added.unionByName(self.open.read(before=batch_id)))
+        is_closed = F.col("start_ms") < F.col("oldest_open")
+        # The broadcast side has one row per log partition.
+        with cached(sums.join(F.broadcast(closing.progress(marks)), "partition_no")) as timed:
             together(
                 self.spark,
                 lambda: self.closed.append(to_averages(timed.where(is_closed)), batch_id),
@@ -161,9 +145,8 @@ def average_temps_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     publisher = RunningAverages(replay.of_table(data_dir, "sensor_messages"), f"{replay.root}/averaging", averages)
     subscriber = AverageLog(averages, f"{replay.root}/average-log")
     replay.run(publisher, subscriber)
-    window = ["msg_key", "start_ms", "end_ms"]
-    logged = subscriber.log.read().select(*window, "average", "message", "msg_offset")
-    return newest_wins(window, ["msg_offset"])(logged).drop("msg_offset")
+    logged = subscriber.log.read().select(*_WINDOW, "average", "message", "msg_offset")
+    return newest_wins(_WINDOW, ["msg_offset"])(logged).drop("msg_offset")
 
 
 def closed_window_averages_stream(spark: SparkSession, data_dir: str) -> DataFrame:

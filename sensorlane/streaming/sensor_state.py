@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlane.functions.time import MICROS_PER_MS, SECOND_MS
 from sensorlane.functions.values import is_low
 from sensorlane.operators.codec import keyed
-from sensorlane.operators.sessions import merge_sessions, session_pieces
+from sensorlane.operators.sessions import merge_sessions, session_changes, session_pieces
 from sensorlane.sources.replay import Replay
-from sensorlane.sources.state import KeyedTable, newest_wins
+from sensorlane.sources.state import CarriedState, KeyedTable, newest_wins
 from sensorlane.sources.streams import Stream
 from sensorlane.streaming.job import DecodingJob
 
@@ -58,25 +58,24 @@ class Sessions(DecodingJob):
             newest_wins(["msg_key", "first_ts"], ["changed_in"]),
             deleted="n_readings is null",
         )
+        self.period = CarriedState(self.spark, f"{root}/period", "earliest_us bigint, now_us bigint")
 
     def consume(self, records: DataFrame, batch_id: int) -> None:
         readings = keyed(records)
-        earliest_us, latest_us = readings.selectExpr("min(unix_micros(msg_ts))", "max(unix_micros(msg_ts))").first()
-        if earliest_us is None:
+        earliest_us, now_us = self._advance(readings, batch_id)
+        if now_us is None:
             return
         gap_us = self.gap_ms * MICROS_PER_MS
-        # Only sessions within reach of this batch, and those that have yet to time out, can change.
-        within_reach = F.unix_micros("last_ts") >= earliest_us - gap_us
-        old = self.table.read(through=batch_id - 1).where(within_reach | ~F.col("timed_out"))
-        now_us = F.greatest(old.agg(F.max(F.unix_micros("last_ts"))).scalar(), F.lit(latest_us))
+        # A session's end never moves back, so this filter keeps the newest version of every session that it lets in.
+        old = self.table.read(through=batch_id - 1, where=f"last_ts >= timestamp_micros({earliest_us - gap_us})")
         pieces = session_pieces(readings, self.gap_ms).unionByName(old.drop("timed_out", "changed_in"))
-        new = merge_sessions(pieces, self.gap_ms).withColumn("timed_out", now_us - F.unix_micros("last_ts") > gap_us)
-        # An old session without a successor of the same start was absorbed; its null count deletes it.
-        before = old.selectExpr("msg_key", "first_ts", "n_readings as n_before", "timed_out as was_timed_out")
-        changed = new.join(before, ["msg_key", "first_ts"], "full").where(
-            "not (n_readings <=> n_before and timed_out <=> was_timed_out)"
-        )
-        self.table.upsert(changed.withColumn("changed_in", F.lit(batch_id).cast("bigint")), batch_id)
+        new = merge_sessions(pieces, self.gap_ms).withColumn("timed_out", F.unix_micros("last_ts") < now_us - gap_us)
+        self.table.upsert(session_changes(old, new).withColumn("changed_in", F.lit(batch_id).cast("bigint")), batch_id)
+
+    def _advance(self, readings: DataFrame, batch_id: int) -> Row:
+        """The period in which this batch can add to sessions or time them out: its readings, and the time passed."""
+        times = readings.selectExpr("unix_micros(msg_ts) as us").union(self.period.read(batch_id).select("now_us"))
+        return self.period.save(times.selectExpr("min(us) as earliest_us", "max(us) as now_us"), batch_id).first()
 
 
 def sensor_latest_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,11 +12,11 @@ from sensorlane.concurrency import together
 from sensorlane.operators import codec
 from sensorlane.operators.traffic import committed_positions
 from sensorlane.sources.replay import Replay
-from sensorlane.sources.state import CarriedState
 from sensorlane.sources.streams import Stream
 from sensorlane.sources.tables import read_table
 from sensorlane.sources.workspace import store
 from sensorlane.streaming.job import StreamJob
+from sensorlane.streaming.progress import ReadPositions
 
 DELIVERY = "subscriber string, partition_no bigint, msg_offset bigint, id string"
 
@@ -32,25 +32,22 @@ class Subscriber(StreamJob):
         # Names may differ only in case or hold any character, so they cannot name folders themselves.
         super().__init__(source, f"{root}/subscriber-{hashlib.sha256(name.encode()).hexdigest()[:24]}")
         self.name = name
-        self.committed = committed.where(F.col("subscriber") == name).select("partition_no", "next_offset")
         self.delivered = self.folder("delivered", DELIVERY)
-        self.positions = CarriedState(self.spark, f"{self.root}/positions", "partition_no bigint, next_offset bigint")
+        own_commits = committed.where(F.col("subscriber") == name).select("partition_no", "next_offset")
+        self.positions = ReadPositions(self.spark, f"{self.root}/positions", initial=own_commits)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        positions = self.positions.read(before=batch_id) if batch_id > 0 else self.committed
-        # The broadcast side has one row per log partition.
-        placed = batch.join(F.broadcast(positions), "partition_no", "left")
-        unread = placed.where("next_offset is null or msg_offset >= next_offset")
-        self.delivered.append(codec.readings(unread).withColumn("subscriber", F.lit(self.name)), batch_id)
-        reached = positions.union(batch.selectExpr("partition_no", "msg_offset + 1"))
-        self.positions.save(reached.groupBy("partition_no").agg(F.max("next_offset").alias("next_offset")), batch_id)
+        readings = codec.readings(self.positions.flag_unread(batch, batch_id).where("unread"))
+        self.delivered.append(readings.withColumn("subscriber", F.lit(self.name)), batch_id)
+        self.positions.advance(batch, batch_id)
 
 
 def resume_subscribers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the sensor log to every subscriber from its last commit on, and return what each was delivered."""
     replay = Replay(spark, "subscribers")
     source = replay.of_table(data_dir, "sensor_messages")
-    committed = store(committed_positions(read_table(spark, data_dir, "subscriber_commits")), f"{replay.root}/committed")
+    commits = read_table(spark, data_dir, "subscriber_commits")
+    committed = store(committed_positions(commits), f"{replay.root}/committed")
     # Each subscriber is a streaming query of its own. Their number does not depend on the amount of data.
     names = [row.subscriber for row in committed.select("subscriber").distinct().collect()]
     subscribers = [Subscriber(source, replay.root, name, committed) for name in names]

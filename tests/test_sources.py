@@ -32,7 +32,7 @@ def test_a_failed_write_leaves_nothing_to_read(spark, tmp_path):
     failing = spark.range(100).selectExpr("'a' as key", "if(id = 99, raise_error('lost'), id) as n")
     with pytest.raises(Exception, match="lost"):
         folder.append(failing, 0)
-    assert folder.batch_ids() == [] and rows_of(folder.read()) == []
+    assert list(folder.newest_first()) == [] and rows_of(folder.read()) == []
 
 
 def test_given_offsets_are_unique_and_rise_from_batch_to_batch(spark, tmp_path):
@@ -49,12 +49,20 @@ def test_a_table_follows_inserts_updates_and_deletes_across_snapshots(spark, tmp
     changes = [("a", "1"), ("b", "2"), ("a", None), ("c", None), ("a", "")]
     for batch_id, change in enumerate(changes):
         table.upsert(frame(spark, [(*change, batch_id)], schema), batch_id)
-    assert table.snapshots.batch_ids() == [1, 3]
+    assert list(table.snapshots.versions.newest_first()) == [3, 1]
     assert rows_of(table.read()) == [("a", "", 4), ("b", "2", 1)]
     assert rows_of(table.read(through=2)) == [("b", "2", 1)]
     assert rows_of(table.read(through=-1)) == []
 
 
+def test_a_table_keeps_few_snapshots_and_still_has_every_version(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), COUNTS, summed(["key"]), snapshot_every=1)
+    for batch_id in (0, 3, 4, 9, 10):
+        table.upsert(frame(spark, [("a", 1)], COUNTS), batch_id)
+    assert list(table.snapshots.versions.newest_first()) == [10, 9, 4]
+    assert [rows_of(table.read(through=version)) for version in (3, 8, None)] == [[("a", 2)], [("a", 3)], [("a", 5)]]
+
+
 def test_batches_and_loads_are_added_once(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), COUNTS, summed(["key"]), snapshot_every=2)
     for _ in range(2):
@@ -69,7 +77,7 @@ def test_state_removes_only_the_versions_that_it_wrote_itself(spark, tmp_path):
     state = CarriedState(spark, str(tmp_path), COUNTS)
     for batch_id in range(6):
         state.save(frame(spark, [("this run", batch_id)], COUNTS), batch_id)
-    assert state.versions.batch_ids() == [0, 3, 4, 5]
+    assert list(state.versions.newest_first()) == [5, 4, 3, 0]
     assert rows_of(state.read(before=5)) == [("this run", 4)]
 
 

@@ -44,7 +44,7 @@ def test_decoding_again_changes_neither_output(spark, tmp_path, odd_tables):
     quarantine = StreamFolder(spark, str(tmp_path / "quarantine"), schemas.REJECTED_MESSAGE)
     for _ in range(2):
         ingest.decode(messages, readings, quarantine)
-    assert readings.batch_ids() == quarantine.batch_ids() == [0]
+    assert list(readings.newest_first()) == list(quarantine.newest_first()) == [0]
     both = readings.read().select(*schemas.LOG_POSITION).union(quarantine.read().select(*schemas.LOG_POSITION))
     assert_rows(both, messages.select(*schemas.LOG_POSITION))
 

@@ -7,7 +7,8 @@ from collections import defaultdict
 
 import pytest
 
-from sensorlane.operators import codec, lateness
+from sensorlane.operators import codec
+from sensorlane.operators.closing import ClosingRule
 from sensorlane.operators.fold import Fold, fold_windows
 from sensorlane.operators.windows import HoppingWindows, span_sums, window_averages
 from tests.support import MIDNIGHT_MS, assert_rows, frame, message, rows_of
@@ -48,7 +49,8 @@ def test_late_readings_count_as_in_a_run_of_one_reading_at_a_time(spark, hot_key
 
     readings = readings_of(spark, [message(n, seconds, key, n, partition=p) for n, seconds, key, p in sent])
     hopping = HoppingWindows(size * 1000, advance * 1000)
-    spans = lateness.accepted_spans(lateness.with_stream_time(readings), hopping, grace * 1000)
+    rule = ClosingRule(hopping, grace * 1000)
+    spans = rule.accepted_spans(readings, rule.marks(readings))
     assert_rows(
         span_sums(spans, ["msg_key"], hopping).drop("end_ms"),
         [(*window, sum(values), len(values)) for window, values in windows.items()],

@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import UTC, datetime
 from pathlib import Path
 
 from sensorlane import catalog, schemas
@@ -14,6 +15,9 @@ from sensorlane.session import create_session
 from sensorlane.sources.id_files import read_id_folder
 from sensorlane.streaming.application import ApplicationConfig, SensorApplication
 
+# Options of the command "run" that go to the job, if it has a parameter of that name.
+_JOB_OPTIONS = ("store_dir", "cutoff", "strict")
+
 
 def _list_jobs(arguments: argparse.Namespace) -> None:
     for name, job in sorted(catalog.jobs().items()):
@@ -21,7 +25,11 @@ def _list_jobs(arguments: argparse.Namespace) -> None:
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
-    result = catalog.jobs()[arguments.job](create_session(arguments.job), arguments.data)
+    job = catalog.jobs()[arguments.job]
+    options = {name: getattr(arguments, name) for name in _JOB_OPTIONS if getattr(arguments, name)}
+    if unfit := sorted(set(options) - set(inspect.signature(job).parameters)):
+        raise SystemExit(f"{arguments.job} does not take --{unfit[0].replace('_', '-')}")
+    result = job(create_session(arguments.job), arguments.data, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -54,6 +62,11 @@ def _config_file(path: str) -> ApplicationConfig:
         raise argparse.ArgumentTypeError(str(problem)) from problem
 
 
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sensorlane", description="Analytics for keyed sensor streams on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -66,6 +79,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=sorted(catalog.jobs()), metavar="JOB")
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--output", help="new folder for the result; without it the first rows are shown")
+    run.add_argument("--store-dir", help="folder for the tables, streams or model that a batch job keeps")
+    run.add_argument("--cutoff", type=_instant, help="for predictions: ISO time, by default UTC, where history ends")
+    run.add_argument("--strict", action="store_true", help="for decode_readings: fail on an unusable message")
     run.set_defaults(command=_run_job)
 
     publish = commands.add_parser("publish", parents=[configured], help="send submissions to the sensor stream")

@@ -11,7 +11,6 @@ the marks of its own windows. There is one mark per partition and advance, howev
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,7 +24,6 @@ from sensorlane.operators.windows import FIVE_MINUTES, HoppingWindows
 # stands for an earlier part of the log.
 MARK = "partition_no bigint, oldest_open bigint, from_offset bigint"
 
-_STEP = ["partition_no", "oldest_open"]
 _BEFORE_ANY_OFFSET = -(2**63)
 
 
@@ -50,26 +48,43 @@ class ClosingRule:
 
         Pass stored ``marks``: Spark then sees how small they are and leaves the readings where they lie.
         """
+        after_closed = (
+            F.when(F.col(closed_at) <= F.col("msg_offset"), F.col("oldest_open") + (ahead + self.windows.advance_ms))
+            for closed_at, ahead in self._own_windows().items()
+        )
+        first_start = F.greatest("first_start", *after_closed).alias("first_start")
+        return self._with_closings(readings, marks).select(*readings.columns, first_start, "last_start")
+
+    def dropped_updates(self, readings: DataFrame, marks: DataFrame) -> DataFrame:
+        """Keyed readings once for each window, ``start_ms``, that refuses them since the offset ``closed_at``."""
+        own_windows = (
+            F.struct((F.col("oldest_open") + ahead).alias("start_ms"), F.col(closed_at).alias("closed_at"))
+            for closed_at, ahead in self._own_windows().items()
+        )
+        return (
+            self._with_closings(readings, marks)
+            .select("*", F.inline(F.array(*own_windows)))
+            .where("closed_at <= msg_offset and start_ms between first_start and last_start")
+            .select(*readings.columns, "start_ms", "closed_at")
+        )
+
+    def _own_windows(self) -> dict[str, int]:
+        """The windows that can hold a reading: a column name for each, and how far it starts after ``oldest_open``."""
         advance = self.windows.advance_ms
-        # A reading's windows close when the oldest open window has moved this far past where the reading puts it.
-        steps = range(self.grace_ms // advance + 1, math.ceil((self.windows.size_ms + self.grace_ms) / advance) + 1)
-        moves = {f"_moved_{step}_at": step * advance for step in steps}
+        distances = range(self.grace_ms // advance * advance, self.windows.size_ms + self.grace_ms, advance)
+        return {f"_closed_at_{number}": ahead for number, ahead in enumerate(distances)}
+
+    def _with_closings(self, readings: DataFrame, marks: DataFrame) -> DataFrame:
+        """Add each reading's span and, for each of its own windows, the first offset that leaves it closed."""
         newest_first = Window.partitionBy("partition_no").orderBy(F.desc("oldest_open"))
         first_offset = F.min(F.coalesce("from_offset", F.lit(_BEFORE_ANY_OFFSET)))
         offsets = {
-            name: first_offset.over(newest_first.rangeBetween(Window.unboundedPreceding, -move))
-            for name, move in moves.items()
+            closed_at: first_offset.over(newest_first.rangeBetween(Window.unboundedPreceding, -(ahead + 1)))
+            for closed_at, ahead in self._own_windows().items()
         }
         closings = marks.withColumns(offsets).where("from_offset is not null")
-        reached = (
-            F.when(F.col(name) <= F.col("msg_offset"), F.col("oldest_open") + move) for name, move in moves.items()
-        )
-        spans = self.windows.with_span(readings)
-        return (
-            lookup(spans.select("*", self._oldest_open()), closings, _STEP, "left")
-            .withColumn("first_start", F.greatest("first_start", *reached))
-            .select(*spans.columns)
-        )
+        spans = self.windows.with_span(readings).select("*", self._oldest_open())
+        return lookup(spans, closings, ["partition_no", "oldest_open"], "left")
 
     def _oldest_open(self) -> Column:
         """The start of the oldest window that is open when stream time is a reading's own time."""

@@ -29,8 +29,8 @@ class Fold:
         add: from a state and the next value to the new state.
         finish: from the last state to the result, which has the Spark type ``result_type``.
         merge: from the states of an earlier and a later stretch of values, each folded from ``start``, to the
-            state of both. With it a hot key is folded by many tasks. Without it the work is sequential by its
-            nature, and each key's readings stream through one task.
+            state of both. With it many tasks share each window of a hot key. Without it a window is sequential
+            by its nature, so the hot key's windows go to different tasks and their readings stream through.
     """
 
     start: Callable[[], Any]
@@ -66,17 +66,20 @@ def fold_windows(
     measured_on: DataFrame | None = None,
 ) -> DataFrame:
     """``n_readings`` and the fold's ``result`` per partition, key and window, over keyed readings in offset order."""
-    senders = OrderedGroups(_SENDER, ("msg_offset",))
-    if fold.merge is not None:
-        senders = OrderedGroups.measure(readings if measured_on is None else measured_on, _SENDER, senders.order)
+    senders = OrderedGroups.measure(readings if measured_on is None else measured_on, _SENDER, ["msg_offset"])
     spans = windows.with_span(readings).select(*_SENDER, "msg_offset", "first_start", "last_start", value)
-    whole = spans.where(~senders.in_cut_group()) if senders.is_cut else spans
-    folded = _fold_stretches(whole, list(_SENDER), value, fold, windows.advance_ms)
-    if senders.is_cut:
+    ordinary = spans.where(~senders.in_cut_group()) if senders.is_cut else spans
+    folded = _fold_stretches(ordinary, list(_SENDER), value, fold, windows.advance_ms)
+    if senders.is_cut and fold.merge is not None:
         slices = senders.sliced(spans.where(senders.in_cut_group()))
         unfinished = Fold(fold.start, fold.add, finish=pickle.dumps, result_type="binary")
         states = _fold_stretches(slices, senders.slice_keys, value, unfinished, windows.advance_ms)
         folded = folded.union(states.groupBy(*_SENDER, "start_ms").applyInPandas(_merger(fold), folded.schema))
+    elif senders.is_cut:
+        singles = windows.expand(spans.where(senders.in_cut_group())).withColumnRenamed("start_ms", "window")
+        singles = singles.selectExpr("*", "window as first_start", "window as last_start")
+        by_window = _fold_stretches(singles, [*_SENDER, "window"], value, fold, windows.advance_ms)
+        folded = folded.union(by_window.drop("window"))
     return folded.select(*_SENDER, "start_ms", windows.end_ms(), "n_readings", "result")
 
 

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from sensorlane.functions.time import SECOND_MS, floor_to
 from sensorlane.operators.ordered import SLICE, OrderedGroups
 from sensorlane.operators.windows import FIVE_MINUTES, HoppingWindows
+from sensorlane.schemas import LOG_POSITION
+from sensorlane.sources.workspace import materialize
 
 CANDIDATE_GRACES_S = (0, 30, 60, 300, 900, 3600)
 
@@ -69,6 +71,21 @@ def drop_audit(timed: DataFrame, windows: HoppingWindows = FIVE_MINUTES) -> Data
     )
 
 
+def drop_causes(dropped: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per key whose messages closed windows too early for others: those windows and the updates they ``dropped``."""
+    per_window = dropped.groupBy("partition_no", F.col("closed_at").alias("msg_offset"), "start_ms").count()
+    return (
+        messages.join(materialize(per_window, "closed-early"), list(LOG_POSITION))
+        .groupBy("msg_key")
+        .agg(
+            F.count("*").alias("n_windows_closed"),
+            F.sum("count").alias("n_dropped_updates"),
+            F.min("msg_ts").alias("first_ts"),
+            F.max("msg_ts").alias("last_ts"),
+        )
+    )
+
+
 def grace_tradeoff(
     timed: DataFrame, graces_s: Sequence[int] = CANDIDATE_GRACES_S, windows: HoppingWindows = FIVE_MINUTES
 ) -> DataFrame:

@@ -90,6 +90,21 @@ def partition_load(messages: DataFrame) -> DataFrame:
     )
 
 
+def split_keys(messages: DataFrame) -> DataFrame:
+    """The keys with messages in several partitions: the one that has most, the lowest on a tie, and the strays."""
+    per_partition = keyed(messages).groupBy("msg_key", "partition_no").agg(F.count("*").alias("n"))
+    return (
+        per_partition.groupBy("msg_key")
+        .agg(
+            F.count("*").alias("n_partitions"),
+            F.min_by("partition_no", F.struct(-F.col("n"), "partition_no")).alias("home_partition"),
+            F.sum("n").alias("n_messages"),
+            (F.sum("n") - F.max("n")).alias("n_strays"),
+        )
+        .where("n_partitions > 1")
+    )
+
+
 def committed_positions(commits: DataFrame) -> DataFrame:
     """Per subscriber and partition, the ``next_offset`` of the latest commit, even if that rewinds or is null."""
     return commits.groupBy("subscriber", "partition_no").agg(F.max_by("next_offset", "commit_id").alias("next_offset"))

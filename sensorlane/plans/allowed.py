@@ -17,21 +17,21 @@ def allowed_table_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return changelog.current_table(read_table(spark, data_dir, "allowed_changes"))
 
 
-def allowed_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def allowed_history_intervals(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store from when to when each sensor was allowed at which site, and return that history."""
     history = changelog.history(read_table(spark, data_dir, "allowed_changes"))
-    return store(history, new_workspace(spark, "allowed-history"))
+    return store(history, store_dir or new_workspace(spark, "allowed-history"))
 
 
-def compact_allowed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_allowed_changes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Write a shorter changelog that has the same current table and the whole last day, and return it."""
     compacted = changelog.compact(read_table(spark, data_dir, "allowed_changes"))
-    return store(compacted, new_workspace(spark, "compacted-changes"))
+    return store(compacted, store_dir or new_workspace(spark, "compacted-changes"))
 
 
-def allowed_list_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+def allowed_list_reconcile(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """List the adds and deletes that bring the table in line with the newest id files, and write them as messages."""
-    root = new_workspace(spark, "reconcile")
+    root = store_dir or new_workspace(spark, "reconcile")
     files, changes = read_table(spark, data_dir, "allowed_id_files"), read_table(spark, data_dir, "allowed_changes")
     actions = store(id_lists.reconcile(files, changes), f"{root}/actions")
     stream = StreamFolder(spark, f"{root}/{schemas.ALLOWED_SENSOR_IDS_KEYED}", schemas.LOG_ENTRY)

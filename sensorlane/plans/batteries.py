@@ -38,9 +38,11 @@ def battery_drain_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return battery.drain_fit(read_table(spark, data_dir, "sensor_submissions"))
 
 
-def low_voltage_risk_model(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+def low_voltage_risk_model(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, cutoff: datetime = DEFAULT_CUTOFF
+) -> DataFrame:
     """Learn from the days before ``cutoff``, store the model, and give each healthy sensor's risk for the next."""
     days = voltage_risk.sensor_days(read_table(spark, data_dir, "sensor_submissions"), cutoff)
-    model_path = new_workspace(spark, "voltage-risk-model")
+    model_path = store_dir or new_workspace(spark, "voltage-risk-model")
     voltage_risk.train(days, model_path)
     return voltage_risk.score(days, model_path)

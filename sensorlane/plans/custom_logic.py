@@ -33,17 +33,18 @@ def write_branches(rows: DataFrame, branches: Mapping[str, Column], path: str) -
     return rows.sparkSession.read.schema(routed.schema).parquet(path)
 
 
-def route_first_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_first_match(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Sort readings into low voltage, else flagged id, else allowed sensor, with one folder for each."""
     listed = id_lists.listed_keys(read_table(spark, data_dir, "allowed_ids"))
     readings = changelog.with_allowed_flag(codec.readings(read_table(spark, data_dir, "sensor_messages")), listed)
     branches = {"low_voltage": is_low(), "hash_prefix": has_hash_prefix(), "allowed": F.col("allowed")}
-    return write_branches(readings, branches, new_workspace(spark, "routes")).select(*LOG_POSITION, "msg_key", "branch")
+    written = write_branches(readings, branches, store_dir or new_workspace(spark, "routes"))
+    return written.select(*LOG_POSITION, "msg_key", "branch")
 
 
-def user_record_functions(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_record_functions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Apply the rules ``WARM_READINGS_BY_BUILDING``, with writing the records as the final action."""
-    path = new_workspace(spark, "records")
+    path = store_dir or new_workspace(spark, "records")
     readings = codec.keyed_readings(read_table(spark, data_dir, "sensor_messages"))
     sites = changelog.current_table(read_table(spark, data_dir, "allowed_changes"))
     apply_rules(readings, sites, WARM_READINGS_BY_BUILDING, action=lambda records: records.write.parquet(path))

@@ -33,9 +33,10 @@ def load_ids(files: DataFrame, stream: Stream) -> None:
     stream.append_new(id_lists.file_messages(files), ["file_id", "line_no"])
 
 
-def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_readings(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Publish all submissions to the sensor stream, and return the written messages with what they parse back to."""
-    stream = StreamFolder(spark, f"{new_workspace(spark, 'publish')}/{schemas.RECEIVED_SENSOR_DATA}", schemas.MESSAGE)
+    root = store_dir or new_workspace(spark, "publish")
+    stream = StreamFolder(spark, f"{root}/{schemas.RECEIVED_SENSOR_DATA}", schemas.MESSAGE)
     publish(read_table(spark, data_dir, "sensor_submissions"), stream)
     payload = F.from_json("msg_value", "id string, temperature double, voltage double")
     return (
@@ -45,23 +46,32 @@ def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def decode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the sensor log into a stored table of typed readings, quarantining the rest, and return the table."""
-    root = new_workspace(spark, "decode")
+def decode_readings(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Decode the sensor log into a stored table of typed readings, quarantining the rest, and return the table.
+
+    If ``strict``, an unusable message fails the job instead, with its partition and offset, and nothing is stored.
+    """
+    root = store_dir or new_workspace(spark, "decode")
     readings = StreamFolder(spark, f"{root}/readings", schemas.READING)
-    quarantine = StreamFolder(spark, f"{root}/quarantine", schemas.REJECTED_MESSAGE)
-    decode(read_table(spark, data_dir, "sensor_messages"), readings, quarantine)
+    messages = read_table(spark, data_dir, "sensor_messages")
+    if strict:
+        readings.append_new(codec.strict_readings(messages), schemas.LOG_POSITION)
+    else:
+        decode(messages, readings, StreamFolder(spark, f"{root}/quarantine", schemas.REJECTED_MESSAGE))
     return readings.read()
 
 
-def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_bad_messages(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Set aside the messages that cannot be decoded, untouched and with the reason, so that they stop nothing."""
     decoded = codec.decode_messages(read_table(spark, data_dir, "sensor_messages"))
-    return store(codec.rejected(decoded), new_workspace(spark, "quarantine"))
+    return store(codec.rejected(decoded), store_dir or new_workspace(spark, "quarantine"))
 
 
-def load_allowed_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_allowed_id_files(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load every uploaded file into the unkeyed id stream, one message per line, and return the written messages."""
-    stream = StreamFolder(spark, f"{new_workspace(spark, 'load-ids')}/{schemas.ALLOWED_SENSOR_IDS}", schemas.LOADED_ID)
+    root = store_dir or new_workspace(spark, "load-ids")
+    stream = StreamFolder(spark, f"{root}/{schemas.ALLOWED_SENSOR_IDS}", schemas.LOADED_ID)
     load_ids(read_table(spark, data_dir, "allowed_id_files"), stream)
     return stream.read().select("file_id", "line_no", "msg_key", "msg_value")

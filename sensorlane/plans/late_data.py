@@ -31,13 +31,14 @@ def _timed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.with_stream_time(codec.keyed_readings(messages), measured_on=messages)
 
 
-def _accepted_spans(readings: DataFrame) -> DataFrame:
-    return NO_GRACE.accepted_spans(readings, materialize(NO_GRACE.marks(readings), "closing-marks"))
+def _stored_marks(readings: DataFrame) -> DataFrame:
+    return materialize(NO_GRACE.marks(readings), "closing-marks")
 
 
 def live_averages(readings: DataFrame) -> DataFrame:
     """The averages of keyed readings that each count only in the windows that were still open for them."""
-    return windows.to_averages(windows.span_sums(_accepted_spans(readings), ["msg_key"]))
+    spans = NO_GRACE.accepted_spans(readings, _stored_marks(readings))
+    return windows.to_averages(windows.span_sums(spans, ["msg_key"]))
 
 
 def no_grace_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +49,8 @@ def no_grace_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def average_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every update that a live run makes to its running averages, one per reading and accepting window."""
     messages = codec.keyed(read_table(spark, data_dir, "sensor_messages"))
-    return lateness.average_updates(_accepted_spans(codec.readings(messages)), measured_on=messages)
+    readings = codec.readings(messages)
+    return lateness.average_updates(NO_GRACE.accepted_spans(readings, _stored_marks(readings)), measured_on=messages)
 
 
 def late_drop_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +58,16 @@ def late_drop_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.drop_audit(_timed_readings(spark, data_dir))
 
 
+def late_drop_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The senders behind the drops: a clock that runs ahead closes windows for its whole partition.
+
+    Every dropped update is charged to the key of the reading that closed its window in that partition.
+    """
+    messages = codec.keyed(read_table(spark, data_dir, "sensor_messages"))
+    readings = codec.readings(messages)
+    return lateness.drop_causes(NO_GRACE.dropped_updates(readings, _stored_marks(readings)), messages)
+
+
 def grace_period_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each grace from none to an hour would still lose, to help choose one."""
     return lateness.grace_tradeoff(_timed_readings(spark, data_dir))
@@ -66,10 +78,10 @@ def lateness_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.lateness_quantiles(_timed_readings(spark, data_dir))
 
 
-def late_correction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_correction_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store the live averages, repair them with the readings that came too late, and list the corrections."""
     readings = codec.keyed_readings(read_table(spark, data_dir, "sensor_messages"))
     temperatures = materialize(readings.drop("id", "voltage"), "temperatures")
-    table = averages_table(spark, new_workspace(spark, "live-averages"))
+    table = averages_table(spark, store_dir or new_workspace(spark, "live-averages"))
     table.upsert_load(live_averages(temperatures), "live")
     return correct(table, windows.window_averages(temperatures, ["msg_key"]))

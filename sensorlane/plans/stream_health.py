@@ -9,7 +9,7 @@ from sensorlane.sources.tables import read_table
 
 
 def strict_decode_stop_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where a consumer that uses ``codec.strict_readings`` halts in each partition, and how much waits behind."""
+    """Where strict decoding halts in each partition, and how many messages wait behind that point."""
     return traffic.stop_points(read_table(spark, data_dir, "sensor_messages"))
 
 
@@ -28,6 +28,11 @@ def partition_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.partition_load(read_table(spark, data_dir, "sensor_messages"))
 
 
+def split_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that are spread over partitions, and so have no single order, clock or alert throttle."""
+    return traffic.split_keys(read_table(spark, data_dir, "sensor_messages"))
+
+
 def subscriber_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages each subscriber has yet to read in each partition, and how old the oldest is."""
     messages = read_table(spark, data_dir, "sensor_messages")

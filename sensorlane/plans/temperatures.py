@@ -41,9 +41,9 @@ def read_rollups(spark: SparkSession, path: str) -> DataFrame:
     return tiers.select(*(column.split()[0] for column in ROLLUP.split(",")))
 
 
-def temperature_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
+def temperature_rollups(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Downsample the history into stored hourly and daily tiers, and return both."""
-    path = new_workspace(spark, "temperature-rollups")
+    path = store_dir or new_workspace(spark, "temperature-rollups")
     write_rollups(read_table(spark, data_dir, "sensor_submissions"), path)
     return read_rollups(spark, path)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from functools import partial, reduce
@@ -20,12 +20,14 @@ from sensorlane.sources.kafka import KafkaTopic
 from sensorlane.sources.replay import Replay
 from sensorlane.sources.streams import Stream, StreamFolder
 from sensorlane.sources.tables import read_table
-from sensorlane.streaming.alerts import AlertLog, LowVoltageAlerts
-from sensorlane.streaming.allowed import AllowedTable, Rekey, ValidSensorLog
-from sensorlane.streaming.average_consumers import AverageLog
-from sensorlane.streaming.averages import RunningAverages
-from sensorlane.streaming.job import DecodingJob
+from sensorlane.streaming.alerts import AlertLog, LowVoltageAlerts, ThrottledAlerts
+from sensorlane.streaming.allowed import AllowedTable, LiveAllowedJoin, Rekey, ValiditySplit, ValidSensorLog
+from sensorlane.streaming.average_consumers import AverageLog, LatestAverages
+from sensorlane.streaming.averages import ClosedWindowAverages, RunningAverages
+from sensorlane.streaming.job import DecodingJob, StreamJob
 from sensorlane.streaming.logs import HashPrefixLog, ReadingLog
+from sensorlane.streaming.sensor_state import LatestState, Sessions
+from sensorlane.streaming.traffic import ActiveSensors, ChattyKeys, ResendFilter
 
 STREAM_SCHEMAS = {
     schemas.RECEIVED_SENSOR_DATA: schemas.MESSAGE,
@@ -35,6 +37,20 @@ STREAM_SCHEMAS = {
     schemas.AVERAGE_TEMPS: schemas.MESSAGE,
 }
 
+# The further subscribers that a configuration can switch on, each made from the application and its own folder.
+EXTRAS: Mapping[str, Callable[[SensorApplication, str], StreamJob]] = {
+    "active-sensors": lambda app, root: ActiveSensors(app.sensors, root),
+    "chatty-keys": lambda app, root: ChattyKeys(app.sensors, root),
+    "closed-windows": lambda app, root: ClosedWindowAverages(app.sensors, root),
+    "latest-averages": lambda app, root: LatestAverages(app.streams[schemas.AVERAGE_TEMPS], root),
+    "latest-state": lambda app, root: LatestState(app.sensors, root),
+    "live-allowed-join": lambda app, root: LiveAllowedJoin(app.sensors, root, app.streams[schemas.ALLOWED_SENSOR_IDS]),
+    "resend-filter": lambda app, root: ResendFilter(app.sensors, root),
+    "sessions": lambda app, root: Sessions(app.sensors, root),
+    "throttled-alerts": lambda app, root: ThrottledAlerts(app.sensors, root),
+    "validity-split": lambda app, root: ValiditySplit(app.sensors, root, app.allowed.table),
+}
+
 
 @dataclass(frozen=True)
 class ApplicationConfig:
@@ -47,16 +63,20 @@ class ApplicationConfig:
         start: where new subscriptions of the sensor topic begin; see ``KafkaTopic``. The other topics, like all
             folders, are read from their beginning, because the tables that are built from them must be whole.
         kafka_options: further options for the Kafka connector.
+        extras: the names of the ``EXTRAS`` to run as well. Each keeps its files in ``<root>/<name>``.
     """
 
     root: str
     streams: Mapping[str, str] = field(default_factory=dict)
     start: str = "earliest"
     kafka_options: Mapping[str, str] = field(default_factory=dict)
+    extras: Sequence[str] = ()
 
     def __post_init__(self):
         if unknown := sorted(set(self.streams) - set(STREAM_SCHEMAS)):
             raise ValueError(f"Unknown streams {unknown}; the application has {sorted(STREAM_SCHEMAS)}")
+        if unknown := sorted(set(self.extras) - set(EXTRAS)):
+            raise ValueError(f"Unknown extras {unknown}; the application has {sorted(EXTRAS)}")
 
     @classmethod
     def from_json(cls, text: str) -> ApplicationConfig:
@@ -86,13 +106,13 @@ class SharedSubscription(DecodingJob):
 
 
 class SensorApplication:
-    """All paths behind one switch. The listener has a read position of its own; the other paths share one."""
+    """All paths behind one switch. The listener and the extras have read positions of their own."""
 
     def __init__(self, spark: SparkSession, config: ApplicationConfig):
         self.spark = spark
         self.streams = {name: config.open(spark, name) for name in STREAM_SCHEMAS}
         root = config.root
-        sensors = self.streams[schemas.RECEIVED_SENSOR_DATA]
+        self.sensors = sensors = self.streams[schemas.RECEIVED_SENSOR_DATA]
         keyed_ids = self.streams[schemas.ALLOWED_SENSOR_IDS_KEYED]
         averages = self.streams[schemas.AVERAGE_TEMPS]
 
@@ -107,6 +127,7 @@ class SensorApplication:
         paths = [self.averaging, self.prefix_log, self.valid_log, self.alert_log, self.alerting]
         self.processing = SharedSubscription(sensors, f"{root}/processing", paths)
         self.average_log = AverageLog(averages, f"{root}/average-log")
+        self.extras = {name: EXTRAS[name](self, f"{root}/{name}") for name in config.extras}
 
     def load_allowed_ids(self) -> None:
         """Bring the allowed table up to the ids that have arrived."""
@@ -117,7 +138,7 @@ class SensorApplication:
         """Take all input that has arrived through every path, allowed ids first, then stop."""
         self.load_allowed_ids()
         together(self.spark, self.listener.catch_up, self.processing.catch_up)
-        self.average_log.catch_up()
+        together(self.spark, *(job.catch_up for job in (self.average_log, *self.extras.values())))
 
     @contextmanager
     def running(self, interval: str = "5 seconds") -> Iterator[list[StreamingQuery]]:
@@ -125,7 +146,8 @@ class SensorApplication:
         self.load_allowed_ids()
         with ExitStack() as stopping:
             queries = []
-            for job in (self.rekey, self.allowed, self.listener, self.processing, self.average_log):
+            paths = (self.rekey, self.allowed, self.listener, self.processing, self.average_log)
+            for job in (*paths, *self.extras.values()):
                 queries.append(job.start(interval))
                 stopping.callback(queries[-1].stop)
             yield queries
@@ -179,5 +201,6 @@ def live_broker_run(spark: SparkSession, data_dir: str) -> DataFrame:
         for _ in replay:
             for query in queries:
                 query.processAllAvailable()
-    held = (stream.read().select(F.lit(name).alias("stream"), "msg_key") for name, stream in application.streams.items())
+    streams = application.streams.items()
+    held = (stream.read().select(F.lit(name).alias("stream"), "msg_key") for name, stream in streams)
     return reduce(DataFrame.union, held).groupBy("stream", "msg_key").agg(F.count("*").alias("n_messages"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlane.operators.series import measurements
-from sensorlane.operators.skew import salted_lookup, split_by_size
+from sensorlane.operators.skew import lookup, split_by_size
 from sensorlane.sources.workspace import materialize
 
 # Keeps rounding from discarding the values of a sensor that has no spread at all.
@@ -85,7 +85,7 @@ def _clip_by_aggregation(values: DataFrame, deviations: float, max_passes: int)
     )
     for _ in range(max_passes + 1):
         moments = (
-            salted_lookup(values, state, ["sensor_id"], F.col("temperature"))
+            lookup(values, state, "sensor_id")
             .where("temperature between lowest and highest and abs(temperature - baseline) <= reach")
             .groupBy("sensor_id", "n_kept", "n_discarded", "n_rounds", "baseline")
             .agg(

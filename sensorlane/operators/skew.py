@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlane.sources.workspace import materialize
@@ -13,24 +15,31 @@ from sensorlane.sources.workspace import materialize
 MAX_GROUP_ROWS_SETTING = "spark.sensorlane.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 200_000
 
-_SALTS = 1024
-
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` that has one row per key.
 
     Spark broadcasts the table if it is below the broadcast threshold. Beyond that, adaptive execution splits the
-    hot key's partition, but only if both sides of the join come straight from a shuffle. A table that was just
-    aggregated by the same key does not, which is what the rebalance is for.
+    hot key's partition, unless the join shares its partitioning with an aggregation before or after it. Joining
+    on the keys' hash as well gives the join a partitioning of its own.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    hashed = F.xxhash64(*keys).alias("_key_hash")
+    return rows.select("*", hashed).join(table.select("*", hashed), ["_key_hash", *keys], how).drop("_key_hash")
+
+
+def thin_out_copies(rows: DataFrame, identity: str) -> DataFrame:
+    """Keep one row per value of the non-null number ``identity`` in each Arrow batch, without a shuffle.
+
+    A streaming ``dropDuplicates`` shuffles every row. With this before it, a flood of copies shrinks on the way.
     """
-    return rows.join(table.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_rows = np.unique(batch[identity].to_numpy(), return_index=True)
+            yield batch.take(first_rows)
 
-def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column) -> DataFrame:
-    """An inner ``lookup`` for rows whose keys are all hot, so that copying each table row many times is cheap."""
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), _SALTS))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+    return rows.mapInArrow(thin_out, rows.schema)
 
 
 def split_by_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
@@ -40,4 +49,4 @@ def split_by_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Data
     if large.isEmpty():
         return rows, None
     large = materialize(large, "large-groups")
-    return rows.join(large, list(keys), "left_anti"), rows.join(large, list(keys), "left_semi")
+    return lookup(rows, large, keys, "left_anti"), lookup(rows, large, keys, "left_semi")

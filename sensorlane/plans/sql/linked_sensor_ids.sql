@@ -3,10 +3,11 @@ WITH RECURSIVE pairs AS (
 ), links AS (
     SELECT DISTINCT unnest([msg_key, id]) AS here, unnest([id, msg_key]) AS there FROM pairs
 ), reachable AS (
-    SELECT here AS sensor_id, here FROM links
+    -- Only a name that comes before all its neighbours can be the first of its group.
+    SELECT here AS origin, here FROM links GROUP BY here HAVING here < min(there)
     UNION
-    SELECT sensor_id, there FROM reachable JOIN links USING (here)
+    SELECT origin, there FROM reachable JOIN links USING (here)
 )
-SELECT sensor_id, min(here) AS group_id, count(*) AS group_size
+SELECT here AS sensor_id, min(origin) AS group_id, count(*) OVER (PARTITION BY min(origin)) AS group_size
 FROM reachable
-GROUP BY ALL
+GROUP BY here

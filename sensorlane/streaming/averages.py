@@ -13,6 +13,7 @@ from sensorlane.functions.time import HOUR_MS, SECOND_MS
 from sensorlane.operators import closing, codec
 from sensorlane.operators.closing import NO_GRACE, ClosingRule
 from sensorlane.operators.series import usable
+from sensorlane.operators.skew import thin_out_copies
 from sensorlane.operators.windows import HoppingWindows, span_sums, to_averages
 from sensorlane.sources.replay import Replay
 from sensorlane.sources.state import CarriedState, KeyedTable, newest_wins, summed
@@ -119,7 +120,7 @@ class WatermarkedAverages(StreamJob):
     def rows(self) -> DataFrame:
         window = F.window("sent_at", f"{self.windows.size_ms} milliseconds", f"{self.windows.advance_ms} milliseconds")
         return (
-            usable(self.source.subscribe(), "temperature")
+            thin_out_copies(usable(self.source.subscribe(), "temperature"), "submission_id")
             .withWatermark("sent_at", f"{self.wait_ms} milliseconds")
             .dropDuplicates(["submission_id", "sent_at"])
             .groupBy("sensor_id", window)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sensorlane import catalog
 from sensorlane.operators import changelog, codec
+from sensorlane.operators.skew import thin_out_copies
 from sensorlane.sources.tables import read_table
 from tests.support import final_plan, settings
 
@@ -46,3 +47,12 @@ def test_a_hot_key_is_split_when_the_table_is_too_large_to_broadcast(spark, how)
     with settings(spark, {**NO_BROADCASTS, **scaled_down}):
         joined = changelog.with_current_site(rows, changes, how=how)
         assert "skew=true" in final_plan(joined.agg(F.max("filler"), F.max("site")))
+        regrouped = joined.groupBy("msg_key").agg(F.max(F.concat("filler", "site")).alias("last"))
+        assert "skew=true" in final_plan(regrouped.where("last = ''"))
+
+
+def test_a_flood_of_copies_is_thinned_out_before_any_shuffle(spark):
+    rows = spark.range(300_000).selectExpr("if(id % 3 = 0, 0, id) as number")
+    thinned = thin_out_copies(rows, "number")
+    assert thinned.where("number = 0").count() < 100 and thinned.distinct().count() == 200_001
+    assert "Exchange" not in final_plan(thinned.where("number = 0"))

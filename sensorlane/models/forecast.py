@@ -37,7 +37,9 @@ def _fit_wave(hours: DataFrame) -> DataFrame:
     """
     terms = {"s": "s", "c": "c", "y": "y", "ss": "s * s", "cc": "c * c", "sc": "s * c", "sy": "s * y", "cy": "c * y"}
     sensor = "over (partition by sensor_id)"
-    means = {f"m_{name}": F.expr(f"sum(weight * {term}) {sensor} / sum(weight) {sensor}") for name, term in terms.items()}
+    means = {
+        f"m_{name}": F.expr(f"sum(weight * {term}) {sensor} / sum(weight) {sensor}") for name, term in terms.items()
+    }
     covariances = {pair: F.expr(f"m_{pair} - m_{pair[0]} * m_{pair[1]}") for pair in terms if len(pair) == 2}
     determinant = "((ss + 0.005) * (cc + 0.005) - sc * sc)"
     return (

@@ -89,7 +89,7 @@ def window_averages(readings: DataFrame, keys: Sequence[str], windows: HoppingWi
 
 
 def group_averages(readings: DataFrame, group: str, windows: HoppingWindows = FIVE_MINUTES) -> DataFrame:
-    """Per ``group`` of sensors and window: distinct keys, readings, and the mean with all readings weighing the same."""
+    """Per ``group`` of sensors and window: distinct keys, readings, and the mean of all those readings."""
     per_sensor = window_sums(readings, [group, "msg_key"], windows)
     return to_averages(
         per_sensor.groupBy(group, "start_ms", "end_ms").agg(

@@ -14,7 +14,7 @@ from sensorlane import schemas
 from sensorlane.sources.filesystem import SharedPath
 from sensorlane.sources.streams import StreamFolder
 from sensorlane.sources.tables import read_table
-from sensorlane.sources.workspace import new_workspace
+from sensorlane.sources.workspace import new_workspace, parquet_writer
 
 # The stream that each stored log is a copy of.
 STREAM_OF_TABLE = {
@@ -37,8 +37,10 @@ class Resumable(Protocol):
 
 def cut_log(log: DataFrame, arrival: str, n_parts: int) -> list[Column]:
     """Conditions that cut a log into consecutive ranges of ``arrival`` of about equal size. Each row meets one."""
-    shares = [(part + 1) / n_parts for part in range(n_parts)]
-    ends = (log.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or [])[:-1]
+    if n_parts == 1:
+        return [F.lit(True)]
+    shares = [part / n_parts for part in range(1, n_parts)]
+    ends = log.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
     lower = [F.lit(True), *(F.col(arrival) > end for end in ends)]
     upper = [*(F.col(arrival) <= end for end in ends), F.lit(True)]
     return [above & below for above, below in zip(lower, upper)]
@@ -72,7 +74,7 @@ class Replay:
         n_files = self.n_batches * self.spark.sparkContext.defaultParallelism
         file_rows = max(math.ceil(log.count() / n_files), _MIN_FILE_ROWS)
         staged = SharedPath(self.spark, f"{self.root}/_waiting/{name}")
-        writer = log.withColumn("batch_no", batch_no).write.option("maxRecordsPerFile", file_rows)
+        writer = parquet_writer(log.withColumn("batch_no", batch_no)).option("maxRecordsPerFile", file_rows)
         writer.partitionBy("batch_no").parquet(staged.uri)
         stream = self.folder(name, log.schema)
         self._staged.append((stream, staged))

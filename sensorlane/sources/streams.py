@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sensorlane.sources.filesystem import SharedPath
+from sensorlane.sources.workspace import parquet_writer
 
 # monotonically_increasing_id() keeps the row's number within its task in this many low bits.
 _ROW_BITS = 33
@@ -98,7 +99,7 @@ class StreamFolder:
         if "msg_offset" in self.schema.names and "msg_offset" not in rows.columns:
             rows = _numbered(rows, self._next_offset())
         staged = self.root / f"_staged-{uuid.uuid4().hex}"
-        rows.select(*self.schema.names).write.parquet(staged.uri)
+        parquet_writer(rows.select(*self.schema.names)).parquet(staged.uri)
         if label:
             (staged / f"_{label}").touch()
         staged.rename(target)

@@ -5,10 +5,22 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Parquet tries a dictionary on every column. On these, whose values hardly repeat, that wastes a third of a write.
+_VARIED_COLUMNS = (
+    "msg_offset",
+    "msg_ts",
+    "msg_value",
+    "message",
+    "submission_id",
+    "sent_at",
+    "temperature_sum",
+    "average",
+)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may do without one."""
@@ -27,9 +39,14 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/sensorlane/{label}-{uuid.uuid4().hex}"
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer of ``rows`` with the Parquet options that suit logs."""
+    return rows.write.options(**{f"parquet.enable.dictionary#{name}": "false" for name in _VARIED_COLUMNS})
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return that table. Fails if ``path`` exists."""
-    rows.write.parquet(path)
+    parquet_writer(rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

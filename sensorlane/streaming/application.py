@@ -136,8 +136,11 @@ class SensorApplication:
 
     def catch_up(self) -> None:
         """Take all input that has arrived through every path, allowed ids first, then stop."""
+        together(self.spark, self.listener.catch_up, self._catch_up_in_order)
+
+    def _catch_up_in_order(self) -> None:
         self.load_allowed_ids()
-        together(self.spark, self.listener.catch_up, self.processing.catch_up)
+        self.processing.catch_up()
         together(self.spark, *(job.catch_up for job in (self.average_log, *self.extras.values())))
 
     @contextmanager

@@ -144,8 +144,9 @@ def average_temps_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(spark, "average-temps")
     averages = replay.folder(schemas.AVERAGE_TEMPS, schemas.MESSAGE)
     publisher = RunningAverages(replay.of_table(data_dir, "sensor_messages"), f"{replay.root}/averaging", averages)
+    replay.run(publisher)
     subscriber = AverageLog(averages, f"{replay.root}/average-log")
-    replay.run(publisher, subscriber)
+    subscriber.catch_up()
     logged = subscriber.log.read().select(*_WINDOW, "average", "message", "msg_offset")
     return newest_wins(_WINDOW, ["msg_offset"])(logged).drop("msg_offset")
 

@@ -6,7 +6,7 @@ WITH spelled AS (
             WHEN isinf(x) THEN if(x > 0, 'Infinity', '-Infinity')
             WHEN x = 0 OR (abs(x) >= 1e-3 AND abs(x) < 1e7) THEN x::VARCHAR
             ELSE regexp_replace(
-                [s FOR s IN [printf('%.' || decimals || 'E', x) FOR decimals IN range(1, 17)] IF try_cast(s AS DOUBLE) = x][1],
+                [s FOR s IN [printf('%.' || n || 'E', x) FOR n IN range(1, 17)] IF try_cast(s AS DOUBLE) = x][1],
                 'E\+?(-?)0*', 'E\1'
             )
         END

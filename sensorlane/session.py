@@ -1,4 +1,4 @@
-"""A Spark session set up for the library's jobs."""
+"""A Spark session set up for the library's jobs. No result depends on these settings, only speed and display."""
 
 from __future__ import annotations
 
@@ -6,11 +6,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results do not depend on any of these; they only make jobs faster or their output easier to read.
+# Settings that Spark reads once, when the session starts.
+STARTUP_SETTINGS = {
+    # Recording the Python call site of every column expression triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch of the application needs more than the 100 generated classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # Split a hot key's side of a join even when that costs the next step a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one has statistics, so filters on time skip stored row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -18,13 +23,7 @@ SQL_DEFAULTS = {
 
 def create_session(name: str = "sensorlane", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get a session with ``SQL_DEFAULTS`` wherever ``settings`` and the cluster's configuration are silent."""
-    spark = (
-        SparkSession.builder.appName(name)
-        # Recording the Python call site of every column expression triples the time it takes to build a plan.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-        .getOrCreate()
-    )
+    spark = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     for key, value in SQL_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -28,6 +28,8 @@ STREAM_OF_TABLE = {
 
 # Below this many rows, a file of its own costs more than the task that reads it saves.
 _MIN_FILE_ROWS = 20_000
+# Jobs cache a decoded batch. This many rows take about half a gigabyte.
+_MAX_BATCH_ROWS_PER_CORE = 10_000_000
 
 
 class Resumable(Protocol):
@@ -40,7 +42,7 @@ def cut_log(log: DataFrame, arrival: str, n_parts: int) -> list[Column]:
     if n_parts == 1:
         return [F.lit(True)]
     shares = [part / n_parts for part in range(1, n_parts)]
-    ends = log.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
+    ends = log.agg(F.percentile_approx(arrival, shares, 30 * n_parts)).first()[0] or []
     lower = [F.lit(True), *(F.col(arrival) > end for end in ends)]
     upper = [*(F.col(arrival) <= end for end in ends), F.lit(True)]
     return [above & below for above, below in zip(lower, upper)]
@@ -49,8 +51,8 @@ def cut_log(log: DataFrame, arrival: str, n_parts: int) -> list[Column]:
 class Replay:
     """Feeds stored logs, unchanged and in arrival order, into stream folders of a new workspace.
 
-    Each log is cut into ``n_batches`` batches of about equal size. Iterating over the replay releases the next
-    batch of every log, so the loop's body decides what happens in between::
+    Each log is cut into ``n_batches`` batches of about equal size, or into more if the cluster could not cache one.
+    Iterating over the replay releases the next batch of every log, so the loop's body decides what happens between::
 
         for _ in replay:
             job.catch_up()
@@ -68,11 +70,12 @@ class Replay:
 
     def of_log(self, log: DataFrame, name: str, arrival: str = "msg_offset") -> StreamFolder:
         """The stream that will receive ``log`` in the order of its column ``arrival``."""
+        rows_per_core = log.count() / self.spark.sparkContext.defaultParallelism
+        self.n_batches = max(self.n_batches, math.ceil(rows_per_core / _MAX_BATCH_ROWS_PER_CORE))
         parts = cut_log(log, arrival, self.n_batches)
         batch_no = F.coalesce(*(F.when(in_part, number) for number, in_part in enumerate(parts)))
         # A log that is stored in a few large pieces still arrives in enough files to keep all cores busy.
-        n_files = self.n_batches * self.spark.sparkContext.defaultParallelism
-        file_rows = max(math.ceil(log.count() / n_files), _MIN_FILE_ROWS)
+        file_rows = max(math.ceil(rows_per_core / self.n_batches), _MIN_FILE_ROWS)
         staged = SharedPath(self.spark, f"{self.root}/_waiting/{name}")
         writer = parquet_writer(log.withColumn("batch_no", batch_no)).option("maxRecordsPerFile", file_rows)
         writer.partitionBy("batch_no").parquet(staged.uri)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlane.concurrency import together
 from sensorlane.functions.text import average_line
 from sensorlane.operators import codec
 from sensorlane.schemas import LOG_POSITION
@@ -17,7 +16,7 @@ from sensorlane.streaming.progress import ReadPositions
 
 
 class AverageLog(DecodingJob):
-    """Logs each average once, even if its message is delivered several times."""
+    """Logs each average, or quarantines its message, once, even if that is delivered several times."""
 
     def __init__(self, source: Stream, root: str):
         super().__init__(source, root)
@@ -33,20 +32,21 @@ class AverageLog(DecodingJob):
         return codec.decode_averages(messages.distinct())
 
     def consume(self, records: DataFrame, batch_id: int) -> None:
-        together(
-            self.spark,
-            lambda: self.log.append(self._not_logged(records, batch_id).withColumn("message", self._line), batch_id),
-            lambda: self.positions.advance(records, batch_id),
-        )
+        self.log.append(records.withColumn("message", self._line), batch_id)
+
+    def write(self, decoded: DataFrame, batch_id: int) -> None:
+        super().write(self._first_deliveries(decoded, batch_id), batch_id)
+        self.positions.advance(decoded, batch_id)
 
-    def _not_logged(self, records: DataFrame, batch_id: int) -> DataFrame:
-        """The log is only opened if a message lies behind the read position, and only from that offset on."""
+    def _first_deliveries(self, decoded: DataFrame, batch_id: int) -> DataFrame:
+        """Earlier output is searched only if a message lies behind the read position, and only from that offset on."""
         if batch_id == 0:
-            return records
-        lowest = self.positions.flag_unread(records, batch_id).where("not unread").agg(F.min("msg_offset")).first()[0]
+            return decoded
+        lowest = self.positions.flag_unread(decoded, batch_id).where("not unread").agg(F.min("msg_offset")).first()[0]
         if lowest is None:
-            return records
-        return records.join(self.log.read().where(F.col("msg_offset") >= lowest), list(LOG_POSITION), "left_anti")
+            return decoded
+        handled = self.log.read().select(*LOG_POSITION).union(self.quarantine.read().select(*LOG_POSITION))
+        return decoded.join(handled.where(F.col("msg_offset") >= lowest), list(LOG_POSITION), "left_anti")
 
 
 class LatestAverages(DecodingJob):

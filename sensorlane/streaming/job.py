@@ -110,8 +110,12 @@ class DecodingJob(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(codec.without_good_payloads(self.decode(batch))) as decoded:
-            together(
-                self.spark,
-                lambda: self.consume(decoded.where("reason is null").drop("msg_value", "reason"), batch_id),
-                lambda: self.quarantine.append(codec.rejected(decoded), batch_id),
-            )
+            self.write(decoded, batch_id)
+
+    def write(self, decoded: DataFrame, batch_id: int) -> None:
+        """Write the job's outputs and the quarantine side by side."""
+        together(
+            self.spark,
+            lambda: self.consume(decoded.where("reason is null").drop("msg_value", "reason"), batch_id),
+            lambda: self.quarantine.append(codec.rejected(decoded), batch_id),
+        )

@@ -13,7 +13,8 @@ from datetime import timedelta
 from tests.support import MIDNIGHT_MS, at, payload
 
 HOT = "00000000"
-IDS = ["", " 17", "17", "tx-a", "TX-A", "#9", " #9", "＃9", 'rack "b"\\1', "kühl", "温度🌡", "￿", "x" * 300, "a:b,c}"]
+LOOK_ALIKE_IDS = ["", " 17", "17", "tx-a", "TX-A", "#9", " #9", "＃9"]
+IDS = [*LOOK_ALIKE_IDS, 'rack "b"\\1', "kühl", "温度🌡", "\uffff", "x" * 300, "a:b,c}"]
 SITES = ["site-1/office", "site-1/cellar", "site-2", "", None]
 UNUSUAL_PAYLOADS = [
     None,
@@ -96,8 +97,8 @@ def _submissions(chance: random.Random) -> list[tuple]:
 
 
 def _id_files(chance: random.Random) -> list[tuple]:
-    texts = [None, "", "\n", "\r\n\r\n", "17", "17\n", "17\r\n tx-a \r#9\n\n17\r", "a b\x0bc\x85\nkühl\n\r"]
-    return [(10 - number, f"list-{number % 5}", at(chance.choice([0, 60])), text) for number, text in enumerate(texts * 2)]
+    texts = [None, "", "\n", "\r\n\r\n", "17", "17\n", "17\r\n tx-a \r#9\n\n17\r", "a\u2028b\x0bc\x85\nkühl\n\r"]
+    return [(10 - n, f"list-{n % 5}", at(chance.choice([0, 60])), text) for n, text in enumerate(texts * 2)]
 
 
 def _log(chance: random.Random, n_rows: int, key, value) -> list[tuple]:

@@ -20,7 +20,12 @@ from sensorlane.sources.tables import SCHEMAS
 MIDNIGHT = datetime(2025, 3, 10, tzinfo=UTC)
 MIDNIGHT_MS = int(MIDNIGHT.timestamp()) * 1000
 
-_ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "timestamp": pa.timestamp("us", "UTC")}
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
 
 
 def at(seconds: float) -> datetime:

@@ -17,7 +17,7 @@ from sensorlane import schemas
 from sensorlane.functions import text
 from sensorlane.operators import codec, traffic
 from tests.odd_fleet import IDS, UNUSUAL_PAYLOADS
-from tests.support import assert_rows, at, frame, message, payload, rows_of
+from tests.support import assert_rows, at, frame, message, payload
 
 
 class Number(str):
@@ -53,7 +53,7 @@ def decode_in_python(value: str | None) -> tuple:
 
 TRICKY_PAYLOADS = [
     *UNUSUAL_PAYLOADS,
-    *(json.dumps({"id": name, "temperature": -1.5e3, "voltage": 3}, ensure_ascii=False, separators=",:") for name in IDS),
+    *(json.dumps({"id": key, "temperature": -1.5e3, "voltage": 3}, ensure_ascii=False, separators=",:") for key in IDS),
     '{"id":-0,"temperature":1e400,"voltage":"-1e400"}',
     '{"id":123456789012345678901234567890123456789012345678901234567890}',
     '{"id":1e3}',
@@ -73,7 +73,7 @@ TRICKY_PAYLOADS = [
     '{"id":"a","voltage":"nan"}',
     '{"id":"a",1:2}',
     '{"id":"a"} /* comment */',
-    '﻿{"id":"a"}',
+    '\ufeff{"id":"a"}',
     '{"id":"tab\tinside","temperature":1,"voltage":1}',
     '{"id":"\\u0000\\ud83c\\udf21\\/"}',
     '{"id":"bad \\x escape"}',
@@ -88,7 +88,8 @@ def mutations(count: int) -> list[str]:
         value = chance.choice(originals)
         for _ in range(chance.randint(1, 2)):
             place = chance.randrange(len(value) + 1)
-            value = value[:place] + chance.choice(['', *'"\\{}[],:-+.e01 \n~', "null"]) + value[place + chance.randint(0, 2) :]
+            inserted = chance.choice(["", *'"\\{}[],:-+.e01 \n~', "null"])
+            value = value[:place] + inserted + value[place + chance.randint(0, 2) :]
         damaged.append(value)
     return damaged
 
@@ -163,7 +164,7 @@ def test_numbers_are_written_in_the_fewest_digits(spark):
 )
 def test_average_lines(spark, key, value, line):
     decoded = codec.decode_averages(frame(spark, [(0, 0, at(0), key, value)]))
-    assert rows_of(decoded.select("reason", text.average_line())) == [(None, f"Received average {line} on average-temps")]
+    assert_rows(decoded.select("reason", text.average_line()), [(None, f"Received average {line} on average-temps")])
 
 
 def test_unusable_averages_get_a_reason(spark):

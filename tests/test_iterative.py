@@ -69,7 +69,8 @@ def test_long_chains_hubs_and_cycles_form_groups(spark):
     chain = [f"c{number:03d}" for number in range(150)]
     random.Random(4).shuffle(chain)
     spokes = [f"h{number:03d}" for number in range(100)]
-    pairs = [*zip(chain, chain[1:]), *((spoke, "hub") for spoke in spokes), ("🌡", "￿"), ("x", "y"), ("y", "z"), ("z", "x")]
-    groups = [chain, [*spokes, "hub"], ["🌡", "￿"], ["x", "y", "z"]]
+    cycle = [("x", "y"), ("y", "z"), ("z", "x")]
+    pairs = [*zip(chain, chain[1:]), *((spoke, "hub") for spoke in spokes), ("🌡", "\uffff"), *cycle]
+    groups = [chain, [*spokes, "hub"], ["🌡", "\uffff"], ["x", "y", "z"]]
     linked = links.linked_groups(frame(spark, map(sorted, pairs), "low string, high string"))
     assert_rows(linked, [(name, min(group), len(group)) for group in groups for name in group])

@@ -82,7 +82,14 @@ def test_clusters_are_tight_and_settled(spark, request, tables, share_left):
 
 
 def test_planted_faults_rank_first_with_their_symptom(spark, tmp_path):
-    faults = ["frozen_temperature", "temperature_jumps", "unlike_its_site", "low_voltage", "unusable_numbers", "flooding"]
+    faults = [
+        "frozen_temperature",
+        "temperature_jumps",
+        "unlike_its_site",
+        "low_voltage",
+        "unusable_numbers",
+        "flooding",
+    ]
     sensors = [*faults, *(f"healthy-{number}" for number in range(40))]
     chance, rows = random.Random(6), []
     for sensor in sensors:
@@ -97,6 +104,7 @@ def test_planted_faults_rank_first_with_their_symptom(spark, tmp_path):
             voltage = 2.8 if sensor == "low_voltage" else 3.6
             rows.append((len(rows), at(minute * 60), sensor, faulty.get(sensor, temperature), voltage))
     changes = [(offset, at(0), sensor, "site") for offset, sensor in enumerate(sensors)]
-    ranked = rows_of(sensor_anomaly_model(spark, write_tables(tmp_path, sensor_submissions=rows, allowed_changes=changes)))
+    data_dir = write_tables(tmp_path, sensor_submissions=rows, allowed_changes=changes)
+    ranked = rows_of(sensor_anomaly_model(spark, data_dir))
     assert [rank for rank, *_ in ranked] == list(range(1, len(sensors) + 1))
     assert {sensor: symptom for _, sensor, _, symptom in ranked[: len(faults)]} == dict(zip(faults, faults))

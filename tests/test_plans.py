@@ -31,7 +31,14 @@ def test_readings_are_copied_into_their_windows_only_after_the_last_shuffle(spar
 
 
 def test_rankings_are_trimmed_before_they_are_shuffled(spark, small_tables):
-    assert re.search(r"WindowGroupLimit .* Partial", final_plan(JOBS["hottest_sensors_per_window"](spark, small_tables)))
+    plan = final_plan(JOBS["hottest_sensors_per_window"](spark, small_tables))
+    assert re.search(r"WindowGroupLimit .* Partial", plan)
+
+
+def test_late_readings_are_found_without_moving_the_log(spark, small_tables):
+    plan = final_plan(JOBS["no_grace_replay"](spark, small_tables))
+    from_scan_to_sums = plan[plan.index("partial_count(1)") : plan.index("FileScan")]
+    assert "BroadcastHashJoin" in from_scan_to_sums and not re.search("Exchange|Sort", from_scan_to_sums)
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])

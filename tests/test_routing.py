@@ -24,7 +24,8 @@ def test_rules_and_action_may_be_arbitrary_python(spark, tmp_path):
         join=python_rule(lambda value, site: f"{value} in {site.title()}", "string"),
         select_key=python_rule(lambda key, value: key[::-1], "string"),
     )
-    sent = [message(0, 0, "ab", 7.2, 3), message(1, 0, "ab", 8, 3.5), message(2, 0, "muted", 9, 3), message(3, 0, "x", 1, 3)]
+    readings = [("ab", 7.2, 3), ("ab", 8, 3.5), ("muted", 9, 3), ("x", 1, 3)]
+    sent = [message(offset, 0, *reading) for offset, reading in enumerate(readings)]
     table = frame(spark, [("ab", "cellar"), ("muted", "attic")], "msg_key string, site string")
     action = for_each(lambda record: (tmp_path / f"{record.msg_offset}-{record.key}").write_text(record.value))
     apply_rules(codec.readings(frame(spark, sent)), table, rules, action)

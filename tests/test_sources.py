@@ -45,7 +45,8 @@ def test_given_offsets_are_unique_and_rise_from_batch_to_batch(spark, tmp_path):
 
 def test_a_table_follows_inserts_updates_and_deletes_across_snapshots(spark, tmp_path):
     schema = "key string, value string, version bigint"
-    table = KeyedTable(spark, str(tmp_path), schema, newest_wins(["key"], ["version"]), "value is null", snapshot_every=2)
+    merge = newest_wins(["key"], ["version"])
+    table = KeyedTable(spark, str(tmp_path), schema, merge, deleted="value is null", snapshot_every=2)
     changes = [("a", "1"), ("b", "2"), ("a", None), ("c", None), ("a", "")]
     for batch_id, change in enumerate(changes):
         table.upsert(frame(spark, [(*change, batch_id)], schema), batch_id)

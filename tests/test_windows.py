@@ -36,7 +36,9 @@ def test_windows_must_advance_and_leave_no_gaps(size_ms, advance_ms):
         HoppingWindows(size_ms, advance_ms)
 
 
-@pytest.mark.parametrize(("size", "advance", "grace"), [(300, 60, 0), (300, 60, 45), (100, 40, 7), (60, 60, 0), (90, 1, 0)])
+@pytest.mark.parametrize(
+    ("size", "advance", "grace"), [(300, 60, 0), (300, 60, 45), (100, 40, 7), (60, 60, 0), (90, 1, 0), (100, 40, 130)]
+)
 def test_late_readings_count_as_in_a_run_of_one_reading_at_a_time(spark, hot_keys, size, advance, grace):
     chance = random.Random(size + grace)
     sent = [(n, n * 3 - chance.choice([0, 0, 20, 100, 400]), chance.choice("aab"), n % 2) for n in range(400)]

@@ -5,10 +5,14 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import signal
+import threading
 from collections.abc import Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
+from pyspark.sql import SparkSession
+
 from sensorlane import catalog, schemas
 from sensorlane.plans import ingest
 from sensorlane.session import create_session
@@ -19,6 +23,10 @@ from sensorlane.streaming.application import ApplicationConfig, SensorApplicatio
 _JOB_OPTIONS = ("store_dir", "cutoff", "strict")
 
 
+def _session(name: str, arguments: argparse.Namespace) -> SparkSession:
+    return create_session(name, dict(arguments.conf))
+
+
 def _list_jobs(arguments: argparse.Namespace) -> None:
     for name, job in sorted(catalog.jobs().items()):
         print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}")
@@ -29,7 +37,7 @@ def _run_job(arguments: argparse.Namespace) -> None:
     options = {name: getattr(arguments, name) for name in _JOB_OPTIONS if getattr(arguments, name)}
     if unfit := sorted(set(options) - set(inspect.signature(job).parameters)):
         raise SystemExit(f"{arguments.job} does not take --{unfit[0].replace('_', '-')}")
-    result = job(create_session(arguments.job), arguments.data, **options)
+    result = job(_session(arguments.job, arguments), arguments.data, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -37,22 +45,25 @@ def _run_job(arguments: argparse.Namespace) -> None:
 
 
 def _publish(arguments: argparse.Namespace) -> None:
-    spark = create_session("publish")
+    spark = _session("publish", arguments)
     submissions = spark.read.schema(schemas.SUBMISSION).parquet(arguments.submissions)
     ingest.publish(submissions, arguments.config.open(spark, schemas.RECEIVED_SENSOR_DATA))
 
 
 def _load_ids(arguments: argparse.Namespace) -> None:
-    spark = create_session("load-ids")
+    spark = _session("load-ids", arguments)
     ingest.load_ids(read_id_folder(spark, arguments.folder), arguments.config.open(spark, schemas.ALLOWED_SENSOR_IDS))
 
 
 def _run_application(arguments: argparse.Namespace) -> None:
-    application = SensorApplication(create_session("sensor-application"), arguments.config)
+    application = SensorApplication(_session("sensor-application", arguments), arguments.config)
     if arguments.once:
         application.catch_up()
-    else:
-        application.run(arguments.interval)
+        return
+    stop = threading.Event()
+    for stop_signal in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(stop_signal, lambda *_: stop.set())
+    application.run(arguments.interval, stop)
 
 
 def _config_file(path: str) -> ApplicationConfig:
@@ -62,6 +73,11 @@ def _config_file(path: str) -> ApplicationConfig:
         raise argparse.ArgumentTypeError(str(problem)) from problem
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _instant(text: str) -> datetime:
     instant = datetime.fromisoformat(text)
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
@@ -70,12 +86,14 @@ def _instant(text: str) -> datetime:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sensorlane", description="Analytics for keyed sensor streams on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    configured = argparse.ArgumentParser(add_help=False)
+    on_spark = argparse.ArgumentParser(add_help=False)
+    on_spark.add_argument("--conf", action="append", default=[], type=_setting, help="a Spark setting, as KEY=VALUE")
+    configured = argparse.ArgumentParser(add_help=False, parents=[on_spark])
     configured.add_argument("--config", required=True, type=_config_file, help="JSON file that locates the streams")
 
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list_jobs)
 
-    run = commands.add_parser("run", help="run one job on a folder of input tables")
+    run = commands.add_parser("run", parents=[on_spark], help="run one job on a folder of input tables")
     run.add_argument("job", choices=sorted(catalog.jobs()), metavar="JOB")
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--output", help="new folder for the result; without it the first rows are shown")

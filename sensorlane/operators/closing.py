@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlane.functions.time import floor_to
@@ -49,7 +49,7 @@ class ClosingRule:
         Pass stored ``marks``: Spark then sees how small they are and leaves the readings where they lie.
         """
         after_closed = (
-            F.when(F.col(closed_at) <= F.col("msg_offset"), F.col("oldest_open") + (ahead + self.windows.advance_ms))
+            F.expr(f"if({closed_at} <= msg_offset, oldest_open + {ahead + self.windows.advance_ms}, null)")
             for closed_at, ahead in self._own_windows().items()
         )
         first_start = F.greatest("first_start", *after_closed).alias("first_start")
@@ -58,7 +58,7 @@ class ClosingRule:
     def dropped_updates(self, readings: DataFrame, marks: DataFrame) -> DataFrame:
         """Keyed readings once for each window, ``start_ms``, that refuses them since the offset ``closed_at``."""
         own_windows = (
-            F.struct((F.col("oldest_open") + ahead).alias("start_ms"), F.col(closed_at).alias("closed_at"))
+            F.expr(f"struct(oldest_open + {ahead} as start_ms, {closed_at} as closed_at)")
             for closed_at, ahead in self._own_windows().items()
         )
         return (
@@ -76,13 +76,12 @@ class ClosingRule:
 
     def _with_closings(self, readings: DataFrame, marks: DataFrame) -> DataFrame:
         """Add each reading's span and, for each of its own windows, the first offset that leaves it closed."""
-        newest_first = Window.partitionBy("partition_no").orderBy(F.desc("oldest_open"))
-        first_offset = F.min(F.coalesce("from_offset", F.lit(_BEFORE_ANY_OFFSET)))
-        offsets = {
-            closed_at: first_offset.over(newest_first.rangeBetween(Window.unboundedPreceding, -(ahead + 1)))
+        offsets = (
+            f"min(nvl(from_offset, {_BEFORE_ANY_OFFSET})) over (partition by partition_no order by oldest_open desc "
+            f"range between unbounded preceding and {ahead + 1} preceding) as {closed_at}"
             for closed_at, ahead in self._own_windows().items()
-        }
-        closings = marks.withColumns(offsets).where("from_offset is not null")
+        )
+        closings = marks.selectExpr("*", *offsets).where("from_offset is not null")
         spans = self.windows.with_span(readings).select("*", self._oldest_open())
         return lookup(spans, closings, ["partition_no", "oldest_open"], "left")
 
@@ -102,7 +101,12 @@ def progress(marks: DataFrame) -> DataFrame:
 
 def reach(marks: DataFrame) -> DataFrame:
     """One row with the start of the oldest window that the marked readings can change; null if there are none."""
-    before = F.max(F.when(F.col("from_offset").isNull(), F.col("oldest_open")))
-    at_first_reading = F.min_by("oldest_open", "from_offset")
-    oldest = F.when(at_first_reading.isNotNull(), F.greatest(before, at_first_reading))
-    return marks.groupBy("partition_no").agg(oldest.alias("start_ms")).agg(F.min("start_ms").alias("start_ms"))
+    return (
+        marks.groupBy("partition_no")
+        .agg(
+            F.expr("max(oldest_open) filter (where from_offset is null) as before"),
+            F.expr("min_by(oldest_open, from_offset) as at_first_reading"),
+        )
+        .where("at_first_reading is not null")
+        .selectExpr("min(greatest(before, at_first_reading)) as start_ms")
+    )

@@ -9,6 +9,7 @@ from sensorlane.functions import strict_json
 from sensorlane.functions.time import MINUTE_MS, period_start
 from sensorlane.functions.values import is_finite
 from sensorlane.operators.codec import READING_FIELDS, USUAL_READING, decode_messages, keyed, rejected
+from sensorlane.operators.skew import lookup
 
 
 def quality_by_key(messages: DataFrame) -> DataFrame:
@@ -114,14 +115,13 @@ def unread_messages(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """Per subscriber and partition, the number of unread messages and the time of the oldest.
 
     The positions cut each partition into a few segments. Messages are counted once, per segment, whatever the
-    number of subscribers; each subscriber then adds up the segments from its position on. What is broadcast
-    has one entry per subscriber and partition, however long the log is.
+    number of subscribers; each subscriber then adds up the segments from its position on.
     """
     positions = committed_positions(commits)
     borders = positions.groupBy("partition_no").agg(F.collect_set("next_offset").alias("borders"))
     segment_start = F.array_max(F.filter("borders", lambda border: border <= F.col("msg_offset")))
     segments = (
-        messages.join(F.broadcast(borders), "partition_no", "left")
+        lookup(messages, borders, "partition_no", "left")
         .groupBy("partition_no", segment_start.alias("segment_start"))
         .agg(F.count("*").alias("n"), F.min("msg_ts").alias("oldest_ts"))
     )
@@ -130,7 +130,7 @@ def unread_messages(messages: DataFrame, commits: DataFrame) -> DataFrame:
     return (
         segments.withColumn("subscribers", subscribers)
         .withColumn("subscriber", F.explode("subscribers"))
-        .join(F.broadcast(positions), ["subscriber", "partition_no"], "left")
+        .join(positions, ["subscriber", "partition_no"], "left")
         .groupBy("subscriber", "partition_no", "next_offset")
         .agg(
             F.sum(F.when(unread, F.col("n")).otherwise(0)).alias("n_unread"),

@@ -12,6 +12,8 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One micro-batch of the application needs more than the 100 generated classes that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job opens a web port unless it is asked to.
+    "spark.ui.enabled": "false",
 }
 
 SQL_DEFAULTS = {
@@ -24,7 +26,11 @@ SQL_DEFAULTS = {
 def create_session(name: str = "sensorlane", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get a session with ``SQL_DEFAULTS`` wherever ``settings`` and the cluster's configuration are silent."""
     spark = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    for key, value in SQL_DEFAULTS.items():
+    defaults = dict(SQL_DEFAULTS)
+    if spark.sparkContext.master.startswith("local"):
+        # Streaming state cannot be coalesced, so Spark's 200 partitions would mean 200 stores on one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -99,7 +99,11 @@ class StreamFolder:
         if "msg_offset" in self.schema.names and "msg_offset" not in rows.columns:
             rows = _numbered(rows, self._next_offset())
         staged = self.root / f"_staged-{uuid.uuid4().hex}"
-        parquet_writer(rows.select(*self.schema.names)).parquet(staged.uri)
+        try:
+            parquet_writer(rows.select(*self.schema.names)).parquet(staged.uri)
+        except Exception:
+            staged.remove()
+            raise
         if label:
             (staged / f"_{label}").touch()
         staged.rename(target)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
@@ -155,11 +156,15 @@ class SensorApplication:
                 stopping.callback(queries[-1].stop)
             yield queries
 
-    def run(self, interval: str = "5 seconds") -> None:
-        """Run until interrupted or until a path fails, whose error is raised once all others have stopped."""
+    def run(self, interval: str = "5 seconds", stop: threading.Event | None = None) -> None:
+        """Run until ``stop`` is set or a path fails, whose error is raised once all others have stopped."""
+        stop = stop or threading.Event()
         with self.running(interval) as queries:
-            while not any(query.awaitTermination(1) for query in queries):
-                pass
+            while all(query.isActive for query in queries):
+                if stop.wait(timeout=1):
+                    return
+        for query in queries:
+            query.awaitTermination()
 
     def tally(self) -> DataFrame:
         """Per key, the number of rows in each output."""

@@ -4,11 +4,9 @@ import os
 
 import pytest
 
-from sensorlane.operators.ordered import MIN_SLICE_ROWS_SETTING
-from sensorlane.operators.skew import MAX_GROUP_ROWS_SETTING
 from sensorlane.session import create_session
 from tests import odd_fleet
-from tests.support import settings, write_tables
+from tests.support import TINY_GROUPS, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -46,6 +44,6 @@ def odd_tables(tmp_path_factory) -> str:
 
 @pytest.fixture
 def hot_keys(spark):
-    """Makes groups of a few dozen rows count as too large for one task, so small inputs take the hot-key paths."""
-    with settings(spark, {MIN_SLICE_ROWS_SETTING: "1", MAX_GROUP_ROWS_SETTING: "150"}):
+    """Makes small inputs take the hot-key paths."""
+    with settings(spark, TINY_GROUPS):
         yield

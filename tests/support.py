@@ -15,11 +15,16 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlane import schemas
+from sensorlane.operators.ordered import MIN_SLICE_ROWS_SETTING
+from sensorlane.operators.skew import MAX_GROUP_ROWS_SETTING
 from sensorlane.sources.tables import SCHEMAS
 
 MIDNIGHT = datetime(2025, 3, 10, tzinfo=UTC)
 MIDNIGHT_MS = int(MIDNIGHT.timestamp()) * 1000
 
+# With these settings, groups of a few dozen rows count as too large for one task.
+TINY_GROUPS = {MIN_SLICE_ROWS_SETTING: "1", MAX_GROUP_ROWS_SETTING: "150"}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "double": pa.float64(),

@@ -21,7 +21,7 @@ from sensorlane.schemas import LOG_POSITION
 from sensorlane.sources.streams import StreamFolder
 from sensorlane.sources.workspace import new_workspace
 
-_SENDER = ["partition_no", "msg_key"]
+_SENDER = ["msg_key", "partition_no"]
 
 
 def low_voltage_alerts(readings: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from sensorlane.operators.ordered import SLICE, OrderedGroups
 from sensorlane.operators.windows import FIVE_MINUTES, HoppingWindows
 
-_SENDER = ("partition_no", "msg_key")
+_SENDER = ("msg_key", "partition_no")
 _ROWS_PER_FRAME = 50_000
 
 
@@ -80,7 +80,7 @@ def fold_windows(
         singles = singles.selectExpr("*", "window as first_start", "window as last_start")
         by_window = _fold_stretches(singles, [*_SENDER, "window"], value, fold, windows.advance_ms)
         folded = folded.union(by_window.drop("window"))
-    return folded.select(*_SENDER, "start_ms", windows.end_ms(), "n_readings", "result")
+    return folded.select("partition_no", "msg_key", "start_ms", windows.end_ms(), "n_readings", "result")
 
 
 def _fold_stretches(spans: DataFrame, stretch: list[str], value: str, fold: Fold, advance_ms: int) -> DataFrame:

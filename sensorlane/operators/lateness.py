@@ -33,10 +33,11 @@ def average_updates(
     spans: DataFrame, windows: HoppingWindows = FIVE_MINUTES, measured_on: DataFrame | None = None
 ) -> DataFrame:
     """Every update of the running averages: one row per reading and window of its accepted span."""
-    keys = ["partition_no", "msg_key"]
+    keys = ["msg_key", "partition_no"]
     senders = OrderedGroups.measure(spans if measured_on is None else measured_on, keys, ["msg_offset"])
-    # Shuffle each reading once, and only then copy it into its windows.
-    placed = senders.sliced(spans).repartition(*senders.slice_keys)
+    # Shuffle and sort each reading once. Its copies, one per window, are then nearly in order already.
+    by_sender = senders.slice_keys
+    placed = senders.sliced(spans).repartition(*by_sender).sortWithinPartitions(*by_sender, "msg_offset")
     totals = {"n_readings": F.lit(1), "temperature_sum": F.col("temperature")}
     return senders.running(windows.expand(placed), sums=totals, within=["start_ms"]).select(
         "partition_no",

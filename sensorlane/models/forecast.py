@@ -19,21 +19,25 @@ _REFITS = 2
 _OUTLIER_DEGREES = 1.5
 # The level is corrected by the recent errors of the fit, whose weight falls by a factor e in this many hours.
 _LEVEL_MEMORY_HOURS = 18
+# Flattens the wave of a sensor that reports at one time of day only.
+_RIDGE = 0.005
 
 
 def _wave(hour: Column) -> dict[str, Column]:
+    """The sine ``s`` and cosine ``c`` of the time of day."""
     angle = hour * (2 * math.pi / 24)
     return {"s": F.sin(angle), "c": F.cos(angle)}
 
 
-def _trust(error: Column, scale: Column | float) -> Column:
+def _trust(error: Column, scale: float) -> Column:
+    """A weight that is 1 without error, a half at ``scale``, and never quite 0."""
     return 1 / (1 + F.pow(F.least(F.abs(error / scale), F.lit(1e6)), 2))
 
 
 def _fit_wave(hours: DataFrame) -> DataFrame:
     """Add each sensor's weighted least-squares ``level``, ``a`` and ``b`` in ``y = level + a * s + b * c``.
 
-    The small ridge on ``a`` and ``b`` flattens the wave of a sensor that reports at one time of day only.
+    The weighted means ``m_*`` give the covariances of each pair, and those the two slopes in closed form.
     """
     terms = {"s": "s", "c": "c", "y": "y", "ss": "s * s", "cc": "c * c", "sc": "s * c", "sy": "s * y", "cy": "c * y"}
     sensor = "over (partition by sensor_id)"
@@ -41,12 +45,12 @@ def _fit_wave(hours: DataFrame) -> DataFrame:
         f"m_{name}": F.expr(f"sum(weight * {term}) {sensor} / sum(weight) {sensor}") for name, term in terms.items()
     }
     covariances = {pair: F.expr(f"m_{pair} - m_{pair[0]} * m_{pair[1]}") for pair in terms if len(pair) == 2}
-    determinant = "((ss + 0.005) * (cc + 0.005) - sc * sc)"
+    determinant = f"((ss + {_RIDGE}) * (cc + {_RIDGE}) - sc * sc)"
     return (
         hours.withColumns(means)
         .withColumns(covariances)
-        .withColumn("a", F.expr(f"(sy * (cc + 0.005) - cy * sc) / {determinant}"))
-        .withColumn("b", F.expr(f"(cy * (ss + 0.005) - sy * sc) / {determinant}"))
+        .withColumn("a", F.expr(f"(sy * (cc + {_RIDGE}) - cy * sc) / {determinant}"))
+        .withColumn("b", F.expr(f"(cy * (ss + {_RIDGE}) - sy * sc) / {determinant}"))
         .withColumn("level", F.expr("m_y - a * m_s - b * m_c"))
         .drop(*means, *covariances)
     )

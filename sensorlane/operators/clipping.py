@@ -6,8 +6,6 @@ from the mean. Equal temperatures share their fate, so the work is done on disti
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,37 +36,37 @@ def clipped_baselines(submissions: DataFrame, deviations: float = 3.0, max_passe
 def _clip_in_memory(values: DataFrame, deviations: float, max_passes: int) -> DataFrame:
     """All passes after one shuffle, for sensors whose values are known to fit in memory."""
 
-    def clip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths = batch["values"].value_lengths().to_numpy()
-            starts = np.cumsum(lengths) - lengths
-            temperature, kept = (column.to_numpy() for column in batch["values"].flatten().flatten())
-            n_values = np.add.reduceat(kept, starts)
-            n_passes = np.zeros(len(starts), np.int32)
-            for pass_no in range(max_passes + 1):
-                n_kept = np.add.reduceat(kept, starts)
-                mean = np.add.reduceat(kept * temperature, starts) / n_kept
-                distance = np.where(kept > 0, np.abs(temperature - np.repeat(mean, lengths)), 0.0)
-                spread = np.sqrt(np.add.reduceat(kept * distance**2, starts) / np.maximum(n_kept - 1, 1))
-                outlier = distance > np.repeat(deviations * spread + _TOLERANCE, lengths)
-                if pass_no == max_passes or not outlier.any():
-                    break
-                n_passes += np.logical_or.reduceat(outlier, starts)
-                kept = np.where(outlier, 0, kept)
-            yield pa.record_batch(
-                {
-                    "sensor_id": batch["sensor_id"],
-                    "n_kept": n_kept,
-                    "n_discarded": n_values - n_kept,
-                    "n_rounds": n_passes,
-                    "baseline": mean,
-                    "lowest": np.minimum.reduceat(np.where(kept > 0, temperature, np.inf), starts),
-                    "highest": np.maximum.reduceat(np.where(kept > 0, temperature, -np.inf), starts),
-                }
-            )
+    def clip(batch: pa.RecordBatch) -> pa.RecordBatch:
+        """Clips all sensors of a batch at once. Their values lie end to end, each sensor's from its ``starts``."""
+        lengths = batch["values"].value_lengths().to_numpy()
+        starts = np.cumsum(lengths) - lengths
+        temperature, kept = (column.to_numpy() for column in batch["values"].flatten().flatten())
+        n_values = np.add.reduceat(kept, starts)
+        n_passes = np.zeros(len(starts), np.int32)
+        for pass_no in range(max_passes + 1):
+            n_kept = np.add.reduceat(kept, starts)
+            mean = np.add.reduceat(kept * temperature, starts) / n_kept
+            distance = np.where(kept > 0, np.abs(temperature - np.repeat(mean, lengths)), 0.0)
+            spread = np.sqrt(np.add.reduceat(kept * distance**2, starts) / np.maximum(n_kept - 1, 1))
+            outlier = distance > np.repeat(deviations * spread + _TOLERANCE, lengths)
+            if pass_no == max_passes or not outlier.any():
+                break
+            n_passes += np.logical_or.reduceat(outlier, starts)
+            kept = np.where(outlier, 0, kept)
+        return pa.record_batch(
+            {
+                "sensor_id": batch["sensor_id"],
+                "n_kept": n_kept,
+                "n_discarded": n_values - n_kept,
+                "n_rounds": n_passes,
+                "baseline": mean,
+                "lowest": np.minimum.reduceat(np.where(kept > 0, temperature, np.inf), starts),
+                "highest": np.maximum.reduceat(np.where(kept > 0, temperature, -np.inf), starts),
+            }
+        )
 
     per_sensor = values.groupBy("sensor_id").agg(F.collect_list(F.struct("temperature", "copies")).alias("values"))
-    return per_sensor.mapInArrow(clip, _RESULT)
+    return per_sensor.mapInArrow(lambda batches: map(clip, batches), _RESULT)
 
 
 def _clip_by_aggregation(values: DataFrame, deviations: float, max_passes: int) -> DataFrame:

@@ -85,7 +85,7 @@ class StreamFolder:
         paths = [self.batch_path(batch_id).uri for batch_id in batch_ids]
         if not paths:
             nulls = (f"cast(null as {field.dataType.simpleString()}) as `{field.name}`" for field in self.schema)
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
+            return self.spark.range(0).selectExpr(*nulls).where("false")
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def subscribe(self) -> DataFrame:

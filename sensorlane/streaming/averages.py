@@ -57,9 +57,10 @@ class RunningAverages(DecodingJob):
         is_recent = F.col("start_ms") >= earliest - self.rule.windows.size_ms
         before = carried.where(is_recent)
         if carried_from is None or earliest < carried_from:
-            before = newest_wins(_WINDOW, ["n_readings"])(before.union(self.retired.read().where(is_recent)))
+            before = newest_wins(_WINDOW, ["n_readings"])(before.unionByName(self.retired.read().where(is_recent)))
         added = span_sums(self.rule.accepted_spans(readings, marks), ["msg_key"], self.rule.windows)
-        sums = summed(_WINDOW)(added.withColumn("n_added", F.col("n_readings")).union(before.selectExpr("*", "0L")))
+        added = added.withColumn("n_added", F.col("n_readings"))
+        sums = summed(_WINDOW)(added.unionByName(before, allowMissingColumns=True))
         together(
             self.spark,
             lambda: self._publish(self.recent.save(sums, batch_id).where("n_added > 0"), batch_id),

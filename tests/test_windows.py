@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 
 from sensorlane.operators import codec
-from sensorlane.operators.closing import ClosingRule
+from sensorlane.operators.closing import ClosingRule, reach
 from sensorlane.operators.fold import Fold, fold_windows
 from sensorlane.operators.windows import HoppingWindows, span_sums, window_averages
 from tests.support import MIDNIGHT_MS, assert_rows, frame, message, rows_of
@@ -36,27 +36,49 @@ def test_windows_must_advance_and_leave_no_gaps(size_ms, advance_ms):
         HoppingWindows(size_ms, advance_ms)
 
 
-@pytest.mark.parametrize(
-    ("size", "advance", "grace"), [(300, 60, 0), (300, 60, 45), (100, 40, 7), (60, 60, 0), (90, 1, 0), (100, 40, 130)]
-)
-def test_late_readings_count_as_in_a_run_of_one_reading_at_a_time(spark, hot_keys, size, advance, grace):
+SIZE_ADVANCE_GRACE = [(300, 60, 0), (300, 60, 45), (100, 40, 7), (60, 60, 0), (90, 1, 0), (100, 40, 130)]
+
+
+def run_one_reading_at_a_time(size: int, advance: int, grace: int) -> tuple[list[tuple], list[tuple], list[tuple]]:
+    """A disordered log, whose temperatures are its offsets, and the updates that are accepted and dropped."""
     chance = random.Random(size + grace)
     sent = [(n, n * 3 - chance.choice([0, 0, 20, 100, 400]), chance.choice("aab"), n % 2) for n in range(400)]
-    clock, windows = {}, defaultdict(list)
+    clock, accepted, dropped = {}, [], []
     for offset, seconds, key, partition in sent:
         clock[partition] = max(clock.get(partition, seconds), seconds)
         for start in range(seconds // advance * advance, seconds - size, -advance):
-            if start + size + grace > clock[partition]:
-                windows[key, MIDNIGHT_MS + start * 1000].append(float(offset))
+            outcome = accepted if start + size + grace > clock[partition] else dropped
+            outcome.append((key, MIDNIGHT_MS + start * 1000, offset))
+    return [message(n, seconds, key, n, partition=p) for n, seconds, key, p in sent], accepted, dropped
+
+
+@pytest.mark.parametrize(("size", "advance", "grace"), SIZE_ADVANCE_GRACE)
+def test_late_readings_count_as_in_a_run_of_one_reading_at_a_time(spark, size, advance, grace):
+    log, accepted, dropped = run_one_reading_at_a_time(size, advance, grace)
+    windows = defaultdict(list)
+    for key, start_ms, offset in accepted:
+        windows[key, start_ms].append(float(offset))
 
-    readings = readings_of(spark, [message(n, seconds, key, n, partition=p) for n, seconds, key, p in sent])
-    hopping = HoppingWindows(size * 1000, advance * 1000)
-    rule = ClosingRule(hopping, grace * 1000)
-    spans = rule.accepted_spans(readings, rule.marks(readings))
+    readings, rule = readings_of(spark, log), ClosingRule(HoppingWindows(size * 1000, advance * 1000), grace * 1000)
     assert_rows(
-        span_sums(spans, ["msg_key"], hopping).drop("end_ms"),
+        span_sums(rule.accepted_spans(readings, rule.marks(readings)), ["msg_key"], rule.windows).drop("end_ms"),
         [(*window, sum(values), len(values)) for window, values in windows.items()],
     )
+    refused = rule.dropped_updates(readings, rule.marks(readings))
+    assert_rows(refused.select("msg_key", "start_ms", "msg_offset"), dropped)
+
+
+@pytest.mark.parametrize(("size", "advance", "grace"), SIZE_ADVANCE_GRACE[:3])
+def test_the_marks_of_earlier_readings_stand_in_for_them(spark, size, advance, grace):
+    log, accepted, _ = run_one_reading_at_a_time(size, advance, grace)
+    expected = [update for update in accepted if 200 <= update[2] < 230]
+    readings = readings_of(spark, log[200:230])
+    rule = ClosingRule(HoppingWindows(size * 1000, advance * 1000), grace * 1000)
+    marks = rule.marks(readings, earlier=rule.marks(readings_of(spark, log[:200])))
+    updates = rule.windows.expand(rule.accepted_spans(readings, marks))
+    assert_rows(updates.select("msg_key", "start_ms", "msg_offset"), expected)
+    oldest_changed = min(start_ms for _, start_ms, _ in expected)
+    assert oldest_changed - size * 1000 <= reach(marks).first()[0] <= oldest_changed
 
 
 @pytest.mark.parametrize("merge", [None, lambda earlier, later: earlier + later])

@@ -32,6 +32,10 @@ def _list_jobs(arguments: argparse.Namespace) -> None:
         print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _describe_job(arguments: argparse.Namespace) -> None:
+    print(inspect.getdoc(catalog.jobs()[arguments.job]))
+
+
 def _run_job(arguments: argparse.Namespace) -> None:
     job = catalog.jobs()[arguments.job]
     options = {name: getattr(arguments, name) for name in _JOB_OPTIONS if getattr(arguments, name)}
@@ -86,15 +90,17 @@ def _instant(text: str) -> datetime:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sensorlane", description="Analytics for keyed sensor streams on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    named = argparse.ArgumentParser(add_help=False)
+    named.add_argument("job", choices=sorted(catalog.jobs()), metavar="JOB")
     on_spark = argparse.ArgumentParser(add_help=False)
     on_spark.add_argument("--conf", action="append", default=[], type=_setting, help="a Spark setting, as KEY=VALUE")
     configured = argparse.ArgumentParser(add_help=False, parents=[on_spark])
     configured.add_argument("--config", required=True, type=_config_file, help="JSON file that locates the streams")
 
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list_jobs)
+    commands.add_parser("describe", parents=[named], help="say what a job does").set_defaults(command=_describe_job)
 
-    run = commands.add_parser("run", parents=[on_spark], help="run one job on a folder of input tables")
-    run.add_argument("job", choices=sorted(catalog.jobs()), metavar="JOB")
+    run = commands.add_parser("run", parents=[named, on_spark], help="run one job on a folder of input tables")
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--output", help="new folder for the result; without it the first rows are shown")
     run.add_argument("--store-dir", help="folder for the tables, streams or model that a batch job keeps")

@@ -13,24 +13,38 @@ from sensorlane.sources.workspace import new_workspace, store
 
 
 def allowed_table_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sensors that are allowed now, each with its site and the change that last wrote it."""
+    """The sensors that are allowed now, each with its site and the change that last wrote it.
+
+    The highest offset decides, not the latest time. A key whose last change is a delete has no row.
+    """
     return changelog.current_table(read_table(spark, data_dir, "allowed_changes"))
 
 
 def allowed_history_intervals(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Store from when to when each sensor was allowed at which site, and return that history."""
+    """Store from when to when each sensor was allowed at which site, and return that history.
+
+    This answers where a sensor was at any past moment. Changes take effect in time order, the higher offset winning at
+    equal times, and writing the same site again starts no new interval.
+    """
     history = changelog.history(read_table(spark, data_dir, "allowed_changes"))
     return store(history, store_dir or new_workspace(spark, "allowed-history"))
 
 
 def compact_allowed_changes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Write a shorter changelog that has the same current table and the whole last day, and return it."""
+    """Write a shorter changelog that has the same current table and the whole last day, and return it.
+
+    A restart then has less to read. The input is left as it is.
+    """
     compacted = changelog.compact(read_table(spark, data_dir, "allowed_changes"))
     return store(compacted, store_dir or new_workspace(spark, "compacted-changes"))
 
 
 def allowed_list_reconcile(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """List the adds and deletes that bring the table in line with the newest id files, and write them as messages."""
+    """List the adds and deletes that bring the table in line with the newest id files, and write them as messages.
+
+    Only the last upload of each file name counts, even if it is empty. Each id that is on one side only gets a row with
+    its ``action``, the site it would lose, and the number of files that ask for it.
+    """
     root = store_dir or new_workspace(spark, "reconcile")
     files, changes = read_table(spark, data_dir, "allowed_id_files"), read_table(spark, data_dir, "allowed_changes")
     actions = store(id_lists.reconcile(files, changes), f"{root}/actions")
@@ -40,21 +54,30 @@ def allowed_list_reconcile(spark: SparkSession, data_dir: str, store_dir: str |
 
 
 def readings_with_site(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings of the sensors that are allowed now, each with its sensor's site."""
+    """The readings of the sensors that are allowed now, each with its sensor's site.
+
+    The message key is looked up, not the payload's id. For the site at the time of sending see ``asof_site_lookup``.
+    """
     readings = codec.keyed_readings(read_table(spark, data_dir, "sensor_messages"))
     enriched = changelog.with_current_site(readings, read_table(spark, data_dir, "allowed_changes"))
     return enriched.select(*LOG_POSITION, "msg_key", "site", "temperature", "voltage")
 
 
 def readings_validity_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every keyed reading, marked with whether its sensor is allowed now."""
+    """Every keyed reading, marked with whether its sensor is allowed now.
+
+    Unlike ``readings_with_site`` this keeps unknown and deleted sensors, with a null site.
+    """
     readings = codec.keyed_readings(read_table(spark, data_dir, "sensor_messages"))
     enriched = changelog.with_current_site(readings, read_table(spark, data_dir, "allowed_changes"), how="left")
     return enriched.selectExpr(*LOG_POSITION, "msg_key", "site", "site is not null as valid")
 
 
 def asof_site_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every keyed reading, checked against the table as it stood at the reading's own time."""
+    """Every keyed reading, checked against the table as it stood at the reading's own time.
+
+    A change applies from its own instant on. ``change_offset`` names the change that decided, which may be a delete.
+    """
     messages = codec.keyed(read_table(spark, data_dir, "sensor_messages"))
     changes = read_table(spark, data_dir, "allowed_changes")
     enriched = changelog.with_site_as_of(codec.readings(messages), changes, measured_on=messages)
@@ -62,12 +85,18 @@ def asof_site_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unknown_sensor_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sensors that send without being listed, with the listed id that each may be a typing error of."""
+    """The sensors that send without being listed, with the listed id that each may be a typing error of.
+
+    A ``near_match`` differs from the key only in outer spaces or in the case of A to Z.
+    """
     readings = codec.readings(read_table(spark, data_dir, "sensor_messages"))
     return id_lists.unknown_senders(readings, read_table(spark, data_dir, "allowed_ids"))
 
 
 def silent_allowed_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The allowed sensors that never sent a reading, or none in the log's last quarter of an hour."""
+    """The allowed sensors that never sent a reading, or none in the log's last quarter of an hour.
+
+    Their ``status`` is ``never_seen`` or ``silent``. A message that cannot be decoded is no sign of life.
+    """
     readings = codec.readings(read_table(spark, data_dir, "sensor_messages"))
     return id_lists.silent_sensors(readings, read_table(spark, data_dir, "allowed_changes"))

@@ -24,7 +24,10 @@ def add_load(table: KeyedTable, messages: DataFrame, load_name: str) -> None:
 
 
 def hopping_average_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each key's count and mean temperature in every window that holds one of its readings."""
+    """Each key's count and mean temperature in every window that holds one of its readings.
+
+    These are the complete averages, against which those of a live run can be judged. One NaN makes a mean NaN.
+    """
     readings = codec.keyed_readings(read_table(spark, data_dir, "sensor_messages"))
     return windows.window_averages(readings, ["msg_key"])
 
@@ -35,12 +38,18 @@ def hopping_average_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hottest_sensors_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten keys with the highest average in each window."""
+    """The ten keys with the highest average in each window.
+
+    Averages that are not finite take no place. Places are never shared: of equal averages the lower key leads.
+    """
     return windows.hottest(hopping_average_backfill(spark, data_dir))
 
 
 def site_hopping_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The averages per site, of the finite temperatures whose sensor was allowed there when it sent them."""
+    """The averages per site, of the finite temperatures whose sensor was allowed there when it sent them.
+
+    Every reading weighs the same, so a sensor that sends more often counts for more.
+    """
     messages = codec.keyed(read_table(spark, data_dir, "sensor_messages"))
     readings = codec.readings(messages).where(is_finite("temperature"))
     sited = changelog.with_site_as_of(readings, read_table(spark, data_dir, "allowed_changes"), measured_on=messages)
@@ -48,7 +57,10 @@ def site_hopping_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_sum_count_merge(spark: SparkSession, data_dir: str, n_loads: int = 3) -> DataFrame:
-    """Add the log, as ``n_loads`` successive loads, to a stored table of sums and counts, and return the table."""
+    """Add the log, as ``n_loads`` successive loads, to a stored table of sums and counts, and return the table.
+
+    Unlike averages, sums and counts can be combined, so a new load never has to read the readings of earlier ones.
+    """
     messages = read_table(spark, data_dir, "sensor_messages")
     table = window_sums_table(spark, new_workspace(spark, "window-sums"))
     for load_no, in_load in enumerate(cut_log(messages, "msg_offset", n_loads)):

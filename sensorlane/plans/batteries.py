@@ -13,35 +13,56 @@ from sensorlane.sources.workspace import new_workspace
 
 
 def site_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Low-voltage alerts per site and hour, with the sensor that needs a battery most."""
+    """Low-voltage alerts per site and hour, with the sensor that needs a battery most.
+
+    Sensors count at their current site. Hours without an alert have a row too, with no ``worst_key``.
+    """
     readings = codec.keyed_readings(read_table(spark, data_dir, "sensor_messages"))
     return alerts.site_summary(readings, read_table(spark, data_dir, "allowed_changes"))
 
 
 def alerts_with_recent_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each low-voltage alert with its sensor's average temperature just before, since cold lowers voltage."""
+    """Each low-voltage alert with its sensor's average temperature just before, since cold lowers voltage.
+
+    The window is the last that had ended by the alert's time. If the sensor has no reading there, the average is null.
+    """
     return alerts.with_recent_average(codec.readings(read_table(spark, data_dir, "sensor_messages")))
 
 
 def low_voltage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of low readings condensed into incidents with start, depth and recovery."""
+    """Runs of low readings condensed into incidents with start, depth and recovery.
+
+    Only a healthy reading ends an incident; pauses and unusable voltages do not. One that still lasts has no
+    ``recovered_at``.
+    """
     return battery.episodes(read_table(spark, data_dir, "sensor_submissions"))
 
 
 def battery_replacements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The replacements that jumps in voltage reveal, and whether each came before the battery ran low."""
+    """The replacements that jumps in voltage reveal, and whether each came before the battery ran low.
+
+    A jump is a rise of more than half a volt from one of a sensor's readings to the next.
+    """
     return battery.replacements(read_table(spark, data_dir, "sensor_submissions"))
 
 
 def battery_drain_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each current battery's rate of discharge and the days it has left above the alert threshold."""
+    """Each current battery's rate of discharge and the days it has left above the alert threshold.
+
+    The fit covers the readings since the last replacement and needs five that span an hour. ``days_left`` is 0 for a
+    battery that is low already and null for one that is not running down.
+    """
     return battery.drain_fit(read_table(spark, data_dir, "sensor_submissions"))
 
 
 def low_voltage_risk_model(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Learn from the days before ``cutoff``, store the model, and give each healthy sensor's risk for the next."""
+    """Learn from the days before ``cutoff``, store the model, and give each healthy sensor's risk for the next.
+
+    A sensor is scored if it reported in the last day and ended it at 3 volts or more. ``risk`` is the chance that it
+    reports less within 24 hours.
+    """
     days = voltage_risk.sensor_days(read_table(spark, data_dir, "sensor_submissions"), cutoff)
     model_path = store_dir or new_workspace(spark, "voltage-risk-model")
     voltage_risk.train(days, model_path)

@@ -34,7 +34,10 @@ def write_branches(rows: DataFrame, branches: Mapping[str, Column], path: str) -
 
 
 def route_first_match(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Sort readings into low voltage, else flagged id, else allowed sensor, with one folder for each."""
+    """Sort readings into low voltage, else flagged id, else allowed sensor, with one folder for each.
+
+    A reading goes to one ``branch`` at most, and to none if it meets no condition.
+    """
     listed = id_lists.listed_keys(read_table(spark, data_dir, "allowed_ids"))
     readings = changelog.with_allowed_flag(codec.readings(read_table(spark, data_dir, "sensor_messages")), listed)
     branches = {"low_voltage": is_low(), "hash_prefix": has_hash_prefix(), "allowed": F.col("allowed")}
@@ -43,7 +46,10 @@ def route_first_match(spark: SparkSession, data_dir: str, store_dir: str | None
 
 
 def user_record_functions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Apply the rules ``WARM_READINGS_BY_BUILDING``, with writing the records as the final action."""
+    """Apply the rules ``WARM_READINGS_BY_BUILDING``, with writing the records as the final action.
+
+    Copy this as the pattern for a filter, mapper, joiner and key selector of your own.
+    """
     path = store_dir or new_workspace(spark, "records")
     readings = codec.keyed_readings(read_table(spark, data_dir, "sensor_messages"))
     sites = changelog.current_table(read_table(spark, data_dir, "allowed_changes"))
@@ -52,7 +58,11 @@ def user_record_functions(spark: SparkSession, data_dir: str, store_dir: str | N
 
 
 def user_window_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each window's finite temperatures, exponentially smoothed in the order in which they arrived."""
+    """Each window's finite temperatures, exponentially smoothed in the order in which they arrived.
+
+    Arrival order exists only within a partition, so there is a row per partition, key and window. Any other ``Fold``
+    can take the place of the smoothing.
+    """
     messages = codec.keyed(read_table(spark, data_dir, "sensor_messages"))
     readings = codec.readings(messages).where(is_finite("temperature"))
     return fold_windows(readings, exponential_smoothing(), measured_on=messages).withColumnRenamed("result", "smoothed")

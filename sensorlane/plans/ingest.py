@@ -34,7 +34,10 @@ def load_ids(files: DataFrame, stream: Stream) -> None:
 
 
 def publish_readings(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Publish all submissions to the sensor stream, and return the written messages with what they parse back to."""
+    """Publish all submissions to the sensor stream, and return the written messages with what they parse back to.
+
+    A repeated submission is sent once. All messages of a sensor go to the same partition, which keeps their order.
+    """
     root = store_dir or new_workspace(spark, "publish")
     stream = StreamFolder(spark, f"{root}/{schemas.RECEIVED_SENSOR_DATA}", schemas.MESSAGE)
     publish(read_table(spark, data_dir, "sensor_submissions"), stream)
@@ -64,13 +67,19 @@ def decode_readings(
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Set aside the messages that cannot be decoded, untouched and with the reason, so that they stop nothing."""
+    """Set aside the messages that cannot be decoded, untouched and with the reason, so that they stop nothing.
+
+    The ``reason`` is ``null_value``, ``malformed``, ``bad_id`` or ``bad_number``, whichever applies first.
+    """
     decoded = codec.decode_messages(read_table(spark, data_dir, "sensor_messages"))
     return store(codec.rejected(decoded), store_dir or new_workspace(spark, "quarantine"))
 
 
 def load_allowed_id_files(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Load every uploaded file into the unkeyed id stream, one message per line, and return the written messages."""
+    """Load every uploaded file into the unkeyed id stream, one message per line, and return the written messages.
+
+    Lines are taken as they are: blank, padded and repeated ones become messages too.
+    """
     root = store_dir or new_workspace(spark, "load-ids")
     stream = StreamFolder(spark, f"{root}/{schemas.ALLOWED_SENSOR_IDS}", schemas.LOADED_ID)
     load_ids(read_table(spark, data_dir, "allowed_id_files"), stream)

@@ -42,19 +42,28 @@ def live_averages(readings: DataFrame) -> DataFrame:
 
 
 def no_grace_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The averages that a live run gives: a reading counts only in the windows that were still open for it."""
+    """The averages that a live run gives: a reading counts only in the windows that were still open for it.
+
+    Use it to rebuild or check what was published. The rule is explained in ``operators.closing``.
+    """
     return live_averages(codec.keyed_readings(read_table(spark, data_dir, "sensor_messages")))
 
 
 def average_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every update that a live run makes to its running averages, one per reading and accepting window."""
+    """Every update that a live run makes to its running averages, one per reading and accepting window.
+
+    Each row has the count and mean of its partition, key and window just after its reading was added.
+    """
     messages = codec.keyed(read_table(spark, data_dir, "sensor_messages"))
     readings = codec.readings(messages)
     return lateness.average_updates(NO_GRACE.accepted_spans(readings, _stored_marks(readings)), measured_on=messages)
 
 
 def late_drop_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per key, the updates and readings that a live run throws away."""
+    """Per key, the updates and readings that a live run throws away.
+
+    A reading is partly dropped if only some of its windows had closed. Keys that lose nothing have a row of zeros.
+    """
     return lateness.drop_audit(_timed_readings(spark, data_dir))
 
 
@@ -69,17 +78,27 @@ def late_drop_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grace_period_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each grace from none to an hour would still lose, to help choose one."""
+    """What each grace from none to an hour would still lose, to help choose one.
+
+    A key's window is hit if it misses any of its readings, and lost if it misses all.
+    """
     return lateness.grace_tradeoff(_timed_readings(spark, data_dir))
 
 
 def lateness_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per partition, how far readings typically and at worst trail stream time."""
+    """Per partition, how far readings typically and at worst trail stream time.
+
+    Punctual readings count with a lateness of 0. The count and the maximum are exact, the percentiles estimates.
+    """
     return lateness.lateness_quantiles(_timed_readings(spark, data_dir))
 
 
 def late_correction_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Store the live averages, repair them with the readings that came too late, and list the corrections."""
+    """Store the live averages, repair them with the readings that came too late, and list the corrections.
+
+    A window that lost all its readings is an ``insert``, one that lost some an ``update``. A second run on the same
+    ``store_dir`` finds nothing to do.
+    """
     readings = codec.keyed_readings(read_table(spark, data_dir, "sensor_messages"))
     temperatures = materialize(readings.drop("id", "voltage"), "temperatures")
     table = averages_table(spark, store_dir or new_workspace(spark, "live-averages"))

@@ -9,37 +9,58 @@ from sensorlane.sources.tables import read_table
 
 
 def strict_decode_stop_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where strict decoding halts in each partition, and how many messages wait behind that point."""
+    """Where strict decoding halts in each partition, and how many messages wait behind that point.
+
+    This is the price of running without a quarantine. A partition with no bad message has no ``stop_offset``.
+    """
     return traffic.stop_points(read_table(spark, data_dir, "sensor_messages"))
 
 
 def message_quality_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per key, the messages that are rejected, filled with default zeros or sent for another id."""
+    """Per key, the messages that are rejected, filled with default zeros or sent for another id.
+
+    Default zeros matter because a missing voltage raises a false alert and a missing temperature lowers the averages.
+    """
     return traffic.quality_by_key(read_table(spark, data_dir, "sensor_messages"))
 
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and JSON types that senders really use, and whether the schema declares them."""
+    """The fields and JSON types that senders really use, and whether the schema declares them.
+
+    This shows drift after a firmware change. Every valid JSON object counts, even one that is no usable reading.
+    """
     return traffic.field_census(read_table(spark, data_dir, "sensor_messages"))
 
 
 def partition_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Traffic and key skew per partition and minute."""
+    """Traffic and key skew per partition and minute.
+
+    All messages count, whatever they hold. ``top_key`` shows whether one sender is behind a busy minute.
+    """
     return traffic.partition_load(read_table(spark, data_dir, "sensor_messages"))
 
 
 def split_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that are spread over partitions, and so have no single order, clock or alert throttle."""
+    """The keys that are spread over partitions, and so have no single order, clock or alert throttle.
+
+    ``n_strays`` counts a key's messages outside its ``home_partition``, the one that has most of them.
+    """
     return traffic.split_keys(read_table(spark, data_dir, "sensor_messages"))
 
 
 def subscriber_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many messages each subscriber has yet to read in each partition, and how old the oldest is."""
+    """How many messages each subscriber has yet to read in each partition, and how old the oldest is.
+
+    Offsets have gaps, so messages are counted and offsets not subtracted. Without a position everything is unread.
+    """
     messages = read_table(spark, data_dir, "sensor_messages")
     return traffic.unread_messages(messages, read_table(spark, data_dir, "subscriber_commits"))
 
 
 def linked_sensor_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of ids whose averages mix because readings of one were sent under the key of another."""
+    """The groups of ids whose averages mix because readings of one were sent under the key of another.
+
+    Links chain: two ids that share a relay are in one group. A group is named after its first id.
+    """
     readings = codec.keyed_readings(read_table(spark, data_dir, "sensor_messages"))
     return links.linked_groups(links.id_links(readings))

@@ -42,39 +42,61 @@ def read_rollups(spark: SparkSession, path: str) -> DataFrame:
 
 
 def temperature_rollups(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Downsample the history into stored hourly and daily tiers, and return both."""
+    """Downsample the history into stored hourly and daily tiers, and return both.
+
+    The tiers outlive the raw readings. On the same ``store_dir`` a run replaces the days it covers and keeps the rest.
+    """
     path = store_dir or new_workspace(spark, "temperature-rollups")
     write_rollups(read_table(spark, data_dir, "sensor_submissions"), path)
     return read_rollups(spark, path)
 
 
 def time_weighted_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily means weighted by time, which bursts and gaps in reporting do not bias."""
+    """Daily means weighted by time, which bursts and gaps in reporting do not bias.
+
+    A temperature holds until the next reading, for three hours at most. ``covered_ms`` says how much of the day the
+    mean rests on.
+    """
     return temperature.time_weighted_means(read_table(spark, data_dir, "sensor_submissions"))
 
 
 def resample_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's temperature on the hour, interpolated across gaps of up to six hours."""
+    """Each sensor's temperature on the hour, interpolated across gaps of up to six hours.
+
+    The common grid makes sensors comparable. Nothing is filled in across longer gaps or beyond a sensor's readings.
+    """
     return temperature.resample(read_table(spark, data_dir, "sensor_submissions"))
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Frozen probes: five or more equal temperatures in a row."""
+    """Frozen probes: five or more equal temperatures in a row.
+
+    Pauses and unusable temperatures do not break a run.
+    """
     return temperature.stuck_runs(read_table(spark, data_dir, "sensor_submissions"))
 
 
 def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Single readings more than five degrees from the median of the five around them."""
+    """Single readings more than five degrees from the median of the five around them.
+
+    A sensor's first and last two readings lack neighbours and are never flagged.
+    """
     return temperature.spikes(read_table(spark, data_dir, "sensor_submissions"))
 
 
 def clipped_temperature_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's normal range: what is left after discarding values beyond three deviations, repeatedly."""
+    """Each sensor's normal range: what is left after discarding values beyond three deviations, repeatedly.
+
+    Each pass narrows the range and so exposes milder outliers. It ends when nothing is discarded, or after ten.
+    """
     return clipping.clipped_baselines(read_table(spark, data_dir, "sensor_submissions"))
 
 
 def temperature_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each site's daily band from the 5th to the 95th percentile, which spikes and error codes do not move."""
+    """Each site's daily band from the 5th to the 95th percentile, which spikes and error codes do not move.
+
+    Sensors count at their current site. The count is exact, the percentiles are estimates.
+    """
     submissions = read_table(spark, data_dir, "sensor_submissions")
     return sites.daily_band(submissions, read_table(spark, data_dir, "allowed_changes"))
 
@@ -85,15 +107,24 @@ def _site_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_peer_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each sensor is from the median of its site each day, to find misplaced and drifting ones."""
+    """How far each sensor is from the median of its site each day, to find misplaced and drifting ones.
+
+    Hourly means are compared, and only in hours in which at least three sensors of the site reported.
+    """
     return sites.daily_peer_deviation(_site_cells(spark, data_dir))
 
 
 def sensor_offset_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's constant offset against its site, even where sensors report at different hours."""
+    """Each sensor's constant offset against its site, even where sensors report at different hours.
+
+    Subtract ``offset_degrees`` from a sensor's readings to bring it in line. A sensor without peers gets 0.
+    """
     return sites.calibrate_offsets(_site_cells(spark, data_dir))
 
 
 def temperature_forecast(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Each sensor's mean temperature in each of the 24 hours from ``cutoff``, learned from the rows before it."""
+    """Each sensor's mean temperature in each of the 24 hours from ``cutoff``, learned from the rows before it.
+
+    A sensor needs 24 earlier readings to get a forecast.
+    """
     return forecast.forecast_next_day(read_table(spark, data_dir, "sensor_submissions"), cutoff)

@@ -92,7 +92,10 @@ class AlertTally(StreamJob):
 
 
 def low_voltage_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the sensor log and return the written alerts, one per reading below 3 volts."""
+    """Replay the sensor log and return the written alerts, one per reading below 3 volts.
+
+    A missing voltage counts as 0 and raises one. The alert keeps the message's key and names the payload's id.
+    """
     replay = Replay(spark, "alerts")
     alerts = replay.folder(schemas.LOW_VOLTAGE_ALERT, schemas.MESSAGE)
     replay.run(LowVoltageAlerts(replay.of_table(data_dir, "sensor_messages"), replay.root, alerts))
@@ -108,7 +111,10 @@ def alert_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def throttled_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the sensor log and return the alerts that pass at one per sensor every ten minutes."""
+    """Replay the sensor log and return the alerts that pass at one per sensor every ten minutes.
+
+    The ten minutes run on the readings' own times, from the last alert that passed, apart in each partition.
+    """
     replay = Replay(spark, "throttled-alerts")
     job = ThrottledAlerts(replay.of_table(data_dir, "sensor_messages"), replay.root)
     replay.run(job)
@@ -116,7 +122,10 @@ def throttled_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def submit_to_alert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the submissions, raise alerts from that stream, and count them per sensor as a further subscriber."""
+    """Publish the submissions, raise alerts from that stream, and count them per sensor as a further subscriber.
+
+    This is the whole way from a sensor to the people on call. A submission without an id ends in the quarantine.
+    """
     root = new_workspace(spark, "submit-to-alert")
     received = StreamFolder(spark, f"{root}/{schemas.RECEIVED_SENSOR_DATA}", schemas.MESSAGE)
     alerts = StreamFolder(spark, f"{root}/{schemas.LOW_VOLTAGE_ALERT}", schemas.MESSAGE)

@@ -150,7 +150,10 @@ def _load_allowed_ids(spark: SparkSession, data_dir: str) -> KeyedTable:
 
 
 def rekey_allowed_ids_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the raw id log and return the written messages, each keyed by its own value."""
+    """Replay the raw id log and return the written messages, each keyed by its own value.
+
+    A table can only be built from keyed messages. Nothing is left out, not even repeats and null values.
+    """
     replay = Replay(spark, "rekey")
     keyed_ids = replay.folder(schemas.ALLOWED_SENSOR_IDS_KEYED, schemas.LOG_ENTRY)
     replay.run(Rekey(replay.of_table(data_dir, "allowed_ids"), replay.root, keyed_ids))
@@ -158,7 +161,10 @@ def rekey_allowed_ids_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def allowed_table_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the changelog of allowed sensors into a stored table, and return the table."""
+    """Replay the changelog of allowed sensors into a stored table, and return the table.
+
+    A value inserts or replaces its key and a null deletes it, so the table ends equal to ``allowed_table_latest``.
+    """
     replay = Replay(spark, "allowed-table")
     job = AllowedTable(replay.of_table(data_dir, "allowed_changes"), replay.root)
     replay.run(job)
@@ -166,7 +172,10 @@ def allowed_table_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def valid_sensor_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the allowed ids, replay the sensor log, and return the lines for the readings of allowed sensors."""
+    """Load the allowed ids, replay the sensor log, and return the lines for the readings of allowed sensors.
+
+    The message key decides. An id that is listed many times still gives one line per reading.
+    """
     replay = Replay(spark, "valid-log")
     job = ValidSensorLog(replay.of_table(data_dir, "sensor_messages"), replay.root, _load_allowed_ids(spark, data_dir))
     replay.run(job)
@@ -174,7 +183,10 @@ def valid_sensor_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_valid_invalid_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the allowed ids, replay the sensor log into a valid and an invalid stream, and return both."""
+    """Load the allowed ids, replay the sensor log into a valid and an invalid stream, and return both.
+
+    Every keyed reading is in exactly one ``branch``; readings without a key are in neither.
+    """
     replay = Replay(spark, "validity-split")
     job = ValiditySplit(replay.of_table(data_dir, "sensor_messages"), replay.root, _load_allowed_ids(spark, data_dir))
     replay.run(job)
@@ -184,7 +196,10 @@ def split_valid_invalid_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_allowed_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay readings and raw ids side by side, and return the readings sent since their sensor was first listed."""
+    """Replay readings and raw ids side by side, and return the readings sent since their sensor was first listed.
+
+    Timestamps decide, not arrival: a listing that comes late still admits the readings stamped after it.
+    """
     replay = Replay(spark, "live-allowed-join")
     raw_ids = replay.of_table(data_dir, "allowed_ids")
     job = LiveAllowedJoin(replay.of_table(data_dir, "sensor_messages"), replay.root, raw_ids)

@@ -191,7 +191,10 @@ def _application_on_replay(spark: SparkSession, data_dir: str) -> tuple[SensorAp
 
 
 def sensor_application_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the sensor log through the application, stopping it between batches, and tally its outputs per key."""
+    """Replay the sensor log through the application, stopping it between batches, and tally its outputs per key.
+
+    The paths do not filter for each other, so a sensor that is not allowed has alerts and windows too.
+    """
     application, replay = _application_on_replay(spark, data_dir)
     replay.run(application)
     return application.tally()

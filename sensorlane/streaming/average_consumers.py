@@ -70,7 +70,10 @@ class LatestAverages(DecodingJob):
 
 
 def average_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay a stored stream of averages and return the log line of every good message."""
+    """Replay a stored stream of averages and return the log line of every good message.
+
+    A line shows the average to two decimals and the window as UTC times of day.
+    """
     replay = Replay(spark, "average-log")
     job = AverageLog(replay.of_table(data_dir, "average_messages"), replay.root)
     replay.run(job)
@@ -78,7 +81,10 @@ def average_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_average_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay a stored stream of averages into a table of the last value per key and window, and return the table."""
+    """Replay a stored stream of averages into a table of the last value per key and window, and return the table.
+
+    The highest offset wins, so an old update that is delivered again undoes nothing.
+    """
     replay = Replay(spark, "latest-averages")
     job = LatestAverages(replay.of_table(data_dir, "average_messages"), replay.root)
     replay.run(job)

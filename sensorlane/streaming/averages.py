@@ -141,7 +141,10 @@ class WatermarkedAverages(StreamJob):
 
 
 def average_temps_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the sensor log into running averages, log them from their stream, and return the last of each window."""
+    """Replay the sensor log into running averages, log them from their stream, and return the last of each window.
+
+    Updates are published while their windows are open. The last ones equal those of ``no_grace_replay``.
+    """
     replay = Replay(spark, "average-temps")
     averages = replay.folder(schemas.AVERAGE_TEMPS, schemas.MESSAGE)
     publisher = RunningAverages(replay.of_table(data_dir, "sensor_messages"), f"{replay.root}/averaging", averages)
@@ -153,7 +156,11 @@ def average_temps_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def closed_window_averages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the sensor log and return the final averages of the windows that closed after two minutes of grace."""
+    """Replay the sensor log and return the final averages of the windows that closed after two minutes of grace.
+
+    This is for consumers that cannot take updates. There is a row per partition, key and window; windows that are still
+    open when the log ends have none.
+    """
     replay = Replay(spark, "closed-windows")
     job = ClosedWindowAverages(replay.of_table(data_dir, "sensor_messages"), replay.root)
     replay.run(job)
@@ -161,7 +168,10 @@ def closed_window_averages_stream(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def bounded_lateness_average_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the submissions into six-hour averages that hop by an hour and wait an hour, and return the table."""
+    """Replay the submissions into six-hour averages that hop by an hour and wait an hour, and return the table.
+
+    A submission that is less than an hour behind always counts. A later one may not: that is what bounds the state.
+    """
     replay = Replay(spark, "watermarked-averages")
     job = WatermarkedAverages(replay.of_table(data_dir, "sensor_submissions"), replay.root)
     replay.run(job)

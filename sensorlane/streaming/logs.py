@@ -43,7 +43,10 @@ class HashPrefixLog(ReadingLog):
 
 
 def received_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the sensor log through the listener and return its lines, one per reading."""
+    """Replay the sensor log through the listener and return its lines, one per reading.
+
+    Late, resent and unkeyed readings are logged like any other.
+    """
     replay = Replay(spark, "received-log")
     job = ReadingLog(replay.of_table(data_dir, "sensor_messages"), replay.root)
     replay.run(job)
@@ -51,7 +54,10 @@ def received_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hash_prefix_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the sensor log and return the lines for the readings whose id starts with ``#``."""
+    """Replay the sensor log and return the lines for the readings whose id starts with ``#``.
+
+    The payload's id is tested, not the message key, and nothing is trimmed first.
+    """
     replay = Replay(spark, "hash-prefix-log")
     job = HashPrefixLog(replay.of_table(data_dir, "sensor_messages"), replay.root)
     replay.run(job)

@@ -79,7 +79,10 @@ class Sessions(DecodingJob):
 
 
 def sensor_latest_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the sensor log into a table of every sensor's newest reading, and return the table."""
+    """Replay the sensor log into a table of every sensor's newest reading, and return the table.
+
+    A late reading is counted in ``n_readings`` but never replaces a newer one.
+    """
     replay = Replay(spark, "latest-state")
     job = LatestState(replay.of_table(data_dir, "sensor_messages"), replay.root)
     replay.run(job)
@@ -87,7 +90,10 @@ def sensor_latest_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the sensor log into a table of spells without a pause of over five minutes, and return the table."""
+    """Replay the sensor log into a table of spells without a pause of over five minutes, and return the table.
+
+    A sensor whose last spell has ``timed_out`` is offline.
+    """
     replay = Replay(spark, "sessions")
     job = Sessions(replay.of_table(data_dir, "sensor_messages"), replay.root)
     replay.run(job)

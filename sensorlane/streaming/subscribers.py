@@ -43,7 +43,10 @@ class Subscriber(StreamJob):
 
 
 def resume_subscribers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the sensor log to every subscriber from its last commit on, and return what each was delivered."""
+    """Replay the sensor log to every subscriber from its last commit on, and return what each was delivered.
+
+    The last commit counts even if it rewinds. No subscriber's progress or failure affects another's.
+    """
     replay = Replay(spark, "subscribers")
     source = replay.of_table(data_dir, "sensor_messages")
     commits = read_table(spark, data_dir, "subscriber_commits")

@@ -76,7 +76,10 @@ class ResendFilter(StreamJob):
 
 
 def active_sensors_approx_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the sensor log and return, per window, about how many sensors reported and how many were low."""
+    """Replay the sensor log and return, per window, about how many sensors reported and how many were low.
+
+    Late readings count. The number of readings is exact; the sensors are counted in sketches of fixed size.
+    """
     replay = Replay(spark, "active-sensors")
     job = ActiveSensors(replay.of_table(data_dir, "sensor_messages"), replay.root)
     replay.run(job)
@@ -84,7 +87,10 @@ def active_sensors_approx_stream(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def chatty_keys_approx_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the sensor log and return every key with 2% of its partition's messages, and none with under 1%."""
+    """Replay the sensor log and return every key with 2% of its partition's messages, and none with under 1%.
+
+    ``n_total`` is exact. ``n_messages`` is never too high, and too low by a quarter of a percent of the total at most.
+    """
     replay = Replay(spark, "chatty-keys")
     job = ChattyKeys(replay.of_table(data_dir, "sensor_messages"), replay.root)
     replay.run(job)
@@ -92,7 +98,10 @@ def chatty_keys_approx_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_resent_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the sensor log and return it without the copies that senders' retries left in it."""
+    """Replay the sensor log and return it without the copies that senders' retries left in it.
+
+    Of messages that differ only in their offset the first is kept. Payloads are compared as text, not decoded.
+    """
     replay = Replay(spark, "resend-filter")
     job = ResendFilter(replay.of_table(data_dir, "sensor_messages"), replay.root)
     replay.run(job)

@@ -26,7 +26,7 @@ def add_load(table: KeyedTable, messages: DataFrame, load_name: str) -> None:
 def hopping_average_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key's count and mean temperature in every window that holds one of its readings.
 
-    These are the complete averages, against which those of a live run can be judged. One NaN makes a mean NaN.
+    These are the complete averages, with which those of a live run can be compared. One NaN makes a mean NaN.
     """
     readings = codec.keyed_readings(read_table(spark, data_dir, "sensor_messages"))
     return windows.window_averages(readings, ["msg_key"])

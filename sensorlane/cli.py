@@ -20,7 +20,7 @@ from sensorlane.sources.id_files import read_id_folder
 from sensorlane.streaming.application import ApplicationConfig, SensorApplication
 
 # Options of the command "run" that go to the job, if it has a parameter of that name.
-_JOB_OPTIONS = ("store_dir", "cutoff", "strict")
+_JOB_OPTIONS = ("store_dir", "cutoff", "strict", "config")
 
 
 def _session(name: str, arguments: argparse.Namespace) -> SparkSession:
@@ -106,6 +106,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--store-dir", help="folder for the tables, streams or model that a batch job keeps")
     run.add_argument("--cutoff", type=_instant, help="for predictions: ISO time, by default UTC, where history ends")
     run.add_argument("--strict", action="store_true", help="for decode_readings: fail on an unusable message")
+    run.add_argument("--config", type=_config_file, help="for live_broker_run: JSON file that locates the streams")
     run.set_defaults(command=_run_job)
 
     publish = commands.add_parser("publish", parents=[configured], help="send submissions to the sensor stream")

@@ -7,6 +7,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+CONNECTOR = "kafka"
+
 
 def from_records(records: DataFrame) -> DataFrame:
     """The connector's records as messages, with key and value read as UTF-8."""
@@ -51,13 +53,13 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.topic, "kafka.acks": "all", **self.options}
 
     def read(self) -> DataFrame:
-        return from_records(self.spark.read.format("kafka").options(**self.read_options()).load())
+        return from_records(self.spark.read.format(CONNECTOR).options(**self.read_options()).load())
 
     def subscribe(self) -> DataFrame:
-        return from_records(self.spark.readStream.format("kafka").options(**self.subscribe_options()).load())
+        return from_records(self.spark.readStream.format(CONNECTOR).options(**self.subscribe_options()).load())
 
     def send(self, messages: DataFrame) -> None:
-        to_records(messages).write.format("kafka").options(**self.write_options()).save()
+        to_records(messages).write.format(CONNECTOR).options(**self.write_options()).save(mode="append")
 
     def append(self, rows: DataFrame, batch_id: int) -> bool:
         self.send(rows)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlane import schemas
@@ -34,10 +34,12 @@ class LowVoltageAlerts(DecodingJob):
         self.n_written = 0
 
     def consume(self, records: DataFrame, batch_id: int) -> None:
-        passing = Observation()
-        if self.alerts.append(low_voltage_alerts(records).observe(passing, F.count("*").alias("n")), batch_id):
-            self.n_written += passing.get["n"]
-            logger.info("Batch %d wrote %d low-voltage alerts", batch_id, passing.get["n"])
+        raised = low_voltage_alerts(records)
+        if self.alerts.append(raised, batch_id):
+            # Counted on the cached batch, because not every connector reports the observed metrics of a write.
+            n_raised = raised.count()
+            self.n_written += n_raised
+            logger.info("Batch %d wrote %d low-voltage alerts", batch_id, n_raised)
 
 
 class AlertLog(ReadingLog):

@@ -15,19 +15,15 @@ from sensorlane.schemas import LOG_POSITION
 from sensorlane.sources.replay import Replay
 from sensorlane.sources.state import KeyedTable, newest_wins
 from sensorlane.sources.streams import Stream
-from sensorlane.streaming.job import DecodingJob, StreamJob, cached
+from sensorlane.streaming.job import DecodingJob, Forward, StreamJob, cached
 from sensorlane.streaming.logs import ReadingLog
 
 
-class Rekey(StreamJob):
-    """Writes each raw allowed id to ``keyed_ids`` with itself as its key."""
+class Rekey(Forward):
+    """Sends each raw allowed id on with itself as its key."""
 
-    def __init__(self, source: Stream, root: str, keyed_ids: Stream):
-        super().__init__(source, root)
-        self.keyed_ids = keyed_ids
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.keyed_ids.append(rekey_by_value(batch), batch_id)
+    def rows(self) -> DataFrame:
+        return rekey_by_value(self.source.subscribe())
 
 
 class AllowedTable(StreamJob):

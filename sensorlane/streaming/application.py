@@ -25,7 +25,7 @@ from sensorlane.streaming.alerts import AlertLog, LowVoltageAlerts, ThrottledAle
 from sensorlane.streaming.allowed import AllowedTable, LiveAllowedJoin, Rekey, ValiditySplit, ValidSensorLog
 from sensorlane.streaming.average_consumers import AverageLog, LatestAverages
 from sensorlane.streaming.averages import ClosedWindowAverages, RunningAverages
-from sensorlane.streaming.job import DecodingJob, StreamJob
+from sensorlane.streaming.job import DecodingJob, Forward, StreamJob
 from sensorlane.streaming.logs import HashPrefixLog, ReadingLog
 from sensorlane.streaming.sensor_state import LatestState, Sessions
 from sensorlane.streaming.traffic import ActiveSensors, ChattyKeys, ResendFilter
@@ -181,13 +181,18 @@ class SensorApplication:
         return reduce(DataFrame.union, labelled).groupBy("msg_key").agg(*counts)
 
 
-def _application_on_replay(spark: SparkSession, data_dir: str) -> tuple[SensorApplication, Replay]:
-    """An application on folders that hold all allowed ids, and the replay that will bring it the sensor log."""
-    replay = Replay(spark, "application")
-    replay.of_table(data_dir, "sensor_messages")
-    raw_ids = replay.folder(schemas.ALLOWED_SENSOR_IDS, schemas.LOG_ENTRY)
-    raw_ids.append(read_table(spark, data_dir, "allowed_ids"), 0)
-    return SensorApplication(spark, ApplicationConfig(replay.root)), replay
+def _with_allowed_ids(spark: SparkSession, data_dir: str, config: ApplicationConfig) -> SensorApplication:
+    """An application to whose stream of raw ids the stored ones have been sent."""
+    application = SensorApplication(spark, config)
+    from_no_file = dict.fromkeys(("file_id", "line_no"), F.lit(None).cast("bigint"))
+    raw_ids = read_table(spark, data_dir, "allowed_ids").withColumns(from_no_file)
+    application.streams[schemas.ALLOWED_SENSOR_IDS].append(raw_ids, 0)
+    return application
+
+
+def _drain(queries: Sequence[StreamingQuery]) -> None:
+    for query in queries:
+        query.processAllAvailable()
 
 
 def sensor_application_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,23 +200,29 @@ def sensor_application_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The paths do not filter for each other, so a sensor that is not allowed has alerts and windows too.
     """
-    application, replay = _application_on_replay(spark, data_dir)
+    replay = Replay(spark, "application")
+    streams = {schemas.RECEIVED_SENSOR_DATA: replay.of_table(data_dir, "sensor_messages").root.uri}
+    application = _with_allowed_ids(spark, data_dir, ApplicationConfig(replay.root, streams))
     replay.run(application)
     return application.tally()
 
 
-def live_broker_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse a live deployment: start the application for good, then feed it the sensor log while it runs.
+def live_broker_run(spark: SparkSession, data_dir: str, config: ApplicationConfig | None = None) -> DataFrame:
+    """Rehearse a new deployment: start the application for good, then send it the stored logs while it runs.
 
-    Stream folders stand in for the broker's topics, and the run ends once the log is consumed. With Kafka
-    locations in its configuration, ``SensorApplication.run`` is the same run without an end. Returns the number
-    of messages that each of the five streams holds per key.
+    ``config`` names the broker's topics and the start position; without one, folders stand in for the topics. The
+    run ends once the log is consumed, where ``SensorApplication.run`` would wait for more. Returns the number of
+    messages that each of the five streams holds per key.
     """
-    application, replay = _application_on_replay(spark, data_dir)
+    replay = Replay(spark, "live-run")
+    application = _with_allowed_ids(spark, data_dir, config or ApplicationConfig(f"{replay.root}/application"))
+    producer = Forward(replay.of_table(data_dir, "sensor_messages"), f"{replay.root}/producer", application.sensors)
     with application.running("200 milliseconds") as queries:
+        # A subscription that starts at the latest message has to find its place before the first one is sent.
+        _drain(queries)
         for _ in replay:
-            for query in queries:
-                query.processAllAvailable()
+            producer.catch_up()
+            _drain(queries)
     streams = application.streams.items()
     held = (stream.read().select(F.lit(name).alias("stream"), "msg_key") for name, stream in streams)
     return reduce(DataFrame.union, held).groupBy("stream", "msg_key").agg(F.count("*").alias("n_messages"))

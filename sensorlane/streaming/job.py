@@ -93,6 +93,17 @@ class StreamJob(ABC):
         self.start().awaitTermination()
 
 
+class Forward(StreamJob):
+    """Sends the rows of its source on to the stream ``target``."""
+
+    def __init__(self, source: Stream, root: str, target: Stream):
+        super().__init__(source, root)
+        self.target = target
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.target.append(batch, batch_id)
+
+
 class DecodingJob(StreamJob):
     """A subscriber that decodes each message once and sets the unusable ones aside in ``quarantine``."""
 

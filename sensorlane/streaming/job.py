@@ -15,6 +15,9 @@ from sensorlane.concurrency import together
 from sensorlane.operators import codec
 from sensorlane.sources.streams import Stream, StreamFolder
 
+# Lets Spark merge the small partitions of a cached batch, which would otherwise each be written as a file.
+FEW_FILES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 # For jobs that use Spark's state store: keep state on disk instead of the heap, and upload only its changes.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -62,7 +65,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
-    settings: Mapping[str, str] = {}
+    settings: Mapping[str, str] = FEW_FILES
 
     def __init__(self, source: Stream, root: str):
         self.spark = source.spark

@@ -10,13 +10,14 @@ from tests.support import TINY_GROUPS, settings, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session whose time zone is 5:45 off UTC, so that any dependence on it shows."""
     session = create_session(
         "tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.ui.enabled": "false",

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from sensorlane import schemas
 from sensorlane.operators import codec
-from sensorlane.operators.routing import RecordRules, apply_rules, for_each, python_rule
+from sensorlane.operators.routing import RecordRules, apply_rules, first_match, for_each, python_rule
 from sensorlane.plans.custom_logic import write_branches
+from sensorlane.sources.streams import StreamFolder
+from sensorlane.streaming.job import DecodingJob
 from tests.support import assert_rows, frame, message
 
 
@@ -30,3 +33,19 @@ def test_rules_and_action_may_be_arbitrary_python(spark, tmp_path):
     action = for_each(lambda record: (tmp_path / f"{record.msg_offset}-{record.key}").write_text(record.value))
     apply_rules(codec.readings(frame(spark, sent)), table, rules, action)
     assert {file.name: file.read_text() for file in tmp_path.iterdir()} == {"0-ba": "+7 in Cellar"}
+
+
+def test_branches_run_in_a_subscriber_of_the_callers_own(spark, tmp_path):
+    class Weather(DecodingJob):
+        def consume(self, records, batch_id):
+            branches = {"frost": F.col("temperature") < 0, "cool": F.col("temperature") < 10}
+            for name in branches:
+                chosen = first_match(records, branches).where(F.col("branch") == name)
+                self.folder(name, schemas.READING).append(chosen, batch_id)
+
+    job = Weather(StreamFolder(spark, str(tmp_path / "source"), schemas.MESSAGE), str(tmp_path / "weather"))
+    for offset, temperature in enumerate([-3, 4, 25]):
+        job.source.append(frame(spark, [message(offset, 0, "a", temperature)]), offset)
+        job.catch_up()
+    for name, temperature in [("frost", -3.0), ("cool", 4.0)]:
+        assert_rows(job.folder(name, schemas.READING).read().select("temperature"), [(temperature,)])

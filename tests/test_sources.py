@@ -13,7 +13,7 @@ from sensorlane.sources import kafka
 from sensorlane.sources.replay import Replay
 from sensorlane.sources.state import CarriedState, KeyedTable, newest_wins, summed
 from sensorlane.sources.streams import StreamFolder
-from sensorlane.sources.workspace import CHECKPOINT_SETTING, shared_root
+from sensorlane.sources.workspace import CHECKPOINT_SETTING, materialize, shared_root
 from tests.support import assert_rows, at, frame, message, rows_of
 
 COUNTS = "key string, n bigint"
@@ -91,6 +91,19 @@ def test_a_replay_delivers_every_row_once_and_in_order(spark):
     assert_rows(stream.read(), log)
 
 
+def test_a_replay_takes_more_batches_for_a_log_that_the_cluster_could_not_cache(spark, monkeypatch):
+    monkeypatch.setattr("sensorlane.sources.replay._MAX_BATCH_ROWS_PER_CORE", 10)
+    n_rows = 70 * spark.sparkContext.defaultParallelism
+    replay = Replay(spark, "test")
+    stream = replay.of_log(spark.range(n_rows), "log", arrival="id")
+    assert list(replay) == list(range(7)) and stream.read().count() == n_rows
+
+
+def test_intermediate_results_are_files_in_the_shared_folder(spark):
+    files = materialize(spark.range(10), "test").inputFiles()
+    assert files and all(spark.conf.get(CHECKPOINT_SETTING) in file for file in files)
+
+
 @pytest.mark.parametrize(
     ("master", "configured", "expected"), [("yarn", "hdfs://shared/", "hdfs://shared"), ("yarn", None, None)]
 )

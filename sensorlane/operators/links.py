@@ -16,7 +16,15 @@ def id_links(readings: DataFrame) -> DataFrame:
 
 
 def linked_groups(links: DataFrame) -> DataFrame:
-    """Connected components: each linked name with the first name of its group and the group's size.
+    """Each linked name with the first name of its group and the group's size."""
+    links = star_forest(links)
+    sizes = links.groupBy("low").agg((F.count("*") + 1).alias("group_size"))
+    members = lookup(links, sizes, "low").selectExpr("high as sensor_id", "low as group_id", "group_size")
+    return members.union(sizes.select("low", "low", "group_size"))
+
+
+def star_forest(links: DataFrame) -> DataFrame:
+    """Connected components of pairs ``low < high``, as one link from each group's first name to every other name.
 
     Large-star and small-star steps alternate (Kiveris et al., "Connected Components in MapReduce and Beyond",
     2014) until every group is a star around its first name. Chains shrink by a constant factor per step, the
@@ -25,9 +33,7 @@ def linked_groups(links: DataFrame) -> DataFrame:
     links = materialize(links, "links")
     while not _are_stars(links):
         links = materialize(_small_star(_large_star(links)), "links")
-    sizes = links.groupBy("low").agg((F.count("*") + 1).alias("group_size"))
-    members = lookup(links, sizes, "low").selectExpr("high as sensor_id", "low as group_id", "group_size")
-    return members.union(sizes.select("low", "low", "group_size"))
+    return links
 
 
 def _first_neighbours(links: DataFrame) -> DataFrame:

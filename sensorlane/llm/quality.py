@@ -119,13 +119,15 @@ def judge_quality(docs: DataFrame, references: list[Reference], rules: QualityRu
     return with_measures(docs, partial(_judge, references, rules or QualityRules(), _class_table()), _MEASURES)
 
 
-def jensen_shannon_distance(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """The distance in bits between each row of ``counts`` and ``shares``, less what chance causes in so few draws."""
+def excess_divergence(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """The Jensen-Shannon divergence in bits of each row of ``counts`` from ``shares``, less what chance would cause.
+
+    Its root is the distance.
+    """
     draws = np.maximum(counts.sum(axis=1), 1)
     own = counts / draws[:, None]
     divergence = _entropy((own + shares) / 2) - (_entropy(own) + _entropy(shares)) / 2
-    by_chance = (len(shares) - 1) / (8 * np.log(2) * draws)
-    return np.sqrt(np.clip(divergence - by_chance, 0, 1))
+    return divergence - (len(shares) - 1) / (8 * np.log(2) * draws)
 
 
 def _entropy(shares: np.ndarray) -> np.ndarray:
@@ -143,14 +145,14 @@ def _judge(references: list[Reference], rules: QualityRules, class_table: np.nda
     base_failed = (n_words < rules.min_words) | (100 * n_repeat_words > rules.max_repeat_percent * n_words)
 
     plain = _plain(distinct)
-    distances = np.zeros((len(references) or 1, 2, len(texts)))
-    for reference, (by_characters, by_words) in zip(references, distances, strict=False):
+    divergences = np.zeros((len(references) or 1, 2, len(texts)))
+    for reference, (by_characters, by_words) in zip(references, divergences, strict=False):
         width = len(reference.word_shares)
         bins = pc.index_in(plain, pa.array(reference.common_words, pa.string())).fill_null(width - 1).to_numpy()
-        by_characters[:] = jensen_shannon_distance(characters, reference.character_shares)
-        by_words[:] = jensen_shannon_distance(_histograms(owners, bins[ids], len(texts), width), reference.word_shares)
-    nearest = distances.sum(axis=1).argmin(axis=0)
-    character_distance, word_distance = distances[nearest, :, np.arange(len(texts))].T
+        by_characters[:] = excess_divergence(characters, reference.character_shares)
+        by_words[:] = excess_divergence(_histograms(owners, bins[ids], len(texts), width), reference.word_shares)
+    nearest = divergences.sum(axis=1).argmin(axis=0)
+    character_distance, word_distance = np.sqrt(divergences[nearest, :, np.arange(len(texts))].clip(0, 1)).T
     odd_characters = (word_chars >= rules.character_guard) & (character_distance > rules.max_character_distance)
     odd_words = (n_words >= rules.word_guard) & (word_distance > rules.max_word_distance)
     return {

@@ -11,7 +11,7 @@ collision costs a comparison and never changes a result.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -22,14 +22,23 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlane.llm.batches import doubling_steps, owners_of, run_starts, sliced, text_or_empty, whole_groups
+from sensorlane.llm.batches import (
+    doubling_steps,
+    offsets_of,
+    owners_of,
+    run_starts,
+    sliced,
+    text_or_empty,
+    whole_groups,
+)
 from sensorlane.llm.tables import DOCUMENT_KEY_TYPE, document_key, stored
 from sensorlane.operators.skew import lookup
 
 MAX_GROUP = 1000
 
 _CONTEXT = f"doc {DOCUMENT_KEY_TYPE}, starts array<int>, seed bigint, lead int, size int, context binary"
-_SPAN = f"doc {DOCUMENT_KEY_TYPE}, start int, end int"
+_REPEAT = f"doc {DOCUMENT_KEY_TYPE}, starts array<int>, size int"
+_REMEMBERED_CONTEXTS = 100_000
 # Small enough for the passes over its hashes to stay in the processor's cache.
 _WINNOWED_BYTES = 1 << 18
 _ODD_MULTIPLIER = 0x9E3779B97F4A7C15
@@ -103,9 +112,11 @@ def _find_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
         texts = texts.where("doc.doc_id is not null")
     shared = stored(_shared_seeds(texts, search), "shared-seeds")
     contexts = stored(_contexts(lookup(texts, shared, "doc"), search), "contexts")
-    groups, copies = _split_crowded_groups(contexts, search)
-    spans = reduce(DataFrame.union, copies, _compare(groups, search))
-    return stored(spans.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("repeats")), "repeats")
+    groups, copies = _split_crowded_groups(contexts.where("seed is not null"), search)
+    settled = (rows.select("doc", "starts", "size") for rows in (contexts.where("seed is null"), *copies))
+    found = reduce(DataFrame.union, settled, _compare(groups, search))
+    spans = F.expr("transform(starts, start -> named_struct('start', start, 'end', start + size))")
+    return stored(found.groupBy("doc").agg(F.flatten(F.collect_set(spans)).alias("repeats")), "repeats")
 
 
 def _maximal_ranges(repeats: pa.Array) -> list[list[tuple[int, int]]]:
@@ -187,38 +198,66 @@ def _is_in(values: np.ndarray, known: np.ndarray | pa.Array) -> np.ndarray:
 
 
 def _contexts(texts: DataFrame, search: RepeatSearch) -> DataFrame:
-    """The contexts of each text's ``seeds``. Equal ones of one text, as in a run of one phrase, make one row."""
+    """The contexts of each text's ``seeds``. Equal ones of one text, as in a run of one phrase, make one row.
+
+    A task remembers its recent contexts. One that they show to be a copy is repeated as a whole and can tell no other
+    anything new, so it keeps neither ``seed`` nor ``context``. A flood of copies thus ends before the shuffle.
+    """
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met = {}
         for batch in sliced(batches, "text", _WINNOWED_BYTES):
             units = search.units(batch["text"])
             seeds = winnow(units, search.window, search.seed)
             shared = _is_in(seeds.hashes, batch["seeds"].flatten())
             hashes, owners, places, starts, ends = (values[shared] for values in seeds)
             ranges = map(slice, units.offsets[starts].tolist(), units.offsets[ends].tolist())
-            contexts = map(units.data.tobytes().__getitem__, ranges)
-            distinct = {}
-            keys = zip(owners.tolist(), (places - starts).tolist(), contexts, strict=True)
-            row = np.fromiter((distinct.setdefault(key, len(distinct)) for key in keys), np.int64, len(owners))
-            order = np.argsort(row, kind="stable")
-            bounds = np.searchsorted(row[order], np.arange(len(distinct) + 1)).astype(np.int32)
-            first = order[bounds[:-1]]
+            contexts = zip((places - starts).tolist(), map(units.data.tobytes().__getitem__, ranges), strict=True)
+            distinct, order, bounds = _grouped(zip(owners.tolist(), contexts, strict=True))
+            first, contexts = order[bounds[:-1]], [context for _, context in distinct]
+            docs = batch["doc"].take(owners[first])
+            if len(met) > _REMEMBERED_CONTEXTS:
+                met.clear()
+            is_copy = _later_copies(met, contexts, docs) if search.spare_first else _third_copies(met, contexts)
+            is_copy = np.fromiter(is_copy, bool, len(contexts))
             yield pa.record_batch(
                 {
-                    "doc": batch["doc"].take(owners[first]),
+                    "doc": docs,
                     "starts": pa.ListArray.from_arrays(bounds, (starts - units.bounds[owners])[order].astype(np.int32)),
-                    "seed": hashes[first],
+                    "seed": pa.array(hashes[first], mask=is_copy),
                     "lead": (places - starts)[first].astype(np.int32),
                     "size": (ends - starts)[first].astype(np.int32),
-                    "context": pa.array([context for _, _, context in distinct], pa.binary()),
+                    "context": pa.array([text for _, text in contexts], pa.binary(), mask=is_copy),
                 }
             )
 
     return texts.mapInArrow(cut_out, _CONTEXT)
 
 
+def _grouped(keys: Iterable[Hashable]) -> tuple[list, np.ndarray, np.ndarray]:
+    """The distinct ``keys``, the places of all keys group by group, and where each group starts among those."""
+    distinct = {}
+    group = np.fromiter((distinct.setdefault(key, len(distinct)) for key in keys), np.int64)
+    return list(distinct), np.argsort(group, kind="stable"), offsets_of(np.bincount(group)).astype(np.int32)
+
+
+def _later_copies(least_ids: dict, contexts: list[tuple], docs: pa.Array) -> Iterator[bool]:
+    """Whether each context has been met under a smaller id."""
+    for context, doc_id in zip(contexts, docs.field("doc_id").to_numpy().tolist(), strict=True):
+        if not (is_copy := least_ids.get(context, doc_id) < doc_id):
+            least_ids[context] = doc_id
+        yield is_copy
+
+
+def _third_copies(counts: dict, contexts: list[tuple]) -> Iterator[bool]:
+    """Whether each context has been met twice before. Those two go on to find each other."""
+    for context in contexts:
+        counts[context] = count = counts.get(context, 0) + 1
+        yield count > 2
+
+
 def _split_crowded_groups(contexts: DataFrame, search: RepeatSearch) -> tuple[DataFrame, list[DataFrame]]:
-    """Contexts in groups that a task can hold, and the spans that were found to be copies on the way.
+    """Contexts in groups that a task can hold, and those that were found to be copies on the way.
 
     In a group of more than ``max_group`` rows, equal contexts are settled by an aggregation, and the distinct ones
     go on under longer seeds. The part of a window outside the seed halves each time, so this ends after a few steps.
@@ -235,8 +274,7 @@ def _split_crowded_groups(contexts: DataFrame, search: RepeatSearch) -> tuple[Da
         same = ["seed", "lead", "context"]
         classes = crowd.groupBy(same).agg(F.min("doc.doc_id").alias("first"), F.sum(F.size("starts")).alias("places"))
         crowd = stored(lookup(crowd, classes, same), "crowded-contexts")
-        copied = crowd.where("doc.doc_id > first" if search.spare_first else "places > 1")
-        copies.append(copied.withColumn("start", F.explode("starts")).selectExpr("doc", "start", "start + size"))
+        copies.append(crowd.where("doc.doc_id > first" if search.spare_first else "places > 1"))
         if length == search.window:
             return reduce(DataFrame.unionByName, groups), copies
 
@@ -272,9 +310,9 @@ def _compare(contexts: DataFrame, search: RepeatSearch) -> DataFrame:
         for batch in whole_groups(batches, "seed"):
             first, last = search.compare(batch)
             repeated = np.flatnonzero(first < last)
-            starts = batch["starts"].take(repeated)
-            row, places = repeated[owners_of(starts.offsets.to_numpy())], starts.flatten().to_numpy()
-            ranges = {"start": (places + first[row]).astype(np.int32), "end": (places + last[row]).astype(np.int32)}
-            yield pa.record_batch({"doc": batch["doc"].take(row), **ranges})
+            docs, starts = batch["doc"].take(repeated), batch["starts"].take(repeated)
+            places = starts.flatten().to_numpy() + first[repeated][owners_of(starts.offsets.to_numpy())]
+            starts = pa.ListArray.from_arrays(starts.offsets, places.astype(np.int32))
+            yield pa.record_batch({"doc": docs, "starts": starts, "size": (last - first)[repeated].astype(np.int32)})
 
-    return contexts.repartition("seed").sortWithinPartitions("seed").mapInArrow(compare, _SPAN)
+    return contexts.repartition("seed").sortWithinPartitions("seed").mapInArrow(compare, _REPEAT)

@@ -40,8 +40,8 @@ def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: f
     A page that fits no template, because its host is small or its URL is null or names none, is read by its own
     markup. Null or textless HTML gives the empty text. Ids play no part, and repeated rows get equal results.
     """
-    host = F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit(""))
-    pages = pages.select("page_id", F.col("url").cast("string"), host.alias("host"), text_or_empty("html").alias("html"))
+    host = F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")).alias("host")
+    pages = pages.select("page_id", F.col("url").cast("string"), host, text_or_empty("html").alias("html"))
     templates = deduce_templates(pages.where("host is not null"), min_pages, min_share)
 
     def extract(page: Page, tokens: list[int] | None, article_roles: list[int] | None) -> tuple[str, bool]:
@@ -51,8 +51,8 @@ def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: f
         blocks = _article_blocks(page, _own_article_role(page, fixed) if voted is None else voted, fixed)
         return "\n\n".join(block.text for block in blocks), voted is not None
 
-    pages = lookup(pages, templates, "host", "left")
-    return _map_pages(pages, ["page_id", "url"], extract, ["tokens", "article_roles"], "text string, by_template boolean")
+    pages, schema = lookup(pages, templates, "host", "left"), "text string, by_template boolean"
+    return _map_pages(pages, ["page_id", "url"], extract, ["tokens", "article_roles"], schema)
 
 
 def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
@@ -80,8 +80,8 @@ def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: fl
     tokens = classes.join(valid, ["host", "class"]).withColumn("token", F.explode("tokens"))
     tokens = tokens.join(votes, ["host", "token"], "left").withColumn("share", F.col("votes") / F.col("pages"))
     chosen = F.sort_array(F.collect_list(F.when(F.col("share") > 0.5, F.struct("share", "token"))), asc=False)
-    templates = tokens.groupBy("host").agg(F.collect_list("token").alias("tokens"), chosen["token"].alias("article_roles"))
-    return stored(templates, "templates")
+    roles = chosen["token"].alias("article_roles")
+    return stored(tokens.groupBy("host").agg(F.collect_list("token").alias("tokens"), roles), "templates")
 
 
 def _equivalence_classes(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:

@@ -72,7 +72,8 @@ class Mix:
         key = F.struct(document_key().alias("doc"), F.col("source").cast("string").alias("source"))
         rows = docs.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"]).join(passes, "key")
         beginning = first_words(F.when(F.col("n_words") < F.col("size"), text_or_empty("row.text")), "n_words")
-        return rows.select(F.col("row").withField("text", F.coalesce(beginning, "row.text")).alias("row")).select("row.*")
+        shortened = F.col("row").withField("text", F.coalesce(beginning, "row.text"))
+        return rows.select(shortened.alias("row")).select("row.*")
 
 
 def mix_sources(

@@ -85,7 +85,7 @@ def test_classes_must_be_ordered_and_nested():
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("< > </ / p div li a svg script article !-- -- = \" ' class=ad &# 1 x".split() + [" "])))
+@given(st.lists(st.sampled_from("< > </ / p div li a svg script article !-- -- = \" ' id=ad &# 1 x".split() + [" "])))
 def test_any_markup_gives_balanced_tokens(pieces):
     page = tokenize_page("".join(pieces))
     assert len(page.tokens) == len(page.blocks) + 2 * (len(page.elements) - 1)

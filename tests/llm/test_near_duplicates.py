@@ -41,7 +41,8 @@ def test_multi_index_hashing_finds_exactly_the_close_pairs(spark, max_distance,
     chance = random.Random(max_distance)
     values = [0, 2**64 - 1, chance.getrandbits(64)]
     while len(values) < 400:
-        values.append(chance.choice(values) ^ (1 << chance.randrange(64)) ^ (chance.randrange(2) << chance.randrange(64)))
+        flipped = chance.sample(range(64), chance.randint(1, 2))
+        values.append(chance.choice(values) ^ sum(1 << bit for bit in flipped))
     signed = np.unique(np.array(values, np.uint64).view(np.int64))
     one, other = np.nonzero(np.triu(plain.hamming_matrix(signed.view(np.uint64)) <= max_distance, 1))
     fingerprints = spark.createDataFrame(pa.table({"fingerprint": signed}))

@@ -104,6 +104,7 @@ def test_every_window_has_one_seed_and_equal_windows_have_the_same(texts, seed):
     picked, starts = {}, []
     for value, _, place, start, end in zip(*winnow(Units(data, None, data, bounds), 6, seed), strict=True):
         for first in range(start, end - 5):
-            assert picked.setdefault(data[first : first + 6].tobytes(), (value, place - first)) == (value, place - first)
+            pick = value, place - first
+            assert picked.setdefault(data[first : first + 6].tobytes(), pick) == pick
             starts.append(first)
     assert starts == [first for at, text in enumerate(texts) for first in range(bounds[at], bounds[at] + len(text) - 5)]

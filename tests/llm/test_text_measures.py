@@ -18,7 +18,7 @@ from sensorlane.llm.tokenizing import tokenizer_file
 from sensorlane.llm.words import Words
 from tests.llm import plain
 from tests.llm.corpus import DOCUMENTS, LANGUAGES, odd_documents, odd_texts, prose, table
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows
 
 
 @settings(deadline=None)
@@ -92,7 +92,8 @@ def test_unseen_texts_get_their_language(model):
 def test_a_known_word_outranks_its_n_grams_and_unknown_words_back_off(spark):
     rows = [(1, "abcd" + " xxxx" * 9, "rare", None, None), (2, "abcde zabcd abcdf yabcd ññ", "similar", None, None)]
     small = language_id.train_language_model(table(spark, rows, DOCUMENTS))
-    assert [lang for lang, _ in identify(small, "abcd", "abcdq", "qñq", "qxq")] == ["rare", "similar", "similar", "rare"]
+    found = identify(small, "abcd", "abcdq", "qñq", "qxq")
+    assert [lang for lang, _ in found] == ["rare", "similar", "similar", "rare"]
     assert identify(small, "ющ") == [("rare", 0.0)]
 
 

@@ -28,11 +28,24 @@ NON_FINITE = "(?:NaN|Infinity|-Infinity)"
 _STRING = r'(?s)"((?:[^"\\]++|\\.)*+)"?'
 _BARE_NUMBER = rf"(?<![0-9])({NUMBER})(?=[ \t\r\n]*+[,}}\]])"
 
-_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+# The parser refuses names of 50,000 bytes. A valid name of this many characters is read as the empty name instead.
+MAX_NAME_CHARS = 10_000
+_VALID_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+_LONG_NAME = rf'"{_VALID_CHARACTER}{{{MAX_NAME_CHARS},}}+"(?=[ \t\r\n]*+:)'
+
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+    "maxNestingDepth": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
+}
 
 
 def _parse(text: Column, item_type: str) -> Column:
     """Parse ``text`` as the first item of a list whose second item, being unmarked, no payload can imitate."""
+    shortened = F.regexp_replace(text, f"{_LONG_NAME}|{_STRING}", '"$1"')
+    text = F.when(F.octet_length(text) > MAX_NAME_CHARS, shortened).otherwise(text)
     marked = F.regexp_replace(text, _STRING, f'"{STRING_MARK}$1"')
     quoted = F.regexp_replace(marked, f"{_STRING}|{_BARE_NUMBER}", '"$1$2"')
     wrapped = F.concat_ws("", F.lit('{"items":['), quoted, F.lit(',{"end":"end"}]}'))

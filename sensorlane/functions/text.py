@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+import sys
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,6 +46,17 @@ def number_text(number: Column) -> Column:
     return F.when(F.abs(number).between(1e-3, 1e15) | (F.length(text) < 17), text).otherwise(shortest)
 
 
+def two_decimals(number: Column) -> Column:
+    """The digits of ``number_text`` rounded to two decimals, halves away from zero, and without an exponent."""
+    text = number_text(F.abs(number))
+    n_whole = F.substring_index(text, "E", -1).try_cast("int") + 1
+    digits = F.rpad(F.translate(F.substring_index(text, "E", 1), ".", ""), n_whole + 2, "0")
+    sign = F.when(number < 0, "-").otherwise("")
+    spelled_out = F.concat(sign, F.left(digits, n_whole), F.lit("."), F.right(digits, F.lit(2)))
+    is_huge = F.abs(number).between(1e15, sys.float_info.max)
+    return F.when(is_huge, spelled_out).otherwise(F.format_string("%.2f", number))
+
+
 def reading_text() -> Column:
     """A reading's ``id``, ``temperature`` and ``voltage`` as log lines show them."""
     return fill(READING, F.col("id"), number_text(F.col("temperature")), number_text(F.col("voltage")))
@@ -57,9 +69,7 @@ def alert_text() -> Column:
 
 def average_line() -> Column:
     """The log line of a decoded average message; a missing key or value reads ``null``."""
-    average = fill(
-        AVERAGE, F.format_string("%.2f", "average"), utc_clock(F.col("start_ms")), utc_clock(F.col("end_ms"))
-    )
+    average = fill(AVERAGE, two_decimals(F.col("average")), utc_clock(F.col("start_ms")), utc_clock(F.col("end_ms")))
     value = F.when(F.col("average").isNull(), "null").otherwise(average)
     return fill(AVERAGE_LINE, value, F.coalesce("msg_key", F.lit("null")), F.lit(AVERAGE_TEMPS))
 

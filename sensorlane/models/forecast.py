@@ -21,6 +21,14 @@ _OUTLIER_DEGREES = 1.5
 _LEVEL_MEMORY_HOURS = 18
 # Flattens the wave of a sensor that reports at one time of day only.
 _RIDGE = 0.005
+# An hour's mean counts as at most this many degrees from the sensor's median, however wild an error value in it is.
+_FARTHEST_DEGREES = 100.0
+# Sums of readings within this bound cannot overflow.
+_LARGEST_READING = 1e100
+
+
+def _clamp(value: Column, centre: Column, reach: float) -> Column:
+    return F.greatest(F.least(value, centre + reach), centre - reach)
 
 
 def _wave(hour: Column) -> dict[str, Column]:
@@ -67,10 +75,12 @@ def forecast_next_day(submissions: DataFrame, cutoff: datetime, min_rows: int =
     hours = (
         measurements(submissions.where(F.col("sent_at") < F.lit(cutoff)), "temperature")
         .withColumn("at", (F.unix_micros("sent_at") - cutoff_us) / _HOUR_US)
+        .withColumn("temperature", _clamp(F.col("temperature"), F.lit(0.0), _LARGEST_READING))
         .groupBy("sensor_id", F.floor("at").alias("hour"))
         .agg(F.avg("at").alias("at"), F.avg("temperature").alias("y"), F.count("*").alias("n"))
         .withColumns({"n_rows": F.sum("n").over(sensor), "typical": F.median("y").over(sensor), **_wave(F.col("at"))})
         .where(F.col("n_rows") >= min_rows)
+        .withColumn("y", _clamp(F.col("y"), F.col("typical"), _FARTHEST_DEGREES))
         .withColumn("weight", _trust(F.col("y") - F.col("typical"), 4 * _OUTLIER_DEGREES))
     )
     for _ in range(_REFITS):

@@ -7,7 +7,7 @@ import math
 import random
 import re
 from collections import Counter
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
 from pyspark.errors import PySparkException
@@ -177,3 +177,21 @@ def test_unusable_averages_get_a_reason(spark):
         '{"average":1.5,"start":0,"end":99999999999999999999}': "bad_number",
     }
     assert_rows(codec.decode_averages(as_messages(spark, values)).select("msg_value", "reason"), values.items())
+
+
+def test_unknown_fields_are_ignored_however_deep_or_long_named(spark):
+    deep, name = "[{\"a\":" * 1100 + "1" + "}]" * 1100, "n\\u00e9温" * 20_000
+    fields = {f'"x":{deep}': None, f'"{name}" :{{"{name}":1}}': None, f'"x":{deep}]': "malformed"}
+    fields[f'"{name}\\q":1'] = "malformed"
+    rows = [(0, n, at(0), "a", f'{{"id":"{"7" * 60_000}",{field},"voltage":2.5}}') for n, field in enumerate(fields)]
+    decoded = codec.decode_messages(frame(spark, rows))
+    assert_rows(decoded.select("msg_offset", "reason"), enumerate(fields.values()))
+    assert_rows(codec.accepted(decoded).select(F.length("id"), "voltage"), [(60_000, 2.5)] * 2)
+
+
+def test_two_decimals_start_from_the_shortest_digits(spark):
+    numbers = [2e23, -2e23, 1e15, 1e15 + 0.25, 1e15 - 0.125, 1.7976931348623157e308, 2.0**62, 20.115, 5e-324]
+    with localcontext(prec=400, rounding=ROUND_HALF_UP):
+        expected = [(f"{Decimal(repr(number)):.2f}",) for number in numbers]
+    found = frame(spark, zip([*numbers, math.inf, math.nan]), "x double").select(text.two_decimals(F.col("x")))
+    assert_rows(found, [*expected, ("Infinity",), ("NaN",)])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -108,3 +109,12 @@ def test_planted_faults_rank_first_with_their_symptom(spark, tmp_path):
     ranked = rows_of(sensor_anomaly_model(spark, data_dir))
     assert [rank for rank, *_ in ranked] == list(range(1, len(sensors) + 1))
     assert {sensor: symptom for _, sensor, _, symptom in ranked[: len(faults)]} == dict(zip(faults, faults))
+
+
+@pytest.mark.parametrize("errors", [[1.7e308, 1.7e308], [3.4e38]])
+def test_huge_error_values_do_not_move_a_forecast(spark, tmp_path, errors):
+    times = [DEFAULT_CUTOFF - timedelta(hours=hours) for hours in range(1, 49)]
+    readings = [*((time, 20.0) for time in times), *((times[5], error) for error in errors)]
+    submissions = [(number, time, "a", temperature, 3.5) for number, (time, temperature) in enumerate(readings)]
+    forecasts = temperature_forecast(spark, write_tables(tmp_path, sensor_submissions=submissions)).collect()
+    assert [row.forecast for row in forecasts] == pytest.approx([20] * 24, abs=0.2)

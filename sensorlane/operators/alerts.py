@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import count
+from itertools import pairwise
 
-import pandas as pd
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlane.functions.text import alert_text
@@ -18,8 +20,7 @@ from sensorlane.operators.ordered import OrderedGroups
 from sensorlane.operators.skew import lookup
 from sensorlane.operators.windows import FIVE_MINUTES, HoppingWindows, window_averages
 from sensorlane.schemas import LOG_POSITION
-from sensorlane.sources.streams import StreamFolder
-from sensorlane.sources.workspace import new_workspace
+from sensorlane.sources.workspace import materialize
 
 _SENDER = ["msg_key", "partition_no"]
 
@@ -69,7 +70,11 @@ def throttle(alerts: DataFrame, last_passed: DataFrame, quiet_ms: int) -> DataFr
     """Of each sender's keyed alerts in offset order, those at least ``quiet_ms`` after the last one that passed.
 
     A sender is a key in a partition. ``last_passed`` holds the ``last_ts`` of the senders that passed one before.
+    Only a *record*, an alert that is newer than all before it, can pass. Records rise in time as they do in offset,
+    so the one that passes next is found by a search on time.
     """
+    if quiet_ms <= 0:
+        raise ValueError("The quiet period must be positive")
     quiet_us = quiet_ms * MICROS_PER_MS
     senders = OrderedGroups.measure(alerts, _SENDER, ["msg_offset"])
     due = (
@@ -79,44 +84,70 @@ def throttle(alerts: DataFrame, last_passed: DataFrame, quiet_ms: int) -> DataFr
         .select(*_SENDER, "msg_offset", "at_us", "msg_value")
     )
     if senders.is_cut:
-        flooding = senders.in_cut_group()
-        passed = _pass_by_scan(due.where(~flooding), quiet_us).union(_pass_by_search(due.where(flooding), quiet_us))
+        due, flooding = materialize(due, "due-alerts"), senders.in_cut_group()
+        passed = _pass_by_scan(due.where(~flooding), quiet_us)
+        passed = passed.unionByName(_pass_by_doubling(due.where(flooding), senders, quiet_us))
     else:
         passed = _pass_by_scan(due, quiet_us)
     return passed.withColumn("msg_ts", F.timestamp_micros("at_us")).select(*alerts.columns)
 
 
 def _pass_by_scan(due: DataFrame, quiet_us: int) -> DataFrame:
-    """Walk once through the sorted alerts of ordinary senders."""
-
-    def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, open_from = None, 0
-        for frame in frames:
-            passes = []
-            for *sender, at_us in zip(*(frame[name].tolist() for name in (*_SENDER, "at_us"))):
-                passes.append(sender != current or at_us >= open_from)
-                if passes[-1]:
-                    current, open_from = sender, at_us + quiet_us
-            yield frame[passes]
-
-    return due.repartition(*_SENDER).sortWithinPartitions(*_SENDER, "msg_offset").mapInPandas(scan, due.schema)
-
-
-def _pass_by_search(due: DataFrame, quiet_us: int) -> DataFrame:
-    """Find the next alert to pass for all flooding senders at once, until none is left.
-
-    Each step is an aggregation that all tasks share. The number of steps is that of the quiet periods the alerts
-    span, which is one for a live micro-batch, and does not grow with the size of the flood.
+    """Jump from one passing record to the next through the sorted alerts of ordinary senders."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_from = None
+        for batch in batches:
+            times, is_first = batch["at_us"].to_numpy(), batch["newest_before"].is_null().to_numpy(False)
+            passing = []
+            for row, end in pairwise(sorted({0, *np.flatnonzero(is_first).tolist(), len(batch)})):
+                open_from = times[row] if is_first[row] else open_from
+                while (row := bisect_left(times, open_from, row, end)) < end:
+                    passing.append(row)
+                    open_from = times[row] + quiet_us
+            yield batch.drop_columns("newest_before").take(np.array(passing, np.int64))
+
+    earlier = Window.partitionBy(*_SENDER).orderBy("msg_offset").rowsBetween(Window.unboundedPreceding, -1)
+    timed = due.withColumn("newest_before", F.max("at_us").over(earlier))
+    records = timed.where("newest_before is null or at_us > newest_before")
+    return records.sortWithinPartitions(*_SENDER, "msg_offset").mapInArrow(scan, due.schema)
+
+
+def _pass_by_doubling(due: DataFrame, senders: OrderedGroups, quiet_us: int) -> DataFrame:
+    """Follow the chain of passing records of flooding senders, with all tasks sharing the work.
+
+    Each record points to the one that would pass after it. Every step doubles both the length of those jumps and the
+    part of the chain that is known, so a day of ten-minute periods takes eight steps and a live micro-batch none.
     """
-    passed = StreamFolder(due.sparkSession, new_workspace(due.sparkSession, "passed-alerts"), due.schema)
-    remaining = due
-    for step in count():
-        first = remaining.groupBy(*_SENDER).agg(F.min(F.struct("msg_offset", "at_us", "msg_value")).alias("first"))
-        passed.append(first.select(*_SENDER, "first.*"), step)
-        latest = passed.read_batches([step]).selectExpr(*_SENDER, "msg_offset as passed_offset", "at_us as passed_us")
-        if latest.isEmpty():
-            return passed.read()
-        # One row per flooding sender, of which there are at most as many as cuts.
-        remaining = due.join(F.broadcast(latest), _SENDER).where(
-            f"msg_offset > passed_offset and at_us >= passed_us + {quiet_us}"
-        )
+    record = [*_SENDER, "at_us"]
+    ends = due.groupBy(*_SENDER).agg(F.min_by("at_us", "msg_offset").alias("at_us"), F.max("at_us").alias("newest"))
+    ends = materialize(ends, "alert-spans")
+    n_steps = (ends.agg(F.expr(f"max((newest - at_us) div {quiet_us})")).first()[0] or 0).bit_length()
+
+    def follow(starts: DataFrame, jumps: DataFrame) -> DataFrame:
+        return lookup(starts, jumps, record).withColumn("at_us", F.col("next_us")).drop("next_us")
+
+    passed, jumps = ends.select(record), None
+    for _ in range(n_steps):
+        if jumps is None:
+            jumps = _successors(due, senders, quiet_us)
+        else:
+            twice = follow(jumps.selectExpr(*_SENDER, "at_us as origin", "next_us as at_us"), jumps)
+            jumps = twice.selectExpr(*_SENDER, "origin as at_us", "at_us as next_us")
+        jumps = materialize(jumps, "alert-jumps")
+        passed = materialize(passed.unionByName(follow(passed, jumps)), "passed-alerts")
+    first = F.min(F.struct("msg_offset", "msg_value")).alias("first")
+    return lookup(due, passed, record).groupBy(record).agg(first).select(*record, "first.*")
+
+
+def _successors(due: DataFrame, senders: OrderedGroups, quiet_us: int) -> DataFrame:
+    """For each record's ``at_us`` that of the first record a quiet period later, ``next_us``, if there is one.
+
+    Records and the ends of their quiet periods are put on one timeline, which is run through backwards.
+    """
+    timed = senders.running(due, maxima={"newest": F.col("at_us")})
+    records = materialize(timed.where("at_us = newest").select(*_SENDER, "at_us").distinct(), "alert-records")
+    timeline = records.selectExpr("*", f"stack(2, -at_us, 0, -at_us - {quiet_us}, 1) as (backwards, is_end)")
+    groups = OrderedGroups.measure(timeline, _SENDER, ["backwards", "is_end"])
+    met = groups.running(timeline, maxima={"nearest": F.expr("if(is_end = 0, backwards, null)")})
+    return met.where("is_end = 1 and nearest is not null").selectExpr(*_SENDER, "at_us", "-nearest as next_us")

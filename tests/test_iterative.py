@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import random
+import uuid
 from collections import defaultdict
 from statistics import fmean, stdev
 
 import pytest
 
 from sensorlane import schemas
-from sensorlane.operators import clipping, links, sites
+from sensorlane.operators import alerts, clipping, links, sites
 from sensorlane.plans.temperatures import sensor_offset_calibration
 from sensorlane.sources.tables import read_table
-from tests.support import assert_rows, at, frame, rows_of
+from tests.support import assert_rows, at, frame, rows_of, settings
 
 
 @pytest.fixture(params=["in memory", "distributed"])
@@ -74,3 +75,26 @@ def test_long_chains_hubs_and_cycles_form_groups(spark):
     groups = [chain, [*spokes, "hub"], ["🌡", "\uffff"], ["x", "y", "z"]]
     linked = links.linked_groups(frame(spark, map(sorted, pairs), "low string, high string"))
     assert_rows(linked, [(name, min(group), len(group)) for group in groups for name in group])
+
+
+def throttle_a_flood(spark, hours: int) -> int:
+    """Compare the throttle with a plain loop on a flood of disordered alerts; returns the Spark jobs that it took."""
+    chance, raised, expected, last = random.Random(hours), [], [], {"hot": -500}
+    for offset in range(3000):
+        key = "hot" if offset % 20 else chance.choice("abc")
+        seconds = (offset * hours * 3600 // 3000 - chance.choice([0, 0, 30, 900])) // 30 * 30
+        raised.append((0, offset, at(seconds), key, f"alert {offset}"))
+        if key not in last or seconds >= last[key] + 600:
+            last[key] = seconds
+            expected.append(raised[-1])
+    before = frame(spark, [(0, "hot", at(-500))], "partition_no bigint, msg_key string, last_ts timestamp")
+    group = uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(group, "throttle")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "97"}):
+        assert_rows(alerts.throttle(frame(spark, raised), before, 600_000), expected)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
+def test_a_flood_of_a_day_is_throttled_in_few_more_jobs_than_one_of_an_hour(spark, either_path):
+    assert throttle_a_flood(spark, 24) <= 2 * throttle_a_flood(spark, 1)

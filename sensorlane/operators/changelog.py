@@ -38,22 +38,18 @@ def with_allowed_flag(rows: DataFrame, table: DataFrame) -> DataFrame:
     return flagged.withColumn("allowed", F.col("allowed").isNotNull())
 
 
-def with_site_as_of(readings: DataFrame, changes: DataFrame, measured_on: DataFrame | None = None) -> DataFrame:
+def with_site_as_of(readings: DataFrame, changes: DataFrame) -> DataFrame:
     """Add ``change_offset`` and ``site`` of the change in force at each keyed reading's own time.
 
     Changes and readings are put on one timeline per key, changes first at equal times, and each reading takes
     the newest change before it. No pair of a reading and a change is ever formed.
     """
-
-    def timeline(rows: DataFrame) -> DataFrame:
-        change = F.struct("msg_ts", "msg_offset", "msg_value").alias("change")
-        events = keyed(changes).select("msg_key", "msg_ts", "msg_offset", F.lit(0).alias("is_reading"), change)
-        return rows.withColumn("is_reading", F.lit(1)).unionByName(events, allowMissingColumns=True)
-
-    probed = timeline(readings if measured_on is None else measured_on)
-    sensors = OrderedGroups.measure(probed, ["msg_key"], ["msg_ts", "is_reading", "msg_offset"])
+    change = F.struct("msg_ts", "msg_offset", "msg_value").alias("change")
+    events = keyed(changes).select("msg_key", "msg_ts", "msg_offset", F.lit(0).alias("is_reading"), change)
+    timeline = readings.withColumn("is_reading", F.lit(1)).unionByName(events, allowMissingColumns=True)
+    sensors = OrderedGroups.measure(timeline, ["msg_key"], ["msg_ts", "is_reading", "msg_offset"])
     return (
-        sensors.running(timeline(readings), maxima={"in_force": F.col("change")})
+        sensors.running(timeline, maxima={"in_force": F.col("change")})
         .where("is_reading = 1")
         .selectExpr(*readings.columns, "in_force.msg_offset as change_offset", "in_force.msg_value as site")
     )

@@ -24,7 +24,7 @@ from sensorlane.operators.windows import FIVE_MINUTES, HoppingWindows
 # stands for an earlier part of the log.
 MARK = "partition_no bigint, oldest_open bigint, from_offset bigint"
 
-_BEFORE_ANY_OFFSET = -(2**63)
+_LEAST_BIGINT = -(2**63)
 
 
 @dataclass(frozen=True)
@@ -77,7 +77,7 @@ class ClosingRule:
     def _with_closings(self, readings: DataFrame, marks: DataFrame) -> DataFrame:
         """Add each reading's span and, for each of its own windows, the first offset that leaves it closed."""
         offsets = (
-            f"min(nvl(from_offset, {_BEFORE_ANY_OFFSET})) over (partition by partition_no order by oldest_open desc "
+            f"min(nvl(from_offset, {_LEAST_BIGINT})) over (partition by partition_no order by oldest_open desc "
             f"range between unbounded preceding and {ahead + 1} preceding) as {closed_at}"
             for closed_at, ahead in self._own_windows().items()
         )
@@ -99,14 +99,17 @@ def progress(marks: DataFrame) -> DataFrame:
     return marks.groupBy("partition_no").agg(F.max("oldest_open").alias("oldest_open"))
 
 
-def reach(marks: DataFrame) -> DataFrame:
-    """One row with the start of the oldest window that the marked readings can change; null if there are none."""
+def steps(marks: DataFrame) -> DataFrame:
+    """Per partition with marked readings: the start of the oldest open window before them and after them.
+
+    These are ``was_open`` and ``oldest_open``. ``latest_mark`` is where those readings alone would have put it.
+    """
     return (
         marks.groupBy("partition_no")
         .agg(
-            F.expr("max(oldest_open) filter (where from_offset is null) as before"),
-            F.expr("min_by(oldest_open, from_offset) as at_first_reading"),
+            F.expr(f"nvl(max(oldest_open) filter (where from_offset is null), {_LEAST_BIGINT}) as was_open"),
+            F.expr("max(oldest_open) as oldest_open"),
+            F.expr("max(oldest_open) filter (where from_offset is not null) as latest_mark"),
         )
-        .where("at_first_reading is not null")
-        .selectExpr("min(greatest(before, at_first_reading)) as start_ms")
+        .where("latest_mark is not null")
     )

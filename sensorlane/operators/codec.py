@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 
 from sensorlane.functions import strict_json
 from sensorlane.functions.strict_json import INTEGER, NON_FINITE, NUMBER, STRING_MARK, matches, token, token_text
-from sensorlane.schemas import LOG_POSITION
+from sensorlane.schemas import DEFAULT_PARTITIONS, LOG_POSITION
 
 READING_FIELDS = ("id", "temperature", "voltage")
 AVERAGE_FIELDS = ("average", "start", "end")
-DEFAULT_PARTITIONS = 12
 
 USUAL_READING = rf'\{{"id":"[^"\\\x00-\x1f]*+","temperature":{NUMBER},"voltage":{NUMBER}\}}'
 USUAL_AVERAGE = rf'\{{"average":{NUMBER},"start":{INTEGER},"end":{INTEGER}\}}'

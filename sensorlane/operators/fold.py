@@ -4,20 +4,23 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
 from itertools import groupby, islice
 from operator import itemgetter
 from typing import Any
 
-import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from sensorlane.operators.ordered import SLICE, OrderedGroups
 from sensorlane.operators.windows import FIVE_MINUTES, HoppingWindows
 
-_SENDER = ("msg_key", "partition_no")
-_ROWS_PER_FRAME = 50_000
+_SENDER = ["msg_key", "partition_no"]
+_ROWS_PER_BATCH = 10_000
+_BEFORE_ANY_OFFSET = -(2**63)
 
 
 @dataclass(frozen=True)
@@ -39,6 +42,10 @@ class Fold:
     merge: Callable[[Any, Any], Any] | None = None
     result_type: str = "double"
 
+    def unfinished(self) -> Fold:
+        """This fold with its pickled state as the result, from which it can go on later."""
+        return replace(self, finish=cloudpickle.dumps, result_type="binary")
+
 
 def exponential_smoothing(weight: float = 0.2) -> Fold:
     """The first value becomes the level, and each later one replaces the share ``weight`` of it."""
@@ -59,43 +66,63 @@ def exponential_smoothing(weight: float = 0.2) -> Fold:
 
 
 def fold_windows(
-    readings: DataFrame,
-    fold: Fold,
-    value: str = "temperature",
-    windows: HoppingWindows = FIVE_MINUTES,
-    measured_on: DataFrame | None = None,
+    readings: DataFrame, fold: Fold, value: str = "temperature", windows: HoppingWindows = FIVE_MINUTES
+) -> DataFrame:
+    """``n_readings`` and the fold's ``result`` per partition, key and window, over keyed readings in offset order.
+
+    Results reach Spark as they are: NaN stays apart from None, and integers keep all their 64 bits.
+    """
+    return fold_spans(windows.with_span(readings), fold, value, windows)
+
+
+def fold_spans(
+    spans: DataFrame, fold: Fold, value: str, windows: HoppingWindows, carried: DataFrame | None = None
 ) -> DataFrame:
-    """``n_readings`` and the fold's ``result`` per partition, key and window, over keyed readings in offset order."""
-    senders = OrderedGroups.measure(readings if measured_on is None else measured_on, _SENDER, ["msg_offset"])
-    spans = windows.with_span(readings).select(*_SENDER, "msg_offset", "first_start", "last_start", value)
+    """Like ``fold_windows``, for readings that carry the span of their windows.
+
+    The windows in ``carried``, which are earlier results of ``fold.unfinished()``, go on from there.
+    """
+    senders = OrderedGroups.measure(spans, _SENDER, ["msg_offset"])
+    no_state = ("cast(null as binary) as state", "1L as n_readings")
+    spans = spans.selectExpr(*_SENDER, "msg_offset", "first_start", "last_start", f"`{value}` as item", *no_state)
+    if carried is not None:
+        first = (f"{_BEFORE_ANY_OFFSET}L", "start_ms", "start_ms", "null", "result", "n_readings")
+        spans = spans.union(carried.selectExpr(*_SENDER, *first))
+
     ordinary = spans.where(~senders.in_cut_group()) if senders.is_cut else spans
-    folded = _fold_stretches(ordinary, list(_SENDER), value, fold, windows.advance_ms)
+    folded = _fold_stretches(ordinary, _SENDER, fold, windows.advance_ms)
     if senders.is_cut and fold.merge is not None:
         slices = senders.sliced(spans.where(senders.in_cut_group()))
-        unfinished = Fold(fold.start, fold.add, finish=pickle.dumps, result_type="binary")
-        states = _fold_stretches(slices, senders.slice_keys, value, unfinished, windows.advance_ms)
-        folded = folded.union(states.groupBy(*_SENDER, "start_ms").applyInPandas(_merger(fold), folded.schema))
+        states = _fold_stretches(slices, senders.slice_keys, fold.unfinished(), windows.advance_ms)
+        folded = folded.union(_merge_slices(states, fold))
     elif senders.is_cut:
         singles = windows.expand(spans.where(senders.in_cut_group())).withColumnRenamed("start_ms", "window")
         singles = singles.selectExpr("*", "window as first_start", "window as last_start")
-        by_window = _fold_stretches(singles, [*_SENDER, "window"], value, fold, windows.advance_ms)
-        folded = folded.union(by_window.drop("window"))
+        folded = folded.union(_fold_stretches(singles, [*_SENDER, "window"], fold, windows.advance_ms).drop("window"))
     return folded.select("partition_no", "msg_key", "start_ms", windows.end_ms(), "n_readings", "result")
 
 
-def _fold_stretches(spans: DataFrame, stretch: list[str], value: str, fold: Fold, advance_ms: int) -> DataFrame:
+def finish_states(states: DataFrame, fold: Fold) -> DataFrame:
+    """Turn the results of ``fold.unfinished()`` into those of ``fold``."""
+    finish, others = fold.finish, [name for name in states.columns if name != "result"]
+
+    def results(rows: Iterator[tuple]) -> Iterator[tuple]:
+        return ((*row, finish(pickle.loads(state))) for *row, state in rows)
+
+    return _map_rows(states.select(*others, "result"), results, others, fold.result_type)
+
+
+def _fold_stretches(spans: DataFrame, stretch: list[str], fold: Fold, advance_ms: int) -> DataFrame:
     """Fold every window of each stretch. A task holds the states of one stretch's windows, never its readings."""
-    start, add, finish = fold.start, fold.add, fold.finish
-    schema = spans.selectExpr(
-        *stretch, "first_start as start_ms", "0L as n_readings", f"cast(null as {fold.result_type}) as result"
-    ).schema
-    names, width = schema.names, len(stretch)
-
-    def results(frames: Iterator[pd.DataFrame]) -> Iterator[tuple]:
-        rows = (row for frame in frames for row in zip(*(frame[name].tolist() for name in frame)))
+    start, add, finish, width = fold.start, fold.add, fold.finish, len(stretch)
+
+    def results(rows: Iterator[tuple]) -> Iterator[tuple]:
         for identity, members in groupby(rows, key=itemgetter(slice(width))):
             states, counts = {}, {}
-            for *_, first_start, last_start, item in members:
+            for *_, first_start, last_start, item, carried, n_readings in members:
+                if carried is not None:
+                    states[first_start], counts[first_start] = pickle.loads(carried), n_readings
+                    continue
                 for start_ms in range(first_start, last_start + 1, advance_ms):
                     if start_ms not in states:
                         states[start_ms], counts[start_ms] = start(), 0
@@ -104,22 +131,37 @@ def _fold_stretches(spans: DataFrame, stretch: list[str], value: str, fold: Fold
             for start_ms, state in states.items():
                 yield *identity, start_ms, counts[start_ms], finish(state)
 
-    def fold_partition(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pending = results(frames)
-        while chunk := list(islice(pending, _ROWS_PER_FRAME)):
-            yield pd.DataFrame(chunk, columns=names)
-
     in_order = spans.repartition(*stretch).sortWithinPartitions(*stretch, "msg_offset")
-    return in_order.select(*stretch, "first_start", "last_start", value).mapInPandas(fold_partition, schema)
+    rows = in_order.select(*stretch, "first_start", "last_start", "item", "state", "n_readings")
+    return _map_rows(rows, results, [*stretch, "first_start as start_ms", "n_readings"], fold.result_type)
 
 
-def _merger(fold: Fold) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Combines one window's states, one per slice, in the order of the slices."""
-    merge, finish = fold.merge, fold.finish
+def _merge_slices(states: DataFrame, fold: Fold) -> DataFrame:
+    """Combine each window's states, one per slice, in the order of the slices."""
+    merge, finish, window = fold.merge, fold.finish, [*_SENDER, "start_ms"]
+
+    def results(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for identity, slices in groupby(rows, key=itemgetter(slice(len(window)))):
+            total, state = 0, None
+            for *_, n_readings, pickled in slices:
+                state = merge(state, pickle.loads(pickled)) if total else pickle.loads(pickled)
+                total += n_readings
+            yield *identity, total, finish(state)
+
+    in_order = states.repartition(*window).sortWithinPartitions(*window, SLICE).select(*window, "n_readings", "result")
+    return _map_rows(in_order, results, [*window, "n_readings"], fold.result_type)
+
+
+def _map_rows(
+    rows: DataFrame, results: Callable[[Iterator[tuple]], Iterator[tuple]], columns: list[str], result_type: str
+) -> DataFrame:
+    """Pass each task's rows through ``results``, whose tuples have the types of ``columns`` and then a ``result``."""
+    schema = rows.selectExpr(*columns).withColumn("result", F.lit(None).cast(result_type)).schema
+    row_type = pa.struct(to_arrow_schema(schema))
 
-    def merge_slices(slices: pd.DataFrame) -> pd.DataFrame:
-        state = reduce(merge, map(pickle.loads, slices.sort_values(SLICE)["result"]))
-        window = slices.head(1).drop(columns=SLICE)
-        return window.assign(n_readings=slices["n_readings"].sum(), result=[finish(state)])
+    def map_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending = results(row for batch in batches for row in zip(*batch.to_pydict().values()))
+        while chunk := list(islice(pending, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_struct_array(pa.array(chunk, row_type))
 
-    return merge_slices
+    return rows.mapInArrow(map_batches, schema)

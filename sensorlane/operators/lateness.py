@@ -20,21 +20,15 @@ from sensorlane.sources.workspace import materialize
 CANDIDATE_GRACES_S = (0, 30, 60, 300, 900, 3600)
 
 
-def with_stream_time(readings: DataFrame, measured_on: DataFrame | None = None) -> DataFrame:
-    """Add ``stream_ms``, the stream time at each keyed reading in epoch milliseconds.
-
-    ``measured_on`` may name the raw messages, which are cheaper to probe for slices than decoded ones.
-    """
-    log = OrderedGroups.measure(readings if measured_on is None else measured_on, ["partition_no"], ["msg_offset"])
+def with_stream_time(readings: DataFrame) -> DataFrame:
+    """Add ``stream_ms``, the stream time at each keyed reading in epoch milliseconds."""
+    log = OrderedGroups.measure(readings, ["partition_no"], ["msg_offset"])
     return log.running(readings, maxima={"stream_ms": F.unix_millis("msg_ts")}).drop(SLICE)
 
 
-def average_updates(
-    spans: DataFrame, windows: HoppingWindows = FIVE_MINUTES, measured_on: DataFrame | None = None
-) -> DataFrame:
+def average_updates(spans: DataFrame, windows: HoppingWindows = FIVE_MINUTES) -> DataFrame:
     """Every update of the running averages: one row per reading and window of its accepted span."""
-    keys = ["msg_key", "partition_no"]
-    senders = OrderedGroups.measure(spans if measured_on is None else measured_on, keys, ["msg_offset"])
+    senders = OrderedGroups.measure(spans, ["msg_key", "partition_no"], ["msg_offset"])
     # Shuffle and sort each reading once. Its copies, one per window, are then nearly in order already.
     by_sender = senders.slice_keys
     placed = senders.sliced(spans).repartition(*by_sender).sortWithinPartitions(*by_sender, "msg_offset")
@@ -72,18 +66,35 @@ def drop_audit(timed: DataFrame, windows: HoppingWindows = FIVE_MINUTES) -> Data
     )
 
 
-def drop_causes(dropped: DataFrame, messages: DataFrame) -> DataFrame:
-    """Per key whose messages closed windows too early for others: those windows and the updates they ``dropped``."""
+def with_lead(messages: DataFrame) -> DataFrame:
+    """Add ``lead_ms``: how far a message is stamped ahead of the upper median of the three on either side of it."""
+    shifts = {f"_at_{by + 3}": ("_at", by) for by in (-3, -2, -1, 1, 2, 3)}
+    log = OrderedGroups.measure(messages, ["partition_no"], ["msg_offset"])
+    placed = log.neighbours(messages.withColumn("_at", F.unix_millis("msg_ts")), **shifts)
+    around = F.sort_array(F.array(*shifts), asc=False)
+    n_around = sum(F.col(name).isNotNull().cast("int") for name in shifts)
+    lead = F.col("_at") - F.get(around, ((n_around - 1) / 2).cast("int"))
+    return placed.select(*messages.columns, F.coalesce(lead, F.lit(0)).alias("lead_ms"))
+
+
+def drop_causes(dropped: DataFrame, messages: DataFrame, tolerance_ms: int = 60 * SECOND_MS) -> DataFrame:
+    """Per key whose messages closed windows on others: those windows, the updates they ``dropped``, and its lead.
+
+    Its clock is ahead if one of those messages led its neighbours in the log by over ``tolerance_ms``.
+    """
     per_window = dropped.groupBy("partition_no", F.col("closed_at").alias("msg_offset"), "start_ms").count()
     return (
-        messages.join(materialize(per_window, "closed-early"), list(LOG_POSITION))
+        with_lead(messages)
+        .join(materialize(per_window, "closed-early"), list(LOG_POSITION))
         .groupBy("msg_key")
         .agg(
             F.count("*").alias("n_windows_closed"),
             F.sum("count").alias("n_dropped_updates"),
             F.min("msg_ts").alias("first_ts"),
             F.max("msg_ts").alias("last_ts"),
+            F.max("lead_ms").alias("lead_ms"),
         )
+        .withColumn("clock_ahead", F.col("lead_ms") > tolerance_ms)
     )
 
 

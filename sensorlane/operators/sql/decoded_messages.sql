@@ -13,7 +13,7 @@ WITH payloads AS (
     GROUP BY partition_no, msg_offset
 )
 SELECT
-    partition_no, msg_offset, msg_ts, msg_key, msg_value, id,
+    partition_no, msg_offset, msg_ts, msg_key, msg_value, id, good_numbers,
     try_cast(coalesce(temperature_text, '0') AS DOUBLE) AS temperature,
     try_cast(coalesce(voltage_text, '0') AS DOUBLE) AS voltage,
     temperature_text IS NULL AS default_temperature,

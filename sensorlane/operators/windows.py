@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from sensorlane.functions.time import SECOND_MS, floor_to
 from sensorlane.functions.values import is_finite
 
+_NEWEST = "max(msg_ts) as msg_ts"
+
 
 @dataclass(frozen=True)
 class HoppingWindows:
@@ -73,6 +75,33 @@ def span_sums(spans: DataFrame, keys: Sequence[str], windows: HoppingWindows = F
     )
 
 
+def sums_per_span(spans: DataFrame) -> DataFrame:
+    """The sum, count and newest time of the readings of each key and span that is not empty."""
+    return (
+        spans.where("first_start <= last_start")
+        .groupBy("msg_key", "first_start", "last_start")
+        .agg(F.sum("temperature").alias("temperature_sum"), F.count("*").alias("n_readings"), F.expr(_NEWEST))
+    )
+
+
+def window_totals(
+    per_span: DataFrame, windows: HoppingWindows = FIVE_MINUTES, retention_ms: int | None = None
+) -> DataFrame:
+    """Add ``sums_per_span`` up per key and window. On a stream, Spark's state store keeps the totals.
+
+    With a ``retention_ms``, it forgets and ignores the windows that ended that long before the newest one began.
+    """
+    added = windows.expand(per_span).withColumn("end", F.timestamp_millis(windows.end_ms()))
+    if retention_ms is not None:
+        added = added.withWatermark("end", f"{windows.size_ms + retention_ms} milliseconds")
+    return (
+        added.groupBy("msg_key", "end")
+        .agg(*(F.sum(name).alias(name) for name in ("temperature_sum", "n_readings")), F.expr(_NEWEST))
+        .withColumns({"start_ms": F.unix_millis("end") - windows.size_ms, "end_ms": F.unix_millis("end")})
+        .drop("end")
+    )
+
+
 def window_sums(readings: DataFrame, keys: Sequence[str], windows: HoppingWindows = FIVE_MINUTES) -> DataFrame:
     """Sums and counts per key and window, with every reading counted however late it came."""
     return span_sums(windows.with_span(readings), keys, windows)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorlane import schemas
 from sensorlane.operators import changelog, codec, id_lists
+from sensorlane.plans.ingest import stored_readings
 from sensorlane.schemas import LOG_POSITION
 from sensorlane.sources.streams import StreamFolder
 from sensorlane.sources.tables import read_table
@@ -78,9 +79,8 @@ def asof_site_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A change applies from its own instant on. ``change_offset`` names the change that decided, which may be a delete.
     """
-    messages = codec.keyed(read_table(spark, data_dir, "sensor_messages"))
     changes = read_table(spark, data_dir, "allowed_changes")
-    enriched = changelog.with_site_as_of(codec.readings(messages), changes, measured_on=messages)
+    enriched = changelog.with_site_as_of(stored_readings(spark, data_dir), changes)
     return enriched.selectExpr(*LOG_POSITION, "msg_key", "change_offset", "site", "site is not null as valid")
 
 

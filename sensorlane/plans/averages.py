@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorlane import schemas
 from sensorlane.functions.values import is_finite
 from sensorlane.operators import changelog, codec, windows
+from sensorlane.plans.ingest import stored_readings
 from sensorlane.sources.replay import cut_log
 from sensorlane.sources.state import KeyedTable, summed
 from sensorlane.sources.tables import read_table
@@ -50,9 +51,8 @@ def site_hopping_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every reading weighs the same, so a sensor that sends more often counts for more.
     """
-    messages = codec.keyed(read_table(spark, data_dir, "sensor_messages"))
-    readings = codec.readings(messages).where(is_finite("temperature"))
-    sited = changelog.with_site_as_of(readings, read_table(spark, data_dir, "allowed_changes"), measured_on=messages)
+    readings = stored_readings(spark, data_dir, "temperature").where(is_finite("temperature"))
+    sited = changelog.with_site_as_of(readings, read_table(spark, data_dir, "allowed_changes"))
     return windows.group_averages(sited.where("site is not null"), "site")
 
 

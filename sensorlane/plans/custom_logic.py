@@ -11,6 +11,7 @@ from sensorlane.functions.values import has_hash_prefix, is_finite, is_low
 from sensorlane.operators import changelog, codec, id_lists
 from sensorlane.operators.fold import exponential_smoothing, fold_windows
 from sensorlane.operators.routing import RecordRules, apply_rules, first_match
+from sensorlane.plans.ingest import stored_readings
 from sensorlane.schemas import LOG_POSITION
 from sensorlane.sources.tables import read_table
 from sensorlane.sources.workspace import new_workspace
@@ -63,6 +64,5 @@ def user_window_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     Arrival order exists only within a partition, so there is a row per partition, key and window. Any other ``Fold``
     can take the place of the smoothing.
     """
-    messages = codec.keyed(read_table(spark, data_dir, "sensor_messages"))
-    readings = codec.readings(messages).where(is_finite("temperature"))
-    return fold_windows(readings, exponential_smoothing(), measured_on=messages).withColumnRenamed("result", "smoothed")
+    readings = stored_readings(spark, data_dir, "temperature").where(is_finite("temperature"))
+    return fold_windows(readings, exponential_smoothing()).withColumnRenamed("result", "smoothed")

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlane import schemas
-from sensorlane.concurrency import together
 from sensorlane.operators import codec, id_lists
-from sensorlane.sources.streams import Stream, StreamFolder
+from sensorlane.sources.streams import Stream, StreamFolder, staging
 from sensorlane.sources.tables import read_table
-from sensorlane.sources.workspace import new_workspace, store
+from sensorlane.sources.workspace import materialize, new_workspace, parquet_writer, store
 
 
 def publish(submissions: DataFrame, stream: Stream) -> None:
@@ -19,13 +18,28 @@ def publish(submissions: DataFrame, stream: Stream) -> None:
 
 
 def decode(messages: DataFrame, readings: StreamFolder, quarantine: StreamFolder) -> None:
-    """Add each new message to the table of readings or, if it is unusable, to the quarantine."""
-    decoded = codec.decode_messages(messages)
-    together(
-        messages.sparkSession,
-        lambda: readings.append_new(codec.accepted(decoded), schemas.LOG_POSITION),
-        lambda: quarantine.append_new(codec.rejected(decoded), schemas.LOG_POSITION),
-    )
+    """Add each new message to the table of readings or, if it is unusable, to the quarantine.
+
+    One write, divided by outcome, serves both, so they must lie on one file system and their files have the
+    columns of both.
+    """
+    outputs = {"is_reading=true": readings, "is_reading=false": quarantine}
+    for output in outputs.values():
+        if output.next_batch_id() > 0:
+            messages = messages.join(output.read(), list(schemas.LOG_POSITION), "left_anti")
+    decoded = codec.without_good_payloads(codec.decode_messages(messages))
+    columns = dict.fromkeys([*readings.schema.names, *quarantine.schema.names])
+    rows = decoded.select(*columns, F.isnull("reason").alias("is_reading"))
+    with staging(readings.root) as staged:
+        parquet_writer(rows).partitionBy("is_reading").parquet(staged.uri)
+        for outcome in staged.names("is_reading=*"):
+            (staged / outcome).rename(outputs[outcome].batch_path(outputs[outcome].next_batch_id()))
+
+
+def stored_readings(spark: SparkSession, data_dir: str, *fields: str, table: str = "sensor_messages") -> DataFrame:
+    """The keyed readings of a log with just these ``fields``, decoded once for a job that reads them several times."""
+    readings = codec.keyed_readings(read_table(spark, data_dir, table))
+    return materialize(readings.select(*schemas.LOG_POSITION, "msg_ts", "msg_key", *fields), "readings")
 
 
 def load_ids(files: DataFrame, stream: Stream) -> None:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlane.operators import codec, lateness, windows
+from sensorlane.operators import audit, codec, lateness, windows
 from sensorlane.operators.closing import NO_GRACE
+from sensorlane.plans.ingest import stored_readings
 from sensorlane.sources.state import KeyedTable, newest_wins
 from sensorlane.sources.tables import read_table
 from sensorlane.sources.workspace import materialize, new_workspace
@@ -27,18 +28,20 @@ def correct(table: KeyedTable, complete: DataFrame) -> DataFrame:
 
 
 def _timed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    messages = read_table(spark, data_dir, "sensor_messages")
-    return lateness.with_stream_time(codec.keyed_readings(messages), measured_on=messages)
+    return lateness.with_stream_time(stored_readings(spark, data_dir))
 
 
 def _stored_marks(readings: DataFrame) -> DataFrame:
     return materialize(NO_GRACE.marks(readings), "closing-marks")
 
 
+def _accepted_spans(readings: DataFrame) -> DataFrame:
+    return NO_GRACE.accepted_spans(readings, _stored_marks(readings))
+
+
 def live_averages(readings: DataFrame) -> DataFrame:
     """The averages of keyed readings that each count only in the windows that were still open for them."""
-    spans = NO_GRACE.accepted_spans(readings, _stored_marks(readings))
-    return windows.to_averages(windows.span_sums(spans, ["msg_key"]))
+    return windows.to_averages(windows.span_sums(_accepted_spans(readings), ["msg_key"]))
 
 
 def no_grace_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,9 +57,8 @@ def average_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each row has the count and mean of its partition, key and window just after its reading was added.
     """
-    messages = codec.keyed(read_table(spark, data_dir, "sensor_messages"))
-    readings = codec.readings(messages)
-    return lateness.average_updates(NO_GRACE.accepted_spans(readings, _stored_marks(readings)), measured_on=messages)
+    readings = stored_readings(spark, data_dir, "temperature")
+    return lateness.average_updates(_accepted_spans(readings))
 
 
 def late_drop_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,11 +72,21 @@ def late_drop_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_drop_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The senders behind the drops: a clock that runs ahead closes windows for its whole partition.
 
-    Every dropped update is charged to the key of the reading that closed its window in that partition.
+    Every dropped update is charged to the key of the reading that closed its window in that partition. Some reading
+    always does, so only the keys with ``clock_ahead`` are at fault; the others merely came before a late one.
+    """
+    readings = stored_readings(spark, data_dir)
+    return lateness.drop_causes(NO_GRACE.dropped_updates(readings, _stored_marks(readings)), readings)
+
+
+def average_stream_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The windows in which a stored stream of averages disagrees with the readings that it was made from.
+
+    A window is ``missing`` or ``unexpected`` if only one side has it. Its last published average is ``stale`` if it
+    was right before further readings came, and otherwise ``wrong``.
     """
-    messages = codec.keyed(read_table(spark, data_dir, "sensor_messages"))
-    readings = codec.readings(messages)
-    return lateness.drop_causes(NO_GRACE.dropped_updates(readings, _stored_marks(readings)), messages)
+    readings = stored_readings(spark, data_dir, "temperature", table="old_sensor_messages")
+    return audit.audit_averages(_accepted_spans(readings), read_table(spark, data_dir, "average_messages"))
 
 
 def grace_period_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +111,7 @@ def late_correction_upsert(spark: SparkSession, data_dir: str, store_dir: str |
     A window that lost all its readings is an ``insert``, one that lost some an ``update``. A second run on the same
     ``store_dir`` finds nothing to do.
     """
-    readings = codec.keyed_readings(read_table(spark, data_dir, "sensor_messages"))
-    temperatures = materialize(readings.drop("id", "voltage"), "temperatures")
+    temperatures = stored_readings(spark, data_dir, "temperature")
     table = averages_table(spark, store_dir or new_workspace(spark, "live-averages"))
     table.upsert_load(live_averages(temperatures), "live")
     return correct(table, windows.window_averages(temperatures, ["msg_key"]))

@@ -9,6 +9,7 @@ AVERAGE_TEMPS = "average-temps"
 
 # The columns that identify a message in a partitioned log.
 LOG_POSITION = ("partition_no", "msg_offset")
+DEFAULT_PARTITIONS = 12
 
 # A message of a log with one partition, and of a log with several.
 LOG_ENTRY = "msg_offset bigint, msg_ts timestamp, msg_key string, msg_value string"
@@ -21,6 +22,9 @@ READING = (
     "id string, temperature double, voltage double"
 )
 WINDOW_SUMS = "msg_key string, start_ms bigint, end_ms bigint, temperature_sum double, n_readings bigint"
+SPAN_SUMS = (
+    "msg_key string, first_start bigint, last_start bigint, temperature_sum double, n_readings bigint, msg_ts timestamp"
+)
 SUBMISSION = "submission_id bigint, sent_at timestamp, sensor_id string, temperature double, voltage double"
 ID_FILE = "file_id bigint, file_name string, uploaded_at timestamp, file_text string"
 COMMIT = "commit_id bigint, subscriber string, partition_no bigint, next_offset bigint, committed_at timestamp"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -13,8 +14,18 @@ class SharedPath:
     def __init__(self, spark: SparkSession, uri: str):
         self.spark = spark
         self.uri = uri
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(uri)
-        self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    @cached_property
+    def _path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+
+    @cached_property
+    def _files(self):
+        return self._path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    @property
+    def name(self) -> str:
+        return self.uri.rpartition("/")[2]
 
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.uri}/{name}")
@@ -30,6 +41,20 @@ class SharedPath:
         found = self._files.globStatus((self / pattern)._path) or []
         return (found[index].getPath().getName() for index in reversed(range(len(found))))
 
+    def files(self) -> Iterator[tuple[SharedPath, int]]:
+        """Every file below this folder, hidden or not, with its modification time in epoch milliseconds."""
+        for entry in self._files.listStatus(self._path):
+            path = SharedPath(self.spark, entry.getPath().toString())
+            yield from path.files() if entry.isDirectory() else [(path, entry.getModificationTime())]
+
+    def n_bytes(self) -> int:
+        return self._files.getContentSummary(self._path).getLength()
+
+    def copy(self, target: SharedPath) -> None:
+        """Copy this file to ``target``."""
+        copy = self.spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+        copy(self._files, self._path, target._files, target._path, False, False, self._files.getConf())
+
     def create(self) -> None:
         """Make this folder and its parents, if they are missing."""
         self._files.mkdirs(self._path)
@@ -38,7 +63,8 @@ class SharedPath:
         self._files.createNewFile(self._path)
 
     def rename(self, target: SharedPath) -> None:
-        """Move this folder to ``target``, which must not exist yet."""
+        """Move this file or folder to ``target``, which must not exist yet."""
+        self._files.mkdirs(target._path.getParent())
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"Cannot move {self.uri} to {target.uri}")
 

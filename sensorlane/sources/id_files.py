@@ -2,19 +2,53 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlane.sources.filesystem import SharedPath
+from sensorlane.sources.workspace import new_workspace
+
+# What Hadoop leaves beside data: success markers, checksums and unfinished copies.
+_MARKER = re.compile(r"_SUCCESS|\..*\.crc|.*\._COPYING_")
+# Spark lists files that are named like Parquet summaries, but does not read them.
+_LISTED_ONLY = re.compile(r"/_(common_)?metadata[^/=]*$")
+_SCHEME_AND_HOST = re.compile(r"^[\w+.-]+:(//[^/]*)?")
+
 
 def read_id_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The UTF-8 files in ``path`` in the form of the table ``allowed_id_files``, one row per file.
+    """The UTF-8 files below ``path``, whatever their names, in the form of the table ``allowed_id_files``.
 
     ``file_id`` is derived from a file's path and modification time, so a file that is saved again is a new upload.
     """
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    visible = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) as file_name")
+    files = visible.select("_metadata.file_path", name, "_metadata.file_modification_time", "value")
+    seen = {unquote(_SCHEME_AND_HOST.sub("", uri)) for uri in visible.inputFiles() if not _LISTED_ONLY.search(uri)}
+    hidden = [
+        (file, modified_ms)
+        for file, modified_ms in SharedPath(spark, path).files()
+        if _SCHEME_AND_HOST.sub("", file.uri) not in seen and not _MARKER.fullmatch(file.name)
+    ]
+    if hidden:
+        files = files.unionByName(_read_copies(spark, hidden))
     return files.select(
-        F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("file_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("uploaded_at"),
+        F.xxhash64("file_path", "file_modification_time").alias("file_id"),
+        "file_name",
+        F.col("file_modification_time").alias("uploaded_at"),
         F.col("value").alias("file_text"),
     )
+
+
+def _read_copies(spark: SparkSession, files: list[tuple[SharedPath, int]]) -> DataFrame:
+    """Spark reads nothing whose name starts with ``_`` or ``.``, so such files are read from numbered copies."""
+    copies, originals = SharedPath(spark, new_workspace(spark, "id-files")), []
+    for number, (file, modified_ms) in enumerate(files):
+        file.copy(copies / str(number))
+        originals.append({"copy": str(number), "file_path": file.uri, "file_name": file.name, "ms": modified_ms})
+    texts = spark.read.text(copies.uri, wholetext=True).selectExpr("_metadata.file_name as copy", "value")
+    named = texts.join(spark.createDataFrame(pa.Table.from_pylist(originals)), "copy")
+    return named.selectExpr("file_path", "file_name", "timestamp_millis(ms) as file_modification_time", "value")

@@ -5,30 +5,61 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sensorlane.schemas import DEFAULT_PARTITIONS
 
 CONNECTOR = "kafka"
 
+# The connector stamps a record with the time of sending, so a message's own time travels in a header.
+EVENT_TIME_HEADER = "event-time-us"
+IDENTITY_HEADER = "identity"
+
+
+def _header(name: str) -> Column:
+    """The text of a record's last header of this name, or null."""
+    values = F.filter("headers", lambda header: header["key"] == name)["value"]
+    return F.try_element_at(values, F.lit(-1)).cast("string")
+
+
+def _identity(columns: Sequence[str]) -> Column:
+    return F.to_json(F.struct(*columns))
+
 
 def from_records(records: DataFrame) -> DataFrame:
-    """The connector's records as messages, with key and value read as UTF-8."""
-    return records.selectExpr(
-        "cast(`partition` as bigint) as partition_no",
-        "`offset` as msg_offset",
-        "`timestamp` as msg_ts",
-        "cast(`key` as string) as msg_key",
-        "cast(`value` as string) as msg_value",
+    """The connector's records as messages, with key and value read as UTF-8.
+
+    A record without an event time in its headers, as from any other producer, keeps its own timestamp.
+    """
+    event_time = F.timestamp_micros(_header(EVENT_TIME_HEADER).try_cast("bigint"))
+    return records.select(
+        F.col("partition").cast("bigint").alias("partition_no"),
+        F.col("offset").alias("msg_offset"),
+        F.coalesce(event_time, "timestamp").alias("msg_ts"),
+        F.col("key").cast("string").alias("msg_key"),
+        F.col("value").cast("string").alias("msg_value"),
     )
 
 
-def to_records(messages: DataFrame) -> DataFrame:
-    """Messages as the connector writes them. The producer picks the partition by key, the broker the offset."""
-    return messages.selectExpr("msg_key as `key`", "msg_value as `value`")
+def to_records(messages: DataFrame, n_partitions: int = DEFAULT_PARTITIONS, identity: Sequence[str] = ()) -> DataFrame:
+    """Messages as the connector writes them. They keep their partition, or go to the first if they name none."""
+    headers = {EVENT_TIME_HEADER: F.unix_micros("msg_ts").cast("string")}
+    if identity:
+        headers[IDENTITY_HEADER] = _identity(identity)
+    entries = (F.struct(F.lit(name).alias("key"), text.cast("binary").alias("value")) for name, text in headers.items())
+    partition = F.pmod("partition_no", F.lit(n_partitions)) if "partition_no" in messages.columns else F.lit(0)
+    return messages.select(
+        F.col("msg_key").alias("key"),
+        F.col("msg_value").alias("value"),
+        partition.cast("int").alias("partition"),
+        F.array(*entries).alias("headers"),
+    )
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic with the interface of ``Stream``. Delivery to it is at least once.
+    """A topic of ``n_partitions`` with the interface of ``Stream``. Delivery to it is at least once.
 
     ``start`` is where a new subscription begins: ``earliest``, ``latest``, or the connector's JSON of offsets
     per partition. A subscription that has a checkpoint resumes from there instead. ``options`` go to the
@@ -40,30 +71,38 @@ class KafkaTopic:
     topic: str
     start: str = "earliest"
     options: Mapping[str, str] = field(default_factory=dict)
+    n_partitions: int = DEFAULT_PARTITIONS
 
     def read_options(self) -> dict[str, str]:
         # A topic has few partitions. Cutting their offset ranges lets a large batch use the whole cluster.
-        split = {"maxRecordsPerPartition": "1000000"}
-        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic, **split, **self.options}
+        defaults = {"maxRecordsPerPartition": "1000000", "includeHeaders": "true"}
+        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic, **defaults, **self.options}
 
     def subscribe_options(self) -> dict[str, str]:
-        return {**self.read_options(), "startingOffsets": self.start}
+        # Without a limit, the whole backlog would be one micro-batch.
+        return {"maxOffsetsPerTrigger": "200000000", **self.read_options(), "startingOffsets": self.start}
 
     def write_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.topic, "kafka.acks": "all", **self.options}
 
     def read(self) -> DataFrame:
-        return from_records(self.spark.read.format(CONNECTOR).options(**self.read_options()).load())
+        return from_records(self._records())
 
     def subscribe(self) -> DataFrame:
         return from_records(self.spark.readStream.format(CONNECTOR).options(**self.subscribe_options()).load())
 
-    def send(self, messages: DataFrame) -> None:
-        to_records(messages).write.format(CONNECTOR).options(**self.write_options()).save(mode="append")
+    def send(self, messages: DataFrame, identity: Sequence[str] = ()) -> None:
+        records = to_records(messages, self.n_partitions, identity)
+        records.write.format(CONNECTOR).options(**self.write_options()).save(mode="append")
 
     def append(self, rows: DataFrame, batch_id: int) -> bool:
         self.send(rows)
         return True
 
     def append_new(self, rows: DataFrame, identity: Sequence[str]) -> None:
-        self.send(rows)
+        """The identities that the topic holds are those in the headers of the records that it still retains."""
+        held = self._records().select(_header(IDENTITY_HEADER).alias("_held"))
+        self.send(rows.join(held, _identity(identity) == F.col("_held"), "left_anti"), identity)
+
+    def _records(self) -> DataFrame:
+        return self.spark.read.format(CONNECTOR).options(**self.read_options()).load()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sensorlane import schemas
+from sensorlane.concurrency import together
 from sensorlane.sources.filesystem import SharedPath
 from sensorlane.sources.streams import StreamFolder
 from sensorlane.sources.tables import read_table
@@ -25,11 +26,12 @@ STREAM_OF_TABLE = {
     "sensor_submissions": "sensor-submissions",
 }
 
+# The number of batches of a replay that is not given one.
+BATCHES_SETTING = "spark.sensorlane.replayBatches"
+DEFAULT_BATCHES = 3
 
 # Below this many rows, a file of its own costs more than the task that reads it saves.
 _MIN_FILE_ROWS = 20_000
-# Jobs cache a decoded batch. This many rows take about half a gigabyte.
-_MAX_BATCH_ROWS_PER_CORE = 10_000_000
 
 
 class Resumable(Protocol):
@@ -51,17 +53,17 @@ def cut_log(log: DataFrame, arrival: str, n_parts: int) -> list[Column]:
 class Replay:
     """Feeds stored logs, unchanged and in arrival order, into stream folders of a new workspace.
 
-    Each log is cut into ``n_batches`` batches of about equal size, or into more if the cluster could not cache one.
+    Each log is cut into ``n_batches`` batches of about equal size, whatever the size of the log or the cluster.
     Iterating over the replay releases the next batch of every log, so the loop's body decides what happens between::
 
         for _ in replay:
             job.catch_up()
     """
 
-    def __init__(self, spark: SparkSession, label: str, n_batches: int = 3):
+    def __init__(self, spark: SparkSession, label: str, n_batches: int | None = None):
         self.spark = spark
         self.root = new_workspace(spark, label)
-        self.n_batches = n_batches
+        self.n_batches = n_batches or int(spark.conf.get(BATCHES_SETTING, str(DEFAULT_BATCHES)))
         self._staged: list[tuple[StreamFolder, SharedPath]] = []
 
     def folder(self, name: str, schema: str | StructType) -> StreamFolder:
@@ -71,7 +73,6 @@ class Replay:
     def of_log(self, log: DataFrame, name: str, arrival: str = "msg_offset") -> StreamFolder:
         """The stream that will receive ``log`` in the order of its column ``arrival``."""
         rows_per_core = log.count() / self.spark.sparkContext.defaultParallelism
-        self.n_batches = max(self.n_batches, math.ceil(rows_per_core / _MAX_BATCH_ROWS_PER_CORE))
         parts = cut_log(log, arrival, self.n_batches)
         batch_no = F.coalesce(*(F.when(in_part, number) for number, in_part in enumerate(parts)))
         # A log that is stored in a few large pieces still arrives in enough files to keep all cores busy.
@@ -89,11 +90,12 @@ class Replay:
         return self.of_log(read_table(self.spark, data_dir, table), STREAM_OF_TABLE[table], arrival)
 
     def __iter__(self) -> Iterator[int]:
+        first_ids = [stream.next_batch_id() for stream, _ in self._staged]
         for batch_no in range(self.n_batches):
-            for stream, staged in self._staged:
+            for (stream, staged), first_id in zip(self._staged, first_ids):
                 batch = staged / f"batch_no={batch_no}"
                 if batch.exists():
-                    batch.rename(stream.batch_path(batch_no))
+                    batch.rename(stream.batch_path(first_id + batch_no))
             yield batch_no
 
     def run(self, *jobs: Resumable) -> None:
@@ -101,3 +103,10 @@ class Replay:
         for _ in self:
             for job in jobs:
                 job.catch_up()
+
+    def run_chain(self, *steps: Callable[[], None]) -> None:
+        """Play everything through ``steps`` that each catch up on the one before: side by side, a batch apart."""
+        for _ in self:
+            together(self.spark, *steps)
+        for first in range(1, len(steps)):
+            together(self.spark, *steps[first:])

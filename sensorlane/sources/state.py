@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlane.sources.filesystem import SharedPath
-from sensorlane.sources.streams import StreamFolder
+from sensorlane.sources.streams import StreamFolder, read_folders
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -39,7 +39,7 @@ def summed(keys: Sequence[str]) -> Merge:
 
 
 class CarriedState:
-    """State that each micro-batch reads from its predecessor and writes anew, so that what it drops is gone."""
+    """A few rows, such as one per log partition, that each micro-batch reads from its predecessor and writes anew."""
 
     VERSIONS_KEPT = 3
 
@@ -67,6 +67,9 @@ class KeyedTable:
     newest snapshot with the changes since, using ``merge``: an aggregation to one row per key that can be applied
     to its own results. Every ``snapshot_every`` upserts that combination is stored, which bounds a reader's work.
     A merged row that meets the SQL condition ``deleted`` is not part of the table.
+
+    Unless told to ``keep_history``, the table removes the changes that it wrote itself once all the snapshots that it
+    keeps cover them. Versions older than those snapshots can then no longer be read.
     """
 
     def __init__(
@@ -77,19 +80,26 @@ class KeyedTable:
         merge: Merge,
         deleted: str = "false",
         snapshot_every: int = 24,
+        keep_history: bool = False,
     ):
         self.changes = StreamFolder(spark, f"{path}/changes", schema)
         self.snapshots = CarriedState(spark, f"{path}/snapshots", schema)
         self.merge = merge
         self.deleted = deleted
         self.snapshot_every = snapshot_every
-
-    def upsert(self, rows: DataFrame, batch_id: int, label: str | None = None) -> None:
-        """Merge ``rows``, one per key, into the table, unless it has this batch already. Batch numbers must rise."""
-        self.changes.append(rows, batch_id, label)
+        self.keep_history = keep_history
+        self._retirable: deque[int] = deque()
+
+    def upsert(self, rows: DataFrame, batch_id: int, label: str | None = None) -> bool:
+        """Merge ``rows``, one per key, into the table; false if it has this batch already. Batch numbers must rise."""
+        is_new = self.changes.append(rows, batch_id, label)
+        if is_new and not label and not self.keep_history:
+            self._retirable.append(batch_id)
         _, changes = self._parts(batch_id)
         if len(changes) >= self.snapshot_every:
             self.snapshots.save(self.read(through=batch_id), batch_id)
+            self._retire_changes()
+        return is_new
 
     def upsert_load(self, rows: DataFrame, load_name: str) -> None:
         """Merge ``rows`` into the table, unless a load of this name is in it. Loads may come in any order."""
@@ -97,20 +107,22 @@ class KeyedTable:
         if not self.changes.has_label(label):
             self.upsert(rows, self.changes.next_batch_id(), label)
 
-    def read(self, through: int | None = None, where: str = "true") -> DataFrame:
+    def read(self, through: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The table now, or as it was after batch ``through``.
 
-        ``where`` skips stored rows before they are merged, so it must keep all rows that decide a wanted key.
+        ``narrow`` skips stored rows before they are merged, so it must keep all rows that decide a wanted key.
         """
-        snapshot, changes = self._parts(self.changes.next_batch_id() - 1 if through is None else through)
-        rows = self.changes.read_batches(changes)
-        if snapshot:
-            rows = rows.union(self.snapshots.versions.read_batches(snapshot))
-        rows = rows.where(where)
-        if len(snapshot) + len(changes) > 1:
+        folders = self._folders(through)
+        rows = read_folders(self.changes.spark, self.changes.schema, folders)
+        rows = narrow(rows) if narrow else rows
+        if len(folders) > 1:
             rows = self.merge(rows).select(*rows.columns)
         return rows.where(f"not ({self.deleted})")
 
+    def read_unmerged(self, through: int | None = None) -> DataFrame:
+        """The rows that ``read`` merges: the current ones, and some that have been replaced. This needs no shuffle."""
+        return read_folders(self.changes.spark, self.changes.schema, self._folders(through))
+
     def read_pinned(self, pin_path: str) -> DataFrame:
         """The table as it was when it was first read with this ``pin_path``, a folder that remembers the version."""
         pin = SharedPath(self.changes.spark, pin_path)
@@ -118,6 +130,16 @@ class KeyedTable:
             (pin / f"through_{self.changes.next_batch_id() - 1}").touch()
         return self.read(through=int(next(pin.names("through_*")).removeprefix("through_")))
 
+    def _retire_changes(self) -> None:
+        kept = self.snapshots.VERSIONS_KEPT
+        covered = next(islice(self.snapshots.versions.newest_first(), kept - 1, None), -1)
+        while self._retirable and self._retirable[0] <= covered:
+            self.changes.batch_path(self._retirable.popleft()).remove()
+
+    def _folders(self, through: int | None) -> list[SharedPath]:
+        snapshot, changes = self._parts(self.changes.next_batch_id() - 1 if through is None else through)
+        return [*map(self.snapshots.versions.batch_path, snapshot), *map(self.changes.batch_path, changes)]
+
     def _parts(self, through: int) -> tuple[list[int], list[int]]:
         """The number of the newest snapshot up to batch ``through``, if any, and those of the changes since."""
         snapshot = list(islice(self.snapshots.versions.newest_first(through + 1), 1))

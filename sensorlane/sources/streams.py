@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 from sensorlane.sources.filesystem import SharedPath
 from sensorlane.sources.workspace import parquet_writer
 
+BATCHES_PER_RANGE = 1000
+
 # monotonically_increasing_id() keeps the row's number within its task in this many low bits.
 _ROW_BITS = 33
 _MAX_TASKS = 1 << 20
@@ -40,11 +43,44 @@ class Stream(Protocol):
 
 
 def _numbered(rows: DataFrame, first_offset: int) -> DataFrame:
-    """Add unique offsets without a shuffle. The tasks' row numbers are interleaved, to be sparing with 64 bits."""
-    unique = F.col("msg_offset")
-    interleaved = unique.bitwiseAND((1 << _ROW_BITS) - 1) * _MAX_TASKS + F.shiftright(unique, _ROW_BITS)
+    """Add unique offsets without a shuffle. The tasks' row numbers are interleaved, to be sparing with 64 bits.
+
+    A write with more tasks than that leaves room for, or one that would run out of bits, fails instead.
+    """
+    task, row = F.shiftright("msg_offset", _ROW_BITS), F.col("msg_offset").bitwiseAND((1 << _ROW_BITS) - 1)
+    offset = F.when(task < _MAX_TASKS, F.try_add(row * _MAX_TASKS + task, F.lit(first_offset)))
+    refusal = F.raise_error(F.lit(f"No unique offsets are left, or the batch has over {_MAX_TASKS} tasks"))
     numbered = rows.withColumn("msg_offset", F.monotonically_increasing_id())
-    return numbered.withColumn("msg_offset", interleaved + first_offset)
+    return numbered.withColumn("msg_offset", F.coalesce(offset, refusal))
+
+
+def _numbers_from(first: int, width: int) -> str:
+    """A glob for the numbers of ``width`` digits from ``first`` on."""
+    digits = f"{first:0{width}d}"
+    greater = (f"{digits[:place]}[{int(digit) + 1}-9]*" for place, digit in enumerate(digits) if digit != "9")
+    return _any_of([digits, *greater])
+
+
+def _any_of(patterns: Iterable[str]) -> str:
+    return "{" + ",".join(dict.fromkeys(patterns)) + "}"
+
+
+def read_folders(spark: SparkSession, schema: StructType, folders: Iterable[SharedPath]) -> DataFrame:
+    """The rows of any number of Parquet folders, which may be none."""
+    if paths := [folder.uri for folder in folders]:
+        return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+    nulls = (f"cast(null as {field.dataType.simpleString()}) as `{field.name}`" for field in schema)
+    return spark.range(0).selectExpr(*nulls).where("false")
+
+
+@contextmanager
+def staging(root: SharedPath) -> Iterator[SharedPath]:
+    """A new hidden folder below ``root``. Whatever has not been moved out of it by the end is removed with it."""
+    staged = root / f"_staged-{uuid.uuid4().hex}"
+    try:
+        yield staged
+    finally:
+        staged.remove()
 
 
 class StreamFolder:
@@ -52,45 +88,50 @@ class StreamFolder:
 
     A batch is written under a hidden name and then renamed, so readers see all of it or none, and a batch that
     is offered again after a failure is recognised by its number. Like streaming checkpoints, this needs a file
-    system that renames folders atomically.
+    system that renames folders atomically. Batches are grouped in ranges of a thousand, so finding the newest ones
+    does not list the history. ``start`` is where a new subscription begins: ``earliest`` or ``latest``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, start: str = "earliest"):
+        if start not in ("earliest", "latest"):
+            raise ValueError(f"The folder {path} can only be read from its beginning or its end, not from {start}")
         self.spark = spark
         self.root = SharedPath(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.start = start
 
     def batch_path(self, batch_id: int) -> SharedPath:
-        return self.root / f"batch-{batch_id:012d}"
+        return self.root / f"range-{batch_id // BATCHES_PER_RANGE:09d}/batch-{batch_id:012d}"
 
     def newest_first(self, before: int | None = None) -> Iterator[int]:
         """The numbers of the finished batches, or of those below ``before``, descending."""
-        numbers = (int(name.removeprefix("batch-")) for name in self.root.names("batch-*"))
-        return (number for number in numbers if before is None or number < before)
+        for folder in self.root.names("range-*"):
+            if before is None or int(folder.removeprefix("range-")) * BATCHES_PER_RANGE < before:
+                numbers = (int(name.removeprefix("batch-")) for name in self.root.names(f"{folder}/batch-*"))
+                yield from (number for number in numbers if before is None or number < before)
 
     def next_batch_id(self) -> int:
         return next(self.newest_first(), -1) + 1
 
     def has_label(self, label: str) -> bool:
         """Whether a batch was appended with this label."""
-        return any(self.root.names(f"batch-*/_{label}"))
+        return any(self.root.names(f"range-*/batch-*/_{label}"))
 
     def read(self) -> DataFrame:
-        if not self.root.exists():
-            return self.read_batches([])
-        return self.spark.read.schema(self.schema).parquet(self.root.uri, recursiveFileLookup=True)
+        return read_folders(self.spark, self.schema, [self.root] if self.root.exists() else [])
 
     def read_batches(self, batch_ids: Iterable[int]) -> DataFrame:
         """The rows of these batches, which must be finished."""
-        paths = [self.batch_path(batch_id).uri for batch_id in batch_ids]
-        if not paths:
-            nulls = (f"cast(null as {field.dataType.simpleString()}) as `{field.name}`" for field in self.schema)
-            return self.spark.range(0).selectExpr(*nulls).where("false")
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return read_folders(self.spark, self.schema, map(self.batch_path, batch_ids))
 
-    def subscribe(self) -> DataFrame:
-        self.root.create()
-        return self.spark.readStream.schema(self.schema).parquet(self.root.uri, recursiveFileLookup=True)
+    def subscribe(self, first: int = 0) -> DataFrame:
+        """The batches from number ``first`` on, present and future, as a streaming DataFrame."""
+        return self._stream(_numbers_from(first // BATCHES_PER_RANGE, 9), _numbers_from(first, 12))
+
+    def subscribe_to(self, batch_ids: Sequence[int]) -> DataFrame:
+        """Just these batches as a streaming DataFrame."""
+        ranges = _any_of(f"{batch_id // BATCHES_PER_RANGE:09d}" for batch_id in batch_ids)
+        return self._stream(ranges, _any_of(f"{batch_id:012d}" for batch_id in batch_ids))
 
     def append(self, rows: DataFrame, batch_id: int, label: str | None = None) -> bool:
         target = self.batch_path(batch_id)
@@ -98,15 +139,11 @@ class StreamFolder:
             return False
         if "msg_offset" in self.schema.names and "msg_offset" not in rows.columns:
             rows = _numbered(rows, self._next_offset())
-        staged = self.root / f"_staged-{uuid.uuid4().hex}"
-        try:
+        with staging(self.root) as staged:
             parquet_writer(rows.select(*self.schema.names)).parquet(staged.uri)
-        except Exception:
-            staged.remove()
-            raise
-        if label:
-            (staged / f"_{label}").touch()
-        staged.rename(target)
+            if label:
+                (staged / f"_{label}").touch()
+            staged.rename(target)
         return True
 
     def append_new(self, rows: DataFrame, identity: Sequence[str]) -> None:
@@ -117,6 +154,10 @@ class StreamFolder:
                 return
         self.append(rows, batch_id)
 
+    def _stream(self, ranges: str, batches: str) -> DataFrame:
+        pattern = f"{self.root.uri}/range-{ranges}/batch-{batches}"
+        return self.spark.readStream.schema(self.schema).parquet(pattern, recursiveFileLookup=True)
+
     def _next_offset(self) -> int:
         for batch_id in self.newest_first():
             highest = self.read_batches([batch_id]).agg(F.max("msg_offset")).first()[0]

@@ -13,6 +13,7 @@ SCHEMAS = {
     "allowed_ids": schemas.LOG_ENTRY,
     "allowed_changes": schemas.LOG_ENTRY,
     "average_messages": schemas.MESSAGE,
+    "old_sensor_messages": schemas.MESSAGE,
     "subscriber_commits": schemas.COMMIT,
 }
 

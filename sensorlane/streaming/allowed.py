@@ -12,6 +12,7 @@ from sensorlane.operators import codec
 from sensorlane.operators.changelog import rekey_by_value, with_allowed_flag
 from sensorlane.operators.skew import lookup
 from sensorlane.schemas import LOG_POSITION
+from sensorlane.sources.divided import DividedFolder
 from sensorlane.sources.replay import Replay
 from sensorlane.sources.state import KeyedTable, newest_wins
 from sensorlane.sources.streams import Stream
@@ -22,8 +23,8 @@ from sensorlane.streaming.logs import ReadingLog
 class Rekey(Forward):
     """Sends each raw allowed id on with itself as its key."""
 
-    def rows(self) -> DataFrame:
-        return rekey_by_value(self.source.subscribe())
+    def rows(self, messages: DataFrame) -> DataFrame:
+        return rekey_by_value(messages)
 
 
 class AllowedTable(StreamJob):
@@ -37,6 +38,8 @@ class AllowedTable(StreamJob):
             "msg_key string, site string, msg_offset bigint",
             newest_wins(["msg_key"], ["msg_offset"]),
             deleted="site is null",
+            # Other jobs pin versions of this table, and may come back to them after a stop of any length.
+            keep_history=True,
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -83,23 +86,29 @@ class LiveAllowedJoin(StreamJob):
 
     A reading that is not admitted waits in ``held``. It is released by the one batch that moves its key's earliest
     listing from after the reading to before it, so the result does not depend on which stream runs ahead.
+    ``held`` is divided into ``n_buckets`` by key. That batch reads only its keys' buckets, and rewrites them without
+    what it releases.
     """
 
-    def __init__(self, source: Stream, root: str, raw_ids: Stream):
+    def __init__(self, source: Stream, root: str, raw_ids: Stream, n_buckets: int = 16):
         super().__init__(source, root)
+        self._bucket = F.pmod(F.xxhash64("msg_key"), F.lit(n_buckets)).alias("bucket")
         self.raw_ids = raw_ids
         listing = "msg_key string, allowed_since timestamp"
         self.listed = KeyedTable(self.spark, f"{root}/listed", listing, self._earliest)
         reading = "partition_no bigint, msg_offset bigint, msg_ts timestamp, msg_key string"
         self.admitted = self.folder("admitted", reading)
-        self.held = self.folder("held", reading)
+        self.held = DividedFolder(self.spark, f"{root}/held", reading, "bucket")
 
     @staticmethod
     def _earliest(listings: DataFrame) -> DataFrame:
         return listings.groupBy("msg_key").agg(F.min("allowed_since").alias("allowed_since"))
 
-    def rows(self) -> DataFrame:
-        readings = codec.keyed_readings(self.source.subscribe()).select(*self.held.schema.names)
+    def may_have_news(self) -> bool:
+        return True
+
+    def rows(self, messages: DataFrame) -> DataFrame:
+        readings = codec.keyed_readings(messages).select(*self.held.schema.names)
         listings = codec.keyed(rekey_by_value(self.raw_ids.subscribe())).selectExpr("msg_key", "msg_ts allowed_since")
         return readings.unionByName(listings, allowMissingColumns=True)
 
@@ -107,27 +116,23 @@ class LiveAllowedJoin(StreamJob):
         with cached(batch):
             listings = self._earliest(batch.where("allowed_since is not null"))
             self.listed.upsert(listings, batch_id)
-            readings = batch.where("allowed_since is null").drop("allowed_since")
+            moved = self._moved_buckets(listings, batch_id) if batch_id > 0 else []
+            arrived = batch.where("allowed_since is null").drop("allowed_since")
+            readings = arrived.unionByName(self.held.read(moved, before=batch_id))
             checked = lookup(readings, self.listed.read(through=batch_id), "msg_key", "left")
             in_time = F.coalesce(F.col("msg_ts") >= F.col("allowed_since"), F.lit(False))
-            admitted = checked.where(in_time)
-            moved = self._moved_back(listings, batch_id)
-            if batch_id > 0 and not moved.isEmpty():
-                admitted = admitted.unionByName(self._released(moved))
+            waiting = checked.where(~in_time).select("*", self._bucket).hint("rebalance", "bucket")
             together(
                 self.spark,
-                lambda: self.admitted.append(admitted, batch_id),
-                lambda: self.held.append(checked.where(~in_time), batch_id),
+                lambda: self.admitted.append(checked.where(in_time), batch_id),
+                lambda: self.held.write(waiting, batch_id, replacing=moved),
             )
 
-    def _moved_back(self, listings: DataFrame, batch_id: int) -> DataFrame:
-        """The listings of new keys, and those stamped before their key's earliest so far, ``was_since``."""
+    def _moved_buckets(self, listings: DataFrame, batch_id: int) -> list[int]:
+        """The buckets of the keys that are listed for the first time, or earlier than before."""
         before = self.listed.read(through=batch_id - 1).withColumnRenamed("allowed_since", "was_since")
-        return listings.join(before, "msg_key", "left").where("was_since is null or allowed_since < was_since")
-
-    def _released(self, moved: DataFrame) -> DataFrame:
-        waiting = lookup(self.held.read(), moved, "msg_key")
-        return waiting.where("msg_ts >= allowed_since and (was_since is null or msg_ts < was_since)").drop("was_since")
+        moved = listings.join(before, "msg_key", "left").where("was_since is null or allowed_since < was_since")
+        return [row.bucket for row in moved.select(self._bucket).distinct().collect()]
 
     def valid_readings(self) -> DataFrame:
         """The admitted readings with ``allowed_since``, which a later listing may still move back."""

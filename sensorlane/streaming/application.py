@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 import threading
+import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 from functools import partial, reduce
-from urllib.parse import urlsplit
+from urllib.parse import parse_qs, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sensorlane import schemas
 from sensorlane.concurrency import together
+from sensorlane.operators.closing import NO_GRACE
 from sensorlane.operators.codec import keyed
 from sensorlane.sources.kafka import KafkaTopic
 from sensorlane.sources.replay import Replay
@@ -23,6 +26,7 @@ from sensorlane.sources.streams import Stream, StreamFolder
 from sensorlane.sources.tables import read_table
 from sensorlane.streaming.alerts import AlertLog, LowVoltageAlerts, ThrottledAlerts
 from sensorlane.streaming.allowed import AllowedTable, LiveAllowedJoin, Rekey, ValiditySplit, ValidSensorLog
+from sensorlane.streaming.archive import Archiver
 from sensorlane.streaming.average_consumers import AverageLog, LatestAverages
 from sensorlane.streaming.averages import ClosedWindowAverages, RunningAverages
 from sensorlane.streaming.job import DecodingJob, Forward, StreamJob
@@ -38,9 +42,14 @@ STREAM_SCHEMAS = {
     schemas.AVERAGE_TEMPS: schemas.MESSAGE,
 }
 
+# A running query lists every batch that has come since it started, so the application starts its queries anew so often.
+RENEWAL_SECONDS = 3600
+LATE_START = datetime(2025, 3, 11, tzinfo=UTC)
+
 # The further subscribers that a configuration can switch on, each made from the application and its own folder.
 EXTRAS: Mapping[str, Callable[[SensorApplication, str], StreamJob]] = {
     "active-sensors": lambda app, root: ActiveSensors(app.sensors, root),
+    "archive": lambda app, root: Archiver(app.sensors, root),
     "chatty-keys": lambda app, root: ChattyKeys(app.sensors, root),
     "closed-windows": lambda app, root: ClosedWindowAverages(app.sensors, root),
     "latest-averages": lambda app, root: LatestAverages(app.streams[schemas.AVERAGE_TEMPS], root),
@@ -59,12 +68,15 @@ class ApplicationConfig:
 
     Attributes:
         root: a folder on shared storage for checkpoints, state, logs and quarantines.
-        streams: per stream name a folder, or ``kafka://host:port[,host:port]/topic``. The default is the folder
-            ``<root>/<name>``; a Kafka location without a topic uses the stream's name.
-        start: where new subscriptions of the sensor topic begin; see ``KafkaTopic``. The other topics, like all
-            folders, are read from their beginning, because the tables that are built from them must be whole.
+        streams: per stream name a folder, or ``kafka://host:port[,host:port]/topic[?partitions=12]``. The default is
+            the folder ``<root>/<name>``; a Kafka location without a topic uses the stream's name.
+        start: where new subscriptions of the sensor stream begin: ``earliest``, ``latest``, or for a topic its offsets.
+            A stored position always wins. The other streams are read from their beginning, because the tables that
+            are built from them must be whole.
         kafka_options: further options for the Kafka connector.
         extras: the names of the ``EXTRAS`` to run as well. Each keeps its files in ``<root>/<name>``.
+        listener_start: where the listener begins, if not at ``start``.
+        window_retention_ms: how long the totals of a window are kept; for good by default. See ``RunningAverages``.
     """
 
     root: str
@@ -72,6 +84,8 @@ class ApplicationConfig:
     start: str = "earliest"
     kafka_options: Mapping[str, str] = field(default_factory=dict)
     extras: Sequence[str] = ()
+    listener_start: str | None = None
+    window_retention_ms: int | None = None
 
     def __post_init__(self):
         if unknown := sorted(set(self.streams) - set(STREAM_SCHEMAS)):
@@ -83,16 +97,15 @@ class ApplicationConfig:
     def from_json(cls, text: str) -> ApplicationConfig:
         return cls(**json.loads(text))
 
-    def open(self, spark: SparkSession, name: str) -> Stream:
-        """The stream of this name."""
+    def open(self, spark: SparkSession, name: str, start: str | None = None) -> Stream:
+        """The stream of this name. New subscriptions begin at ``start``, if one is given."""
         location = self.streams.get(name, f"{self.root}/{name}")
-        start = self.start if name == schemas.RECEIVED_SENSOR_DATA else "earliest"
+        start = start or (self.start if name == schemas.RECEIVED_SENSOR_DATA else "earliest")
         url = urlsplit(location)
-        if url.scheme == "kafka":
-            return KafkaTopic(spark, url.netloc, url.path.strip("/") or name, start, self.kafka_options)
-        if start != "earliest":
-            raise ValueError(f"The folder {location} can only be read from its beginning, not from {start}")
-        return StreamFolder(spark, location, STREAM_SCHEMAS[name])
+        if url.scheme != "kafka":
+            return StreamFolder(spark, location, STREAM_SCHEMAS[name], start)
+        n_partitions = int(parse_qs(url.query).get("partitions", [schemas.DEFAULT_PARTITIONS])[0])
+        return KafkaTopic(spark, url.netloc, url.path.strip("/") or name, start, self.kafka_options, n_partitions)
 
 
 class SharedSubscription(DecodingJob):
@@ -119,15 +132,16 @@ class SensorApplication:
 
         self.rekey = Rekey(self.streams[schemas.ALLOWED_SENSOR_IDS], f"{root}/rekey", keyed_ids)
         self.allowed = AllowedTable(keyed_ids, f"{root}/allowed-table")
-        self.listener = ReadingLog(sensors, f"{root}/listener")
+        listened_to = config.open(spark, schemas.RECEIVED_SENSOR_DATA, config.listener_start)
+        self.listener = ReadingLog(listened_to, f"{root}/listener")
         self.prefix_log = HashPrefixLog(sensors, f"{root}/hash-prefix")
         self.valid_log = ValidSensorLog(sensors, f"{root}/valid-sensors", self.allowed.table)
         self.alert_log = AlertLog(sensors, f"{root}/alert-trace")
         self.alerting = LowVoltageAlerts(sensors, f"{root}/alerting", self.streams[schemas.LOW_VOLTAGE_ALERT])
-        self.averaging = RunningAverages(sensors, f"{root}/averaging", averages)
-        paths = [self.averaging, self.prefix_log, self.valid_log, self.alert_log, self.alerting]
+        self.averaging = RunningAverages(sensors, f"{root}/averaging", averages, NO_GRACE, config.window_retention_ms)
+        paths = [self.averaging.accepting, self.prefix_log, self.valid_log, self.alert_log, self.alerting]
         self.processing = SharedSubscription(sensors, f"{root}/processing", paths)
-        self.average_log = AverageLog(averages, f"{root}/average-log")
+        self.average_log = AverageLog(averages, f"{root}/average-log", has_repeats=False)
         self.extras = {name: EXTRAS[name](self, f"{root}/{name}") for name in config.extras}
 
     def load_allowed_ids(self) -> None:
@@ -137,12 +151,21 @@ class SensorApplication:
 
     def catch_up(self) -> None:
         """Take all input that has arrived through every path, allowed ids first, then stop."""
-        together(self.spark, self.listener.catch_up, self._catch_up_in_order)
-
-    def _catch_up_in_order(self) -> None:
+        for step in self.steps():
+            step()
+
+    def steps(self) -> list[Callable[[], None]]:
+        """The parts of ``catch_up``, each of which reads what the one before it wrote."""
+        last_jobs = (self.average_log, *self.extras.values())
+        return [
+            partial(together, self.spark, self.listener.catch_up, self._process_readings),
+            self.averaging.publishing.catch_up,
+            partial(together, self.spark, *(job.catch_up for job in last_jobs)),
+        ]
+
+    def _process_readings(self) -> None:
         self.load_allowed_ids()
         self.processing.catch_up()
-        together(self.spark, *(job.catch_up for job in (self.average_log, *self.extras.values())))
 
     @contextmanager
     def running(self, interval: str = "5 seconds") -> Iterator[list[StreamingQuery]]:
@@ -150,8 +173,8 @@ class SensorApplication:
         self.load_allowed_ids()
         with ExitStack() as stopping:
             queries = []
-            paths = (self.rekey, self.allowed, self.listener, self.processing, self.average_log)
-            for job in (*paths, *self.extras.values()):
+            paths = (self.rekey, self.allowed, self.listener, self.processing, self.averaging.publishing)
+            for job in (*paths, self.average_log, *self.extras.values()):
                 queries.append(job.start(interval))
                 stopping.callback(queries[-1].stop)
             yield queries
@@ -159,12 +182,17 @@ class SensorApplication:
     def run(self, interval: str = "5 seconds", stop: threading.Event | None = None) -> None:
         """Run until ``stop`` is set or a path fails, whose error is raised once all others have stopped."""
         stop = stop or threading.Event()
-        with self.running(interval) as queries:
-            while all(query.isActive for query in queries):
-                if stop.wait(timeout=1):
-                    return
-        for query in queries:
-            query.awaitTermination()
+        while not stop.is_set():
+            with self.running(interval) as queries:
+                renewal = time.monotonic() + RENEWAL_SECONDS
+                while all(query.isActive for query in queries) and time.monotonic() < renewal:
+                    if stop.wait(timeout=1):
+                        return
+                ended = [query for query in queries if not query.isActive]
+            for query in ended:
+                query.awaitTermination()
+            if ended:
+                return
 
     def tally(self) -> DataFrame:
         """Per key, the number of rows in each output."""
@@ -203,10 +231,38 @@ def sensor_application_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(spark, "application")
     streams = {schemas.RECEIVED_SENSOR_DATA: replay.of_table(data_dir, "sensor_messages").root.uri}
     application = _with_allowed_ids(spark, data_dir, ApplicationConfig(replay.root, streams))
-    replay.run(application)
+    replay.run_chain(*application.steps())
     return application.tally()
 
 
+def late_start_application_stream(spark: SparkSession, data_dir: str, cutoff: datetime = LATE_START) -> DataFrame:
+    """Start the application on a backlog, with the listener at the log's end, and return the lines of four outputs.
+
+    The backlog is what each partition held before its first message stamped ``cutoff`` or later. The other paths
+    work it off, while the listener only ``received`` what came after its first start.
+    """
+    log = read_table(spark, data_dir, "sensor_messages")
+    ends = log.where(F.col("msg_ts") >= cutoff).groupBy("partition_no").agg(F.min("msg_offset").alias("backlog_end"))
+    # The broadcast side has one row per log partition.
+    placed = log.join(F.broadcast(ends), "partition_no", "left")
+    replay = Replay(spark, "late-start")
+    sensors = replay.of_log(placed.where("msg_offset >= backlog_end").drop("backlog_end"), schemas.RECEIVED_SENSOR_DATA)
+    sensors.append(placed.where("backlog_end is null or msg_offset < backlog_end"), 0)
+
+    application = _with_allowed_ids(spark, data_dir, ApplicationConfig(replay.root, listener_start="latest"))
+    application.catch_up()
+    replay.run_chain(*application.steps())
+    outputs = {
+        "received": application.listener.log.read(),
+        "hash_prefix": application.prefix_log.log.read(),
+        "alert": application.alerting.alerts.read().withColumnRenamed("msg_value", "message"),
+        "valid": application.valid_log.log.read(),
+    }
+    line = (*schemas.LOG_POSITION, "message")
+    named = (rows.select(F.lit(name).alias("output_name"), *line) for name, rows in outputs.items())
+    return reduce(DataFrame.union, named)
+
+
 def live_broker_run(spark: SparkSession, data_dir: str, config: ApplicationConfig | None = None) -> DataFrame:
     """Rehearse a new deployment: start the application for good, then send it the stored logs while it runs.
 

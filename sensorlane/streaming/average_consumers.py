@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlane.concurrency import together
 from sensorlane.functions.text import average_line
 from sensorlane.operators import codec
 from sensorlane.schemas import LOG_POSITION
@@ -16,10 +17,15 @@ from sensorlane.streaming.progress import ReadPositions
 
 
 class AverageLog(DecodingJob):
-    """Logs each average, or quarantines its message, once, even if that is delivered several times."""
+    """Logs each average, or quarantines its message, once.
 
-    def __init__(self, source: Stream, root: str):
+    ``has_repeats`` says whether the source may deliver a partition and offset more than once, as a copy of a stream
+    can. Looking out for that takes a shuffle, which the streams that the application writes itself do not need.
+    """
+
+    def __init__(self, source: Stream, root: str, has_repeats: bool = True):
         super().__init__(source, root)
+        self.has_repeats = has_repeats
         self.log = self.folder(
             "log",
             "partition_no bigint, msg_offset bigint, msg_key string, "
@@ -29,24 +35,33 @@ class AverageLog(DecodingJob):
         self._line = average_line()
 
     def decode(self, messages: DataFrame) -> DataFrame:
-        return codec.decode_averages(messages.distinct())
+        return codec.decode_averages(messages.distinct() if self.has_repeats else messages)
 
     def consume(self, records: DataFrame, batch_id: int) -> None:
         self.log.append(records.withColumn("message", self._line), batch_id)
 
     def write(self, decoded: DataFrame, batch_id: int) -> None:
-        super().write(self._first_deliveries(decoded, batch_id), batch_id)
-        self.positions.advance(decoded, batch_id)
+        write = super().write
+        if self.has_repeats:
+            together(
+                self.spark,
+                lambda: write(self._first_deliveries(decoded, batch_id), batch_id),
+                lambda: self.positions.advance(decoded, batch_id),
+            )
+        else:
+            write(decoded, batch_id)
 
     def _first_deliveries(self, decoded: DataFrame, batch_id: int) -> DataFrame:
-        """Earlier output is searched only if a message lies behind the read position, and only from that offset on."""
+        """Earlier output is searched only for messages behind the read position, in their range of each partition."""
         if batch_id == 0:
             return decoded
-        lowest = self.positions.flag_unread(decoded, batch_id).where("not unread").agg(F.min("msg_offset")).first()[0]
-        if lowest is None:
+        behind = self.positions.flag_unread(decoded, batch_id).where("not unread")
+        ranges = behind.groupBy("partition_no").agg(F.min("msg_offset"), F.max("msg_offset")).collect()
+        if not ranges:
             return decoded
+        in_range = " or ".join("(partition_no = {} and msg_offset between {} and {})".format(*own) for own in ranges)
         handled = self.log.read().select(*LOG_POSITION).union(self.quarantine.read().select(*LOG_POSITION))
-        return decoded.join(handled.where(F.col("msg_offset") >= lowest), list(LOG_POSITION), "left_anti")
+        return decoded.join(handled.where(in_range), list(LOG_POSITION), "left_anti")
 
 
 class LatestAverages(DecodingJob):

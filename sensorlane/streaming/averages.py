@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,16 +11,14 @@ from sensorlane.functions.time import HOUR_MS, SECOND_MS
 from sensorlane.operators import closing, codec
 from sensorlane.operators.closing import NO_GRACE, ClosingRule
 from sensorlane.operators.series import usable
-from sensorlane.operators.skew import thin_out_copies
-from sensorlane.operators.windows import HoppingWindows, span_sums, to_averages
+from sensorlane.operators.windows import HoppingWindows, span_sums, sums_per_span, to_averages, window_totals
+from sensorlane.sources.filesystem import SharedPath
 from sensorlane.sources.replay import Replay
-from sensorlane.sources.state import CarriedState, KeyedTable, newest_wins, summed
-from sensorlane.sources.streams import Stream
+from sensorlane.sources.state import KeyedTable, newest_wins, summed
+from sensorlane.sources.streams import Stream, StreamFolder
 from sensorlane.streaming.average_consumers import AverageLog
-from sensorlane.streaming.job import STATE_ON_DISK, DecodingJob, StreamJob, cached
-from sensorlane.streaming.progress import StreamClock
-
-logger = logging.getLogger(__name__)
+from sensorlane.streaming.job import DecodingJob, StatefulJob, StreamJob, cached
+from sensorlane.streaming.progress import OpenWindows, ReadPositions, StreamClock
 
 SIX_HOURS = HoppingWindows(6 * HOUR_MS, HOUR_MS)
 TWO_MINUTES_OF_GRACE = ClosingRule(grace_ms=120 * SECOND_MS)
@@ -30,114 +26,198 @@ TWO_MINUTES_OF_GRACE = ClosingRule(grace_ms=120 * SECOND_MS)
 _WINDOW = ["msg_key", "start_ms", "end_ms"]
 
 
-class RunningAverages(DecodingJob):
-    """Publishes to ``averages`` the new average of every window that a micro-batch changes.
-
-    A key's window adds up over all partitions, and one of them may be any distance behind, so no sum can be thrown
-    away. Only the ``recent`` windows are carried from batch to batch. Older ones move to ``retired``, which is read
-    only by a batch that reaches back there.
-    """
+class AcceptedReadings(DecodingJob):
+    """Applies the closing rule, and passes on to ``sums`` what each micro-batch adds to the windows that are open."""
 
-    def __init__(self, source: Stream, root: str, averages: Stream, rule: ClosingRule = NO_GRACE):
+    def __init__(self, source: Stream, root: str, rule: ClosingRule):
         super().__init__(source, root)
-        self.averages = averages
         self.rule = rule
         self.clock = StreamClock(self.spark, f"{root}/clock", rule)
-        self.recent = CarriedState(self.spark, f"{root}/recent-windows", f"{schemas.WINDOW_SUMS}, n_added bigint")
-        self.retired = self.folder("retired-windows", schemas.WINDOW_SUMS)
+        self.sums = self.folder("sums", schemas.SPAN_SUMS)
 
     def consume(self, records: DataFrame, batch_id: int) -> None:
         readings = codec.keyed(records)
         marks = self.clock.advance(readings, batch_id)
-        carried = self.recent.read(before=batch_id).drop("n_added")
-        earliest, carried_from = closing.reach(marks).select("*", carried.agg(F.min("start_ms")).scalar()).first()
-        if earliest is None:
-            return
-        # The margin keeps partitions that are only a little behind from reaching into the retired windows.
-        is_recent = F.col("start_ms") >= earliest - self.rule.windows.size_ms
-        before = carried.where(is_recent)
-        if carried_from is None or earliest < carried_from:
-            before = newest_wins(_WINDOW, ["n_readings"])(before.unionByName(self.retired.read().where(is_recent)))
-        added = span_sums(self.rule.accepted_spans(readings, marks), ["msg_key"], self.rule.windows)
-        added = added.withColumn("n_added", F.col("n_readings"))
-        sums = summed(_WINDOW)(added.unionByName(before, allowMissingColumns=True))
-        together(
-            self.spark,
-            lambda: self._publish(self.recent.save(sums, batch_id).where("n_added > 0"), batch_id),
-            lambda: self.retired.append(carried.where(~is_recent), batch_id),
-        )
+        self.sums.append(sums_per_span(self.rule.accepted_spans(readings, marks)), batch_id)
+
 
-    def _publish(self, sums: DataFrame, batch_id: int) -> None:
-        updates = to_averages(sums).withColumn("msg_ts", F.current_timestamp())
-        self.averages.append(codec.encode_averages(updates), batch_id)
+class AveragePublisher(StatefulJob):
+    """Adds sums up per window and publishes the changed averages, as the batches from ``first_batch_id`` on."""
+
+    def __init__(
+        self,
+        source: Stream,
+        root: str,
+        averages: Stream,
+        windows: HoppingWindows,
+        retention_ms: int | None = None,
+        first_batch_id: int = 0,
+    ):
+        super().__init__(source, root)
+        self.averages = averages
+        self.windows = windows
+        self.retention_ms = retention_ms
+        self.first_batch_id = first_batch_id
+
+    def rows(self, messages: DataFrame) -> DataFrame:
+        return codec.encode_averages(to_averages(window_totals(messages, self.windows, self.retention_ms)))
+
+    def write(self, updates: DataFrame, batch_id: int) -> bool:
+        return self.averages.append(updates, self.first_batch_id + batch_id)
+
+
+class RunningAverages:
+    """Publishes to ``averages`` the new average of every window that a micro-batch changes.
+
+    The job ``accepting`` decides which windows count a reading, and ``publishing`` keeps their totals in Spark's state
+    store, so a batch costs what it changes. An update is stamped with the time of the newest reading in it.
+
+    A key's window adds up over all partitions, and one of them may be any distance behind, so totals are kept for
+    good. A ``retention_ms`` bounds them instead, and ignores the readings of a partition that is further behind.
+    """
+
+    def __init__(
+        self, source: Stream, root: str, averages: Stream, rule: ClosingRule = NO_GRACE, retention_ms: int | None = None
+    ):
+        self.source = source
+        self.averages = averages
+        self.rule = rule
+        self.retention_ms = retention_ms
+        self._root = SharedPath(source.spark, root)
+        self._open(next(self._root.names("run-*"), "run-000000-from-0"))
+
+    def catch_up(self) -> None:
+        self.accepting.catch_up()
+        self.publishing.catch_up()
+
+    def reset(self) -> None:
+        """Forget positions, totals and stream time, so that the whole source is processed again. Stop the jobs first.
+
+        What was published stays, and new updates follow it. The job moves on to a new folder and leaves the old one.
+        """
+        first_batch_id = self.averages.next_batch_id() if isinstance(self.averages, StreamFolder) else 0
+        run = f"run-{self._run_no + 1:06d}-from-{first_batch_id}"
+        (self._root / run).create()
+        self._open(run)
+
+    def _open(self, run: str) -> None:
+        self._run_no, first_batch_id = map(int, run.split("-")[1::2])
+        root, windows = (self._root / run).uri, self.rule.windows
+        self.accepting = AcceptedReadings(self.source, f"{root}/accepting", self.rule)
+        self.publishing = AveragePublisher(
+            self.accepting.sums, f"{root}/publishing", self.averages, windows, self.retention_ms, first_batch_id
+        )
 
 
 class ClosedWindowAverages(DecodingJob):
-    """Appends each window's average to ``closed`` once, when its partition's stream time passes end plus grace."""
+    """Appends each window's average to ``closed`` once, when its partition's stream time passes end plus grace.
+
+    A batch stores what it adds to each window, and those parts are added up only when the window closes.
+    """
 
     def __init__(self, source: Stream, root: str, rule: ClosingRule = TWO_MINUTES_OF_GRACE):
         super().__init__(source, root)
         self.rule = rule
         self.clock = StreamClock(self.spark, f"{root}/clock", rule)
         window = "partition_no bigint, msg_key string, start_ms bigint, end_ms bigint, n_readings bigint"
-        self.open = CarriedState(self.spark, f"{root}/open-windows", f"{window}, temperature_sum double")
+        self.open = OpenWindows(self.spark, f"{root}/open-windows", f"{window}, temperature_sum double", rule)
         self.closed = self.folder("closed-windows", f"{window}, average double")
+        self._add_up = summed(["partition_no", *_WINDOW])
 
     def consume(self, records: DataFrame, batch_id: int) -> None:
         readings = codec.keyed(records)
         marks = self.clock.advance(readings, batch_id)
         added = span_sums(self.rule.accepted_spans(readings, marks), ["partition_no", "msg_key"], self.rule.windows)
-        sums = summed(["partition_no", *_WINDOW])(added.unionByName(self.open.read(before=batch_id)))
-        is_closed = F.col("start_ms") < F.col("oldest_open")
+        moved = closing.steps(marks).where("was_open < oldest_open")
+        parts = self.open.read(moved, before=batch_id).union(self.open.add(added, marks, batch_id))
         # The broadcast side has one row per log partition.
-        with cached(sums.join(F.broadcast(closing.progress(marks)), "partition_no")) as timed:
+        ending = parts.join(F.broadcast(moved), "partition_no").where("start_ms < oldest_open").select(*parts.columns)
+        self.closed.append(to_averages(self._add_up(ending)), batch_id)
+
+    def open_windows(self) -> DataFrame:
+        """The sums of the windows that have not closed yet."""
+        clocks = closing.progress(self.clock.state.read()).withColumnRenamed("oldest_open", "was_open")
+        return self._add_up(self.open.read(clocks))
+
+
+class AcceptedSubmissions(StreamJob):
+    """Passes on to ``sums`` what usable submissions add to open windows, and counts the rest in ``drops``.
+
+    Submissions come in the order of their numbers, so one whose number an earlier batch has passed is a repeat.
+    """
+
+    def __init__(self, source: Stream, root: str, rule: ClosingRule):
+        super().__init__(source, root)
+        self.rule = rule
+        self.positions = ReadPositions(self.spark, f"{root}/positions")
+        self.clock = StreamClock(self.spark, f"{root}/clock", rule)
+        self.sums = self.folder("sums", schemas.SPAN_SUMS)
+        counts = "n_repeats bigint, n_partly_dropped bigint, n_fully_dropped bigint, n_dropped_updates bigint"
+        self.drops = self.folder("drops", f"batch_id bigint, {counts}")
+
+    def rows(self, messages: DataFrame) -> DataFrame:
+        return usable(messages, "temperature").selectExpr(
+            "0L partition_no", "submission_id msg_offset", "sent_at msg_ts", "sensor_id msg_key", "temperature"
+        )
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(self.positions.flag_unread(batch.groupBy(batch.columns).count(), batch_id)) as distinct:
+            spans = self.rule.accepted_spans(distinct, self.clock.advance(distinct.where("unread"), batch_id))
             together(
                 self.spark,
-                lambda: self.closed.append(to_averages(timed.where(is_closed)), batch_id),
-                lambda: self.open.save(timed.where(~is_closed), batch_id),
+                lambda: self.sums.append(sums_per_span(spans.where("unread")), batch_id),
+                lambda: self.drops.append(self._count_drops(spans, batch_id), batch_id),
+                lambda: self.positions.advance(distinct, batch_id),
             )
 
+    def _count_drops(self, spans: DataFrame, batch_id: int) -> DataFrame:
+        windows = self.rule.windows
+        whole = windows.with_span(spans.withColumn("kept", windows.span_length()))
+        return whole.withColumn("lost", F.when(F.col("unread"), windows.span_length() - F.col("kept"))).selectExpr(
+            f"{batch_id}L as batch_id",
+            "nvl(sum(count - int(unread)), 0) as n_repeats",
+            "count_if(lost > 0 and kept > 0) as n_partly_dropped",
+            "count_if(lost > 0 and kept = 0) as n_fully_dropped",
+            "nvl(sum(lost), 0) as n_dropped_updates",
+        )
 
-class WatermarkedAverages(StreamJob):
-    """Keeps hopping averages of submissions in ``table``, waiting ``wait_ms`` for late ones.
 
-    Spark's watermark bounds the state, both of the windows and of the submissions that are remembered to
-    recognise repeats. A submission that is further behind may be dropped; ``n_dropped`` counts those of this run,
-    and while the job runs for good the query's progress shows them as ``numRowsDroppedByWatermark``.
-    """
+class AverageTable(StatefulJob):
+    """Adds sums up per window into ``table``. A watermark lets go of the windows that ``rule`` has closed."""
 
-    output_mode = "update"
-    settings = STATE_ON_DISK
-
-    def __init__(self, source: Stream, root: str, windows: HoppingWindows = SIX_HOURS, wait_ms: int = HOUR_MS):
+    def __init__(self, source: Stream, root: str, rule: ClosingRule):
         super().__init__(source, root)
-        self.windows = windows
-        self.wait_ms = wait_ms
-        self.n_dropped = 0
+        self.rule = rule
         schema = "sensor_id string, start_ms bigint, end_ms bigint, n_readings bigint, average double"
         merge = newest_wins(["sensor_id", "start_ms", "end_ms"], ["n_readings"])
         self.table = KeyedTable(self.spark, f"{root}/averages", schema, merge)
 
-    def rows(self) -> DataFrame:
-        window = F.window("sent_at", f"{self.windows.size_ms} milliseconds", f"{self.windows.advance_ms} milliseconds")
-        return (
-            thin_out_copies(usable(self.source.subscribe(), "temperature"), "submission_id")
-            .withWatermark("sent_at", f"{self.wait_ms} milliseconds")
-            .dropDuplicates(["submission_id", "sent_at"])
-            .groupBy("sensor_id", window)
-            .agg(F.count("*").alias("n_readings"), F.avg("temperature").alias("average"))
-            .withColumns({"start_ms": F.unix_millis("window.start"), "end_ms": F.unix_millis("window.end")})
-        )
+    def rows(self, messages: DataFrame) -> DataFrame:
+        totals = window_totals(messages, self.rule.windows, self.rule.grace_ms)
+        return to_averages(totals).withColumnRenamed("msg_key", "sensor_id")
+
+    def write(self, updates: DataFrame, batch_id: int) -> bool:
+        return self.table.upsert(updates, batch_id)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch, batch_id)
+
+class WatermarkedAverages:
+    """Keeps hopping averages of submissions in ``table``. A window waits ``wait_ms`` past its end for late ones.
+
+    That is decided per submission, so the table does not depend on how the stream is cut. ``drops`` has a row per
+    micro-batch with the submissions that lost some or all of their windows, and apart from them the repeats.
+    """
+
+    def __init__(self, source: Stream, root: str, windows: HoppingWindows = SIX_HOURS, wait_ms: int = HOUR_MS):
+        rule = ClosingRule(windows, wait_ms)
+        self.source = source
+        self.accepting = AcceptedSubmissions(source, f"{root}/accepting", rule)
+        self.averaging = AverageTable(self.accepting.sums, f"{root}/averaging", rule)
+        self.table = self.averaging.table
+        self.drops = self.accepting.drops
 
     def catch_up(self) -> None:
-        query = self.start()
-        query.awaitTermination()
-        operators = (operator for progress in query.recentProgress for operator in progress.stateOperators)
-        self.n_dropped += sum(operator.numRowsDroppedByWatermark for operator in operators)
-        logger.info("Dropped %d submissions as late so far", self.n_dropped)
+        self.accepting.catch_up()
+        self.averaging.catch_up()
 
 
 def average_temps_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,14 +227,32 @@ def average_temps_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     replay = Replay(spark, "average-temps")
     averages = replay.folder(schemas.AVERAGE_TEMPS, schemas.MESSAGE)
-    publisher = RunningAverages(replay.of_table(data_dir, "sensor_messages"), f"{replay.root}/averaging", averages)
-    replay.run(publisher)
-    subscriber = AverageLog(averages, f"{replay.root}/average-log")
+    averaging = RunningAverages(replay.of_table(data_dir, "sensor_messages"), f"{replay.root}/averaging", averages)
+    subscriber = AverageLog(averages, f"{replay.root}/average-log", has_repeats=False)
+    replay.run_chain(averaging.accepting.catch_up, averaging.publishing.catch_up)
     subscriber.catch_up()
     logged = subscriber.log.read().select(*_WINDOW, "average", "message", "msg_offset")
     return newest_wins(_WINDOW, ["msg_offset"])(logged).drop("msg_offset")
 
 
+def reprocess_averages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reset the running averages after their first batch, and return the last update of each window since then.
+
+    This is how to recompute after a bug. Updates carry event time, so a second pass publishes what the first did.
+    """
+    replay = Replay(spark, "reprocess-averages")
+    averages = replay.folder(schemas.AVERAGE_TEMPS, schemas.MESSAGE)
+    averaging = RunningAverages(replay.of_table(data_dir, "sensor_messages"), f"{replay.root}/averaging", averages)
+    for batch_no in replay:
+        averaging.catch_up()
+        if batch_no == 0:
+            averaging.reset()
+    averaging.catch_up()
+    since_reset = averages.read_batches(range(averaging.publishing.first_batch_id, averages.next_batch_id()))
+    updates = codec.decode_averages(since_reset).select(*_WINDOW, "msg_ts", "average", "msg_offset")
+    return newest_wins(_WINDOW, ["msg_offset"])(updates).drop("msg_offset")
+
+
 def closed_window_averages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the sensor log and return the final averages of the windows that closed after two minutes of grace.
 
@@ -170,9 +268,10 @@ def closed_window_averages_stream(spark: SparkSession, data_dir: str) -> DataFra
 def bounded_lateness_average_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the submissions into six-hour averages that hop by an hour and wait an hour, and return the table.
 
-    A submission that is less than an hour behind always counts. A later one may not: that is what bounds the state.
+    A submission that is less than an hour behind always counts. A later one misses the windows that ended over an hour
+    ago: that is what bounds the state.
     """
     replay = Replay(spark, "watermarked-averages")
     job = WatermarkedAverages(replay.of_table(data_dir, "sensor_submissions"), replay.root)
-    replay.run(job)
+    replay.run_chain(job.accepting.catch_up, job.averaging.catch_up)
     return job.table.read()

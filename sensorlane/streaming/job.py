@@ -14,6 +14,7 @@ from sensorlane import schemas
 from sensorlane.concurrency import together
 from sensorlane.operators import codec
 from sensorlane.sources.streams import Stream, StreamFolder
+from sensorlane.sources.subscriptions import subscription_to
 
 # Lets Spark merge the small partitions of a cached batch, which would otherwise each be written as a file.
 FEW_FILES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
@@ -71,10 +72,13 @@ class StreamJob(ABC):
         self.spark = source.spark
         self.source = source
         self.root = root
+        self.subscription = subscription_to(source, f"{root}/bookmark")
+        # A stopped query's last call may still be running when the next query repeats that micro-batch.
+        self._one_batch_at_a_time = threading.Lock()
 
-    def rows(self) -> DataFrame:
-        """The streaming DataFrame whose micro-batches go to ``process``."""
-        return self.source.subscribe()
+    def rows(self, messages: DataFrame) -> DataFrame:
+        """From the source's streaming DataFrame, the one whose micro-batches go to ``process``."""
+        return messages
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -84,16 +88,51 @@ class StreamJob(ABC):
         """One of the job's own outputs."""
         return StreamFolder(self.spark, f"{self.root}/{name}", schema)
 
+    def may_have_news(self) -> bool:
+        return self.subscription.may_have_news()
+
     def start(self, interval: str | None = None) -> StreamingQuery:
-        """Start the job: for good with a trigger ``interval`` such as ``"5 seconds"``, else for the input so far."""
+        """Start the job: for good with a trigger ``interval`` such as ``"5 seconds"``, else for the input so far.
+
+        A backlog that is too large for one micro-batch is first worked off in order, in parts of whole source batches.
+        """
+        for part in self.subscription.backlog():
+            self._start_query(part, None).awaitTermination()
+        return self._start_query(self.subscription.rest(), interval)
+
+    def catch_up(self) -> None:
+        """Process all input that has arrived since the job last ran, then stop."""
+        if self.may_have_news():
+            with self.subscription.catching_up():
+                self.start().awaitTermination()
+
+    def _start_query(self, messages: DataFrame, interval: str | None) -> StreamingQuery:
+        def process(batch: DataFrame, batch_id: int) -> None:
+            with self._one_batch_at_a_time:
+                if interval:
+                    self.subscription.note_live_batch()
+                self.process(batch, batch_id)
+
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.rows().writeStream.outputMode(self.output_mode).foreachBatch(self.process).trigger(**trigger)
+        writer = self.rows(messages).writeStream.outputMode(self.output_mode).foreachBatch(process).trigger(**trigger)
         with _defaults(self.spark, self.settings):
             return writer.start(checkpointLocation=f"{self.root}/checkpoint")
 
-    def catch_up(self) -> None:
-        """Process all input that has arrived since the job last ran, then stop."""
-        self.start().awaitTermination()
+
+class StatefulJob(StreamJob):
+    """A job whose ``rows`` are the updates of an aggregation in Spark's state store."""
+
+    output_mode = "update"
+    settings = STATE_ON_DISK
+
+    @abstractmethod
+    def write(self, updates: DataFrame, batch_id: int) -> bool:
+        """Write one micro-batch's updates; false if the output has this batch already and did not compute it."""
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        if not self.write(batch, batch_id):
+            # The state store commits only what has been computed, even if the output needs none of it.
+            batch.write.format("noop").mode("append").save()
 
 
 class Forward(StreamJob):

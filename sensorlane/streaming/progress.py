@@ -1,12 +1,13 @@
-"""How far a subscriber has come in each partition: by offset, and by stream time."""
+"""How far a subscriber has come in each partition: by offset, by stream time, and which windows are still open."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlane.operators.closing import MARK, ClosingRule
+from sensorlane.operators.closing import MARK, ClosingRule, progress, steps
 from sensorlane.sources.state import CarriedState
+from sensorlane.sources.streams import StreamFolder
 
 
 class ReadPositions:
@@ -41,3 +42,40 @@ class StreamClock:
     def advance(self, readings: DataFrame, batch_id: int) -> DataFrame:
         """Move the clocks past a batch's keyed readings, and return the stored marks that apply to them."""
         return self.state.save(self.rule.marks(readings, earlier=self.state.read(before=batch_id)), batch_id)
+
+
+class OpenWindows:
+    """The rows that micro-batches wrote about the windows they touched, for as long as those windows are open.
+
+    Spark's state store lets go of windows by one watermark for all partitions, whereas these close by their own
+    partition's clock. A batch writes only its own rows. ``index`` has a row per partition and batch with windows that
+    may be open; once a batch has none left it is no longer read, and is removed if this object wrote it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, rule: ClosingRule):
+        self.changes = StreamFolder(spark, f"{path}/changes", schema)
+        self.index = CarriedState(spark, f"{path}/index", "partition_no bigint, batch_id bigint, last_start bigint")
+        self._lifetime_ms = rule.windows.size_ms + rule.grace_ms
+        self._written: set[int] = set()
+
+    def add(self, rows: DataFrame, marks: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return the ``rows`` of the batch that left ``marks``."""
+        own = steps(marks).selectExpr("partition_no", f"{batch_id}L", f"latest_mark + {self._lifetime_ms - 1}")
+        index = self.index.read(before=batch_id).union(own).join(F.broadcast(progress(marks)), "partition_no")
+        self.index.save(index.where("last_start >= oldest_open"), batch_id)
+        if self.changes.append(rows, batch_id):
+            self._written.add(batch_id)
+        return self.changes.read_batches([batch_id])
+
+    def read(self, partitions: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of earlier batches about the windows from ``was_open`` on, in each of ``partitions``."""
+        # Both broadcast sides have one row per log partition.
+        wanted = F.broadcast(partitions.select("partition_no", "was_open"))
+        index = self.index.read(before).join(wanted, "partition_no", "left")
+        since = dict(index.groupBy("batch_id").agg(F.min("was_open")).collect())
+        for batch_id in [number for number in self._written - since.keys() if number < (before or 0)]:
+            self.changes.batch_path(batch_id).remove()
+            self._written.remove(batch_id)
+        since = {batch_id: start_ms for batch_id, start_ms in since.items() if start_ms is not None}
+        rows = self.changes.read_batches(since).where(F.col("start_ms") >= min(since.values(), default=0))
+        return rows.join(wanted, "partition_no").where("start_ms >= was_open").select(*rows.columns)

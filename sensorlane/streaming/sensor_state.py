@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlane.functions.time import MICROS_PER_MS, SECOND_MS
+from sensorlane.functions.time import MICROS_PER_MS, SECOND_MS, plus_ms
 from sensorlane.functions.values import is_low
 from sensorlane.operators.codec import keyed
 from sensorlane.operators.sessions import merge_sessions, session_changes, session_pieces
+from sensorlane.operators.skew import lookup
 from sensorlane.sources.replay import Replay
 from sensorlane.sources.state import CarriedState, KeyedTable, newest_wins
 from sensorlane.sources.streams import Stream
-from sensorlane.streaming.job import DecodingJob
+from sensorlane.streaming.job import DecodingJob, cached
 
 
 class LatestState(DecodingJob):
@@ -58,24 +59,43 @@ class Sessions(DecodingJob):
             newest_wins(["msg_key", "first_ts"], ["changed_in"]),
             deleted="n_readings is null",
         )
-        self.period = CarriedState(self.spark, f"{root}/period", "earliest_us bigint, now_us bigint")
+        self.period = CarriedState(self.spark, f"{root}/period", "earliest_us bigint, before_us bigint, now_us bigint")
 
     def consume(self, records: DataFrame, batch_id: int) -> None:
         readings = keyed(records)
-        earliest_us, now_us = self._advance(readings, batch_id)
-        if now_us is None:
+        period = self._advance(readings, batch_id)
+        if period.now_us is None:
             return
-        gap_us = self.gap_ms * MICROS_PER_MS
-        # A session's end never moves back, so this filter keeps the newest version of every session that it lets in.
-        old = self.table.read(through=batch_id - 1, where=f"last_ts >= timestamp_micros({earliest_us - gap_us})")
-        pieces = session_pieces(readings, self.gap_ms).unionByName(old.drop("timed_out", "changed_in"))
-        new = merge_sessions(pieces, self.gap_ms).withColumn("timed_out", F.unix_micros("last_ts") < now_us - gap_us)
-        self.table.upsert(session_changes(old, new).withColumn("changed_in", F.lit(batch_id).cast("bigint")), batch_id)
+        with cached(self._affected(readings, period, batch_id)) as old:
+            pieces = session_pieces(readings, self.gap_ms).unionByName(old.drop("timed_out", "changed_in"))
+            new = merge_sessions(pieces, self.gap_ms).withColumn("timed_out", ~self._lasts_until(period.now_us))
+            changes = session_changes(old, new).withColumn("changed_in", F.lit(batch_id).cast("bigint"))
+            self.table.upsert(changes, batch_id)
+
+    def _affected(self, readings: DataFrame, period: Row, batch_id: int) -> DataFrame:
+        """The stored sessions that a key's own readings can reach, and those that the passing time may time out."""
+        reach = readings.select("msg_key", plus_ms("msg_ts", -self.gap_ms).alias("since"))
+        if period.before_us is not None and period.before_us < period.now_us:
+            expiring = self._lasts_until(period.before_us) & ~self._lasts_until(period.now_us)
+            reach = reach.union(self.table.read_unmerged(batch_id - 1).where(expiring).select("msg_key", "last_ts"))
+        reach = reach.groupBy("msg_key").agg(F.min("since").alias("since"))
+
+        def within_reach(versions: DataFrame) -> DataFrame:
+            # A session's end never moves back, so this keeps the newest version of every session that it lets in.
+            recent = versions.where(self._lasts_until(period.earliest_us))
+            return lookup(recent, reach, "msg_key").where("last_ts >= since").drop("since")
+
+        return self.table.read(through=batch_id - 1, narrow=within_reach)
+
+    def _lasts_until(self, time_us: int) -> Column:
+        return F.col("last_ts") >= F.timestamp_micros(F.lit(time_us - self.gap_ms * MICROS_PER_MS))
 
     def _advance(self, readings: DataFrame, batch_id: int) -> Row:
-        """The period in which this batch can add to sessions or time them out: its readings, and the time passed."""
-        times = readings.selectExpr("unix_micros(msg_ts) as us").union(self.period.read(batch_id).select("now_us"))
-        return self.period.save(times.selectExpr("min(us) as earliest_us", "max(us) as now_us"), batch_id).first()
+        """The fleet's time before and after this batch, and the earliest of the former and the batch's readings."""
+        before = self.period.read(batch_id).selectExpr("now_us as us", "now_us as before_us")
+        times = before.union(readings.selectExpr("unix_micros(msg_ts)", "null"))
+        period = times.selectExpr("min(us) as earliest_us", "max(before_us) as before_us", "max(us) as now_us")
+        return self.period.save(period, batch_id).first()
 
 
 def sensor_latest_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from sensorlane.operators.windows import FIVE_MINUTES, HoppingWindows
 from sensorlane.sources.replay import Replay
 from sensorlane.sources.state import CarriedState, KeyedTable
 from sensorlane.sources.streams import Stream
-from sensorlane.streaming.job import STATE_ON_DISK, DecodingJob, StreamJob
+from sensorlane.streaming.job import DecodingJob, StatefulJob, StreamJob, cached
 
 
 class ActiveSensors(DecodingJob):
@@ -48,31 +48,33 @@ class ChattyKeys(StreamJob):
         return sketches.frequent_keys(self.summary.read(), share)
 
 
-class ResendFilter(StreamJob):
+class ResendFilter(StatefulJob):
     """Appends to ``kept`` the first of the messages that are equal in partition, time, key and payload.
 
-    A copy may come any time later, so no watermark applies and the state grows with the distinct messages.
+    A copy may come any time later, so no watermark applies. The state holds a SHA-256 digest per distinct message.
     """
 
-    output_mode = "update"
-    settings = STATE_ON_DISK
-
     def __init__(self, source: Stream, root: str):
         super().__init__(source, root)
         self.kept = self.folder("kept", schemas.MESSAGE)
 
-    def rows(self) -> DataFrame:
+    def rows(self, messages: DataFrame) -> DataFrame:
+        """The messages, which pass the state by, and beside them the position of each digest's first copy."""
+        texts = (F.coalesce(F.sha2(name, 256), F.lit("null")) for name in ("msg_key", "msg_value"))
+        digest = F.unhex(F.sha2(F.concat_ws(" ", F.unix_micros("msg_ts"), *texts), 256))
         # dropDuplicates would keep an arbitrary copy within a batch. An aggregate keeps the lowest offset, and
         # the time stamp that Spark fixes for each micro-batch tells its first update from the later ones.
-        return (
-            self.source.subscribe()
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy("partition_no", "msg_ts", "msg_key", "msg_value")
+        firsts = (
+            messages.withColumn("batch_time", F.current_timestamp())
+            .groupBy("partition_no", digest.alias("digest"))
             .agg(F.min("msg_offset").alias("msg_offset"), F.expr("min(batch_time) = max(batch_time)").alias("is_new"))
         )
+        return firsts.drop("digest").unionByName(messages, allowMissingColumns=True)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.kept.append(batch.where("is_new"), batch_id)
+    def write(self, updates: DataFrame, batch_id: int) -> bool:
+        with cached(updates):
+            new = updates.where("is_new").select(*schemas.LOG_POSITION)
+            return self.kept.append(updates.where("is_new is null").join(new, new.columns, "left_semi"), batch_id)
 
 
 def active_sensors_approx_stream(spark: SparkSession, data_dir: str) -> DataFrame:

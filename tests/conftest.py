@@ -4,7 +4,9 @@ import os
 
 import pytest
 
+from sensorlane import schemas
 from sensorlane.session import create_session
+from sensorlane.sources.streams import StreamFolder
 from tests import odd_fleet
 from tests.support import TINY_GROUPS, settings, write_tables
 
@@ -48,3 +50,13 @@ def hot_keys(spark):
     """Makes small inputs take the hot-key paths."""
     with settings(spark, TINY_GROUPS):
         yield
+
+
+@pytest.fixture
+def new_stream(spark, tmp_path):
+    return lambda name, schema=schemas.MESSAGE: StreamFolder(spark, str(tmp_path / name), schema)
+
+
+@pytest.fixture
+def root(tmp_path) -> str:
+    return str(tmp_path / "job")

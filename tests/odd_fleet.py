@@ -139,4 +139,5 @@ def tables(seed: int) -> dict[str, list[tuple]]:
             for number in range(20)
         ],
     }
+    made["old_sensor_messages"] = messages[300:600]
     return {name: chance.sample(rows, len(rows)) for name, rows in made.items()}

@@ -30,15 +30,19 @@ class Topic(DataSourceReader, DataSourceWriter):
         self.file.touch()
 
     def records(self) -> list[tuple]:
-        messages = map(json.loads, self.file.read_text().splitlines())
-        encoded = ([None if text is None else text.encode() for text in message] for message in messages)
-        return [(key, value, 0, offset, SENT_AT) for offset, (key, value) in enumerate(encoded)]
+        records = []
+        for offset, line in enumerate(self.file.read_text().splitlines()):
+            *texts, partition, headers = json.loads(line)
+            key, value = (None if text is None else text.encode() for text in texts)
+            records.append((key, value, partition, offset, SENT_AT, [(name, text.encode()) for name, text in headers]))
+        return records
 
     def read(self, partition):
         return iter(self.records())
 
     def write(self, rows) -> Sent:
-        return Sent("".join(json.dumps([row.key, row.value]) + "\n" for row in rows))
+        records = ([row.key, row.value, row.partition, row.headers] for row in rows)
+        return Sent("".join(json.dumps(record, default=lambda data: data.decode()) + "\n" for record in records))
 
     def commit(self, messages) -> None:
         with self.file.open("a") as file:
@@ -65,7 +69,8 @@ class Subscription(DataSourceStreamReader):
 
 class StandInConnector(DataSource):
     def schema(self) -> str:
-        return "key binary, value binary, partition int, offset bigint, timestamp timestamp"
+        headers = "headers array<struct<key: string, value: binary>>"
+        return f"key binary, value binary, partition int, offset bigint, timestamp timestamp, {headers}"
 
     def reader(self, schema) -> Topic:
         return Topic(self.options)

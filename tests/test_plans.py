@@ -5,11 +5,11 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from sensorlane import catalog
 from sensorlane.operators import changelog, codec
-from sensorlane.operators.skew import thin_out_copies
 from sensorlane.sources.tables import read_table
 from tests.support import final_plan, settings
 
@@ -58,8 +58,24 @@ def test_a_hot_key_is_split_when_the_table_is_too_large_to_broadcast(spark, how)
         assert "skew=true" in final_plan(regrouped.where("last = ''"))
 
 
-def test_a_flood_of_copies_is_thinned_out_before_any_shuffle(spark):
-    rows = spark.range(300_000).selectExpr("if(id % 3 = 0, 0, id) as number")
-    thinned = thin_out_copies(rows, "number")
-    assert thinned.where("number = 0").count() < 100 and thinned.distinct().count() == 200_001
-    assert "Exchange" not in final_plan(thinned.where("number = 0"))
+@pytest.mark.parametrize(
+    "name",
+    [
+        "decode_readings",
+        "average_changelog",
+        "late_drop_audit",
+        "asof_site_lookup",
+        "site_hopping_average",
+        "user_window_aggregate",
+    ],
+)
+def test_a_job_parses_each_payload_once_even_with_hot_keys(spark, odd_tables, hot_keys, monkeypatch, name):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    plans.append(final_plan(JOBS[name](spark, odd_tables)))
+    assert sum(plan.count("from_json(") for plan in plans) == 1

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from sensorlane import schemas
 from sensorlane.sources import kafka
-from sensorlane.sources.replay import Replay
+from sensorlane.sources.replay import BATCHES_SETTING, Replay
 from sensorlane.sources.state import CarriedState, KeyedTable, newest_wins, summed
 from sensorlane.sources.streams import StreamFolder
 from sensorlane.sources.workspace import CHECKPOINT_SETTING, materialize, shared_root
-from tests.support import assert_rows, at, frame, message, rows_of
+from tests.support import assert_rows, at, frame, message, rows_of, settings
 
 COUNTS = "key string, n bigint"
 
@@ -57,13 +57,31 @@ def test_a_table_follows_inserts_updates_and_deletes_across_snapshots(spark, tmp
 
 
 def test_a_table_keeps_few_snapshots_and_still_has_every_version(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), COUNTS, summed(["key"]), snapshot_every=1)
+    table = KeyedTable(spark, str(tmp_path), COUNTS, summed(["key"]), snapshot_every=1, keep_history=True)
     for batch_id in (0, 3, 4, 9, 10):
         table.upsert(frame(spark, [("a", 1)], COUNTS), batch_id)
     assert list(table.snapshots.versions.newest_first()) == [10, 9, 4]
     assert [rows_of(table.read(through=version)) for version in (3, 8, None)] == [[("a", 2)], [("a", 3)], [("a", 5)]]
 
 
+def test_a_table_retires_the_changes_that_all_its_snapshots_cover(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), COUNTS, summed(["key"]), snapshot_every=2)
+    for batch_id in range(11):
+        table.upsert(frame(spark, [("a", 1)], COUNTS), batch_id)
+    assert list(table.snapshots.versions.newest_first()) == [9, 7, 5]
+    assert list(table.changes.newest_first()) == [10, 9, 8, 7, 6]
+    assert [rows_of(table.read(through=version)) for version in (6, None)] == [[("a", 7)], [("a", 11)]]
+
+
+def test_offsets_are_refused_where_they_could_collide(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("sensorlane.sources.streams._MAX_TASKS", 4)
+    folder = StreamFolder(spark, str(tmp_path), "msg_offset bigint, id bigint")
+    folder.append(spark.range(0, 40, numPartitions=4), 0)
+    assert folder.read().select("msg_offset").distinct().count() == 40
+    with pytest.raises(Exception, match="No unique offsets"):
+        folder.append(spark.range(0, 40, numPartitions=5), 1)
+
+
 def test_batches_and_loads_are_added_once(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), COUNTS, summed(["key"]), snapshot_every=2)
     for _ in range(2):
@@ -91,12 +109,11 @@ def test_a_replay_delivers_every_row_once_and_in_order(spark):
     assert_rows(stream.read(), log)
 
 
-def test_a_replay_takes_more_batches_for_a_log_that_the_cluster_could_not_cache(spark, monkeypatch):
-    monkeypatch.setattr("sensorlane.sources.replay._MAX_BATCH_ROWS_PER_CORE", 10)
-    n_rows = 70 * spark.sparkContext.defaultParallelism
-    replay = Replay(spark, "test")
-    stream = replay.of_log(spark.range(n_rows), "log", arrival="id")
-    assert list(replay) == list(range(7)) and stream.read().count() == n_rows
+def test_a_replay_has_as_many_batches_as_it_is_told(spark):
+    with settings(spark, {BATCHES_SETTING: "7"}):
+        replay = Replay(spark, "test")
+    stream = replay.of_log(spark.range(700), "log", arrival="id")
+    assert list(replay) == list(range(7)) and stream.read().count() == 700
 
 
 def test_intermediate_results_are_files_in_the_shared_folder(spark):
@@ -125,18 +142,17 @@ def test_a_local_session_without_the_setting_gets_a_folder():
     assert Path(shared_root(SimpleNamespace(conf={}, sparkContext=context))).is_dir()
 
 
-def test_kafka_records_map_to_messages_and_back(spark):
-    records = frame(spark, [(3, 7, at(0), "kühl", None)]).selectExpr(
-        "binary(msg_key) `key`",
-        "binary(msg_value) `value`",
-        "int(partition_no) `partition`",
-        "msg_offset `offset`",
-        "msg_ts `timestamp`",
+def test_messages_keep_their_partition_and_time_through_kafka_records(spark):
+    sent = [(3, 7, at(0.000001), "kühl", None)]
+    records = kafka.to_records(frame(spark, sent)).withColumns(
+        {"key": F.expr("binary(key)"), "value": F.expr("binary(value)"), "offset": F.lit(7).cast("bigint")}
     )
-    messages = kafka.from_records(records)
-    assert messages.dtypes == frame(spark, [], schemas.MESSAGE).dtypes
-    assert rows_of(messages) == [(3, 7, at(0), "kühl", None)]
-    assert kafka.to_records(messages).first().asDict() == {"key": "kühl", "value": None}
+    records = records.withColumn("timestamp", F.lit(at(999)))
+    assert kafka.from_records(records).dtypes == frame(spark, [], schemas.MESSAGE).dtypes
+    assert rows_of(kafka.from_records(records)) == sent
+    foreign = records.withColumn("headers", F.when(F.lit(False), F.col("headers")))
+    assert rows_of(kafka.from_records(foreign)) == [(3, 7, at(999), "kühl", None)]
+    assert kafka.to_records(frame(spark, sent), n_partitions=2).first()["partition"] == 1
 
 
 def test_kafka_options(spark):

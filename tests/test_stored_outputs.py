@@ -5,15 +5,16 @@ from __future__ import annotations
 import json
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from sensorlane import schemas
 from sensorlane.operators import changelog, codec, id_lists
-from sensorlane.plans import averages, ingest, late_data, temperatures
+from sensorlane.plans import averages, ingest, late_data, redrive, temperatures
 from sensorlane.sources.id_files import read_id_folder
 from sensorlane.sources.streams import StreamFolder
 from sensorlane.sources.tables import read_table
-from tests.support import assert_rows, at, frame, message, rows_of, run_sql
+from tests.support import MIDNIGHT_MS, assert_rows, at, frame, message, rows_of, run_sql, write_tables
 
 
 def test_published_messages_hold_what_was_submitted(spark, odd_tables):
@@ -62,6 +63,48 @@ def test_a_folder_of_id_files_is_loaded_line_by_line_and_once(spark, tmp_path):
     assert_rows(stream.read().where("msg_key is null").select("line_no", "msg_value"), lines)
 
 
+def test_id_files_are_loaded_whatever_their_names(spark, tmp_path):
+    names = ["a b%20.txt", "_master.txt", ".north", "_old/list", "sub/_x=1", "sub/_metadata"]
+    for name in [*names, "_SUCCESS", "sub/half._COPYING_"]:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(name)
+    files = read_id_folder(spark, str(tmp_path))
+    assert_rows(files.select("file_name", "file_text"), [(name.rpartition("/")[2], name) for name in names])
+    assert_rows(files, read_id_folder(spark, str(tmp_path)))
+
+
+def test_a_redrive_that_stops_midway_publishes_nothing_twice(spark, tmp_path, monkeypatch):
+    # The broken payloads are made up for the test.
+    sent = [('k "\\', '{"voltage":2} \n'), ("", "{ }"), ("k", '{"id":null,"voltage":"x"}'), (None, "{}"), ("k", "{")]
+    messages = frame(spark, [(0, offset, at(offset), *message) for offset, message in enumerate(sent)])
+    quarantine = redrive.Quarantine(spark, str(tmp_path / "quarantine"))
+    quarantine.rejected.append(codec.rejected(codec.decode_messages(messages)), 0)
+    stream = StreamFolder(spark, str(tmp_path / "stream"), schemas.MESSAGE)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(quarantine.released, "append", lambda *arguments: 1 / 0)
+        quarantine.redrive(redrive.id_from_key(), stream)
+    for _ in range(2):
+        reasons = quarantine.redrive(redrive.id_from_key(), stream)
+    published = codec.readings(stream.read()).select("msg_ts", "id", "voltage")
+    assert rows_of(published) == [(at(0), 'k "\\', 2.0), (at(1), "", 0.0)]
+    assert rows_of(reasons) == [(0, 2, "bad_number"), (0, 3, "bad_id"), (0, 4, "malformed")]
+    assert_rows(quarantine.read().select("msg_key", "msg_value"), sent[2:])
+
+
+def test_the_audit_tells_stale_averages_from_wrong_ones(spark, tmp_path):
+    published = {"right": 2.0 + 1e-12, "stale": 1.0, "wrong": 3.0, "unexpected": 2.0}
+    sent = [(key, value) for value in (1.0, 3.0) for key in ("right", "stale", "wrong", "missing")]
+    window = {"start": MIDNIGHT_MS, "end": MIDNIGHT_MS + 300_000}
+    updates = [(key, json.dumps({"average": average, **window})) for key, average in published.items()]
+    data_dir = write_tables(
+        tmp_path,
+        old_sensor_messages=[message(offset, 0, *reading) for offset, reading in enumerate(sent)],
+        average_messages=[(0, offset, at(0), *update) for offset, update in enumerate(updates)],
+    )
+    found = late_data.average_stream_audit(spark, data_dir).where(F.col("start_ms") == MIDNIGHT_MS)
+    assert_rows(found.select("msg_key", "status"), [(key, key) for key in ("stale", "wrong", "missing", "unexpected")])
+
+
 def test_loads_add_up_in_any_order_and_count_once(spark, tmp_path):
     table = averages.window_sums_table(spark, str(tmp_path))
     loads = {"first": [message(0, 5, "a", 1.0)], "second": [message(1, 6, "a", 2.0), message(2, 7, "a", 4.0)]}

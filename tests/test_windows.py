@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import defaultdict
 
 import pytest
 
 from sensorlane.operators import codec
-from sensorlane.operators.closing import ClosingRule, reach
+from sensorlane.operators.closing import ClosingRule, steps
 from sensorlane.operators.fold import Fold, fold_windows
 from sensorlane.operators.windows import HoppingWindows, span_sums, window_averages
-from tests.support import MIDNIGHT_MS, assert_rows, frame, message, rows_of
+from sensorlane.plans.late_data import late_drop_causes
+from tests.support import MIDNIGHT_MS, assert_rows, frame, message, rows_of, write_tables
 
 
 def readings_of(spark, messages):
@@ -78,7 +80,7 @@ def test_the_marks_of_earlier_readings_stand_in_for_them(spark, size, advance, g
     updates = rule.windows.expand(rule.accepted_spans(readings, marks))
     assert_rows(updates.select("msg_key", "start_ms", "msg_offset"), expected)
     oldest_changed = min(start_ms for _, start_ms, _ in expected)
-    assert oldest_changed - size * 1000 <= reach(marks).first()[0] <= oldest_changed
+    assert oldest_changed - size * 1000 <= min(row.was_open for row in steps(marks).collect()) <= oldest_changed
 
 
 @pytest.mark.parametrize("merge", [None, lambda earlier, later: earlier + later])
@@ -92,3 +94,22 @@ def test_a_fold_sees_arbitrary_state_in_arrival_order(spark, hot_keys, merge):
     folded = fold_windows(readings_of(spark, reversed(sent)), fold, windows=HoppingWindows(60_000, 60_000))
     expected = [("hot", 196, str([n for n in range(200) if n % 50])), ("rare", 4, "[0, 50, 100, 150]")]
     assert_rows(folded.select("msg_key", "n_readings", "result"), expected)
+
+
+@pytest.mark.parametrize("merge", [None, lambda earlier, later: earlier + later])
+@pytest.mark.parametrize(("result_type", "special"), [("double", math.nan), ("bigint", 2**53 + 1)])
+def test_a_folds_results_survive_on_the_plain_and_the_sliced_path(spark, hot_keys, merge, result_type, special):
+    fold = Fold(float, lambda total, value: total + value, lambda total: special if total else None, merge, result_type)
+    sent = [message(n, n % 2 * 60, "hot" if n > 1 else "rare", ["NaN", 0][n % 2]) for n in range(200)]
+    folded = fold_windows(readings_of(spark, sent), fold, windows=HoppingWindows(60_000, 60_000))
+    results = [(MIDNIGHT_MS, special), (MIDNIGHT_MS + 60_000, None)]
+    expected = [(key, *result) for key in ("hot", "rare") for result in results]
+    assert_rows(folded.select("msg_key", "start_ms", "result"), expected)
+
+
+def test_only_a_fast_clock_is_blamed_for_late_drops(spark, tmp_path):
+    sent = [(seconds, "punctual") for seconds in range(0, 1800, 10)]
+    sent[30], sent[150] = (300 + 400, "fast"), (1500 - 200, "late")
+    data_dir = write_tables(tmp_path, sensor_messages=[message(n, *reading) for n, reading in enumerate(sent)])
+    causes = late_drop_causes(spark, data_dir).select("msg_key", "lead_ms", "clock_ahead")
+    assert rows_of(causes) == [("fast", 390_000, True), ("punctual", -10_000, False)]

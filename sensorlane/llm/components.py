@@ -16,7 +16,7 @@ _LINKS_IN_MEMORY = 1_000_000
 
 
 def with_component_ids(members: DataFrame, links: DataFrame, id_column: str) -> DataFrame:
-    """Add ``component_id``, the smallest id that is reachable from each of ``members``.
+    """Add ``component_id``, the smallest id that is reachable from each of ``members``, and its group's ``root`` node.
 
     Members sit on a bigint ``node``, which equal items share, and ``links`` tie a node ``one`` to a node ``other``.
     A member without a node reaches only itself. ``members`` are read twice.
@@ -26,7 +26,7 @@ def with_component_ids(members: DataFrame, links: DataFrame, id_column: str) ->
     rooted = rooted.withColumn("root", F.coalesce("root", "node"))
     smallest = rooted.groupBy("root").agg(F.min(id_column).alias("component_id"))
     named = lookup(rooted, smallest, "root", "left")
-    return named.withColumn("component_id", F.coalesce("component_id", id_column)).drop("root")
+    return named.withColumn("component_id", F.coalesce("component_id", id_column))
 
 
 def spanning_stars(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

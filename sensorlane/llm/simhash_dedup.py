@@ -34,28 +34,26 @@ _HASH_SEED = 42
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """One row per row of ``docs``: its key ``doc``, ``doc_id``, the bigint ``fingerprint`` and ``component_id``.
+    """For each row of ``docs``: its key ``doc``, ``doc_id``, the bigint ``fingerprint``, ``component_id`` and ``root``.
 
     Documents link if their fingerprints differ in at most ``max_distance`` bits, and ``component_id`` is the smallest
     ``doc_id`` that links lead to. Null and wordless texts have fingerprint zero, and so link with each other.
     Repeated rows and ids each get their own row. Null ids link like others and name a group only if it has no other.
+    ``root`` is the group's least fingerprint, which tells groups apart even then.
     """
     rows = with_fingerprints(docs.select(document_key().alias("doc"), "text"), shingle_words)
     rows = stored(rows.selectExpr("doc", "doc.doc_id", "fingerprint as node"), "fingerprints")
     distinct = stored(rows.selectExpr("node as fingerprint").distinct(), "distinct-fingerprints")
     groups = with_component_ids(rows, hamming_links(distinct, max_distance), "doc_id")
-    return groups.selectExpr("doc", "doc_id", "node as fingerprint", "component_id")
+    return groups.selectExpr("doc", "doc_id", "node as fingerprint", "component_id", "root")
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row of each group of ``near_duplicate_groups``, that with the smallest ``doc_id``, unchanged.
-
-    Of a group in which all ids are null, one row per fingerprint stays.
-    """
+    """Exactly one row of each group of ``near_duplicate_groups``, that with the smallest ``doc_id``, unchanged."""
     firsts = near_duplicate_groups(docs, shingle_words, max_distance).where("doc_id <=> component_id")
-    firsts = firsts.groupBy("component_id", "fingerprint").agg(F.min("doc").alias("_doc")).select("_doc")
+    firsts = firsts.groupBy("root").agg(F.min("doc").alias("_doc")).select("_doc")
     keyed = docs.select(document_key().alias("_doc"), F.struct("*").alias("row")).dropDuplicates(["_doc"])
     return keyed.join(firsts, "_doc", "left_semi").select("row.*")
 

@@ -28,7 +28,7 @@ def test_fingerprints_and_groups_of_odd_documents(spark):
     groups = plain.components(ids, plain.hamming_matrix(fingerprints) <= 2)
     signed = np.array(fingerprints, np.uint64).view(np.int64).tolist()
     found = simhash_dedup.near_duplicate_groups(table(spark, docs))
-    assert_rows(found.drop("doc"), zip(ids, signed, groups, strict=True))
+    assert_rows(found.drop("doc", "root"), zip(ids, signed, groups, strict=True))
     assert groups[-5:] == [20, 20, 3, 23, 24]
 
     kept = rows_of(simhash_dedup.drop_near_duplicates(table(spark, docs)).select("doc_id", "text"))

@@ -174,7 +174,9 @@ def _shared_seeds(texts: DataFrame, search: RepeatSearch) -> DataFrame:
             rows = {name: values[is_new_text] for name, values in columns.items()}
             yield pa.record_batch({"doc": batch["doc"].take(owners[is_new_text]), **rows})
 
-    seeds = texts.mapInArrow(announce, f"doc {DOCUMENT_KEY_TYPE}, seed bigint, known boolean, salted boolean")
+    # Which row is salted depends on the order, and a task that is repeated must salt the same ones.
+    in_order = texts.sortWithinPartitions("doc")
+    seeds = in_order.mapInArrow(announce, f"doc {DOCUMENT_KEY_TYPE}, seed bigint, known boolean, salted boolean")
     meeting = Window.partitionBy("seed", F.when(F.col("salted"), F.hash("doc")))
     shared = seeds.withColumn("places", F.count("*").over(meeting)).where("known or places > 1")
     return shared.groupBy("doc").agg(F.collect_set("seed").alias("seeds"))

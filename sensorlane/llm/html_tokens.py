@@ -126,7 +126,7 @@ class _Reader:
         is_plain_inline = tag in _INLINE and not self._open[tag]
         if tag in _CHILDLESS or (is_plain_inline and parent.is_furniture) or _closes_itself(attributes):
             return
-        name, is_marked = _read_attributes(attributes) if attributes else ("", False)
+        name, is_marked = _read_attributes(tag, attributes) if attributes else ("", False)
         is_furniture = is_marked or tag in _FURNITURE or (tag == "header" and not parent.in_article)
         if is_plain_inline and not is_furniture:
             return
@@ -153,6 +153,8 @@ class _Reader:
                 pass
 
     def finish(self) -> Page:
+        while self._open["svg"]:
+            self._pop()
         self._end_block()
         while len(self._stack) > 1:
             self._pop()
@@ -167,6 +169,8 @@ class _Reader:
         return element.tag
 
     def _end_block(self) -> None:
+        if self._open["svg"]:
+            return
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             element = self._stack[-1]
             block = Block(token_of(f" {text}", element.role), text, max(len(text) - self._linked_chars, 0), element)
@@ -179,11 +183,13 @@ def _closes_itself(attributes: str) -> bool:
     return attributes == "/" or attributes.endswith((" /", '"/', "'/"))
 
 
-def _read_attributes(attributes: str) -> tuple[str, bool]:
+def _read_attributes(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's name, without the numbers that vary by page, and whether it is hidden or named as furniture."""
     values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
     words = (word for name in names if not name.startswith(_DESCRIPTIONS) for word in _NAME_WORD.findall(name))
+    # What calls itself an article is furniture only by a whole name: "comment", but not "comments-open".
+    words = names if tag in ("article", "main") else words
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     name = re.sub(r"[-_]\d+|\d{3,}", "", names[0]) if names else ""
     return name, is_hidden or not _FURNITURE_NAMES.isdisjoint(words)

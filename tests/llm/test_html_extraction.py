@@ -34,6 +34,9 @@ LONE_PAGES = {
     ),
     "</div></p><article><p>same</p><p>same</p><p>cut <a href='": "same\n\nsame\n\ncut",
     f"<p>&#{'9' * 5000};&#{'0' * 20}65;": "�A",
+    "<article class='post comments-open'><p>an <svg><path d='M0'/><text>icon</text></svg>inline image": (
+        "an inline image"
+    ),
     "<div>" * 20_000 + "deep": "deep",
     "<article>" + "<p>long text</p>" * 30_000: "\n\n".join(["long text"] * 30_000),
 }

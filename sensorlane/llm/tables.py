@@ -5,17 +5,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlane.sources.filesystem import SharedPath
 from sensorlane.sources.workspace import materialize
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 DOCUMENT_KEY_TYPE = "struct<doc_id: bigint, digest: bigint>"
 
+_MIN_TASK_BYTES = 1 << 19
+# Spark can split the files that are larger than a usual row group by itself.
+_ROW_GROUP_BYTES = 128 << 20
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of them.
+
+    A small table in a few files is dealt out to all cores, since the work on a text dwarfs that of moving it.
+    """
+    path, n_cores = f"{data_dir}/{name}.parquet", spark.sparkContext.defaultParallelism
+    table = spark.read.parquet(path)
+    n_files, n_bytes = len(table.inputFiles()), SharedPath(spark, path).n_bytes()
+    n_parts = min(n_cores, n_bytes // _MIN_TASK_BYTES)
+    return table.repartition(n_parts) if 2 * n_files <= n_parts and n_bytes < n_files * _ROW_GROUP_BYTES else table
 
 
 def document_key() -> Column:

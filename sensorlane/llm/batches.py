@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 # Text handled at once. Working memory is a small multiple of this or of the longest text, whichever is larger.
 SLICE_BYTES = 1 << 21
 
-_MEMO_BYTES = 96 << 20
-_MEMO_ENTRY_BYTES = 140
+_MEMO_BYTES = 48 << 20
 
 
 class Portable:
@@ -31,22 +30,24 @@ class Portable:
 
 
 class Memo:
-    """Remembers what ``compute`` made of each word, and starts afresh when that takes too much memory."""
+    """Remembers the value that ``compute`` gave each word, and starts afresh when that takes too much memory."""
 
-    def __init__(self, compute: Callable[[list[str]], list[bytes]]):
+    def __init__(self, compute: Callable[[list[str]], pa.Array]):
         self._compute = compute
-        self._known, self._n_bytes = {}, 0
-
-    def __call__(self, distinct_words: pa.Array) -> list[bytes]:
-        if self._n_bytes > _MEMO_BYTES:
-            self._known, self._n_bytes = {}, 0
-        words = distinct_words.to_numpy(zero_copy_only=False).tolist()
-        values = list(map(self._known.get, words))
-        missing = [place for place, value in enumerate(values) if value is None]
-        for place, value in zip(missing, self._compute([words[place] for place in missing]), strict=True):
-            values[place] = self._known[words[place]] = value
-            self._n_bytes += _MEMO_ENTRY_BYTES + len(words[place]) + len(value)
-        return values
+        self._known = None
+
+    def __call__(self, distinct_words: pa.Array) -> pa.Array:
+        rows, known = np.full(len(distinct_words), -1), []
+        if self._known is not None and self._known.nbytes < _MEMO_BYTES:
+            known = [self._known]
+            # Probing this way round keeps the hash table small.
+            places = pc.index_in(self._known["word"], distinct_words)
+            rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        missing = distinct_words.filter(rows < 0)
+        rows[rows < 0] = sum(map(len, known)) + np.arange(len(missing))
+        values = self._compute(missing.to_numpy(zero_copy_only=False).tolist())
+        self._known = pa.concat_batches([*known, pa.record_batch({"word": missing, "value": values})])
+        return self._known["value"].take(rows)
 
 
 def text_or_empty(column: str = "text") -> Column:

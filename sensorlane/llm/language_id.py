@@ -44,7 +44,7 @@ class LanguageModel:
         """``lang_pred`` and ``score`` of each text."""
         words = Words.of(texts)
         ids, distinct = words.encoded()
-        evidence = np.frombuffer(b"".join(self._evidence_of(distinct)), np.float32).reshape(-1, len(self.languages) + 2)
+        evidence = self._evidence_of(distinct).flatten().to_numpy().reshape(-1, len(self.languages) + 2)
         n_words, n_scored, *gains = (range_sums(column[ids], words.bounds) for column in evidence.T.copy())
         if not gains:
             return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
@@ -61,7 +61,7 @@ class LanguageModel:
         of_length = self._features["n"].to_numpy()
         return {n: _FeatureTable(self._features.filter(of_length == n), self.languages) for n in lengths}
 
-    def _weigh(self, tokens: list[str]) -> list[bytes]:
+    def _weigh(self, tokens: list[str]) -> pa.Array:
         """For each stretch between white space: its words, those that could be scored, and each language's gain."""
         words_of = list(map(regex.compile(_LETTERS).findall, map(str.lower, tokens)))
         words = list(chain.from_iterable(words_of))
@@ -73,7 +73,7 @@ class LanguageModel:
             evidence[unscored, 1], evidence[unscored, 2:] = scored, gains
             unscored = unscored[~scored]
         sums = range_sums(evidence, offsets_of(list(map(len, words_of)))).astype(np.float32)
-        return [row.tobytes() for row in sums]
+        return pa.FixedSizeListArray.from_arrays(sums.ravel(), sums.shape[1])
 
 
 class _FeatureTable:

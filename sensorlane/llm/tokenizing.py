@@ -6,7 +6,6 @@ import json
 import os
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sensorlane.llm.batches import Memo, Portable, joined_ranges, offsets_of, owners_of, sliced, text_or_empty
+from sensorlane.llm.batches import Memo, Portable, offsets_of, owners_of, sliced, text_or_empty
 from sensorlane.llm.words import byte_strings, flat_bytes, is_white_space
 
 ID_TYPE = np.dtype("<u4")
@@ -64,31 +63,28 @@ def token_pieces(docs: DataFrame, tokenizer_path: str | Path, max_tokens: int, e
 class _Encoder:
     """A ``tokenizers`` tokenizer that encodes a chunk of text once and remembers its ids.
 
-    The byte-level split pattern never lets a token run from a visible character into white space. For such a
-    tokenizer, texts are cut at those places, so chunks are mostly single words. For others a chunk is a whole text.
+    For a byte-level tokenizer, texts are cut where its split pattern is sure to cut them too, so chunks are mostly
+    single words. For others a chunk is a whole text.
     """
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._splits_at_spaces = _splits_at_spaces(json.loads(definition))
+        self._is_byte_level = _is_byte_level(json.loads(definition))
         self._ids_of = Memo(self._encode_chunks)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and where each text's ids start and the last one's end."""
         data, edges = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, dtype=bool)
-        if self._splits_at_spaces:
-            visible = (data > 0x20) & (data < 0x7F)
-            is_cut[1:-1] = visible[:-1] & is_white_space(data[1:])
-            is_cut[:-2] |= (data[:-1] == 0x20) & visible[1:]
+        if self._is_byte_level:
+            is_cut[:-1] = _starts_pre_token(data)
         is_cut[edges] = True
         cuts = np.flatnonzero(is_cut)
 
         chunks = byte_strings(data, cuts).dictionary_encode()
-        encoded, chunk = self._ids_of(chunks.dictionary.cast(pa.large_string())), chunks.indices.to_numpy()
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
-        ids = np.frombuffer(b"".join(encoded), ID_TYPE)[joined_ranges(offsets_of(sizes)[chunk], sizes[chunk])]
-        return ids, offsets_of(sizes[chunk])[np.searchsorted(cuts, edges)]
+        ids = self._ids_of(chunks.dictionary.cast(pa.string())).take(chunks.indices)
+        bounds = ids.offsets.to_numpy()[np.searchsorted(cuts, edges)]
+        return ids.values.to_numpy().astype(ID_TYPE, copy=False), bounds.astype(np.int64)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -98,18 +94,33 @@ class _Encoder:
         tokenizer.no_truncation()
         return tokenizer
 
-    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        encoded, per_call = [], _CHUNKS_PER_CALL if self._splits_at_spaces else 1
+    def _encode_chunks(self, chunks: list[str]) -> pa.Array:
+        ids, offsets, per_call = [], [0], _CHUNKS_PER_CALL if self._is_byte_level else 1
         for first in range(0, len(chunks), per_call):
             part = chunks[first : first + per_call]
             encoding = self._tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(part) + 1)) * ID_TYPE.itemsize
-            encoded += (ids[start:end] for start, end in pairwise(bounds.tolist()))
-        return encoded
+            offsets += (len(ids) + np.searchsorted(encoding.word_ids, np.arange(len(part)), side="right")).tolist()
+            ids += encoding.ids
+        return pa.ListArray.from_arrays(offsets, pa.array(ids, pa.uint32()))
 
 
-def _splits_at_spaces(definition: dict) -> bool:
+def _starts_pre_token(data: np.ndarray) -> np.ndarray:
+    """The bytes at which the byte-level pattern starts a new pre-token, as far as ASCII characters tell.
+
+    It cuts after a visible character before white space, and after a letter before punctuation. The last white space
+    before a visible character joins that if it is a space, and otherwise stands alone.
+    """
+    white, visible = is_white_space(data), (data > 0x20) & (data < 0x7F)
+    letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    last_white = white[:-1] & visible[1:]
+    starts = np.zeros(len(data), dtype=bool)
+    starts[1:] = (visible[:-1] & white[1:]) | (letter[:-1] & visible[1:] & ~letter[1:])
+    starts[1:] |= last_white & (data[:-1] != 0x20)
+    starts[:-1] |= last_white
+    return starts
+
+
+def _is_byte_level(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     return (
         splitter.get("type") == "ByteLevel"

@@ -33,6 +33,27 @@ LANGUAGE_FOLDS = 5
 
 _N_REMOVED = "aggregate(removed, 0L, (total, span) -> total + span.end - span.start) as n_removed"
 
+# What ``repeated_passages`` returns, stated a second time as plain DuckDB SQL over every window.
+REPEATED_PASSAGES_SQL = rf"""
+WITH split AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '{WORD}') AS words FROM documents),
+words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+windows AS (
+    SELECT *, if(count(*) OVER ahead = 13, string_agg(word, ' ') OVER ahead, NULL) AS passage
+    FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
+),
+judged AS (SELECT *, passage IS NOT NULL AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS repeats FROM windows),
+cut AS (SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS removed FROM judged)
+SELECT
+    doc_id,
+    count(word) AS n_words,
+    count(word) FILTER (removed) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM documents
+LEFT JOIN cut USING (doc_id)
+GROUP BY doc_id
+"""
+
 
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the embeddings of each label by cosine, and mark the first of each group as kept."""
@@ -125,3 +146,17 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+
+
+JOBS = (
+    page_main_text,
+    document_languages,
+    document_quality,
+    simhash_near_duplicates,
+    embedding_near_duplicates,
+    repeated_passages,
+    repeated_byte_strings,
+    unigram_token_counts,
+    source_mix,
+    packed_sequences,
+)

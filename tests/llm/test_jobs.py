@@ -9,37 +9,25 @@ import zlib
 from collections import Counter
 from itertools import compress
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from sensorlane.llm import jobs
+from sensorlane.llm.__main__ import main
 from sensorlane.llm.tables import DOCUMENT_COLUMNS, stored
 from tests.llm import plain
 from tests.llm.corpus import DOCUMENTS, odd_documents, table, with_clashing_columns
 from tests.support import arrow_table, assert_rows, rows_of
 
-JOBS = [
-    jobs.embedding_near_duplicates,
-    jobs.unigram_token_counts,
-    jobs.page_main_text,
-    jobs.packed_sequences,
-    jobs.repeated_byte_strings,
-    jobs.source_mix,
-    jobs.repeated_passages,
-    jobs.document_languages,
-    jobs.simhash_near_duplicates,
-    jobs.document_quality,
-    corpus_pipeline.run,
-]
-
 
 def read(data_dir: str, name: str, *columns: str) -> list[tuple]:
     return rows_of(pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns)))
 
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [*jobs.JOBS, corpus_pipeline.run], ids=lambda job: job.__name__)
 def test_empty_tables_give_empty_results(spark, tmp_path, job):
     vectors = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()})
     pq.write_table(vectors.empty_table(), tmp_path / "embeddings.parquet")
@@ -60,6 +48,13 @@ def test_the_reports_on_repeats_describe_what_is_left(spark, small_tables):
     assert_rows(jobs.repeated_byte_strings(spark, small_tables), strings)
 
 
+def test_the_command_line_writes_what_the_sql_statement_says(spark, medium_tables, tmp_path):
+    main(["repeated_passages", "--data", medium_tables, "--output", str(tmp_path / "result")])
+    with duckdb.connect() as database:
+        database.read_parquet(f"{medium_tables}/documents.parquet").create_view("documents")
+        assert_rows(pq.read_table(tmp_path / "result"), database.sql(jobs.REPEATED_PASSAGES_SQL).to_arrow_table())
+
+
 def test_fingerprints_are_reported_in_hexadecimal(spark, small_tables):
     docs = read(small_tables, "documents", "doc_id", "text")
     expected = [(doc_id, f"{plain.fingerprint(text):016x}") for doc_id, text in docs]

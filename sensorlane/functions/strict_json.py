@@ -28,6 +28,9 @@ NON_FINITE = "(?:NaN|Infinity|-Infinity)"
 _STRING = r'(?s)"((?:[^"\\]++|\\.)*+)"?'
 _BARE_NUMBER = rf"(?<![0-9])({NUMBER})(?=[ \t\r\n]*+[,}}\]])"
 
+# A text of this size cannot nest too deeply for the parser to hand its values back as text.
+MAX_PARSED_BYTES = 1900
+
 # The parser refuses names of 50,000 bytes. A valid name of this many characters is read as the empty name instead.
 MAX_NAME_CHARS = 10_000
 _VALID_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
@@ -59,7 +62,10 @@ def parse_fields(text: Column, names: Sequence[str]) -> Column:
 
 
 def parse_all_fields(text: Column) -> Column:
-    """Parse every top-level field of ``text``, for ``is_object`` and ``field_types``."""
+    """Parse every top-level field of a ``text`` of at most ``MAX_PARSED_BYTES``, for ``is_object`` and ``field_types``.
+
+    Longer texts are for ``scan_field_types``.
+    """
     return _parse(text, "map<string, string>")
 
 
@@ -106,3 +112,32 @@ def field_types(parsed: Column) -> Column:
             token_text(entry["key"]).alias("field_name"), json_type(entry["value"]).alias("json_type")
         ),
     )
+
+
+def scan_field_types(text: Column) -> Column:
+    """``field_types`` of a text of any size and depth, or null if it is no object. Brackets are counted, not parsed."""
+    tokens = F.regexp_extract_all(text, F.lit(_STRING + r'|[\[\]{}]|[^\[\]{}",:\s]++'), 0)
+
+    def step(state: Column, item: Column) -> Column:
+        depth = state["depth"] + F.when(item.isin("{", "["), 1).when(item.isin("}", "]"), -1).otherwise(0)
+        top = F.when((state["depth"] == 1) & (depth > 0), F.array_append(state["top"], item)).otherwise(state["top"])
+        return F.struct(depth.alias("depth"), top.alias("top"))
+
+    def describe(name: Column, value: Column) -> Column:
+        unescaped = F.from_json(F.concat(F.lit("["), name, F.lit("]")), "array<string>", _OPTIONS)[0]
+        return F.struct(unescaped.alias("field_name"), json_type(_as_token(value)).alias("json_type"))
+
+    def pair_up(state: Column) -> Column:
+        names, values = (_every_other(state["top"], first) for first in (0, 1))
+        return F.zip_with(names, values, describe)
+
+    start = F.expr("named_struct('depth', 0, 'top', cast(array() as array<string>))")
+    return F.when(is_object(parse_fields(text, ())), F.aggregate(tokens, start, step, pair_up))
+
+
+def _as_token(value: Column) -> Column:
+    return F.when(value.startswith('"'), STRING_MARK).when(value != "null", value)
+
+
+def _every_other(items: Column, first: int) -> Column:
+    return F.filter(items, lambda _, place: place % 2 == first)

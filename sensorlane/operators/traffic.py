@@ -48,11 +48,16 @@ def field_census(messages: DataFrame) -> DataFrame:
             for name, json_type in zip(READING_FIELDS, ("string", "number", "number"))
         )
     )
-    parser = F.when(~strict_json.matches(payload, USUAL_READING), strict_json.parse_all_fields(payload))
-    fields = F.when(parsed.isNull(), usual_fields).when(strict_json.is_object(parsed), strict_json.field_types(parsed))
+    is_long = F.octet_length(payload) > strict_json.MAX_PARSED_BYTES
+    parser = F.when(~is_long & ~strict_json.matches(payload, USUAL_READING), strict_json.parse_all_fields(payload))
+    fields = (
+        F.when(is_long, strict_json.scan_field_types(payload))
+        .when(parsed.isNull(), usual_fields)
+        .when(strict_json.is_object(parsed), strict_json.field_types(parsed))
+    )
     return (
         messages.where(payload.isNotNull())
-        .select("msg_ts", parser.alias("parsed"))
+        .select("msg_ts", payload, parser.alias("parsed"))
         .select("msg_ts", fields.alias("fields"))
         .groupBy("fields")
         .agg(F.count("*").alias("n"), F.min("msg_ts").alias("first_ts"), F.max("msg_ts").alias("last_ts"))

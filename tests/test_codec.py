@@ -14,7 +14,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from sensorlane import schemas
-from sensorlane.functions import text
+from sensorlane.functions import strict_json, text
 from sensorlane.operators import codec, traffic
 from tests.odd_fleet import IDS, UNUSUAL_PAYLOADS
 from tests.support import assert_rows, at, frame, message, payload
@@ -106,7 +106,9 @@ def test_decoding_agrees_with_a_strict_parser(spark):
     assert_rows(decoded.select("msg_offset", "msg_value", "reason", *good), expected)
 
 
-def test_field_census_agrees_with_a_strict_parser(spark):
+@pytest.mark.parametrize("max_parsed_bytes", [strict_json.MAX_PARSED_BYTES, 0])
+def test_field_census_agrees_with_a_strict_parser(spark, monkeypatch, max_parsed_bytes):
+    monkeypatch.setattr(strict_json, "MAX_PARSED_BYTES", max_parsed_bytes)
     values = TRICKY_PAYLOADS + mutations(3000)
     kinds = {Number: "number", str: "string", bool: "boolean", type(None): "null", dict: "object", list: "array"}
     objects = (strict_object(value) or {} for value in values if value)
@@ -195,3 +197,9 @@ def test_two_decimals_start_from_the_shortest_digits(spark):
         expected = [(f"{Decimal(repr(number)):.2f}",) for number in numbers]
     found = frame(spark, zip([*numbers, math.inf, math.nan]), "x double").select(text.two_decimals(F.col("x")))
     assert_rows(found, [*expected, ("Infinity",), ("NaN",)])
+
+
+def test_the_field_census_sees_deep_values_and_whole_names(spark):
+    value = f'{{"deep":{"[" * 1100}{"]" * 1100},"{"n" * 60_000}":null}}'
+    census = traffic.field_census(frame(spark, [(0, 0, at(0), "a", value)]))
+    assert_rows(census.select("field_name", "json_type"), [("deep", "array"), ("n" * 60_000, "null")])

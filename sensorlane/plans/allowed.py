@@ -80,7 +80,7 @@ def asof_site_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     A change applies from its own instant on. ``change_offset`` names the change that decided, which may be a delete.
     """
     changes = read_table(spark, data_dir, "allowed_changes")
-    enriched = changelog.with_site_as_of(stored_readings(spark, data_dir), changes)
+    enriched = changelog.with_site_as_of(stored_readings(read_table(spark, data_dir, "sensor_messages")), changes)
     return enriched.selectExpr(*LOG_POSITION, "msg_key", "change_offset", "site", "site is not null as valid")
 
 

@@ -51,7 +51,8 @@ def site_hopping_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every reading weighs the same, so a sensor that sends more often counts for more.
     """
-    readings = stored_readings(spark, data_dir, "temperature").where(is_finite("temperature"))
+    messages = read_table(spark, data_dir, "sensor_messages")
+    readings = stored_readings(messages, "temperature").where(is_finite("temperature"))
     sited = changelog.with_site_as_of(readings, read_table(spark, data_dir, "allowed_changes"))
     return windows.group_averages(sited.where("site is not null"), "site")
 
@@ -63,6 +64,7 @@ def window_sum_count_merge(spark: SparkSession, data_dir: str, n_loads: int = 3)
     """
     messages = read_table(spark, data_dir, "sensor_messages")
     table = window_sums_table(spark, new_workspace(spark, "window-sums"))
-    for load_no, in_load in enumerate(cut_log(messages, "msg_offset", n_loads)):
+    loads, _ = cut_log(messages, "msg_offset", n_loads)
+    for load_no, in_load in enumerate(loads):
         add_load(table, messages.where(in_load), f"load-{load_no}")
     return table.read()

@@ -64,5 +64,6 @@ def user_window_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     Arrival order exists only within a partition, so there is a row per partition, key and window. Any other ``Fold``
     can take the place of the smoothing.
     """
-    readings = stored_readings(spark, data_dir, "temperature").where(is_finite("temperature"))
+    messages = read_table(spark, data_dir, "sensor_messages")
+    readings = stored_readings(messages, "temperature").where(is_finite("temperature"))
     return fold_windows(readings, exponential_smoothing()).withColumnRenamed("result", "smoothed")

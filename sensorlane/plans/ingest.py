@@ -36,10 +36,10 @@ def decode(messages: DataFrame, readings: StreamFolder, quarantine: StreamFolder
             (staged / outcome).rename(outputs[outcome].batch_path(outputs[outcome].next_batch_id()))
 
 
-def stored_readings(spark: SparkSession, data_dir: str, *fields: str, table: str = "sensor_messages") -> DataFrame:
+def stored_readings(messages: DataFrame, *fields: str) -> DataFrame:
     """The keyed readings of a log with just these ``fields``, decoded once for a job that reads them several times."""
-    readings = codec.keyed_readings(read_table(spark, data_dir, table))
-    return materialize(readings.select(*schemas.LOG_POSITION, "msg_ts", "msg_key", *fields), "readings")
+    readings = codec.keyed_readings(messages).select(*schemas.LOG_POSITION, "msg_ts", "msg_key", *fields)
+    return materialize(readings, "readings")
 
 
 def load_ids(files: DataFrame, stream: Stream) -> None:

@@ -28,7 +28,7 @@ def correct(table: KeyedTable, complete: DataFrame) -> DataFrame:
 
 
 def _timed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lateness.with_stream_time(stored_readings(spark, data_dir))
+    return lateness.with_stream_time(stored_readings(read_table(spark, data_dir, "sensor_messages")))
 
 
 def _stored_marks(readings: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def average_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each row has the count and mean of its partition, key and window just after its reading was added.
     """
-    readings = stored_readings(spark, data_dir, "temperature")
+    readings = stored_readings(read_table(spark, data_dir, "sensor_messages"), "temperature")
     return lateness.average_updates(_accepted_spans(readings))
 
 
@@ -75,7 +75,7 @@ def late_drop_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     Every dropped update is charged to the key of the reading that closed its window in that partition. Some reading
     always does, so only the keys with ``clock_ahead`` are at fault; the others merely came before a late one.
     """
-    readings = stored_readings(spark, data_dir)
+    readings = stored_readings(read_table(spark, data_dir, "sensor_messages"))
     return lateness.drop_causes(NO_GRACE.dropped_updates(readings, _stored_marks(readings)), readings)
 
 
@@ -85,7 +85,7 @@ def average_stream_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     A window is ``missing`` or ``unexpected`` if only one side has it. Its last published average is ``stale`` if it
     was right before further readings came, and otherwise ``wrong``.
     """
-    readings = stored_readings(spark, data_dir, "temperature", table="old_sensor_messages")
+    readings = stored_readings(read_table(spark, data_dir, "old_sensor_messages"), "temperature")
     return audit.audit_averages(_accepted_spans(readings), read_table(spark, data_dir, "average_messages"))
 
 
@@ -111,7 +111,7 @@ def late_correction_upsert(spark: SparkSession, data_dir: str, store_dir: str |
     A window that lost all its readings is an ``insert``, one that lost some an ``update``. A second run on the same
     ``store_dir`` finds nothing to do.
     """
-    temperatures = stored_readings(spark, data_dir, "temperature")
+    temperatures = stored_readings(read_table(spark, data_dir, "sensor_messages"), "temperature")
     table = averages_table(spark, store_dir or new_workspace(spark, "live-averages"))
     table.upsert_load(live_averages(temperatures), "live")
     return correct(table, windows.window_averages(temperatures, ["msg_key"]))

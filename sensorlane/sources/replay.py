@@ -39,15 +39,15 @@ class Resumable(Protocol):
         """Process the input that has arrived since the last call."""
 
 
-def cut_log(log: DataFrame, arrival: str, n_parts: int) -> list[Column]:
-    """Conditions that cut a log into consecutive ranges of ``arrival`` of about equal size. Each row meets one."""
+def cut_log(log: DataFrame, arrival: str, n_parts: int) -> tuple[list[Column], int]:
+    """Conditions that cut a log into consecutive ranges of ``arrival`` of about equal size, and its number of rows."""
     if n_parts == 1:
-        return [F.lit(True)]
+        return [F.lit(True)], log.count()
     shares = [part / n_parts for part in range(1, n_parts)]
-    ends = log.agg(F.percentile_approx(arrival, shares, 30 * n_parts)).first()[0] or []
-    lower = [F.lit(True), *(F.col(arrival) > end for end in ends)]
-    upper = [*(F.col(arrival) <= end for end in ends), F.lit(True)]
-    return [above & below for above, below in zip(lower, upper)]
+    ends, n_rows = log.agg(F.percentile_approx(arrival, shares, 30 * n_parts), F.count("*")).first()
+    lower = [F.lit(True), *(F.col(arrival) > end for end in ends or ())]
+    upper = [*(F.col(arrival) <= end for end in ends or ()), F.lit(True)]
+    return [above & below for above, below in zip(lower, upper)], n_rows
 
 
 class Replay:
@@ -72,11 +72,10 @@ class Replay:
 
     def of_log(self, log: DataFrame, name: str, arrival: str = "msg_offset") -> StreamFolder:
         """The stream that will receive ``log`` in the order of its column ``arrival``."""
-        rows_per_core = log.count() / self.spark.sparkContext.defaultParallelism
-        parts = cut_log(log, arrival, self.n_batches)
+        parts, n_rows = cut_log(log, arrival, self.n_batches)
         batch_no = F.coalesce(*(F.when(in_part, number) for number, in_part in enumerate(parts)))
         # A log that is stored in a few large pieces still arrives in enough files to keep all cores busy.
-        file_rows = max(math.ceil(rows_per_core / self.n_batches), _MIN_FILE_ROWS)
+        file_rows = max(math.ceil(n_rows / self.spark.sparkContext.defaultParallelism / self.n_batches), _MIN_FILE_ROWS)
         staged = SharedPath(self.spark, f"{self.root}/_waiting/{name}")
         writer = parquet_writer(log.withColumn("batch_no", batch_no)).option("maxRecordsPerFile", file_rows)
         writer.partitionBy("batch_no").parquet(staged.uri)

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from sensorlane.functions.time import DAY_MS, HOUR_MS, MICROS_PER_MS
 from sensorlane.functions.values import LOW_VOLTAGE, is_low
+from sensorlane.operators.ordered import OrderedGroups
 from sensorlane.operators.series import TIME_ORDER, time_series
+from sensorlane.sources.workspace import materialize
 
 # A rise of more than this many volts from one reading to the next is a new battery.
 REPLACEMENT_JUMP = 0.5
@@ -20,20 +22,26 @@ def _is_replacement() -> Column:
 
 
 def episodes(submissions: DataFrame) -> DataFrame:
-    """Each sensor's runs of consecutive low readings, numbered, with their depth and time of recovery."""
+    """Each sensor's runs of consecutive low readings, numbered, with their depth and time of recovery.
+
+    A run and the healthy reading that ends it have the same number of healthy readings before them.
+    """
     rows, sensors = time_series(submissions, "voltage")
-    low = sensors.neighbours(rows, before=("voltage", -1), after=("voltage", 1), next_at=("sent_at", 1)).where(is_low())
-    return (
-        sensors.running(low, sums={"episode_no": F.when(is_low("before"), 0).otherwise(1)})
-        .groupBy("sensor_id", "episode_no")
+    healthy, low_at = (~is_low()).cast("int"), F.when(is_low(), F.col("sent_at"))
+    runs = (
+        sensors.running(rows, sums={"n_healthy": healthy})
+        .groupBy("sensor_id", (F.col("n_healthy") - healthy).alias("run"))
         .agg(
-            F.min("sent_at").alias("first_ts"),
-            F.max("sent_at").alias("last_ts"),
-            F.count("*").alias("n_readings"),
+            F.min(low_at).alias("first_ts"),
+            F.max(low_at).alias("last_ts"),
+            F.count(low_at).alias("n_readings"),
             F.min("voltage").alias("lowest_voltage"),
-            F.max(F.when(~is_low("after"), F.col("next_at"))).alias("recovered_at"),
+            F.max(F.when(~is_low(), F.col("sent_at"))).alias("recovered_at"),
         )
     )
+    runs = materialize(runs.where("n_readings > 0"), "episodes")
+    numbered = OrderedGroups.measure(runs, ["sensor_id"], ["run"]).running(runs, sums={"episode_no": F.lit(1)})
+    return numbered.select("sensor_id", "episode_no", *runs.columns[2:])
 
 
 def replacements(submissions: DataFrame) -> DataFrame:

@@ -68,14 +68,21 @@ class OpenWindows:
         return self.changes.read_batches([batch_id])
 
     def read(self, partitions: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows of earlier batches about the windows from ``was_open`` on, in each of ``partitions``."""
+        """The rows of earlier batches about the windows from ``was_open`` on, in each of ``partitions``.
+
+        A micro-batch passes its number as ``before``, which also shows what no batch can need any more.
+        """
         # Both broadcast sides have one row per log partition.
         wanted = F.broadcast(partitions.select("partition_no", "was_open"))
         index = self.index.read(before).join(wanted, "partition_no", "left")
         since = dict(index.groupBy("batch_id").agg(F.min("was_open")).collect())
-        for batch_id in [number for number in self._written - since.keys() if number < (before or 0)]:
-            self.changes.batch_path(batch_id).remove()
-            self._written.remove(batch_id)
+        if before is not None:
+            self._remove({batch_id for batch_id in self._written - since.keys() if batch_id < before})
         since = {batch_id: start_ms for batch_id, start_ms in since.items() if start_ms is not None}
         rows = self.changes.read_batches(since).where(F.col("start_ms") >= min(since.values(), default=0))
         return rows.join(wanted, "partition_no").where("start_ms >= was_open").select(*rows.columns)
+
+    def _remove(self, batch_ids: set[int]) -> None:
+        for batch_id in batch_ids:
+            self.changes.batch_path(batch_id).remove()
+        self._written -= batch_ids

@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Text handled at once. Working memory is a small multiple of this or of the longest text, whichever is larger.
 SLICE_BYTES = 1 << 21
 
 _MEMO_BYTES = 48 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * SLICE_BYTES
 
 
 class Portable:
@@ -30,13 +33,12 @@ class Portable:
 
 
 class Memo:
-    """Remembers the value that ``compute`` gave each word, and starts afresh when that takes too much memory."""
+    """Remembers the value that was computed for each word, and starts afresh when that takes too much memory."""
 
-    def __init__(self, compute: Callable[[list[str]], pa.Array]):
-        self._compute = compute
+    def __init__(self):
         self._known = None
 
-    def __call__(self, distinct_words: pa.Array) -> pa.Array:
+    def values(self, distinct_words: pa.Array, compute: Callable[[list[str]], pa.Array]) -> pa.Array:
         rows, known = np.full(len(distinct_words), -1), []
         if self._known is not None and self._known.nbytes < _MEMO_BYTES:
             known = [self._known]
@@ -45,7 +47,7 @@ class Memo:
             rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
         missing = distinct_words.filter(rows < 0)
         rows[rows < 0] = sum(map(len, known)) + np.arange(len(missing))
-        values = self._compute(missing.to_numpy(zero_copy_only=False).tolist())
+        values = compute(missing.to_numpy(zero_copy_only=False).tolist())
         self._known = pa.concat_batches([*known, pa.record_batch({"word": missing, "value": values})])
         return self._known["value"].take(rows)
 
@@ -55,11 +57,26 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
-def slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> list[slice]:
-    """Consecutive ranges of whole texts, each of about ``n_bytes``."""
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit the batches that Spark hands to Python, unless the user has. Several copies of one are alive at a time."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
+
+
+def map_batches(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType
+) -> DataFrame:
+    """``mapInArrow`` for rows that hold whole texts."""
+    use_small_batches(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
+def slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive ranges of whole texts, each of about ``n_bytes``. Arrow's spare memory is given back after them."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
     firsts = np.flatnonzero(run_starts((np.cumsum(sizes) - sizes) // n_bytes))
-    return [slice(start, end) for start, end in pairwise([*firsts.tolist(), len(texts)])]
+    yield from starmap(slice, pairwise([*firsts.tolist(), len(texts)]))
+    pa.default_memory_pool().release_unused()
 
 
 def sliced(batches: Iterable[pa.RecordBatch], column: str, n_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -72,6 +89,7 @@ def with_measures(docs: DataFrame, measure: Callable[[pa.Array], dict], schema:
 
     ``measure`` is broadcast with the model that it holds, so a worker loads it once and keeps its caches over tasks.
     """
+    use_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(Portable(measure))
 
     @F.arrow_udf(schema)

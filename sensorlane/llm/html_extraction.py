@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sensorlane.llm.batches import sliced, text_or_empty
+from sensorlane.llm.batches import map_batches, sliced, text_or_empty
 from sensorlane.llm.html_tokens import Block, Page, token_of, tokenize_page
 from sensorlane.llm.tables import stored
 from sensorlane.operators.skew import lookup
@@ -185,4 +185,4 @@ def _map_pages(
             yield pa.record_batch([*batch.select(kept).columns, *found.flatten()], names=[*kept, *result_type.names])
 
     output = StructType([*pages.select(kept).schema, *results])
-    return pages.select(*kept, "html", *arguments).mapInArrow(read_pages, output)
+    return map_batches(pages.select(*kept, "html", *arguments), read_pages, output)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sensorlane.llm.batches import Memo, joined_ranges, offsets_of, owners_of, range_sums, with_measures
 from sensorlane.llm.tables import stored
-from sensorlane.llm.words import Words, word_counts
+from sensorlane.llm.words import Words, count_terms, plain_words
 from sensorlane.operators.skew import lookup
 
 UNDETERMINED = "und"
@@ -38,13 +38,15 @@ class LanguageModel:
     def __init__(self, features: pa.Table):
         self._features = features.sort_by([("n", "ascending"), ("feature", "ascending"), ("lang", "ascending")])
         self.languages = sorted(features["lang"].unique().to_pylist())
-        self._evidence_of = Memo(self._weigh)
+        self._memo = Memo()
 
     def identify(self, texts: pa.Array) -> dict:
         """``lang_pred`` and ``score`` of each text."""
         words = Words.of(texts)
         ids, distinct = words.encoded()
-        evidence = self._evidence_of(distinct).flatten().to_numpy().reshape(-1, len(self.languages) + 2)
+        plain = plain_words(distinct).dictionary_encode()
+        evidence = self._memo.values(plain.dictionary, self._weigh).take(plain.indices)
+        evidence = evidence.flatten().to_numpy().reshape(-1, len(self.languages) + 2)
         n_words, n_scored, *gains = (range_sums(column[ids], words.bounds) for column in evidence.T.copy())
         if not gains:
             return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
@@ -63,7 +65,7 @@ class LanguageModel:
 
     def _weigh(self, tokens: list[str]) -> pa.Array:
         """For each stretch between white space: its words, those that could be scored, and each language's gain."""
-        words_of = list(map(regex.compile(_LETTERS).findall, map(str.lower, tokens)))
+        words_of = list(map(regex.compile(_LETTERS).findall, tokens))
         words = list(chain.from_iterable(words_of))
         evidence = np.zeros((len(words), len(self.languages) + 2), np.float32)
         evidence[:, 0] = 1
@@ -116,9 +118,12 @@ def train_language_model(
     So the model has at most ``1 / min_share`` of each per language, however large the corpus. If that still comes to
     over ``MAX_MODEL_ROWS``, ``ValueError`` is raised.
     """
-    tokens = word_counts(docs.where(F.isnotnull("lang")))
-    words = tokens.withColumn("word", F.explode(F.regexp_extract_all(F.lower("word"), F.lit(_LETTERS), 0)))
-    words = words.groupBy("lang", "word").agg(F.sum("n").alias("uses"))
+
+    def plain_terms(counts: pa.RecordBatch) -> pa.Table:
+        return pa.table({"lang": counts["lang"], "term": plain_words(counts["word"]), "n": counts["n"]})
+
+    tokens = count_terms(docs.where(F.isnotnull("lang")), plain_terms).withColumnRenamed("n", "uses")
+    words = tokens.withColumn("word", F.explode(F.regexp_extract_all("term", F.lit(_LETTERS), 0)))
     lengths = words.withColumn("n", F.explode(F.sequence(F.lit(_WHOLE_WORD), F.lit(longest_gram))))
     padded = lengths.withColumn("word", F.expr("if(n > 1, concat(' ', word, ' '), word)"))
     grams = F.array("word")

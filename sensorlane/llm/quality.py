@@ -6,10 +6,9 @@ as shouting, symbol spam or keyword lists lies far from every language by Jensen
 
 from __future__ import annotations
 
-import string
 import sys
 import unicodedata
-from collections.abc import Iterator
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import cache, partial
 
@@ -29,7 +28,7 @@ from sensorlane.llm.batches import (
     with_measures,
 )
 from sensorlane.llm.tables import collect_bounded, stored
-from sensorlane.llm.words import Words, flat_bytes, word_counts
+from sensorlane.llm.words import Words, count_terms, flat_bytes, plain_words
 from sensorlane.operators.skew import lookup
 
 MAX_LANGUAGES = 1000
@@ -41,6 +40,8 @@ CHARACTER_CLASSES = ("other", "letter", "capital", "digit", "punctuation", "symb
 
 # The class of a Unicode general category, or of all categories that start with a letter.
 _CLASS_OF_CATEGORY = {"Lu": "capital", "Lt": "capital", "L": "letter", "M": "letter", "N": "digit", "P": "punctuation"}
+# Sets the name of a class apart from the words, none of which holds a space.
+_CLASS_MARK = " "
 _MEASURES = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,"
     "base_failed boolean, nearest_lang string, character_distance double, word_distance double, kept boolean"
@@ -77,25 +78,19 @@ def language_references(docs: DataFrame, min_word_share: float = MIN_WORD_SHARE)
     it. That bounds their number. Words with ``SYMBOLS`` belong to no language, or spam would make itself look usual.
     More than ``MAX_LANGUAGES`` languages raise ``ValueError``.
     """
-    class_table = _class_table()
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            characters = _character_counts(batch["word"], class_table) * batch["n"].to_numpy()[:, None]
-            counts = dict(zip(CHARACTER_CLASSES, characters.T, strict=True))
-            yield pa.record_batch({"lang": batch["lang"], "word": _plain(batch["word"]), **counts})
-
-    schema = "lang string, word string, " + ", ".join(f"{name} bigint" for name in CHARACTER_CLASSES)
-    words = word_counts(docs).mapInArrow(describe, schema)
-    words = stored(words.where("symbol = 0").withColumn("lang", F.struct("lang")), "word-counts")
-    totals = words.groupBy("lang").agg(*(F.sum(name).alias(name) for name in CHARACTER_CLASSES))
-    characters = {row[0].lang: np.array(row[1:]) for row in collect_bounded(totals, MAX_LANGUAGES, "languages")}
-
-    uses = words.where("word <> ''").groupBy("lang", "word").agg(F.sum("word_end").alias("uses"))
-    shares = lookup(uses, totals, "lang").selectExpr("lang.lang", "word", "uses / word_end as share")
-    most = len(characters) * (int(1 / min_word_share) + 1)
-    common = {lang: {} for lang in characters}
-    for lang, word, share in collect_bounded(shares.where(F.col("share") >= min_word_share), most, "common words"):
+    terms = count_terms(docs, partial(_reference_terms, _class_table()))
+    terms = stored(terms.withColumn("lang", F.struct("lang")), "word-counts")
+    is_class = F.col("term").startswith(_CLASS_MARK)
+    characters = defaultdict(lambda: np.zeros(len(CHARACTER_CLASSES)))
+    most = MAX_LANGUAGES * len(CHARACTER_CLASSES)
+    for (lang,), term, count in collect_bounded(terms.where(is_class), most, "character classes of all languages"):
+        characters[lang][CHARACTER_CLASSES.index(term.removeprefix(_CLASS_MARK))] = count
+
+    totals = terms.where(F.col("term") == f"{_CLASS_MARK}word_end").selectExpr("lang", "n as total")
+    words = lookup(terms.where(~is_class & (F.col("term") != "")), totals, "lang")
+    shares = words.selectExpr("lang.lang", "term", "n / total as share").where(F.col("share") >= min_word_share)
+    common = defaultdict(dict)
+    for lang, word, share in collect_bounded(shares, len(characters) * (int(1 / min_word_share) + 1), "common words"):
         common[lang][word] = share
 
     references = []
@@ -106,6 +101,18 @@ def language_references(docs: DataFrame, min_word_share: float = MIN_WORD_SHARE)
     return references
 
 
+def _reference_terms(class_table: np.ndarray, counts: pa.RecordBatch) -> pa.Table:
+    """The counts of plain words, and as further terms those of each language's character classes."""
+    characters = _character_counts(counts["word"], class_table) * counts["n"].to_numpy()[:, None]
+    rows = pa.table({name: counts[name] for name in counts.column_names} | dict(zip(CHARACTER_CLASSES, characters.T)))
+    rows = rows.filter(pc.equal(rows["symbol"], 0))
+    sums = rows.group_by("lang", use_threads=False).aggregate([(name, "sum") for name in CHARACTER_CLASSES])
+    terms = [{"lang": rows["lang"], "term": plain_words(rows["word"]), "n": rows["n"]}]
+    for name in CHARACTER_CLASSES:
+        terms.append({"lang": sums["lang"], "term": pa.repeat(_CLASS_MARK + name, len(sums)), "n": sums[f"{name}_sum"]})
+    return pa.concat_tables(map(pa.table, terms))
+
+
 def judge_quality(docs: DataFrame, references: list[Reference], rules: QualityRules | None = None) -> DataFrame:
     """Add the measures of each row's whole ``text`` and the verdict ``kept``. Columns of their names are replaced.
 
@@ -144,7 +151,7 @@ def _judge(references: list[Reference], rules: QualityRules, class_table: np.nda
     n_repeat_words = range_sums(_in_repeated_window(ids, owners, rules.repeat_window), words.bounds)
     base_failed = (n_words < rules.min_words) | (100 * n_repeat_words > rules.max_repeat_percent * n_words)
 
-    plain = _plain(distinct)
+    plain = plain_words(distinct)
     divergences = np.zeros((len(references) or 1, 2, len(texts)))
     for reference, (by_characters, by_words) in zip(references, divergences, strict=False):
         width = len(reference.word_shares)
@@ -195,10 +202,6 @@ def _histograms(owners: np.ndarray, bins: np.ndarray, n_owners: int, n_bins: int
     return np.bincount(owners * n_bins + bins, minlength=n_owners * n_bins).reshape(n_owners, n_bins)
 
 
-def _plain(words: pa.Array) -> pa.Array:
-    return pc.utf8_lower(pc.ascii_trim(words, string.punctuation))
-
-
 def _in_repeated_window(ids: np.ndarray, owners: np.ndarray, window: int) -> np.ndarray:
     """Whether each word lies in a window that its text holds twice. Windows are told apart exactly, by doubling."""
     classes = pair_classes(owners, ids)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from sensorlane.llm.batches import (
     doubling_steps,
+    map_batches,
     offsets_of,
     owners_of,
     run_starts,
@@ -176,7 +177,7 @@ def _shared_seeds(texts: DataFrame, search: RepeatSearch) -> DataFrame:
 
     # Which row is salted depends on the order, and a task that is repeated must salt the same ones.
     in_order = texts.sortWithinPartitions("doc")
-    seeds = in_order.mapInArrow(announce, f"doc {DOCUMENT_KEY_TYPE}, seed bigint, known boolean, salted boolean")
+    seeds = map_batches(in_order, announce, f"doc {DOCUMENT_KEY_TYPE}, seed bigint, known boolean, salted boolean")
     meeting = Window.partitionBy("seed", F.when(F.col("salted"), F.hash("doc")))
     shared = seeds.withColumn("places", F.count("*").over(meeting)).where("known or places > 1")
     return shared.groupBy("doc").agg(F.collect_set("seed").alias("seeds"))
@@ -233,7 +234,7 @@ def _contexts(texts: DataFrame, search: RepeatSearch) -> DataFrame:
                 }
             )
 
-    return texts.mapInArrow(cut_out, _CONTEXT)
+    return map_batches(texts, cut_out, _CONTEXT)
 
 
 def _grouped(keys: Iterable[Hashable]) -> tuple[list, np.ndarray, np.ndarray]:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sensorlane.llm.batches import Memo, Portable, offsets_of, owners_of, sliced, text_or_empty
+from sensorlane.llm.batches import Memo, Portable, map_batches, offsets_of, owners_of, sliced, text_or_empty
 from sensorlane.llm.words import byte_strings, flat_bytes, is_white_space
 
 ID_TYPE = np.dtype("<u4")
@@ -57,7 +57,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str | Path, max_tokens: int, e
             )
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    return texts.mapInArrow(tokenize, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    return map_batches(texts, tokenize, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
 class _Encoder:
@@ -70,7 +70,7 @@ class _Encoder:
     def __init__(self, definition: str):
         self._definition = definition
         self._is_byte_level = _is_byte_level(json.loads(definition))
-        self._ids_of = Memo(self._encode_chunks)
+        self._memo = Memo()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and where each text's ids start and the last one's end."""
@@ -82,7 +82,7 @@ class _Encoder:
         cuts = np.flatnonzero(is_cut)
 
         chunks = byte_strings(data, cuts).dictionary_encode()
-        ids = self._ids_of(chunks.dictionary.cast(pa.string())).take(chunks.indices)
+        ids = self._memo.values(chunks.dictionary.cast(pa.string()), self._encode_chunks).take(chunks.indices)
         bounds = ids.offsets.to_numpy()[np.searchsorted(cuts, edges)]
         return ids.values.to_numpy().astype(ID_TYPE, copy=False), bounds.astype(np.int64)
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import string
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,12 +12,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlane.llm.batches import owners_of, sliced, text_or_empty
+from sensorlane.llm.batches import map_batches, owners_of, sliced, text_or_empty
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 _SPACE = np.uint8(0x20)
-_COUNTED_SLICES = 8
+_HELD_TERMS = 250_000
 
 
 def single_spaced(text: Column) -> Column:
@@ -75,32 +76,42 @@ def word_ranges(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return changes[::2], changes[1::2]
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """How often each ``word`` occurs under each ``lang`` (null included), as ``n``. Tasks count before they shuffle."""
+def count_terms(docs: DataFrame, terms_of: Callable[[pa.RecordBatch], pa.Table]) -> DataFrame:
+    """How often each ``term`` occurs under each ``lang`` (null included), as ``n``. Tasks count before they shuffle.
 
-    def count_slice(batch: pa.RecordBatch) -> pa.Table:
+    ``terms_of`` makes those three columns of the counts ``n`` of some pairs of ``lang`` and ``word``.
+    """
+
+    def count_words(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = Words.of(batch["text"])
         ids, distinct = words.encoded()
         langs = batch["lang"].dictionary_encode(null_encoding="encode")
-        pairs = pa.table({"lang": langs.indices.to_numpy()[owners_of(words.bounds)], "word": ids})
-        found = pairs.group_by(["lang", "word"], use_threads=False).aggregate([([], "count_all")])
-        columns = [langs.dictionary.take(found["lang"]), distinct.take(found["word"]), found["count_all"]]
-        return pa.table(columns, names=["lang", "word", "n"])
+        lang_ids = langs.indices.to_numpy().astype(np.int64)[owners_of(words.bounds)]
+        pairs, counts = np.unique((lang_ids << 32) | ids, return_counts=True)
+        columns = [langs.dictionary.take(pairs >> 32), distinct.take(pairs & 0xFFFFFFFF), counts]
+        return pa.record_batch(columns, names=["lang", "word", "n"])
 
-    def merge(counts: list[pa.Table]) -> list[pa.RecordBatch]:
-        sums = pa.concat_tables(counts).group_by(["lang", "word"], use_threads=False).aggregate([("n", "sum")])
-        return sums.rename_columns({"n_sum": "n"}).to_batches()
+    def add_up(counts: list[pa.Table]) -> pa.Table:
+        sums = pa.concat_tables(counts).group_by(["lang", "term"], use_threads=False).aggregate([("n", "sum")])
+        return sums.rename_columns({"n_sum": "n"})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = []
         for batch in sliced(batches, "text"):
-            counts.append(count_slice(batch))
-            if len(counts) == _COUNTED_SLICES:
-                yield from merge(counts)
-                counts = []
+            counts.append(terms_of(count_words(batch)))
+            if sum(map(len, counts)) > 2 * _HELD_TERMS:
+                counts = [add_up(counts)]
+                if len(counts[0]) > _HELD_TERMS:
+                    yield from counts.pop().to_batches()
         if counts:
-            yield from merge(counts)
+            yield from add_up(counts).to_batches()
 
     texts = docs.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
-    counts = texts.mapInArrow(count, "lang string, word string, n bigint")
-    return counts.groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    # The tasks have aggregated already, so Spark need not try it again before the shuffle.
+    counts = map_batches(texts, count, "lang string, term string, n bigint").repartition("lang", "term")
+    return counts.groupBy("lang", "term").agg(F.sum("n").alias("n"))
+
+
+def plain_words(words: pa.Array) -> pa.Array:
+    """The words in lower case, without the ASCII punctuation around them."""
+    return pc.utf8_lower(pc.ascii_trim(words, string.punctuation))

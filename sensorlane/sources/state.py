@@ -130,13 +130,18 @@ class KeyedTable:
             (pin / f"through_{self.changes.next_batch_id() - 1}").touch()
         return self.read(through=int(next(pin.names("through_*")).removeprefix("through_")))
 
+    def _oldest_version(self) -> int:
+        """The oldest of the snapshots that are kept, or -1 while there are fewer."""
+        return next(islice(self.snapshots.versions.newest_first(), self.snapshots.VERSIONS_KEPT - 1, None), -1)
+
     def _retire_changes(self) -> None:
-        kept = self.snapshots.VERSIONS_KEPT
-        covered = next(islice(self.snapshots.versions.newest_first(), kept - 1, None), -1)
+        covered = self._oldest_version()
         while self._retirable and self._retirable[0] <= covered:
             self.changes.batch_path(self._retirable.popleft()).remove()
 
     def _folders(self, through: int | None) -> list[SharedPath]:
+        if through is not None and not self.keep_history and through < self._oldest_version():
+            raise ValueError(f"The table no longer has its version {through}")
         snapshot, changes = self._parts(self.changes.next_batch_id() - 1 if through is None else through)
         return [*map(self.snapshots.versions.batch_path, snapshot), *map(self.changes.batch_path, changes)]
 

@@ -71,6 +71,8 @@ def test_a_table_retires_the_changes_that_all_its_snapshots_cover(spark, tmp_pat
     assert list(table.snapshots.versions.newest_first()) == [9, 7, 5]
     assert list(table.changes.newest_first()) == [10, 9, 8, 7, 6]
     assert [rows_of(table.read(through=version)) for version in (6, None)] == [[("a", 7)], [("a", 11)]]
+    with pytest.raises(ValueError, match="no longer"):
+        table.read(through=4)
 
 
 def test_offsets_are_refused_where_they_could_collide(spark, tmp_path, monkeypatch):

@@ -159,8 +159,15 @@ def _map_rows(
     schema = rows.selectExpr(*columns).withColumn("result", F.lit(None).cast(result_type)).schema
     row_type = pa.struct(to_arrow_schema(schema))
 
+    def python_values(column: pa.Array) -> list:
+        """The way through numpy is several times faster, but would turn a null number into NaN."""
+        is_plain_number = column.type in (pa.int64(), pa.float64()) and not column.null_count
+        if is_plain_number or column.type in (pa.string(), pa.binary()):
+            return column.to_numpy(zero_copy_only=False).tolist()
+        return column.to_pylist()
+
     def map_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = results(row for batch in batches for row in zip(*batch.to_pydict().values()))
+        pending = results(row for batch in batches for row in zip(*map(python_values, batch.columns)))
         while chunk := list(islice(pending, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_struct_array(pa.array(chunk, row_type))
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlane.functions.time import SECOND_MS, floor_to
+from sensorlane.operators.closing import NO_GRACE, ClosingRule
 from sensorlane.operators.ordered import SLICE, OrderedGroups
 from sensorlane.operators.windows import FIVE_MINUTES, HoppingWindows
 from sensorlane.schemas import LOG_POSITION
@@ -26,9 +27,10 @@ def with_stream_time(readings: DataFrame) -> DataFrame:
     return log.running(readings, maxima={"stream_ms": F.unix_millis("msg_ts")}).drop(SLICE)
 
 
-def average_updates(spans: DataFrame, windows: HoppingWindows = FIVE_MINUTES) -> DataFrame:
-    """Every update of the running averages: one row per reading and window of its accepted span."""
-    senders = OrderedGroups.measure(spans, ["msg_key", "partition_no"], ["msg_offset"])
+def average_updates(readings: DataFrame, marks: DataFrame, rule: ClosingRule = NO_GRACE) -> DataFrame:
+    """Every update of the running averages: one row per keyed reading and window that accepts it."""
+    senders = OrderedGroups.measure(readings, ["msg_key", "partition_no"], ["msg_offset"])
+    spans, windows = rule.accepted_spans(readings, marks), rule.windows
     # Shuffle and sort each reading once. Its copies, one per window, are then nearly in order already.
     by_sender = senders.slice_keys
     placed = senders.sliced(spans).repartition(*by_sender).sortWithinPartitions(*by_sender, "msg_offset")

@@ -58,7 +58,7 @@ def average_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     Each row has the count and mean of its partition, key and window just after its reading was added.
     """
     readings = stored_readings(read_table(spark, data_dir, "sensor_messages"), "temperature")
-    return lateness.average_updates(_accepted_spans(readings))
+    return lateness.average_updates(readings, _stored_marks(readings))
 
 
 def late_drop_audit(spark: SparkSession, data_dir: str) -> DataFrame:

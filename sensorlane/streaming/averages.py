@@ -229,8 +229,7 @@ def average_temps_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     averages = replay.folder(schemas.AVERAGE_TEMPS, schemas.MESSAGE)
     averaging = RunningAverages(replay.of_table(data_dir, "sensor_messages"), f"{replay.root}/averaging", averages)
     subscriber = AverageLog(averages, f"{replay.root}/average-log", has_repeats=False)
-    replay.run_chain(averaging.accepting.catch_up, averaging.publishing.catch_up)
-    subscriber.catch_up()
+    replay.run_chain(averaging.accepting.catch_up, averaging.publishing.catch_up, subscriber.catch_up)
     logged = subscriber.log.read().select(*_WINDOW, "average", "message", "msg_offset")
     return newest_wins(_WINDOW, ["msg_offset"])(logged).drop("msg_offset")
 

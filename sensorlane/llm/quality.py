@@ -29,7 +29,6 @@ from sensorlane.llm.batches import (
 )
 from sensorlane.llm.tables import collect_bounded, stored
 from sensorlane.llm.words import Words, count_terms, flat_bytes, plain_words
-from sensorlane.operators.skew import lookup
 
 MAX_LANGUAGES = 1000
 MIN_WORD_SHARE = 0.002
@@ -87,7 +86,8 @@ def language_references(docs: DataFrame, min_word_share: float = MIN_WORD_SHARE)
         characters[lang][CHARACTER_CLASSES.index(term.removeprefix(_CLASS_MARK))] = count
 
     totals = terms.where(F.col("term") == f"{_CLASS_MARK}word_end").selectExpr("lang", "n as total")
-    words = lookup(terms.where(~is_class & (F.col("term") != "")), totals, "lang")
+    # The broadcast side has one row per language, and those have just been counted.
+    words = terms.where(~is_class & (F.col("term") != "")).join(F.broadcast(totals), "lang")
     shares = words.selectExpr("lang.lang", "term", "n / total as share").where(F.col("share") >= min_word_share)
     common = defaultdict(dict)
     for lang, word, share in collect_bounded(shares, len(characters) * (int(1 / min_word_share) + 1), "common words"):
@@ -104,7 +104,8 @@ def language_references(docs: DataFrame, min_word_share: float = MIN_WORD_SHARE)
 def _reference_terms(class_table: np.ndarray, counts: pa.RecordBatch) -> pa.Table:
     """The counts of plain words, and as further terms those of each language's character classes."""
     characters = _character_counts(counts["word"], class_table) * counts["n"].to_numpy()[:, None]
-    rows = pa.table({name: counts[name] for name in counts.column_names} | dict(zip(CHARACTER_CLASSES, characters.T)))
+    by_class = dict(zip(CHARACTER_CLASSES, characters.T, strict=True))
+    rows = pa.table({name: counts[name] for name in counts.column_names} | by_class)
     rows = rows.filter(pc.equal(rows["symbol"], 0))
     sums = rows.group_by("lang", use_threads=False).aggregate([(name, "sum") for name in CHARACTER_CLASSES])
     terms = [{"lang": rows["lang"], "term": plain_words(rows["word"]), "n": rows["n"]}]

@@ -14,12 +14,12 @@ from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlane.llm.batches import text_or_empty
 from sensorlane.llm.ranks import hash_fraction, stretch_count, with_total_before
-from sensorlane.llm.tables import collect_bounded, document_key, stored
+from sensorlane.llm.tables import DOCUMENT_KEY_TYPE, collect_bounded, document_key, stored
 from sensorlane.llm.words import WORD, word_ranges
 from sensorlane.operators.skew import lookup
 
@@ -68,9 +68,9 @@ class Mix:
             return pa.array([text and text[: word_ranges(text)[1][count - 1]] for text, count in pairs], pa.string())
 
         passes = self.taken().where("taken > 0").withColumn("before", F.expr("explode(sequence(0, taken - 1, size))"))
-        passes = passes.selectExpr("struct(doc, source) as key", "least(taken - before, size) as n_words", "size")
-        key = F.struct(document_key().alias("doc"), F.col("source").cast("string").alias("source"))
-        rows = docs.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"]).join(passes, "key")
+        passes = passes.select(_row_key(F.col("doc")), F.expr("least(taken - before, size) as n_words"), "size")
+        rows = docs.select(_row_key(document_key()), F.struct("*").alias("row"))
+        rows = rows.dropDuplicates(["key"]).join(passes, "key")
         beginning = first_words(F.when(F.col("n_words") < F.col("size"), text_or_empty("row.text")), "n_words")
         shortened = F.col("row").withField("text", F.coalesce(beginning, "row.text"))
         return rows.select(shortened.alias("row")).select("row.*")
@@ -121,6 +121,10 @@ def source_targets(sizes: Mapping[str | None, int], weights: Weights, scale: flo
     return targets
 
 
+def _row_key(doc: Column) -> Column:
+    return F.struct(doc, "source").cast(f"struct<doc: {DOCUMENT_KEY_TYPE}, source: string>").alias("key")
+
+
 def _plan(sizes: Mapping, targets: Mapping, max_epochs: float, n_stretches: int) -> pa.Table:
     """A row per source, with its target as a whole ``quota`` of words and a share of the stretches by its size."""
     total = max(sum(sizes.values()), 1)

@@ -31,7 +31,8 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def document_key() -> Column:
     """Identifies a document even if its ``doc_id`` is null or shared with another text. Repeated rows share a key."""
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("digest"))
+    # With the very type that it has when stored, a join needs no cast and can reuse an earlier shuffle on it.
+    return F.struct("doc_id", F.xxhash64("text")).cast(DOCUMENT_KEY_TYPE)
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:

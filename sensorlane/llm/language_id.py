@@ -132,7 +132,7 @@ def train_language_model(
     counts = padded.withColumn("feature", F.explode(grams)).groupBy("lang", "n", "feature")
     counts = stored(counts.agg(F.sum("uses").alias("uses")), "language-features")
 
-    totals = counts.groupBy("lang", "n").agg(F.sum("uses").alias("total"))
+    totals = stored(counts.groupBy("lang", "n").agg(F.sum("uses").alias("total")), "language-totals")
     common = lookup(counts, totals, ["lang", "n"]).where(F.col("uses") >= F.col("total") * min_share)
     gain = F.log(F.col("uses") / F.col("total") / min_share) + 1
     features = stored(common.select("n", "feature", "lang", gain.alias("gain")), "language-model")

@@ -2,7 +2,8 @@
 
 Every vector lives in one cell of the index and visits the nearest cells, as many as the target recall asks for (see
 ``multi_index``). Spark brings the residents and the visitors of a cell together, and their cosines decide. A crowded
-cell is cut into tiles of a fixed size, and a tile reports counts and a spanning forest, never its pairs.
+cell is cut into tiles of a fixed size, and a tile reports counts and a spanning forest, never its pairs. Near copies
+that crowd around one centre are not compared with each other at all (see ``vector_crowds``).
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from sensorlane.llm.components import smallest_reachable, with_component_ids
 from sensorlane.llm.multi_index import MultiIndex, unit_rows
 from sensorlane.llm.ranks import hash_fraction
 from sensorlane.llm.tables import stored
+from sensorlane.llm.vector_crowds import CELL, crowd_members, links_within_crowds
 from sensorlane.operators.skew import lookup
 
 MIN_COSINE = 0.98
@@ -28,7 +30,6 @@ CELL_ROWS = 128
 TILE_ROWS = 1024
 
 _SAMPLE_ROWS_PER_CODE = 8
-_CELL = ["label", "width", "cell"]
 _FINDINGS = "node bigint, n_links bigint, root bigint"
 _USABLE = """
     label is not null and exists(embedding, x -> x <> 0)
@@ -63,7 +64,9 @@ def near_duplicate_vectors(
     if n_points := points.count():
         n_codes = min(math.ceil(math.sqrt(n_points / cell_rows)), math.ceil(sample_rows / _SAMPLE_ROWS_PER_CODE))
         index = MultiIndex.fit(_sample(points, n_points, sample_rows), n_codes, min_cosine, target_recall)
-        findings = stored(_verify(_tiles(points, index, tile_rows), min_cosine), "vector-links")
+        routes = _with_crowds(_routes(points, index), points, min_cosine, tile_rows)
+        tiles = _tiles(routes, tile_rows).join(routes, "node").join(points.select("node", "embedding"), "node")
+        findings = stored(_verify(tiles, min_cosine).union(links_within_crowds(routes)), "vector-links")
     else:
         findings = vectors.sparkSession.createDataFrame([], _FINDINGS)
 
@@ -82,33 +85,75 @@ def _sample(points: DataFrame, n_points: int, sample_rows: int) -> pa.Array:
     return likely.orderBy("draw").limit(sample_rows).toArrow()["embedding"].combine_chunks()
 
 
-def _tiles(points: DataFrame, index: MultiIndex, tile_rows: int) -> DataFrame:
-    """Each point in every tile in which it ``visits`` or ``resides``.
-
-    A cell's residents are dealt into bands and its visitors into stripes. A tile is one band and one stripe.
-    """
+def _routes(points: DataFrame, index: MultiIndex) -> DataFrame:
+    """The ``cells`` that each point visits, beginning with its home."""
 
     @F.arrow_udf("array<bigint>")
     def cells_of(vectors: pa.Array) -> pa.Array:
         return pa.array(index.visits(vectors), pa.list_(pa.int64()))
 
-    routes = points.select("node", "label", F.size("embedding").alias("width"), cells_of("embedding").alias("cells"))
-    routes = stored(routes, "vector-cells")
-    visits = routes.select("node", "label", "width", F.posexplode("cells").alias("rank", "cell"))
-    grids = visits.groupBy(_CELL).agg(
-        F.ceil(F.count_if(F.col("rank") == 0) / tile_rows).alias("bands"),
-        F.ceil(F.count("*") / tile_rows).alias("stripes"),
-    )
-    dealt = lookup(visits, grids.where("bands > 0"), _CELL).selectExpr(
-        "*", "if(rank = 0, pmod(hash(node), bands), -1) as band", "pmod(hash(node), stripes) as stripe"
+    place = F.size("embedding").alias("width"), cells_of("embedding").alias("cells")
+    return stored(points.select("node", "copies", "label", *place), "vector-cells")
+
+
+def _visits(routes: DataFrame) -> DataFrame:
+    return routes.select("*", F.posexplode("cells").alias("rank", "cell"))
+
+
+def _with_crowds(routes: DataFrame, points: DataFrame, min_cosine: float, tile_rows: int) -> DataFrame:
+    """Add each point's ``crowd``, or null. Crowds are looked for in the cells whose residents overflow a tile."""
+    sizes = _visits(routes).where("rank = 0").groupBy(CELL).agg(F.count("*").alias("residents"))
+    crowded = stored(sizes.where(F.col("residents") > tile_rows), "crowded-cells")
+    if crowded.isEmpty():
+        return routes.withColumn("crowd", F.lit(None).cast("bigint"))
+    visitors = lookup(_visits(routes), crowded, CELL).join(points.select("node", "embedding"), "node")
+    visitors = stored(visitors.select(*CELL, "residents", "rank", "node", "embedding"), "crowded-vectors")
+    return stored(routes.join(crowd_members(visitors, min_cosine, tile_rows), "node", "left"), "vector-crowds")
+
+
+def _tiles(routes: DataFrame, tile_rows: int) -> DataFrame:
+    """Each point in every tile in which it ``visits`` or ``resides``.
+
+    A cell's residents are dealt into bands and its visitors into stripes. A tile is one band and one stripe. The cell's
+    largest crowd gets the last bands and stripes to itself, and the tiles in which those cross are left out.
+    """
+    visits = _visits(routes)
+    dealt = lookup(visits, _grids(visits, tile_rows), CELL).withColumn("inside", F.expr("crowd = main_crowd"))
+
+    def share_of(parts: str) -> str:
+        among_crowd = f"outer_{parts} + pmod(hash(node), {parts} - outer_{parts})"
+        return f"if(inside, {among_crowd}, pmod(hash(node), outer_{parts}))"
+
+    dealt = dealt.selectExpr(
+        "*",
+        f"if(rank = 0, {share_of('bands')}, -1) as band",
+        f"{share_of('stripes')} as stripe",
+        "if(inside, outer_bands, bands) as bands_met",
+        "if(rank > 0, 0, if(inside, outer_stripes, stripes)) as stripes_met",
     )
     own_tiles = """array_union(
-        sequence(stripe, bands * stripes - 1, stripes),
-        if(band < 0, array(), sequence(band * stripes, (band + 1) * stripes - 1)))"""
-    tiles = dealt.withColumn("tile", F.explode(F.expr(own_tiles))).selectExpr(
+        if(bands_met = 0, array(), sequence(stripe, bands_met * stripes - 1, stripes)),
+        if(stripes_met = 0, array(), sequence(band * stripes, band * stripes + stripes_met - 1)))"""
+    return dealt.withColumn("tile", F.explode(F.expr(own_tiles))).selectExpr(
         "node", "cell", "tile", "tile % stripes = stripe as visits", "tile div stripes = band as resides"
     )
-    return tiles.join(routes, "node").join(points.drop("label"), "node")
+
+
+def _grids(visits: DataFrame, tile_rows: int) -> DataFrame:
+    """Each inhabited cell's ``main_crowd``, its ``bands`` and ``stripes``, and how many of them are for the others."""
+    counts = F.count_if(F.col("rank") == 0).alias("residents"), F.count("*").alias("visitors")
+    cells = visits.groupBy(*CELL, "crowd").agg(*counts).groupBy(CELL)
+    cells = cells.agg(
+        F.sum("residents").alias("residents"),
+        F.sum("visitors").alias("visitors"),
+        F.expr("max(if(crowd is not null and residents > 0, struct(residents, visitors, crowd), null)) as main"),
+    )
+    grid = [F.col("main.crowd").alias("main_crowd")]
+    for parts, role in (("bands", "residents"), ("stripes", "visitors")):
+        inside = F.coalesce(f"main.{role}", F.lit(0))
+        outer = F.ceil((F.col(role) - inside) / tile_rows)
+        grid += [outer.alias(f"outer_{parts}"), (outer + F.ceil(inside / tile_rows)).alias(parts)]
+    return cells.where("residents > 0").select(*CELL, *grid)
 
 
 def _verify(tiles: DataFrame, min_cosine: float) -> DataFrame:
@@ -118,7 +163,9 @@ def _verify(tiles: DataFrame, min_cosine: float) -> DataFrame:
         nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
         visitors, residents = (np.flatnonzero(tile[role].to_numpy()) for role in ("visits", "resides"))
         points = unit_rows(tile["embedding"].combine_chunks(), tile["width"][0].as_py())
-        linked = (points[visitors] @ points[residents].T >= min_cosine) & (visitors[:, None] != residents)
+        # Links within a crowd are counted elsewhere. Any other point is a crowd by itself.
+        crowds = pc.coalesce(tile["crowd"], pa.array(~nodes)).to_numpy()
+        linked = (points[visitors] @ points[residents].T >= min_cosine) & (crowds[visitors, None] != crowds[residents])
         one, other = np.nonzero(linked)
         roots = smallest_reachable(len(nodes), visitors[one], residents[other])
 
@@ -131,7 +178,7 @@ def _verify(tiles: DataFrame, min_cosine: float) -> DataFrame:
         found = (n_links > 0) | (nodes[roots] != nodes)
         return pa.table({"node": nodes[found], "n_links": n_links[found], "root": nodes[roots[found]]})
 
-    return tiles.groupBy(*_CELL, "tile").applyInArrow(verify, _FINDINGS)
+    return tiles.groupBy(*CELL, "tile").applyInArrow(verify, _FINDINGS)
 
 
 def _visits_home_of(cells: pa.Array, guests: np.ndarray, hosts: np.ndarray) -> np.ndarray:

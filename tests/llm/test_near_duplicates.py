@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from sensorlane.llm import simhash_dedup
+from sensorlane.llm import embedding_dedup, simhash_dedup
 from sensorlane.llm.components import with_component_ids
 from sensorlane.llm.embedding_dedup import near_duplicate_vectors
 from sensorlane.llm.multi_index import MultiIndex
@@ -66,8 +66,15 @@ def clustered_vectors(n_rows: int) -> tuple[np.ndarray, np.ndarray]:
     return vectors * rng.uniform(0.1, 10, size=(n_rows, 1)), rng.integers(2, size=n_rows)
 
 
-def links_and_result(spark, n_rows: int, **options) -> tuple[np.ndarray, np.ndarray]:
-    vectors, labels = clustered_vectors(n_rows)
+def crowded_vectors(spreads: np.ndarray) -> np.ndarray:
+    """Vectors of many lengths, each at about the angle ``spreads`` gives it from one centre."""
+    rng = np.random.default_rng(11)
+    vectors = rng.choice([-1.0, 1.0], 32) + rng.normal(size=(len(spreads), 32)) * spreads[:, None]
+    return vectors * rng.uniform(0.1, 10, size=(len(spreads), 1))
+
+
+def links_and_result(spark, vectors: np.ndarray, labels: np.ndarray, **options) -> tuple[np.ndarray, np.ndarray]:
+    n_rows = len(vectors)
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (unit @ unit.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(n_rows, dtype=bool)
     rows = pa.table({"vec_id": np.arange(n_rows), "embedding": vectors.tolist(), "label": labels})
@@ -75,14 +82,33 @@ def links_and_result(spark, n_rows: int, **options) -> tuple[np.ndarray, np.ndar
 
 
 def test_tiles_of_a_crowded_cell_count_every_link_once(spark):
-    linked, found = links_and_result(spark, 600, cell_rows=10_000, tile_rows=40)
+    linked, found = links_and_result(spark, *clustered_vectors(600), cell_rows=10_000, tile_rows=40)
     assert found[:, 1].tolist() == linked.sum(axis=1).tolist()
     assert found[:, 2].tolist() == plain.components(list(range(600)), linked)
 
 
+def test_a_crowd_with_a_fringe_over_several_cells_keeps_exactly_its_links(spark):
+    vectors = crowded_vectors(np.concatenate((np.full(400, 0.03), np.linspace(0.05, 0.25, 300))))
+    vectors = np.vstack((vectors, vectors[::7]))
+    linked, found = links_and_result(spark, vectors, np.arange(800) % 2, cell_rows=100, tile_rows=30, target_recall=1.0)
+    assert found[:, 1].tolist() == linked.sum(axis=1).tolist()
+    assert found[:, 2].tolist() == plain.components(list(range(800)), linked)
+
+
+def test_the_members_of_a_tight_crowd_are_not_compared_in_pairs(spark, monkeypatch):
+    verify, tiled = embedding_dedup._verify, []
+    monkeypatch.setattr(embedding_dedup, "_verify", lambda tiles, cosine: tiled.append(tiles) or verify(tiles, cosine))
+    vectors = crowded_vectors(np.append(np.full(2000, 0.03), np.full(10, 0.2)))
+    linked, found = links_and_result(spark, vectors, np.zeros(2010, int), cell_rows=10_000, tile_rows=20)
+    assert found[:, 1].tolist() == linked.sum(axis=1).tolist()
+    # A member meets the strays once as a visitor and once as a resident. Those fill a row and a column of 101 tiles.
+    assert tiled[0].count() == 2000 * 2 + 10 * (2 * 101 - 1)
+
+
 @pytest.mark.parametrize(("target", "least"), [(0.999, 0.99), (0.9, 0.88)])
 def test_the_index_reaches_its_target_recall_and_invents_no_link(spark, target, least):
-    linked, found = links_and_result(spark, 3000, target_recall=target, cell_rows=16, sample_rows=1000)
+    options = {"target_recall": target, "cell_rows": 16, "sample_rows": 1000}
+    linked, found = links_and_result(spark, *clustered_vectors(3000), **options)
     outside_the_crowd = np.arange(3000) % 3 > 0
     assert (found[:, 1] <= linked.sum(axis=1)).all() and found[:, 1].sum() % 2 == 0
     assert found[outside_the_crowd, 1].sum() >= least * linked[outside_the_crowd].sum()

@@ -4,6 +4,9 @@ Every vector lives in one cell of the index and visits the nearest cells, as man
 ``multi_index``). Spark brings the residents and the visitors of a cell together, and their cosines decide. A crowded
 cell is cut into tiles of a fixed size, and a tile reports counts and a spanning forest, never its pairs. Near copies
 that crowd around one centre are not compared with each other at all (see ``vector_crowds``).
+
+Equal vectors of one label are one point, known by a digest of 128 bits. All counting and routing is done on digests,
+so the vectors themselves travel only to where they are compared.
 """
 
 from __future__ import annotations
@@ -30,6 +33,7 @@ CELL_ROWS = 128
 TILE_ROWS = 1024
 
 _SAMPLE_ROWS_PER_CODE = 8
+_DIGEST = ["digest_high", "digest_low"]
 _FINDINGS = "node bigint, n_links bigint, root bigint"
 _USABLE = """
     label is not null and exists(embedding, x -> x <> 0)
@@ -57,43 +61,46 @@ def near_duplicate_vectors(
     names a group only if that has no other.
     """
     rows = vectors.select(F.col("vec_id").cast("bigint"), "label", "embedding", F.expr(_USABLE).alias("usable"))
-    usable = rows.where("usable")
-    points = usable.groupBy("label", "embedding").agg(F.count("*").alias("copies"))
-    points = stored(points.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
-
-    if n_points := points.count():
-        n_codes = min(math.ceil(math.sqrt(n_points / cell_rows)), math.ceil(sample_rows / _SAMPLE_ROWS_PER_CODE))
-        index = MultiIndex.fit(_sample(points, n_points, sample_rows), n_codes, min_cosine, target_recall)
-        routes = _with_crowds(_routes(points, index), points, min_cosine, tile_rows)
-        tiles = _tiles(routes, tile_rows).join(routes, "node").join(points.select("node", "embedding"), "node")
-        findings = stored(_verify(tiles, min_cosine).union(links_within_crowds(routes)), "vector-links")
-    else:
-        findings = vectors.sparkSession.createDataFrame([], _FINDINGS)
-
-    totals = findings.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    members = lookup(usable, points.join(totals, "node", "left"), ["label", "embedding"])
-    members = members.selectExpr("vec_id", "node", "nvl(n_links, 0) + copies - 1 as n_links")
-    members = stored(members.union(rows.where("usable is not true").selectExpr("vec_id", "null", "0")), "vectors")
+    halves = F.xxhash64("label", "embedding"), F.xxhash64("embedding", "label")
+    usable = rows.where("usable").withColumns(dict(zip(_DIGEST, halves, strict=True)))
+    ids = stored(usable.select("vec_id", "label", *_DIGEST), "vector-digests")
+    n_points = ids.select(_DIGEST).distinct().count()
+    if not n_points:
+        return rows.selectExpr("vec_id", "0L as n_links", "vec_id as component_id")
+
+    n_codes = min(math.ceil(math.sqrt(n_points / cell_rows)), math.ceil(sample_rows / _SAMPLE_ROWS_PER_CODE))
+    index = MultiIndex.fit(_sample(usable, n_points, sample_rows), n_codes, min_cosine, target_recall)
+    points = usable.select(*_DIGEST, "embedding").dropDuplicates(_DIGEST)
+    routes = _with_crowds(_routes(usable, index), points, min_cosine, tile_rows)
+    findings = _verify(_tiles(routes, tile_rows).join(points, _DIGEST).drop(*_DIGEST), min_cosine)
+    findings = stored(findings.union(links_within_crowds(routes)), "vector-links")
+
+    totals = routes.join(findings.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
+    members = lookup(ids, totals.selectExpr(*_DIGEST, "node", "nvl(n_links, 0) + copies - 1 as n_links"), _DIGEST)
+    unusable = rows.where("usable is not true").selectExpr("vec_id", "null", "0")
+    members = stored(members.select("vec_id", "node", "n_links").union(unusable), "vectors")
     links = findings.where("root <> node").selectExpr("root as one", "node as other")
     return with_component_ids(members, links, "vec_id").select("vec_id", "n_links", "component_id")
 
 
-def _sample(points: DataFrame, n_points: int, sample_rows: int) -> pa.Array:
-    """The vectors with the least hashes, so that the index does not depend on how the input is partitioned."""
-    drawn = points.select("embedding", hash_fraction("label", "embedding").alias("draw"))
-    likely = drawn.where(F.col("draw") < (sample_rows + 64) / n_points)
+def _sample(vectors: DataFrame, n_points: int, sample_rows: int) -> pa.Array:
+    """The points with the least hashes, so that the index does not depend on how the input is partitioned."""
+    drawn = vectors.select("embedding", hash_fraction("label", "embedding").alias("draw"))
+    likely = drawn.where(F.col("draw") < (sample_rows + 64) / n_points).distinct()
     return likely.orderBy("draw").limit(sample_rows).toArrow()["embedding"].combine_chunks()
 
 
-def _routes(points: DataFrame, index: MultiIndex) -> DataFrame:
-    """The ``cells`` that each point visits, beginning with its home."""
+def _routes(vectors: DataFrame, index: MultiIndex) -> DataFrame:
+    """Each point as a ``node``, with its number of ``copies`` and the ``cells`` that it visits, its home first."""
 
     @F.arrow_udf("array<bigint>")
-    def cells_of(vectors: pa.Array) -> pa.Array:
-        return pa.array(index.visits(vectors), pa.list_(pa.int64()))
+    def cells_of(embeddings: pa.Array) -> pa.Array:
+        return pa.array(index.visits(embeddings), pa.list_(pa.int64()))
 
     place = F.size("embedding").alias("width"), cells_of("embedding").alias("cells")
-    return stored(points.select("node", "copies", "label", *place), "vector-cells")
+    points = vectors.select(*_DIGEST, "label", *place).groupBy(*_DIGEST, "label", "width")
+    routes = points.agg(F.count("*").alias("copies"), F.min("cells").alias("cells"))
+    return stored(routes.withColumn("node", F.monotonically_increasing_id()), "vector-cells")
 
 
 def _visits(routes: DataFrame) -> DataFrame:
@@ -106,7 +113,7 @@ def _with_crowds(routes: DataFrame, points: DataFrame, min_cosine: float, tile_r
     crowded = stored(sizes.where(F.col("residents") > tile_rows), "crowded-cells")
     if crowded.isEmpty():
         return routes.withColumn("crowd", F.lit(None).cast("bigint"))
-    visitors = lookup(_visits(routes), crowded, CELL).join(points.select("node", "embedding"), "node")
+    visitors = lookup(_visits(routes), crowded, CELL).join(points, _DIGEST)
     visitors = stored(visitors.select(*CELL, "residents", "rank", "node", "embedding"), "crowded-vectors")
     return stored(routes.join(crowd_members(visitors, min_cosine, tile_rows), "node", "left"), "vector-crowds")
 
@@ -134,9 +141,8 @@ def _tiles(routes: DataFrame, tile_rows: int) -> DataFrame:
     own_tiles = """array_union(
         if(bands_met = 0, array(), sequence(stripe, bands_met * stripes - 1, stripes)),
         if(stripes_met = 0, array(), sequence(band * stripes, band * stripes + stripes_met - 1)))"""
-    return dealt.withColumn("tile", F.explode(F.expr(own_tiles))).selectExpr(
-        "node", "cell", "tile", "tile % stripes = stripe as visits", "tile div stripes = band as resides"
-    )
+    roles = "tile % stripes = stripe as visits", "tile div stripes = band as resides"
+    return dealt.withColumn("tile", F.explode(F.expr(own_tiles))).selectExpr(*routes.columns, "cell", "tile", *roles)
 
 
 def _grids(visits: DataFrame, tile_rows: int) -> DataFrame:

@@ -72,8 +72,9 @@ def near_duplicate_vectors(
     index = MultiIndex.fit(_sample(usable, n_points, sample_rows), n_codes, min_cosine, target_recall)
     points = usable.select(*_DIGEST, "embedding").dropDuplicates(_DIGEST)
     routes = _with_crowds(_routes(usable, index), points, min_cosine, tile_rows)
-    findings = _verify(_tiles(routes, tile_rows).join(points, _DIGEST).drop(*_DIGEST), min_cosine)
-    findings = stored(findings.union(links_within_crowds(routes)), "vector-links")
+    # The planner takes the tiles to be as small as the routes that they come from, and would broadcast them.
+    tiles = _tiles(routes, tile_rows).join(points.hint("merge"), _DIGEST).drop(*_DIGEST)
+    findings = stored(_verify(tiles, min_cosine).union(links_within_crowds(routes)), "vector-links")
 
     totals = routes.join(findings.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
     members = lookup(ids, totals.selectExpr(*_DIGEST, "node", "nvl(n_links, 0) + copies - 1 as n_links"), _DIGEST)

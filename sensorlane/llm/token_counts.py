@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from array import array
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +26,8 @@ UNKNOWN_PENALTY = 10.0
 MAX_TRIE_NODES = 1_000_000
 
 _CODE_POINT_BITS = 21
+# Longer prefixes are hardly ever shared, and a text without white space would take a node for each of its characters.
+_TRIE_DEPTH = 64
 
 
 def read_unigram_scores(model_path: str | Path) -> dict[str, float]:
@@ -84,15 +86,23 @@ class PrefixTrie:
     def insert(self, pre_token: str) -> int:
         """The node at which ``pre_token`` ends. Only the prefixes that are new to the trie are scored."""
         children, node, path = self._children, 0, []
-        for code_point in map(ord, pre_token):
+        for code_point in map(ord, pre_token[:_TRIE_DEPTH]):
             path.append(node)
             edge = node << _CODE_POINT_BITS | code_point
             node = children.get(edge)
             if node is None:
                 node = children[edge] = self._add_node(pre_token, path)
-        return node
+        return node if len(pre_token) <= _TRIE_DEPTH else self._add_tail(pre_token, array("q", [*path, node]))
 
-    def _add_node(self, pre_token: str, ancestors: list[int]) -> int:
+    def _add_tail(self, pre_token: str, path: array) -> int:
+        """Score the rest of a long pre-token, and keep only the node at which it ends."""
+        terminal = len(self)
+        while len(path) <= len(pre_token):
+            path.append(self._add_node(pre_token, path))
+        del self._forward[terminal:-1], self._tokens[terminal:-1]
+        return terminal
+
+    def _add_node(self, pre_token: str, ancestors: Sequence[int]) -> int:
         """Score the prefix that is one character longer than that of the last of ``ancestors``."""
         endings, forward, tokens = self._endings, self._forward, self._tokens
         end = len(ancestors)

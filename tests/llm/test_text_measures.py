@@ -63,6 +63,17 @@ def test_a_shared_prefix_is_scored_once():
     assert len(trie) == 1 + len(f"{WORD_START}walk") + len("ed") + len("ing") + len("l")
 
 
+@pytest.mark.parametrize("length", [63, 64, 65, 50_000])
+def test_a_long_word_is_split_exactly_but_takes_few_nodes(length):
+    scores = {WORD_START: -1.0, "a": -2.01, "b": -2.3, "ab": -3.007, "bba": -4.1, "abab": -5.53}
+    word, trie = "".join(random.Random(length).choices("ab", k=length)), PrefixTrie(scores)
+    pieces = [token.value for token in models.Unigram(list(scores.items()), 0, False).tokenize(WORD_START + word)]
+    found = trie.count(pa.array([word, "ab"]))
+    assert found["n_tokens"].tolist() == [len(pieces), 2]
+    assert found["log_prob"][0] == pytest.approx(sum(map(scores.get, pieces)))
+    assert len(trie) < 70
+
+
 def test_token_counts_equal_those_of_a_unigram_tokenizer(spark):
     scores = token_counts.read_unigram_scores(tokenizer_file(jobs.COUNTING_TOKENIZER))
     assert np.exp(list(scores.values())).sum() == pytest.approx(1)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from sensorlane.functions.time import utc_date
 from sensorlane.models import DEFAULT_CUTOFF, forecast
 from sensorlane.operators import clipping, sites, temperature
+from sensorlane.sources.divided import DividedFolder
 from sensorlane.sources.tables import read_table
 from sensorlane.sources.workspace import new_workspace
 
@@ -19,26 +21,31 @@ ROLLUP = (
 )
 
 
-def _by_day(tier: DataFrame) -> DataFrame:
-    """Gather each day in as few tasks as its size allows, so that it is written as few files."""
-    return tier.withColumn("day", utc_date("period_start")).hint("rebalance", "day")
+def _tier(spark: SparkSession, path: str, grain: str) -> DividedFolder:
+    return DividedFolder(spark, f"{path}/{grain}", ROLLUP, "day")
+
+
+def _write_tier(rows: DataFrame, path: str, grain: str) -> DataFrame:
+    """Store ``rows`` under days such as 20250305, each in as few files as its size allows, and return them."""
+    date = utc_date("period_start")
+    day = F.year(date) * 10_000 + F.month(date) * 100 + F.day(date)
+    tier = _tier(rows.sparkSession, path, grain)
+    return tier.read(tier.rewrite(rows.withColumns({"grain": F.lit(grain), "day": day}).hint("rebalance", "day")))
 
 
 def write_rollups(submissions: DataFrame, path: str) -> None:
-    """Write the tiers ``<path>/grain=hour`` and ``<path>/grain=day``, each divided by day.
+    """Write the tiers ``<path>/hour`` and ``<path>/day``, each divided by day.
 
-    The days that ``submissions`` cover are replaced and all others stay, so pass whole days.
+    The days that ``submissions`` cover are replaced and all others stay, so pass whole days. A day's new version
+    appears by one rename beside the old one, which is no longer read but not removed.
     """
-    hours = _by_day(temperature.hourly_tier(submissions))
-    days = _by_day(temperature.daily_tier(hours))
-    tiers = hours.withColumn("grain", F.lit("hour")).unionByName(days.withColumn("grain", F.lit("day")))
-    tiers.write.partitionBy("grain", "day").option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+    hours = _write_tier(temperature.hourly_tier(submissions), path, "hour")
+    _write_tier(temperature.daily_tier(hours), path, "day")
 
 
-def read_rollups(spark: SparkSession, path: str) -> DataFrame:
-    """Both tiers that ``write_rollups`` keeps at ``path``."""
-    tiers = spark.read.schema(ROLLUP).parquet(path)
-    return tiers.select(*(column.split()[0] for column in ROLLUP.split(",")))
+def read_rollups(spark: SparkSession, path: str, days: Collection[int] | None = None) -> DataFrame:
+    """Both tiers that ``write_rollups`` keeps at ``path``, for some ``days`` such as 20250305 or for all."""
+    return _tier(spark, path, "hour").read(days).union(_tier(spark, path, "day").read(days))
 
 
 def temperature_rollups(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -59,13 +59,14 @@ class DividedFolder:
             self._replaced.pop(0)[1].remove()
         return self._write(rows, lambda division: part_no, replacing)
 
-    def rewrite(self, rows: DataFrame, divisions: Collection[int]) -> None:
-        """Replace each of ``divisions`` by its ``rows``, as the part whose number follows that of its newest one."""
-        self._write(rows, lambda division: self._folder(division).next_batch_id(), divisions)
+    def rewrite(self, rows: DataFrame) -> list[int]:
+        """Replace each division that has ``rows`` by them, as the part after its newest one. Returns the divisions."""
+        return self._write(rows, lambda division: self._folder(division).next_batch_id(), None)
 
-    def _write(self, rows: DataFrame, part_no_of: Callable[[int], int], replacing: Collection[int]) -> list[int]:
+    def _write(self, rows: DataFrame, part_no_of: Callable[[int], int], replacing: Collection[int] | None) -> list[int]:
         with staging(self.root) as staged:
             parquet_writer(rows.select(*self.schema.names, self.column)).partitionBy(self.column).parquet(staged.uri)
+            replacing = self._divisions_in(staged) if replacing is None else replacing
             for division in replacing:
                 (staged / f"{self.column}={division}/{_REPLACES_EARLIER_PARTS}").touch()
             divisions = self._divisions_in(staged)

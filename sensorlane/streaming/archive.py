@@ -56,7 +56,7 @@ class Archiver(StreamJob):
         rows = rows.join(F.broadcast(plan), "hour_ms")
         file_no = F.pmod(F.xxhash64(*schemas.LOG_POSITION), "n_files")
         files = rows.repartitionByRange(sum(n_files.values()), "hour_ms", file_no)
-        self.hours.rewrite(files.sortWithinPartitions("hour_ms", *schemas.LOG_POSITION), n_files)
+        self.hours.rewrite(files.sortWithinPartitions("hour_ms", *schemas.LOG_POSITION))
 
     def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The archived messages of the hours that start in ``[start, end)``, with ``hour_start``."""

@@ -17,14 +17,16 @@ def listed_keys(raw_ids: DataFrame) -> DataFrame:
     return keyed(rekey_by_value(raw_ids)).select("msg_key").distinct()
 
 
-def file_messages(files: DataFrame) -> DataFrame:
-    """One unkeyed message per line of each file, still without an offset, with ``file_id`` and ``line_no``."""
-    return files.select("file_id", "uploaded_at", F.posexplode(lines("file_text")).alias("index", "line")).selectExpr(
-        "uploaded_at as msg_ts",
-        "cast(null as string) as msg_key",
-        "line as msg_value",
-        "file_id",
-        "index + 1L as line_no",
+def file_lines(files: DataFrame) -> DataFrame:
+    """Each ``line`` of a table of whole files, with its ``line_no`` from 1."""
+    split = files.select("file_id", "uploaded_at", F.posexplode(lines("file_text")).alias("index", "line"))
+    return split.selectExpr("file_id", "uploaded_at", "line", "index + 1L as line_no")
+
+
+def line_messages(numbered_lines: DataFrame) -> DataFrame:
+    """One unkeyed message per line, still without an offset, with ``file_id`` and ``line_no``."""
+    return numbered_lines.selectExpr(
+        "uploaded_at as msg_ts", "cast(null as string) as msg_key", "line as msg_value", "file_id", "line_no"
     )
 
 

@@ -42,9 +42,9 @@ def stored_readings(messages: DataFrame, *fields: str) -> DataFrame:
     return materialize(readings, "readings")
 
 
-def load_ids(files: DataFrame, stream: Stream) -> None:
-    """Send each line of the files that the stream does not hold yet as an unkeyed message."""
-    stream.append_new(id_lists.file_messages(files), ["file_id", "line_no"])
+def load_ids(lines: DataFrame, stream: Stream) -> None:
+    """Send each of the numbered ``lines`` of id files that the stream does not hold yet as an unkeyed message."""
+    stream.append_new(id_lists.line_messages(lines), ["file_id", "line_no"])
 
 
 def publish_readings(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -96,5 +96,5 @@ def load_allowed_id_files(spark: SparkSession, data_dir: str, store_dir: str | N
     """
     root = store_dir or new_workspace(spark, "load-ids")
     stream = StreamFolder(spark, f"{root}/{schemas.ALLOWED_SENSOR_IDS}", schemas.LOADED_ID)
-    load_ids(read_table(spark, data_dir, "allowed_id_files"), stream)
+    load_ids(id_lists.file_lines(read_table(spark, data_dir, "allowed_id_files")), stream)
     return stream.read().select("file_id", "line_no", "msg_key", "msg_value")

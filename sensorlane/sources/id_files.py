@@ -6,27 +6,29 @@ import re
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorlane.sources.filesystem import SharedPath
-from sensorlane.sources.workspace import new_workspace
+from sensorlane.sources.workspace import materialize, new_workspace
 
 # What Hadoop leaves beside data: success markers, checksums and unfinished copies.
 _MARKER = re.compile(r"_SUCCESS|\..*\.crc|.*\._COPYING_")
 # Spark lists files that are named like Parquet summaries, but does not read them.
 _LISTED_ONLY = re.compile(r"/_(common_)?metadata[^/=]*$")
 _SCHEME_AND_HOST = re.compile(r"^[\w+.-]+:(//[^/]*)?")
+_PLACED_LINE = ("value", "_metadata.file_block_start as split", "monotonically_increasing_id() as place")
 
 
 def read_id_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The UTF-8 files below ``path``, whatever their names, in the form of the table ``allowed_id_files``.
+    """Each ``line`` of the UTF-8 files below ``path``, whatever their names, with its ``line_no`` from 1.
 
     ``file_id`` is derived from a file's path and modification time, so a file that is saved again is a new upload.
+    Many tasks share a large file. A byte order mark at its start is not part of the first line.
     """
-    visible = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) as file_name")
-    files = visible.select("_metadata.file_path", name, "_metadata.file_modification_time", "value")
+    visible = spark.read.text(path, recursiveFileLookup=True)
+    name = "url_decode(replace(_metadata.file_name, '+', '%2B')) as file_name"
+    lines = visible.selectExpr("_metadata.file_path", name, "_metadata.file_modification_time", *_PLACED_LINE)
     seen = {unquote(_SCHEME_AND_HOST.sub("", uri)) for uri in visible.inputFiles() if not _LISTED_ONLY.search(uri)}
     hidden = [
         (file, modified_ms)
@@ -34,13 +36,24 @@ def read_id_folder(spark: SparkSession, path: str) -> DataFrame:
         if _SCHEME_AND_HOST.sub("", file.uri) not in seen and not _MARKER.fullmatch(file.name)
     ]
     if hidden:
-        files = files.unionByName(_read_copies(spark, hidden))
-    return files.select(
+        lines = lines.unionByName(_read_copies(spark, hidden))
+    lines = lines.select(
         F.xxhash64("file_path", "file_modification_time").alias("file_id"),
         "file_name",
         F.col("file_modification_time").alias("uploaded_at"),
-        F.col("value").alias("file_text"),
+        F.col("value").alias("line"),
+        *("split", "place"),
     )
+    return _numbered(materialize(lines, "id-lines"))
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Turn each line's ``place``, which counts up within one ``split`` of a file, into its number in the whole file."""
+    splits = lines.groupBy("file_id", "split").agg(F.count("*").alias("n_lines"), F.max("place").alias("last_place"))
+    last_line = F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("split"))
+    shifts = splits.select("file_id", "split", (last_line - F.col("last_place")).alias("shift"))
+    numbered = lines.join(shifts, ["file_id", "split"]).withColumn("line_no", F.expr("place + shift"))
+    return numbered.drop("split", "place", "shift")
 
 
 def _read_copies(spark: SparkSession, files: list[tuple[SharedPath, int]]) -> DataFrame:
@@ -49,6 +62,6 @@ def _read_copies(spark: SparkSession, files: list[tuple[SharedPath, int]]) -> Da
     for number, (file, modified_ms) in enumerate(files):
         file.copy(copies / str(number))
         originals.append({"copy": str(number), "file_path": file.uri, "file_name": file.name, "ms": modified_ms})
-    texts = spark.read.text(copies.uri, wholetext=True).selectExpr("_metadata.file_name as copy", "value")
+    texts = spark.read.text(copies.uri).selectExpr("_metadata.file_name as copy", *_PLACED_LINE)
     named = texts.join(spark.createDataFrame(pa.Table.from_pylist(originals)), "copy")
-    return named.selectExpr("file_path", "file_name", "timestamp_millis(ms) as file_modification_time", "value")
+    return named.withColumn("file_modification_time", F.timestamp_millis("ms")).drop("copy", "ms")

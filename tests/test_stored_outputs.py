@@ -14,7 +14,7 @@ from sensorlane.plans import averages, ingest, late_data, redrive, temperatures
 from sensorlane.sources.id_files import read_id_folder
 from sensorlane.sources.streams import StreamFolder
 from sensorlane.sources.tables import read_table
-from tests.support import MIDNIGHT_MS, assert_rows, at, frame, message, rows_of, run_sql, write_tables
+from tests.support import MIDNIGHT_MS, assert_rows, at, frame, message, rows_of, run_sql, settings, write_tables
 
 
 def test_published_messages_hold_what_was_submitted(spark, odd_tables):
@@ -69,10 +69,22 @@ def test_id_files_are_loaded_whatever_their_names(spark, tmp_path):
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text(name)
     files = read_id_folder(spark, str(tmp_path))
-    assert_rows(files.select("file_name", "file_text"), [(name.rpartition("/")[2], name) for name in names])
+    assert_rows(files.select("file_name", "line"), [(name.rpartition("/")[2], name) for name in names])
     assert_rows(files, read_id_folder(spark, str(tmp_path)))
 
 
+def test_a_large_id_file_is_read_by_many_tasks_and_numbered_as_one(spark, tmp_path):
+    ends = ["\n", "\r\n", "\r", "\n\n", "\r\r\n"]
+    text = "".join(f"ü{number}{ends[number % 5]}" for number in range(300))
+    for name in ("master", "_master"):
+        (tmp_path / name).write_bytes(text.encode("utf-8-sig"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "101"}):
+        lines = read_id_folder(spark, str(tmp_path))
+    assert len(lines.inputFiles()) > 30
+    expected = [(name, *line) for name in ("master", "_master") for line in enumerate(text.splitlines(), 1)]
+    assert_rows(lines.select("file_name", "line_no", "line"), expected)
+
+
 def test_a_redrive_that_stops_midway_publishes_nothing_twice(spark, tmp_path, monkeypatch):
     # The broken payloads are made up for the test.
     sent = [('k "\\', '{"voltage":2} \n'), ("", "{ }"), ("k", '{"id":null,"voltage":"x"}'), (None, "{}"), ("k", "{")]
@@ -132,6 +144,19 @@ def test_rolling_up_a_day_again_replaces_only_that_day(spark, tmp_path):
     )
 
 
+def test_rolling_up_again_removes_no_file_and_one_day_is_read_alone(spark, tmp_path):
+    submissions = frame(spark, [(1, at(-60), "a", 1.0, 3.0), (2, at(60), "a", 2.0, 3.0)], schemas.SUBMISSION)
+    temperatures.write_rollups(submissions, str(tmp_path))
+    before = set(tmp_path.rglob("*"))
+    temperatures.write_rollups(submissions, str(tmp_path))
+    assert before < set(tmp_path.rglob("*"))
+
+    day = int(f"{at(60):%Y%m%d}")
+    rollups = temperatures.read_rollups(spark, str(tmp_path), [day])
+    assert_rows(rollups.select("grain", "average"), [("hour", 2.0), ("day", 2.0)])
+    assert all(f"/day={day}/" in file for file in rollups.inputFiles())
+
+
 def test_compaction_keeps_the_current_table(spark, odd_tables):
     changes = read_table(spark, odd_tables, "allowed_changes")
     compacted = changelog.compact(changes)

@@ -53,8 +53,8 @@ def near_duplicate_vectors(
 
     Rows link if their ``label`` is equal and the cosine of their ``embedding`` is at least ``min_cosine``. The index
     finds ``target_recall`` of the links at that very cosine, and more of the closer ones. It is fitted on at most
-    ``sample_rows`` vectors, holds them all, and has about ``cell_rows`` in a cell as long as the sample has eight rows
-    for each code: with the defaults, up to two billion vectors.
+    ``sample_rows`` vectors, holds them all, and has about ``cell_rows`` of the largest label in a cell as long as the
+    sample has eight rows for each code: with the defaults, up to two billion vectors a label.
 
     A null label, and a vector that is null, empty or zero or has a null or non-finite component, link with nothing.
     Nor do vectors of different lengths. Repeated rows link with each other. A null id links like any other, and
@@ -64,11 +64,12 @@ def near_duplicate_vectors(
     halves = F.xxhash64("label", "embedding"), F.xxhash64("embedding", "label")
     usable = rows.where("usable").withColumns(dict(zip(_DIGEST, halves, strict=True)))
     ids = stored(usable.select("vec_id", "label", *_DIGEST), "vector-digests")
-    n_points = ids.select(_DIGEST).distinct().count()
+    labels = ids.groupBy("label").agg(F.count_distinct(*_DIGEST).alias("points"))
+    n_points, largest_label = labels.agg(F.sum("points"), F.max("points")).first()
     if not n_points:
         return rows.selectExpr("vec_id", "0L as n_links", "vec_id as component_id")
 
-    n_codes = min(math.ceil(math.sqrt(n_points / cell_rows)), math.ceil(sample_rows / _SAMPLE_ROWS_PER_CODE))
+    n_codes = min(math.ceil(math.sqrt(largest_label / cell_rows)), math.ceil(sample_rows / _SAMPLE_ROWS_PER_CODE))
     index = MultiIndex.fit(_sample(usable, n_points, sample_rows), n_codes, min_cosine, target_recall)
     points = usable.select(*_DIGEST, "embedding").dropDuplicates(_DIGEST)
     routes = _with_crowds(_routes(usable, index), points, min_cosine, tile_rows)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import groupby, islice
 from operator import itemgetter
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -20,6 +23,7 @@ from sensorlane.operators.windows import FIVE_MINUTES, HoppingWindows
 
 _SENDER = ["msg_key", "partition_no"]
 _ROWS_PER_BATCH = 10_000
+_UPDATES_AT_A_TIME = 100_000
 _BEFORE_ANY_OFFSET = -(2**63)
 
 
@@ -72,102 +76,145 @@ def fold_windows(
 
     Results reach Spark as they are: NaN stays apart from None, and integers keep all their 64 bits.
     """
-    return fold_spans(windows.with_span(readings), fold, value, windows)
+    return fold_spans(windows.with_span(readings), measure_senders(readings), fold, value, windows).drop("state")
+
+
+def measure_senders(readings: DataFrame) -> OrderedGroups:
+    """Decide how ``fold_spans`` divides these keyed readings over tasks."""
+    return OrderedGroups.measure(readings, _SENDER, ["msg_offset"], small_tasks=True)
 
 
 def fold_spans(
-    spans: DataFrame, fold: Fold, value: str, windows: HoppingWindows, carried: DataFrame | None = None
+    spans: DataFrame,
+    senders: OrderedGroups,
+    fold: Fold,
+    value: str,
+    windows: HoppingWindows,
+    carried: DataFrame | None = None,
+    oldest_open: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """Like ``fold_windows``, for readings that carry the span of their windows.
 
-    The windows in ``carried``, which are earlier results of ``fold.unfinished()``, go on from there.
+    Windows that start at or after their partition's ``oldest_open`` also get their pickled ``state``. The windows in
+    ``carried``, which are such rows of an earlier call, go on from there.
     """
-    senders = OrderedGroups.measure(spans, _SENDER, ["msg_offset"])
+    oldest_open = oldest_open or {}
     no_state = ("cast(null as binary) as state", "1L as n_readings")
     spans = spans.selectExpr(*_SENDER, "msg_offset", "first_start", "last_start", f"`{value}` as item", *no_state)
+    spans = spans.where("first_start <= last_start")
     if carried is not None:
-        first = (f"{_BEFORE_ANY_OFFSET}L", "start_ms", "start_ms", "null", "result", "n_readings")
+        first = (f"{_BEFORE_ANY_OFFSET}L", "start_ms", "start_ms", "null", "state", "n_readings")
         spans = spans.union(carried.selectExpr(*_SENDER, *first))
 
     ordinary = spans.where(~senders.in_cut_group()) if senders.is_cut else spans
-    folded = _fold_stretches(ordinary, _SENDER, fold, windows.advance_ms)
+    folded = _fold_stretches(senders.in_order(ordinary, _SENDER), _SENDER, fold, windows, oldest_open)
     if senders.is_cut and fold.merge is not None:
-        slices = senders.sliced(spans.where(senders.in_cut_group()))
-        states = _fold_stretches(slices, senders.slice_keys, fold.unfinished(), windows.advance_ms)
-        folded = folded.union(_merge_slices(states, fold))
+        slices = senders.in_order(senders.sliced(spans.where(senders.in_cut_group())), senders.slice_keys)
+        states = _fold_stretches(slices, senders.slice_keys, fold.unfinished(), windows, {})
+        folded = folded.union(_merge_slices(states, fold, oldest_open))
     elif senders.is_cut:
+        window = [*_SENDER, "window"]
         singles = windows.expand(spans.where(senders.in_cut_group())).withColumnRenamed("start_ms", "window")
-        singles = singles.selectExpr("*", "window as first_start", "window as last_start")
-        folded = folded.union(_fold_stretches(singles, [*_SENDER, "window"], fold, windows.advance_ms).drop("window"))
-    return folded.select("partition_no", "msg_key", "start_ms", windows.end_ms(), "n_readings", "result")
-
+        singles = senders.in_order(singles.selectExpr("*", "window as first_start", "window as last_start"), window)
+        folded = folded.union(_fold_stretches(singles, window, fold, windows, oldest_open).drop("window"))
+    return folded.select("partition_no", "msg_key", "start_ms", windows.end_ms(), "n_readings", "result", "state")
 
-def finish_states(states: DataFrame, fold: Fold) -> DataFrame:
-    """Turn the results of ``fold.unfinished()`` into those of ``fold``."""
-    finish, others = fold.finish, [name for name in states.columns if name != "result"]
 
-    def results(rows: Iterator[tuple]) -> Iterator[tuple]:
-        return ((*row, finish(pickle.loads(state))) for *row, state in rows)
+def _fold_stretches(
+    in_order: DataFrame, stretch: list[str], fold: Fold, windows: HoppingWindows, oldest_open: Mapping[int, int]
+) -> DataFrame:
+    """Fold every window of each stretch. A task holds the states of one stretch's windows, never its readings."""
+    start, add, width, advance_ms = fold.start, fold.add, len(stretch), windows.advance_ms
+    step = max(_UPDATES_AT_A_TIME * advance_ms // windows.size_ms, 1)
 
-    return _map_rows(states.select(*others, "result"), results, others, fold.result_type)
+    def python_values(column: pa.Array) -> list:
+        """The way through numpy is several times faster, but would turn a null number into NaN."""
+        is_plain_number = column.type in (pa.int64(), pa.float64()) and not column.null_count
+        if is_plain_number or column.type in (pa.string(), pa.binary()):
+            return column.to_numpy(zero_copy_only=False).tolist()
+        return column.to_pylist()
 
+    def pieces(batch: pa.RecordBatch) -> Iterator[tuple]:
+        """Per stretch and window of these rows: the two, the number of readings, a carried state and the values."""
+        names = batch.columns[:width]
+        codes = [name.dictionary_encode("encode").indices.to_numpy() for name in names]
+        opens_stretch = np.diff(codes, prepend=-1).any(axis=0)
+        stretches = list(zip(*(python_values(name.filter(opens_stretch)) for name in names)))
+
+        # List each row once per window of its span. The sort is stable, so a window's rows stay in offset order.
+        first, last, counts = (batch[name].to_numpy() for name in ("first_start", "last_start", "n_readings"))
+        lengths = (last - first) // advance_ms + 1
+        rows = np.repeat(np.arange(len(batch)), lengths)
+        starts = first[rows] + (np.arange(len(rows)) - (lengths.cumsum() - lengths)[rows]) * advance_ms
+        owners = (opens_stretch.cumsum() - 1)[rows]
+        order = np.lexsort((starts, owners))
+        rows, starts = rows[order], starts[order]
+        heads = np.flatnonzero(np.diff([owners, starts], prepend=-1).any(axis=0))
+
+        is_reading = batch["state"].is_null().to_numpy(zero_copy_only=False)[rows]
+        values = python_values(batch["item"].take(rows[is_reading]))
+        bounds = [0, *np.add.reduceat(is_reading, heads, dtype=np.int64).cumsum().tolist()]
+        return zip(
+            [stretches[owner] for owner in owners[heads].tolist()],
+            starts[heads].tolist(),
+            np.add.reduceat(counts[rows], heads).tolist(),
+            python_values(batch["state"].take(rows[heads])),
+            (values[low:high] for low, high in zip(bounds, bounds[1:])),
+        )
+
+    def folded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        parts = (batch.slice(first, step) for batch in batches for first in range(0, len(batch), step))
+        for identity, members in groupby((piece for part in parts for piece in pieces(part)), key=itemgetter(0)):
+            so_far = {}
+            for _, start_ms, n_readings, carried, values in members:
+                count, state = so_far.get(start_ms) or (0, start() if carried is None else pickle.loads(carried))
+                so_far[start_ms] = count + n_readings, reduce(add, values, state)
+            yield identity, so_far
 
-def _fold_stretches(spans: DataFrame, stretch: list[str], fold: Fold, advance_ms: int) -> DataFrame:
-    """Fold every window of each stretch. A task holds the states of one stretch's windows, never its readings."""
-    start, add, finish, width = fold.start, fold.add, fold.finish, len(stretch)
-
-    def results(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for identity, members in groupby(rows, key=itemgetter(slice(width))):
-            states, counts = {}, {}
-            for *_, first_start, last_start, item, carried, n_readings in members:
-                if carried is not None:
-                    states[first_start], counts[first_start] = pickle.loads(carried), n_readings
-                    continue
-                for start_ms in range(first_start, last_start + 1, advance_ms):
-                    if start_ms not in states:
-                        states[start_ms], counts[start_ms] = start(), 0
-                    states[start_ms] = add(states[start_ms], item)
-                    counts[start_ms] += 1
-            for start_ms, state in states.items():
-                yield *identity, start_ms, counts[start_ms], finish(state)
-
-    in_order = spans.repartition(*stretch).sortWithinPartitions(*stretch, "msg_offset")
     rows = in_order.select(*stretch, "first_start", "last_start", "item", "state", "n_readings")
-    return _map_rows(rows, results, [*stretch, "first_start as start_ms", "n_readings"], fold.result_type)
+    return _finish(rows, folded, stretch, fold, oldest_open)
 
 
-def _merge_slices(states: DataFrame, fold: Fold) -> DataFrame:
+def _merge_slices(states: DataFrame, fold: Fold, oldest_open: Mapping[int, int]) -> DataFrame:
     """Combine each window's states, one per slice, in the order of the slices."""
-    merge, finish, window = fold.merge, fold.finish, [*_SENDER, "start_ms"]
+    merge, window = fold.merge, [*_SENDER, "start_ms"]
 
-    def results(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for identity, slices in groupby(rows, key=itemgetter(slice(len(window)))):
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for (*sender, start_ms), slices in groupby(rows, key=itemgetter(slice(len(window)))):
             total, state = 0, None
             for *_, n_readings, pickled in slices:
                 state = merge(state, pickle.loads(pickled)) if total else pickle.loads(pickled)
                 total += n_readings
-            yield *identity, total, finish(state)
+            yield sender, {start_ms: (total, state)}
 
     in_order = states.repartition(*window).sortWithinPartitions(*window, SLICE).select(*window, "n_readings", "result")
-    return _map_rows(in_order, results, [*window, "n_readings"], fold.result_type)
+    return _finish(in_order, merged, _SENDER, fold, oldest_open)
 
 
-def _map_rows(
-    rows: DataFrame, results: Callable[[Iterator[tuple]], Iterator[tuple]], columns: list[str], result_type: str
+def _finish(
+    rows: DataFrame,
+    folded: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]],
+    stretch: list[str],
+    fold: Fold,
+    oldest_open: Mapping[int, int],
 ) -> DataFrame:
-    """Pass each task's rows through ``results``, whose tuples have the types of ``columns`` and then a ``result``."""
-    schema = rows.selectExpr(*columns).withColumn("result", F.lit(None).cast(result_type)).schema
+    """One row per window. From a task's rows, ``folded`` gives each stretch with a count and state per window start."""
+    finish, partition_place = fold.finish, stretch.index("partition_no")
+    types = {"start_ms": "bigint", "n_readings": "bigint", "state": "binary", "result": fold.result_type}
+    schema = rows.select(*stretch, *(F.lit(None).cast(kind).alias(name) for name, kind in types.items())).schema
     row_type = pa.struct(to_arrow_schema(schema))
 
-    def python_values(column: pa.Array) -> list:
-        """The way through numpy is several times faster, but would turn a null number into NaN."""
-        is_plain_number = column.type in (pa.int64(), pa.float64()) and not column.null_count
-        if is_plain_number or column.type in (pa.string(), pa.binary()):
-            return column.to_numpy(zero_copy_only=False).tolist()
-        return column.to_pylist()
+    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for identity, windows in folded(batches):
+            open_from = oldest_open.get(identity[partition_place], math.inf)
+            for start_ms, (count, state) in windows.items():
+                # The state is pickled first, because finishing may change it.
+                pickled = cloudpickle.dumps(state) if start_ms >= open_from else None
+                yield *identity, start_ms, count, pickled, finish(state)
 
     def map_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = results(row for batch in batches for row in zip(*map(python_values, batch.columns)))
+        pending = results(batches)
         while chunk := list(islice(pending, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_struct_array(pa.array(chunk, row_type))
 

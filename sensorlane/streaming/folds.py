@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorlane.functions.values import is_finite
 from sensorlane.operators import closing, codec
 from sensorlane.operators.closing import NO_GRACE, ClosingRule
-from sensorlane.operators.fold import Fold, exponential_smoothing, finish_states, fold_spans
+from sensorlane.operators.fold import Fold, exponential_smoothing, fold_spans, measure_senders
 from sensorlane.sources.replay import Replay
 from sensorlane.sources.state import newest_wins
 from sensorlane.sources.streams import Stream
-from sensorlane.streaming.job import DecodingJob
+from sensorlane.streaming.job import DecodingJob, cached
 from sensorlane.streaming.progress import OpenWindows, StreamClock
 
 _WINDOW = ["partition_no", "msg_key", "start_ms"]
@@ -22,6 +23,7 @@ class RunningFold(DecodingJob):
     """Folds each window's finite ``value``s in offset order, and appends to ``updates`` the results that change.
 
     The state of an open window is pickled from one batch to the next that touches it, so no reading is read twice.
+    An update is marked ``is_sole`` if its window is known to have begun and closed within its batch.
     """
 
     def __init__(self, source: Stream, root: str, fold: Fold, value: str = "temperature", rule: ClosingRule = NO_GRACE):
@@ -32,20 +34,34 @@ class RunningFold(DecodingJob):
         self.clock = StreamClock(self.spark, f"{root}/clock", rule)
         window = "partition_no bigint, msg_key string, start_ms bigint, end_ms bigint, n_readings bigint"
         self.open = OpenWindows(self.spark, f"{root}/open-windows", f"{window}, result binary", rule)
-        self.updates = self.folder("updates", f"{window}, result {fold.result_type}")
+        self.updates = self.folder("updates", f"{window}, result {fold.result_type}, is_sole boolean")
+
+    def decode(self, messages: DataFrame) -> DataFrame:
+        return codec.decode_field(messages, self.value)
 
     def consume(self, records: DataFrame, batch_id: int) -> None:
         readings, windows = codec.keyed(records), self.rule.windows
         marks = self.clock.advance(readings, batch_id)
+        # One row per log partition.
+        steps = closing.steps(marks).collect()
+        oldest_open = {step.partition_no: step.oldest_open for step in steps}
+        # No earlier batch has reached a window that starts this late.
+        new_from = max((step.was_open for step in steps), default=0) + windows.size_ms + self.rule.grace_ms
+
         spans = self.rule.accepted_spans(readings.where(is_finite(self.value)), marks)
-        touched = windows.expand(spans).select(_WINDOW).distinct()
+        touched = windows.expand(spans.where(F.col("first_start") < new_from)).select(_WINDOW).distinct()
         earlier = self.open.read(closing.steps(marks), before=batch_id).join(touched, _WINDOW, "left_semi")
-        states = fold_spans(spans, self.fold.unfinished(), self.value, windows, _FURTHEST_FOLDED(earlier))
-        self.updates.append(finish_states(self.open.add(states, marks, batch_id), self.fold), batch_id)
+        carried = _FURTHEST_FOLDED(earlier).withColumnRenamed("result", "state")
+        senders = measure_senders(readings)
+        with cached(fold_spans(spans, senders, self.fold, self.value, windows, carried, oldest_open)) as folded:
+            self.open.add(folded.where("state is not null").withColumn("result", F.col("state")), marks, batch_id)
+            is_sole = F.col("state").isNull() & (F.col("start_ms") >= new_from)
+            self.updates.append(folded.withColumn("is_sole", is_sole), batch_id)
 
     def results(self) -> DataFrame:
-        """The last update of each window."""
-        return _FURTHEST_FOLDED(self.updates.read())
+        """The last update of each window. Only windows that may have several are shuffled."""
+        updates, is_sole = self.updates.read(), F.col("is_sole").eqNullSafe(True)
+        return updates.where(is_sole).union(_FURTHEST_FOLDED(updates.where(~is_sole))).drop("is_sole")
 
 
 def user_window_aggregate_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,7 +91,8 @@ def window_totals(
 
     With a ``retention_ms``, it forgets and ignores the windows that ended that long before the newest one began.
     """
-    added = windows.expand(per_span).withColumn("end", F.timestamp_millis(windows.end_ms()))
+    # With a key's spans in one task, each window goes to the state store as one row instead of one per span.
+    added = windows.expand(per_span.repartition("msg_key")).withColumn("end", F.timestamp_millis(windows.end_ms()))
     if retention_ms is not None:
         added = added.withWatermark("end", f"{windows.size_ms + retention_ms} milliseconds")
     return (
@@ -102,6 +103,20 @@ def window_totals(
     )
 
 
+def count_windows(updates: DataFrame, windows: HoppingWindows = FIVE_MINUTES) -> DataFrame:
+    """Per key, the exact ``count`` of distinct ``start_ms``.
+
+    A window is one bit among those of 64 successive ones, so the aggregations hold a row per key and run of windows.
+    """
+    number = f"(start_ms div {windows.advance_ms})"
+    return (
+        updates.groupBy("msg_key", F.expr(f"shiftright({number}, 6)"), F.col("start_ms") % windows.advance_ms)
+        .agg(F.expr(f"bit_or(shiftleft(1L, int(nvl({number} & 63, 0)))) as seen"))
+        .groupBy("msg_key")
+        .agg(F.sum(F.bit_count("seen")).alias("count"))
+    )
+
+
 def window_sums(readings: DataFrame, keys: Sequence[str], windows: HoppingWindows = FIVE_MINUTES) -> DataFrame:
     """Sums and counts per key and window, with every reading counted however late it came."""
     return span_sums(windows.with_span(readings), keys, windows)

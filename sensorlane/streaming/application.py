@@ -20,6 +20,7 @@ from sensorlane import schemas
 from sensorlane.concurrency import together
 from sensorlane.operators.closing import NO_GRACE
 from sensorlane.operators.codec import keyed
+from sensorlane.operators.windows import count_windows
 from sensorlane.sources.kafka import KafkaTopic
 from sensorlane.sources.replay import Replay
 from sensorlane.sources.streams import Stream, StreamFolder
@@ -196,17 +197,21 @@ class SensorApplication:
 
     def tally(self) -> DataFrame:
         """Per key, the number of rows in each output."""
+
+        def count(output: Stream) -> DataFrame:
+            return output.read().groupBy("msg_key").count()
+
         outputs = {
-            "n_received": self.listener.log.read(),
-            "n_hash_prefix": self.prefix_log.log.read(),
-            "n_alerts": self.alerting.alerts.read(),
-            "n_valid": self.valid_log.log.read(),
-            "n_windows": self.average_log.log.read().select("msg_key", "start_ms").distinct(),
-            "n_rejected": self.processing.quarantine.read(),
+            "n_received": count(self.listener.log),
+            "n_hash_prefix": count(self.prefix_log.log),
+            "n_alerts": count(self.alerting.alerts),
+            "n_valid": count(self.valid_log.log),
+            "n_windows": count_windows(self.average_log.log.read(), self.averaging.rule.windows),
+            "n_rejected": count(self.processing.quarantine),
         }
-        labelled = (keyed(rows).select("msg_key", F.lit(name).alias("output")) for name, rows in outputs.items())
-        counts = (F.count_if(F.col("output") == name).alias(name) for name in outputs)
-        return reduce(DataFrame.union, labelled).groupBy("msg_key").agg(*counts)
+        labelled = (keyed(counts).withColumn("output", F.lit(name)) for name, counts in outputs.items())
+        totals = (F.expr(f"sum(if(output = '{name}', count, 0)) as {name}") for name in outputs)
+        return reduce(DataFrame.union, labelled).groupBy("msg_key").agg(*totals)
 
 
 def _with_allowed_ids(spark: SparkSession, data_dir: str, config: ApplicationConfig) -> SensorApplication:

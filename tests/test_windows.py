@@ -8,12 +8,13 @@ from collections import defaultdict
 
 import pytest
 
+from sensorlane import schemas
 from sensorlane.operators import codec
 from sensorlane.operators.closing import ClosingRule, steps
 from sensorlane.operators.fold import Fold, fold_windows
-from sensorlane.operators.windows import HoppingWindows, span_sums, window_averages
+from sensorlane.operators.windows import HoppingWindows, count_windows, span_sums, window_averages, window_totals
 from sensorlane.plans.late_data import late_drop_causes
-from tests.support import MIDNIGHT_MS, assert_rows, frame, message, rows_of, write_tables
+from tests.support import MIDNIGHT_MS, assert_rows, at, final_plan, frame, message, rows_of, write_tables
 
 
 def readings_of(spark, messages):
@@ -38,6 +39,20 @@ def test_windows_must_advance_and_leave_no_gaps(size_ms, advance_ms):
         HoppingWindows(size_ms, advance_ms)
 
 
+def test_sums_are_shuffled_before_they_are_copied_into_their_windows(spark):
+    spans = [("a", 0, 60_000, 3.0, 2, at(0)), ("a", 60_000, 120_000, 4.0, 1, at(1))]
+    totals = window_totals(frame(spark, spans, schemas.SPAN_SUMS)).select("start_ms", "temperature_sum", "n_readings")
+    plan = final_plan(totals)
+    assert plan.index("explode(sequence(") < plan.index("Exchange")
+    assert_rows(totals, [(0, 3.0, 2), (60_000, 7.0, 3), (120_000, 4.0, 1)])
+
+
+def test_windows_are_counted_exactly_wherever_they_start(spark):
+    starts = [None, -(2**63), 2**63 - 1, -1, 1, 59_999, *range(-200 * 60_000, 200 * 60_000, 60_000)]
+    updates = frame(spark, [("b", 0), *(("a", start) for start in starts * 2)], "msg_key string, start_ms bigint")
+    assert_rows(count_windows(updates), [("a", len(starts)), ("b", 1)])
+
+
 SIZE_ADVANCE_GRACE = [(300, 60, 0), (300, 60, 45), (100, 40, 7), (60, 60, 0), (90, 1, 0), (100, 40, 130)]
 
 

@@ -29,13 +29,22 @@ def with_stream_time(readings: DataFrame) -> DataFrame:
 
 def average_updates(readings: DataFrame, marks: DataFrame, rule: ClosingRule = NO_GRACE) -> DataFrame:
     """Every update of the running averages: one row per keyed reading and window that accepts it."""
-    senders = OrderedGroups.measure(readings, ["msg_key", "partition_no"], ["msg_offset"])
-    spans, windows = rule.accepted_spans(readings, marks), rule.windows
+    senders = OrderedGroups.measure(readings, ["msg_key", "partition_no"], ["msg_offset"], small_tasks=True)
+    by_sender, windows = senders.slice_keys, rule.windows
+    spans = senders.sliced(rule.accepted_spans(readings, marks)).selectExpr(
+        *by_sender, "msg_offset", "first_start", "last_start", "1L as n_readings", "temperature as temperature_sum"
+    )
+    totals = {name: F.col(name) for name in ("n_readings", "temperature_sum")}
+    if senders.is_cut:
+        # What earlier slices put into a window enters a slice as a row without an offset, which sorts first.
+        # Joining it on afterwards would shuffle every update.
+        earlier = senders.before_slices(windows.expand(spans), totals, {}, within=["start_ms"])
+        as_span = ("null", "start_ms", "start_ms", *(f"_before_{name}" for name in totals))
+        spans = spans.union(earlier.selectExpr(*by_sender, *as_span))
     # Shuffle and sort each reading once. Its copies, one per window, are then nearly in order already.
-    by_sender = senders.slice_keys
-    placed = senders.sliced(spans).repartition(*by_sender).sortWithinPartitions(*by_sender, "msg_offset")
-    totals = {"n_readings": F.lit(1), "temperature_sum": F.col("temperature")}
-    return senders.running(windows.expand(placed), sums=totals, within=["start_ms"]).select(
+    copies = windows.expand(senders.in_order(spans, by_sender))
+    updates = senders.running_in_slices(copies, totals, {}, within=["start_ms"])
+    return updates.where("msg_offset is not null").select(
         "partition_no",
         "msg_offset",
         "start_ms",

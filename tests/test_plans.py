@@ -9,9 +9,11 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from sensorlane import catalog
+from sensorlane.definitions import sql_definitions
 from sensorlane.operators import changelog, codec
+from sensorlane.operators.ordered import TASK_ROWS_SETTING
 from sensorlane.sources.tables import read_table
-from tests.support import final_plan, settings
+from tests.support import assert_rows, final_plan, run_sql, settings
 
 JOBS = catalog.jobs()
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -30,6 +32,16 @@ def test_readings_are_copied_into_their_windows_only_after_the_last_shuffle(spar
     assert "ReadSchema: struct<msg_ts:timestamp,msg_key:string,msg_value:string>" in plan
 
 
+def test_the_updates_of_a_changelog_are_never_shuffled_and_come_from_small_tasks(spark, odd_tables, hot_keys):
+    with settings(spark, {**NO_BROADCASTS, TASK_ROWS_SETTING: "100"}):
+        updates = JOBS["average_changelog"](spark, odd_tables)
+        plan = final_plan(updates)
+        assert plan.index("explode(sequence(") < plan.index("Exchange")
+        n_readings = len({(row.partition_no, row.msg_offset) for row in updates.collect()})
+        assert int(re.search(r"(\d+)\), REPARTITION_BY_NUM", plan)[1]) >= n_readings / 100
+        assert_rows(updates, run_sql(odd_tables, sql_definitions()["average_changelog"]))
+
+
 def test_rankings_are_trimmed_before_they_are_shuffled(spark, small_tables):
     plan = final_plan(JOBS["hottest_sensors_per_window"](spark, small_tables))
     assert re.search(r"WindowGroupLimit .* Partial", plan)

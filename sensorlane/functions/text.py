@@ -48,13 +48,22 @@ def number_text(number: Column) -> Column:
 
 def two_decimals(number: Column) -> Column:
     """The digits of ``number_text`` rounded to two decimals, halves away from zero, and without an exponent."""
-    text = number_text(F.abs(number))
-    n_whole = F.substring_index(text, "E", -1).try_cast("int") + 1
-    digits = F.rpad(F.translate(F.substring_index(text, "E", 1), ".", ""), n_whole + 2, "0")
-    sign = F.when(number < 0, "-").otherwise("")
-    spelled_out = F.concat(sign, F.left(digits, n_whole), F.lit("."), F.right(digits, F.lit(2)))
-    is_huge = F.abs(number).between(1e15, sys.float_info.max)
-    return F.when(is_huge, spelled_out).otherwise(F.format_string("%.2f", number))
+    size, sign = F.abs(number), F.when(number < 0, "-").otherwise("")
+
+    def spelled_out(text: Column) -> Column:
+        n_whole = F.substring_index(text, "E", -1).try_cast("int") + 1
+        digits = F.rpad(F.translate(F.substring_index(text, "E", 1), ".", ""), n_whole + 2, "0")
+        return F.concat(sign, F.left(digits, n_whole), F.lit("."), F.right(digits, F.lit(2)))
+
+    # The array of one names the text. Repeating its expression would make a method too long for the JVM to compile.
+    huge = F.transform(F.array(number_text(size)), spelled_out)[0]
+    # Away from the halves, rounding the double gives the same as rounding its digits, and needs no formatter.
+    cents = F.floor(size * 100 + 0.5)
+    decimals = F.overlay((cents % 100 + 100).cast("string"), F.lit("."), 1)
+    by_cents = F.concat(sign, F.floor(cents / 100).cast("string"), decimals)
+    ordinary = F.when(size.between(0.01, 1e9), F.when(F.abs(size * 100 - cents) < 0.499, by_cents))
+    is_huge = size.between(1e15, sys.float_info.max)
+    return F.coalesce(ordinary, F.when(is_huge, huge).otherwise(F.format_string("%.2f", number)))
 
 
 def reading_text() -> Column:

@@ -199,6 +199,25 @@ def test_two_decimals_start_from_the_shortest_digits(spark):
     assert_rows(found, [*expected, ("Infinity",), ("NaN",)])
 
 
+def test_two_decimals_agree_with_decimal_rounding_around_the_halves(spark):
+    chance = random.Random(2)
+    halves = [(chance.randrange(10 ** chance.randint(0, 13)) + 0.5) / 100 for _ in range(1000)]
+    sizes = [0.0, 0.004, 0.01, 0.996, 99.999, 1e9, *(math.nextafter(half, 0) for half in halves)]
+    sizes += [half + shift for half in halves for shift in (0, 1e-5, -1e-5, 2e-5, -2e-5, chance.random())]
+    numbers = [*sizes, *(-size for size in sizes)]
+    with localcontext(rounding=ROUND_HALF_UP):
+        expected = [f"{Decimal(repr(number)):.2f}" for number in numbers]
+    found = frame(spark, enumerate(numbers), "n bigint, x double").select("n", text.two_decimals(F.col("x")))
+    assert_rows(found, enumerate(expected))
+
+
+def test_average_lines_are_made_by_methods_that_the_jvm_compiles(spark, capsys):
+    averages = spark.range(1).selectExpr("string(id) msg_key", "rand() average", "id start_ms", "id end_ms")
+    averages.select(text.average_line()).explain("codegen")
+    # The JVM only interprets methods of more than 8000 bytes.
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
 def test_the_field_census_sees_deep_values_and_whole_names(spark):
     value = f'{{"deep":{"[" * 1100}{"]" * 1100},"{"n" * 60_000}":null}}'
     census = traffic.field_census(frame(spark, [(0, 0, at(0), "a", value)]))

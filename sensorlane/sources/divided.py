@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from sensorlane.concurrency import together
 from sensorlane.sources.filesystem import SharedPath
 from sensorlane.sources.streams import StreamFolder, read_folders, staging
 from sensorlane.sources.workspace import parquet_writer
@@ -61,24 +63,48 @@ class DividedFolder:
 
     def rewrite(self, rows: DataFrame) -> list[int]:
         """Replace each division that has ``rows`` by them, as the part after its newest one. Returns the divisions."""
-        return self._write(rows, lambda division: self._folder(division).next_batch_id(), None)
+        return self._write(rows, self._next_part_no, None)
+
+    def merge(self, n_files: Mapping[int, int], spread_by: Sequence[str]) -> None:
+        """Rewrite each division in ``n_files`` as that many files, dealing out its rows by the columns ``spread_by``.
+
+        Every division has a write of its own, so rows stream into their files unsorted and no task holds a whole file.
+        """
+
+        def write(division: int, staged: SharedPath) -> None:
+            rows, count = self.read([division]), n_files[division]
+            files = rows.repartition(count, *spread_by) if count > 1 else rows.coalesce(1)
+            parquet_writer(files).parquet((staged / f"{self.column}={division}").uri)
+
+        with staging(self.root) as staged:
+            largest_first = sorted(n_files, key=n_files.get, reverse=True)
+            together(self.spark, *(partial(write, division, staged) for division in largest_first))
+            self._publish(staged, self._next_part_no, None)
 
     def _write(self, rows: DataFrame, part_no_of: Callable[[int], int], replacing: Collection[int] | None) -> list[int]:
         with staging(self.root) as staged:
             parquet_writer(rows.select(*self.schema.names, self.column)).partitionBy(self.column).parquet(staged.uri)
-            replacing = self._divisions_in(staged) if replacing is None else replacing
-            for division in replacing:
-                (staged / f"{self.column}={division}/{_REPLACES_EARLIER_PARTS}").touch()
-            divisions = self._divisions_in(staged)
-            for division in divisions:
-                target = self._folder(division).batch_path(part_no := part_no_of(division))
-                if not target.exists():
-                    (staged / f"{self.column}={division}").rename(target)
-                    if division in replacing:
-                        self._replaced += ((part_no, part) for part in self._written.pop(division, ()))
-                    self._written.setdefault(division, []).append(target)
+            return self._publish(staged, part_no_of, replacing)
+
+    def _publish(
+        self, staged: SharedPath, part_no_of: Callable[[int], int], replacing: Collection[int] | None
+    ) -> list[int]:
+        replacing = self._divisions_in(staged) if replacing is None else replacing
+        for division in replacing:
+            (staged / f"{self.column}={division}/{_REPLACES_EARLIER_PARTS}").touch()
+        divisions = self._divisions_in(staged)
+        for division in divisions:
+            target = self._folder(division).batch_path(part_no := part_no_of(division))
+            if not target.exists():
+                (staged / f"{self.column}={division}").rename(target)
+                if division in replacing:
+                    self._replaced += ((part_no, part) for part in self._written.pop(division, ()))
+                self._written.setdefault(division, []).append(target)
         return divisions
 
+    def _next_part_no(self, division: int) -> int:
+        return self._folder(division).next_batch_id()
+
     def _folder(self, division: int) -> StreamFolder:
         return StreamFolder(self.spark, f"{self.root.uri}/{self.column}={division}", self.schema)
 

@@ -6,7 +6,6 @@ import math
 from collections.abc import Iterable
 from datetime import datetime
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,15 +47,8 @@ class Archiver(StreamJob):
                 needed = math.ceil(sum(part.n_bytes() for part in parts) / self.file_bytes)
                 if sum(len(list(part.names("*.parquet"))) for part in parts) > needed:
                     n_files[hour] = needed
-        if not n_files:
-            return
-        plan = self.spark.createDataFrame(pa.table({"hour_ms": list(n_files), "n_files": list(n_files.values())}))
-        rows = self.hours.read(n_files).withColumn("hour_ms", F.unix_millis("hour_start"))
-        # The broadcast side has one row per hour.
-        rows = rows.join(F.broadcast(plan), "hour_ms")
-        file_no = F.pmod(F.xxhash64(*schemas.LOG_POSITION), "n_files")
-        files = rows.repartitionByRange(sum(n_files.values()), "hour_ms", file_no)
-        self.hours.rewrite(files.sortWithinPartitions("hour_ms", *schemas.LOG_POSITION))
+        if n_files:
+            self.hours.merge(n_files, schemas.LOG_POSITION)
 
     def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The archived messages of the hours that start in ``[start, end)``, with ``hour_start``."""

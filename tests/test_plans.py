@@ -12,8 +12,10 @@ from sensorlane import catalog
 from sensorlane.definitions import sql_definitions
 from sensorlane.operators import changelog, codec
 from sensorlane.operators.ordered import TASK_ROWS_SETTING
+from sensorlane.sources.replay import Replay
 from sensorlane.sources.tables import read_table
-from tests.support import assert_rows, final_plan, run_sql, settings
+from sensorlane.streaming.archive import Archiver
+from tests.support import MIDNIGHT_MS, assert_rows, at, final_plan, frame, message, run_sql, settings
 
 JOBS = catalog.jobs()
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -91,3 +93,27 @@ def test_a_job_parses_each_payload_once_even_with_hot_keys(spark, odd_tables, ho
     monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
     plans.append(final_plan(JOBS[name](spark, odd_tables)))
     assert sum(plan.count("from_json(") for plan in plans) == 1
+
+
+def test_messages_are_replayed_and_merged_without_being_held_for_a_sort(spark, root, monkeypatch):
+    sent = [message(number, 0 if number else 3600, str(number**5)) for number in range(2000)]
+    replay, plans, write = Replay(spark, "test"), [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, path)
+
+    def watched(action):
+        with monkeypatch.context() as patch:
+            patch.setattr(DataFrameWriter, "parquet", note_and_write)
+            patch.setattr(DataFrameWriter, "partitionBy", lambda *_: pytest.fail("A partitioned write sorts its rows"))
+            return action()
+
+    job = Archiver(watched(lambda: replay.of_log(frame(spark, sent), "log")), root)
+    replay.run(job)
+    job.file_bytes = sum(part.n_bytes() for part in job.hours.parts(MIDNIGHT_MS)) // 2 + 1
+    watched(job.merge)
+    assert len(plans) > replay.n_batches and not any("Sort" in plan for plan in plans)
+    per_file = job.read(end=at(3600)).groupBy(F.input_file_name()).count().collect()
+    assert len(per_file) == 2 and all(row["count"] > 800 for row in per_file)
+    assert_rows(job.read().drop("hour_start"), sent)

@@ -35,6 +35,9 @@ class AcceptedReadings(DecodingJob):
         self.clock = StreamClock(self.spark, f"{root}/clock", rule)
         self.sums = self.folder("sums", schemas.SPAN_SUMS)
 
+    def decode(self, messages: DataFrame) -> DataFrame:
+        return codec.decode_field(messages, "temperature")
+
     def consume(self, records: DataFrame, batch_id: int) -> None:
         readings = codec.keyed(records)
         marks = self.clock.advance(readings, batch_id)
